@@ -15,4 +15,6 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream whose first batch holds all files that are there at the start."""
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return spark.readStream.schema(LANDED_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    # A pattern may match nothing, so the batch reader is asked first: it fails for a missing table.
+    schema = read_landed(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
