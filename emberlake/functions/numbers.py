@@ -16,8 +16,3 @@ def is_finite(value: Column | str) -> Column:
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """``value`` held within a range; null gives ``lowest``."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
-
-
-def standard_score(value: Column, mean: Column, deviation: Column) -> Column:
-    """Distance from the mean in deviations; 0 where the deviation is only rounding noise."""
-    return F.when(deviation > 1e-9, (value - mean) / deviation).otherwise(0.0)

@@ -42,9 +42,14 @@ def period_start(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - micros_into_period(time, seconds))
 
 
+def period_number(time: Column | str, seconds: int) -> Column:
+    """How many whole periods lie between the epoch and ``time``; negative before it."""
+    return F.floor(F.unix_seconds(time) / seconds)
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
 def add_seconds(time: Column | str, seconds: Column | int) -> Column:

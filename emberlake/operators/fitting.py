@@ -1,15 +1,29 @@
-"""Per-key statistical fits, computed from partial aggregates."""
+"""Statistical fits, computed from partial aggregates."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, period_start, seconds_between
 from emberlake.operators.joins import lookup
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_counting
+
+
+def standard_scores(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Measure each column, and return expressions for its distance from the mean in deviations.
+
+    The score is 0 for a column that is constant but for rounding noise.
+    """
+    scales = rows.agg(*(F.struct(F.avg(column), F.stddev_pop(column)) for column in columns)).first()
+    return [
+        (F.col(column) - mean) / deviation if deviation and deviation > 1e-9 else F.lit(0.0)
+        for column, (mean, deviation) in zip(columns, scales, strict=True)
+    ]
 
 
 def fit_trend(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -64,7 +78,7 @@ def clipped_moments(rows: DataFrame, key: str, value: str, sigmas: float, max_pa
     only for keys that have not settled.
     """
     counts = materialize(rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("weight")))
-    whole_range = counts.groupBy(key).agg(
+    ranges = counts.groupBy(key).agg(
         F.sum("weight").alias("value_count"),
         F.percentile_approx("value", 0.5).alias("pivot"),
         F.lit(0).alias("passes"),
@@ -81,12 +95,12 @@ def clipped_moments(rows: DataFrame, key: str, value: str, sigmas: float, max_pa
         "passes": F.col("passes") + 1,
     }
 
-    latest = materialize(_moments_within(counts, whole_range, key))
-    settled = latest.where(~goes_on)
-    while not latest.where(goes_on).isEmpty():
-        latest = materialize(_moments_within(counts, latest.where(goes_on).withColumns(narrower), key))
-        settled = settled.unionByName(latest.where(~goes_on))
-    return settled.select(key, "value_count", "kept_count", "passes", "mean", "stddev")
+    settled, unsettled_keys = [], None
+    while unsettled_keys != 0:
+        moments, unsettled_keys = materialize_counting(_moments_within(counts, ranges, key), goes_on)
+        settled.append(moments.where(~goes_on))
+        ranges = moments.where(goes_on).withColumns(narrower)
+    return reduce(DataFrame.union, settled).select(key, "value_count", "kept_count", "passes", "mean", "stddev")
 
 
 def _moments_within(counts: DataFrame, ranges: DataFrame, key: str) -> DataFrame:

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampType
+from pyspark.sql.types import ArrayType
 
-RANK_BITS = 10
+MAX_RANK_BITS = 12
+SAMPLES_PER_RANK = 50
 
 
 def arrange(
-    rows: DataFrame, file_count: int, cluster_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+    rows: DataFrame, file_count: int, cluster_by: Sequence[str] = (), partition_by: str | None = None
 ) -> DataFrame:
     """Deal stored rows out to ``file_count`` partitions, each to be written as one file.
 
@@ -21,48 +22,55 @@ def arrange(
     """
     if not cluster_by and not partition_by:
         return rows.coalesce(file_count)
-    keyed, order = rows, [*partition_by, *cluster_by]
-    if len(cluster_by) > 1:
-        keyed, order = with_z_value(rows, cluster_by, "_z"), [*partition_by, "_z", *cluster_by]
+    keyed, order = rows, list(cluster_by)
+    if len(cluster_by) > 1 and file_count > 1:
+        bits = min(file_count.bit_length() + 1, MAX_RANK_BITS, 63 // len(cluster_by))
+        keyed, order = with_z_value(rows, cluster_by, "_z", bits), ["_z", *order]
+    if partition_by:
+        order.insert(0, partition_by)
     # The position in the stored files is the same on a retry, and lets one value span many files.
     keyed = keyed.withColumn("_position", F.monotonically_increasing_id())
     ranges = keyed.repartitionByRange(file_count, *order, "_position")
     return ranges.sortWithinPartitions(*order).select(rows.columns)
 
 
-def with_z_value(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position on a Z-curve through the quantile ranks of ``columns``.
+def with_z_value(rows: DataFrame, columns: Sequence[str], name: str, bits: int) -> DataFrame:
+    """Add each row's position on a Z-curve through ``2 ** bits`` quantile ranks of each column.
 
-    Ranks, unlike raw values, give every column the same weight whatever its outliers. Each is
-    found by binary search, which yields its bits in the order in which they are interleaved.
+    Ranks, unlike raw values, give every column the same weight whatever its type and outliers. Each
+    is found by binary search, which yields its bits in the order in which they are interleaved.
     """
-    bits = min(RANK_BITS, 63 // len(columns))
-    fractions = [step / 2**bits for step in range(1, 2**bits)]
-    numbers = {f"_rank_{index}": _as_number(rows, column) for index, column in enumerate(columns)}
-    measured = rows.select([number.alias(rank) for rank, number in numbers.items()])
-    cut_points = measured.approxQuantile(list(numbers), fractions, 0.25 / 2**bits)
-    cuts = dict(zip(numbers, map(_array_literal, cut_points)))
-
-    keyed = rows.withColumns({name: F.lit(0).cast("long"), **dict.fromkeys(numbers, F.lit(0))})
-    for bit in reversed(range(bits)):
-        z_value, ranks = F.col(name), {}
-        for rank, number in numbers.items():
-            is_above = F.when(number > F.get(cuts[rank], F.col(rank) + (2**bit - 1)), 1).otherwise(0)
-            ranks[rank] = F.col(rank) + is_above * 2**bit
+    cut_points = _cut_points(rows, columns, 2**bits)
+    ranks = {column: f"_rank_{index}" for index, column in enumerate(columns)}
+    keyed = rows.withColumns({name: F.lit(0).cast("long"), **dict.fromkeys(ranks.values(), F.lit(0))})
+    for step in (2**bit for bit in reversed(range(bits))):
+        z_value, narrowed = F.col(name), {}
+        for column, rank in ranks.items():
+            middle = F.get(cut_points[column], F.col(rank) + step)
+            is_above = F.when(F.col(column) > middle, 1).otherwise(0)
+            narrowed[rank] = F.col(rank) + is_above * step
             z_value = z_value * 2 + is_above
-        keyed = keyed.withColumns({name: z_value, **ranks})
-    return keyed.drop(*numbers)
+        keyed = keyed.withColumns({name: z_value, **narrowed})
+    return keyed.drop(*ranks.values())
+
 
+def _cut_points(rows: DataFrame, columns: Sequence[str], rank_count: int) -> dict[str, Column]:
+    """For each column, a constant array of the values at which its ranks begin.
 
-def _as_number(rows: DataFrame, column: str) -> Column:
-    data_type = rows.schema[column].dataType
-    if isinstance(data_type, DateType):
-        return F.unix_date(column).cast("double")
-    if isinstance(data_type, (NumericType, TimestampType)):
-        return F.col(column).cast("double")
-    raise TypeError(f"a Z-curve needs numbers, dates or timestamps, but {column} is {data_type}")
+    They come from a sample whose size follows ``rank_count`` and not the data. The sample decides
+    only how evenly the curve is filled.
+    """
+    share = min(1.0, SAMPLES_PER_RANK * rank_count / max(rows.count(), 1))
+    sample = rows.select(*columns).sample(share, seed=1)
+    ordered = sample.agg(*(F.sort_array(F.collect_list(column)).alias(column) for column in columns))
 
+    def evenly_spaced(values: str) -> Column:
+        spacing = F.array_size(values) / rank_count
+        ranks = F.sequence(F.lit(0), F.lit(rank_count - 1))
+        return F.transform(ranks, lambda rank: F.get(values, (rank * spacing).cast("int")))
 
-def _array_literal(values: list[float]) -> Column:
-    """One constant array, built without a call into the JVM for every element."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").try_cast("array<double>")
+    texts = ordered.select([F.to_json(evenly_spaced(column)) for column in columns]).first()
+    return {
+        column: F.from_json(F.lit(text), ArrayType(rows.schema[column].dataType))
+        for column, text in zip(columns, texts, strict=True)
+    }

@@ -7,13 +7,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import add_seconds, micros_into_period, period_start, seconds_between
+from emberlake.functions.times import add_seconds, micros_into_period, period_number, seconds_between
+from emberlake.operators.joins import lookup
+
+
+def in_overlapping_blocks(
+    rows: DataFrame, time: str, block_seconds: int, look_back: int = 0, look_ahead: int = 0
+) -> DataFrame:
+    """Add ``block`` and ``is_own``, copying rows near the edge of a block into its neighbour.
+
+    A window partitioned by a key and ``block`` then sees, from each row that ``is_own``, all of the
+    key's rows from ``look_back`` seconds before to ``look_ahead`` seconds after it.
+    """
+    first = period_number(add_seconds(time, -look_ahead), block_seconds)
+    last = period_number(add_seconds(time, look_back), block_seconds)
+    copies = rows.withColumn("block", F.explode(F.sequence(first, last)))
+    return copies.withColumn("is_own", F.col("block") == period_number(time, block_seconds))
 
 
 def with_totals_before(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     block: Column,
     *,
     sums: Mapping[str, str] | None = None,
@@ -59,15 +74,16 @@ def with_trailing_moments(rows: DataFrame, key: str, time: str, value: str, seco
     of the row's own. Both only grow during one pass, so the work is linear, and as nothing is
     subtracted an outlier leaves no rounding error behind.
     """
-    both = _in_own_and_next_block(rows, time, seconds).withColumn("_at", micros_into_period(time, seconds))
-    block = Window.partitionBy(key, "_block")
+    both = in_overlapping_blocks(rows, time, seconds, look_back=seconds)
+    both = both.withColumn("_at", micros_into_period(time, seconds))
+    block = Window.partitionBy(key, "block")
     head = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     halves = both.select(
         "*",
-        _moments(F.when(F.col("_is_own"), F.col(value)), head).alias("_head"),
-        _moments(F.when(~F.col("_is_own"), F.col(value)), tail).alias("_tail"),
-    ).where("_is_own")
+        _moments(F.when(F.col("is_own"), F.col(value)), head).alias("_head"),
+        _moments(F.when(~F.col("is_own"), F.col(value)), tail).alias("_tail"),
+    ).where("is_own")
 
     first, second = F.col("_tail"), F.col("_head")
     count = first["size"] + second["size"]
@@ -83,29 +99,28 @@ def with_trailing_moments(rows: DataFrame, key: str, time: str, value: str, seco
 
 
 def with_latest_state(
-    rows: DataFrame, key: str, time: str, state: str, tolerance_seconds: int
+    rows: DataFrame, keys: Sequence[str], time: str, state: str, tolerance_seconds: int
 ) -> DataFrame:
-    """As-of join within one table: give each row whose ``state`` is null its key's latest state.
+    """As-of join within one table: give each row whose ``state`` is null the latest of its keys.
 
     Only those rows are returned, with ``state`` filled in and ``state_ts`` added. A state counts
     from its own time until ``tolerance_seconds`` later, both inclusive, and ties go to the greatest.
-    One running maximum per key and block of time does the matching, so no pairs are formed.
+
+    Rows are reduced to one per key and instant, over which a running maximum per block of time does
+    the matching. So no pairs are formed, and a flood of rows at one instant costs a single row.
     """
-    has_state = F.col(state).isNotNull()
-    both = _in_own_and_next_block(rows, time, tolerance_seconds).where(F.col("_is_own") | has_state)
-    up_to_now = Window.partitionBy(key, "_block").orderBy(time)
-    matched = both.withColumn("_latest", F.max(F.when(has_state, F.struct(time, state))).over(up_to_now))
+    asks = F.col(state).isNull()
+    instants = rows.groupBy(*keys, time).agg(F.max(state).alias(state), F.bool_or(asks).alias("_is_asked"))
+    blocked = in_overlapping_blocks(instants, time, 4 * tolerance_seconds + 1, look_back=tolerance_seconds)
+    up_to_now = Window.partitionBy(*keys, "block").orderBy(time)
+    matched = blocked.withColumn("_latest", F.max(F.when(~asks, F.struct(time, state))).over(up_to_now))
 
     latest = F.col("_latest")
-    fresh = F.when(seconds_between(latest[time], time) <= tolerance_seconds, latest)
-    filled = matched.where(~has_state).withColumns({state: fresh[state], "state_ts": fresh[time]})
-    return filled.select(*rows.columns, "state_ts")
-
-
-def _in_own_and_next_block(rows: DataFrame, time: str, seconds: int) -> DataFrame:
-    twice = rows.withColumn("_is_own", F.explode(F.array(F.lit(True), F.lit(False))))
-    ahead = F.when(F.col("_is_own"), 0).otherwise(seconds)
-    return twice.withColumn("_block", add_seconds(period_start(time, seconds), ahead))
+    is_fresh = seconds_between(latest[time], time) <= tolerance_seconds
+    answers = matched.where(F.col("is_own") & F.col("_is_asked") & is_fresh)
+    answers = answers.select(*keys, time, latest[state].alias(state), latest[time].alias("state_ts"))
+    answered = lookup(rows.where(asks).drop(state), answers, [*keys, time], "left")
+    return answered.select(*rows.columns, "state_ts")
 
 
 def _moments(value: Column, frame: WindowSpec) -> Column:

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.numbers import standard_score
-from emberlake.functions.times import DAY, HOUR, utc_date
+from emberlake.functions.times import HOUR, period_number, utc_date
+from emberlake.operators.fitting import standard_scores
 from emberlake.operators.joins import lookup
 from emberlake.operators.ranking import with_rank
 from emberlake.plans.audit.records import timed, with_caller
@@ -58,7 +58,7 @@ def action_surprise(records: DataFrame, score_from: date, prior_calls: float = 1
 def behaviour_traits() -> dict[str, Column]:
     """The sides of a call on which callers have habits."""
     return {
-        "hour": F.floor(F.pmod(F.unix_seconds("event_ts"), F.lit(DAY)) / HOUR).cast("string"),
+        "hour": F.pmod(period_number("event_ts", HOUR), F.lit(24)).cast("string"),
         "region": F.col("aws_region"),
         "address": F.col("source_ip_address"),
         "agent": F.col("user_agent"),
@@ -114,17 +114,13 @@ def behaviour_outliers(records: DataFrame) -> DataFrame:
     average day, so a trait on which everybody varies does not drown out the steadier ones.
     """
     days = materialize(day_surprises(records))
-    surprises = {name: F.col(f"{name}_surprise") for name in behaviour_traits()}
-    scales = days.agg(*(F.struct(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in surprises.items()))
-    usual = scales.first()
-    excess = {
-        name: F.greatest(standard_score(value, *(F.lit(part).cast("double") for part in usual[name])), F.lit(0.0))
-        for name, value in surprises.items()
-    }
-    largest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("trait")) for name, value in excess.items()))
+    traits = list(behaviour_traits())
+    scores = standard_scores(days, [f"{trait}_surprise" for trait in traits])
+    excesses = [F.greatest(score, F.lit(0.0)) for score in scores]
+    largest = F.array_max(F.arrays_zip(F.array(*excesses).alias("excess"), F.lit(traits).alias("trait")))
     scored = days.withColumns(
         {
-            "score": F.round(sum(excess.values()), 6),
+            "score": F.round(sum(excesses), 6),
             "main_reason": F.when(largest["excess"] > 0, largest["trait"]),
         }
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberlake.functions.documents import parse_object
-from emberlake.functions.times import parse_utc_second
+from emberlake.functions.times import MINUTE, parse_utc_second, seconds_between, utc_date
 from emberlake.operators.joins import lookup
-from emberlake.plans.audit.records import explode_records, log_lines, parse_records
+from emberlake.plans.audit.records import explode_records, log_lines, parse_records, records_in_files, timed
 from emberlake.sources.landed import read_landed
 from emberlake.sources.schemas import AUDIT_RECORD, CALLER_IDENTITY, TEXT_MAP, json_object
 
@@ -74,6 +74,21 @@ def undeclared_keys(files: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lags(files: DataFrame, allowance_seconds: int = 15 * MINUTE) -> DataFrame:
+    """How long records took from the call to their file, per region and UTC day of delivery."""
+    lag = seconds_between("event_ts", "delivered_ts")
+    return (
+        timed(records_in_files(files, "eventTime", "awsRegion"))
+        .groupBy("aws_region", utc_date("delivered_ts").alias("delivery_date"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(lag > allowance_seconds).alias("late_records"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )
+
+
 def audit_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered log file, what the load would silently skip or load twice."""
     return file_findings(read_landed(spark, data_dir, "audit_files"))
@@ -82,3 +97,8 @@ def audit_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that the provider has begun to send and that the table has no column for."""
     return undeclared_keys(read_landed(spark, data_dir, "audit_files"))
+
+
+def audit_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each region's records are delivered, to choose the monitors' lateness allowance."""
+    return delivery_lags(read_landed(spark, data_dir, "audit_files"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.plans.audit.records import EVENT_SCHEMA, as_columns, with_event_ts
+from emberlake.plans.audit.records import EVENT_SCHEMA, as_columns, parse_records, with_event_ts
 from emberlake.sources.log_files import ALL_FOLDERS, stream_log_documents
+from emberlake.sources.schemas import AUDIT_RECORD
 from emberlake.storage.catalog import Database
 from emberlake.storage.folders import Folder
 from emberlake.storage.table import TARGET_FILE_BYTES, Table
@@ -17,8 +18,17 @@ EVENTS_TABLE = "events"
 
 
 def events_of(documents: DataFrame) -> DataFrame:
-    """One row per element of ``Records``, with ``event_ts`` and all declared fields."""
-    return with_event_ts(as_columns(documents.select(F.explode("Records").alias("record"))))
+    """One row per element of ``Records``, with ``event_ts`` and all declared fields.
+
+    Where one bad element made the reader give up a whole array, the line gets a second reading.
+    """
+    records = F.coalesce("Records", parse_records(F.col("flawed_line"), AUDIT_RECORD))
+    return with_event_ts(as_columns(documents.select(F.explode(records).alias("record"))))
+
+
+def open_events(database: Database) -> Table:
+    """Create or open the table of loaded events."""
+    return Table(database, EVENTS_TABLE, EVENT_SCHEMA)
 
 
 def run_audit_job(
@@ -38,7 +48,7 @@ def run_audit_job(
     Each file is loaded exactly once, into ``<database>.events`` below ``output_path``. With
     ``cluster``, what has been loaded since the last such run is then compacted by event time.
     """
-    table = Table(Database.create(spark, database, output_path), EVENTS_TABLE, EVENT_SCHEMA)
+    table = open_events(Database.create(spark, database, output_path))
     events = events_of(stream_log_documents(spark, input_path, folders, max_files_per_batch))
     settings = StreamSettings(f"{database}_{EVENTS_TABLE}", Folder.at(spark, checkpoint_path))
     run_to_end(append_to(events, table, settings))

@@ -1,7 +1,8 @@
-"""Streams that watch log files as they are delivered.
+"""Streams that watch audit records as they are delivered.
 
-Each ``start_`` function writes the table named in its docstring to the given database, and resumes
-from its checkpoint there. Without an ``interval`` it processes what has arrived and ends.
+The records may come straight from log files or from following the events table. Each ``start_``
+function writes the table named in its docstring to the given database, and resumes from its
+checkpoint there. Without an ``interval`` it processes what has arrived and ends.
 """
 
 from __future__ import annotations
@@ -26,14 +27,13 @@ KEY_USAGE_SCHEMA = (
 
 
 def start_error_windows(
-    files: DataFrame,
+    records: DataFrame,
     database: Database,
     interval: str | None = None,
     window_seconds: int = HOUR,
     lateness_seconds: int = 15 * MINUTE,
 ) -> StreamingQuery:
     """``error_windows``: calls and failures per account, service and closed window."""
-    records = records_in_files(files, "eventTime", "recipientAccountId", "eventSource", "errorCode")
     windows = (
         timed(records)
         .withWatermark("event_ts", f"{lateness_seconds} seconds")
@@ -70,29 +70,32 @@ def add_up_key_uses(uses: DataFrame) -> DataFrame:
 
 
 def start_key_usage(
-    files: DataFrame,
-    history: DataFrame,
+    records: DataFrame,
     database: Database,
     interval: str | None = None,
+    history: DataFrame | None = None,
     buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
     """``key_usage``: each access key's first and last use. ``history`` seeds it on the first start."""
     usage = KeyedSummary(database, "key_usage", KEY_USAGE_SCHEMA, "access_key_id", add_up_key_uses, buckets)
-    usage.seed(key_uses(history, are_new=False))
-    records = records_in_files(files, "userIdentity", "eventTime", "eventSource")
+    if history is not None:
+        usage.seed(key_uses(history, are_new=False))
     return usage.start(key_uses(records, are_new=True), StreamSettings.of(database, "key_usage", interval))
 
 
 def audit_stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly call and failure counts per account and service, straight from arriving files."""
     database = scratch_database(spark, "monitor")
-    run_to_end(start_error_windows(stream_landed(spark, data_dir, "audit_files"), database))
+    files = stream_landed(spark, data_dir, "audit_files")
+    records = records_in_files(files, "eventTime", "recipientAccountId", "eventSource", "errorCode")
+    run_to_end(start_error_windows(records, database))
     return database.read("error_windows")
 
 
 def audit_stream_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each access key was first and last used, to find keys that can be retired."""
     database = scratch_database(spark, "monitor")
-    history = read_landed(spark, data_dir, "audit_records")
-    run_to_end(start_key_usage(stream_landed(spark, data_dir, "audit_files"), history, database))
+    files = stream_landed(spark, data_dir, "audit_files")
+    records = records_in_files(files, "userIdentity", "eventTime", "eventSource")
+    run_to_end(start_key_usage(records, database, history=read_landed(spark, data_dir, "audit_records")))
     return database.read("key_usage").drop("key_bucket")

@@ -38,7 +38,7 @@ def explode_records(files: DataFrame, record: StructType | MapType) -> DataFrame
 
 
 def records_in_files(files: DataFrame, *keys: str) -> DataFrame:
-    """The records of a batch or stream of log files, as snake-case columns.
+    """The records of a batch or stream of log files, as snake-case columns beside the file's own.
 
     Naming the JSON ``keys`` that are needed lets the parser skip all others.
     """
@@ -49,7 +49,7 @@ def records_in_files(files: DataFrame, *keys: str) -> DataFrame:
 def as_columns(rows: DataFrame) -> DataFrame:
     """Spread the ``record`` struct into columns, with names in snake case at every depth."""
     renamed = F.col("record").cast(in_snake_case(rows.schema["record"].dataType))
-    return rows.select(renamed.alias("record")).select("record.*")
+    return rows.withColumn("record", renamed).select("*", "record.*").drop("record")
 
 
 def with_event_ts(records: DataFrame) -> DataFrame:

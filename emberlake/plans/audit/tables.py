@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from emberlake.plans.audit.records import EVENT_SCHEMA, with_event_ts
 from emberlake.sources.landed import read_landed
+from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import scan_folder
 from emberlake.storage.scratch import scratch_database
-from emberlake.storage.table import BatchId, Table
+from emberlake.storage.table import Table
 
 
 def one_row_per_event(records: DataFrame) -> DataFrame:

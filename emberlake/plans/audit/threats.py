@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.documents import text_member
 from emberlake.functions.network import in_networks
-from emberlake.functions.times import DAY, period_start, seconds_between
+from emberlake.functions.times import DAY, HOUR, period_start, seconds_between
 from emberlake.operators.joins import lookup
-from emberlake.operators.rolling import with_totals_before
+from emberlake.operators.rolling import with_latest_state, with_totals_before
 from emberlake.operators.sessions import with_session_start
 from emberlake.plans.audit.records import direct_calls, timed, with_caller, with_event_ts
 from emberlake.sources.landed import read_landed
+from emberlake.storage.scratch import materialize
 
 REFUSAL_CODES = ("AccessDenied", "LoginFailed")
 SUSPECT_NETWORKS = ("203.0.113.0/24", "198.51.100.0/24")
@@ -38,6 +39,21 @@ def denied_bursts(records: DataFrame, max_gap_seconds: int = 60, min_calls: int
     )
 
 
+def refused_then_allowed(records: DataFrame, within_seconds: int = HOUR) -> DataFrame:
+    """Successful calls of an action that was denied to the same caller shortly before.
+
+    Somebody changed the caller's rights in between, possibly the caller itself. Callers and actions
+    that were never denied are dropped first, so most records are not shuffled by time at all.
+    """
+    keys = ["principal_id", "event_source", "event_name"]
+    is_denied = F.col("error_code").eqNullSafe("AccessDenied")
+    calls = timed(with_caller(records)).where(is_denied | F.col("error_code").isNull())
+    calls = calls.select(*keys, "event_id", "event_ts", F.when(is_denied, True).alias("was_denied"))
+    relevant = materialize(lookup(calls, calls.where("was_denied").select(keys).distinct(), keys, "semi"))
+    allowed = with_latest_state(relevant, keys, "event_ts", "was_denied", within_seconds).where("was_denied")
+    return allowed.select(*keys, "event_id", "event_ts", F.col("state_ts").alias("denied_ts"))
+
+
 def logins_without_mfa(records: DataFrame) -> DataFrame:
     """The identities with a successful console login for which no second factor is on record."""
     logins = with_event_ts(records.where(F.col("event_name") == "ConsoleLogin")).select(
@@ -110,6 +126,11 @@ def audit_denied_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return denied_bursts(read_landed(spark, data_dir, "audit_records"))
 
 
+def audit_refused_then_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that succeeded within an hour of being denied, a sign of rights that were escalated."""
+    return refused_then_allowed(read_landed(spark, data_dir, "audit_records"))
+
+
 def audit_logins_without_mfa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who signed in to the console without a second factor, root identities included."""
     return logins_without_mfa(read_landed(spark, data_dir, "audit_records"))

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberlake.functions.times import DAY, period_start, seconds_between, utc_date
+from emberlake.functions.times import DAY, MINUTE, period_start, seconds_between, utc_date
 from emberlake.plans.sensors.readings import alert_share
 from emberlake.plans.sensors.register import Register
 from emberlake.plans.sensors.silver import enrich, sensor_enriched_history
 from emberlake.sources.landed import stream_landed
+from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
-from emberlake.storage.table import BatchId, Table
+from emberlake.storage.table import Table
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.sinks import append_to
 
-WINDOW_SECONDS = 60
-LATENESS_SECONDS = 60
-
 WINDOW_KEY = ["window_start", "window_end", "device_id"]
 PLACE = ["name", "latitude", "longitude"]
 MEASURES = ["mean_temp", "event_no", "alert_no", "alert_share"]
@@ -34,7 +33,34 @@ GOLD_SCHEMA = (
 )
 
 
-def summarise_windows(silver: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+@dataclass(frozen=True)
+class Windowing:
+    """How wide windows are, and how long they wait for late readings.
+
+    One device whose clock runs ahead closes everybody's windows early. With ``max_clock_lead_seconds``
+    the stream passes over readings dated that much after their arrival; a backfill still counts them.
+    """
+
+    seconds: int = MINUTE
+    lateness_seconds: int = MINUTE
+    max_clock_lead_seconds: int | None = None
+
+    def is_late(self) -> Column:
+        """Whether a reading arrived after its window and the lateness allowance had passed."""
+        delay = seconds_between(period_start("event_ts", self.seconds), "arrival_ts")
+        return delay > self.seconds + self.lateness_seconds
+
+    def with_watermark(self, readings: DataFrame) -> DataFrame:
+        """The stream with the clock that closes its windows."""
+        if self.max_clock_lead_seconds is not None:
+            readings = readings.where(seconds_between("arrival_ts", "event_ts") <= self.max_clock_lead_seconds)
+        return readings.withWatermark("event_ts", f"{self.lateness_seconds} seconds")
+
+
+MINUTE_WINDOWS = Windowing()
+
+
+def summarise_windows(silver: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """Mean temperature, readings and alerts per device and epoch-aligned window, batch or stream.
 
     Readings without a time are in no window. ``alert_no`` is null where missing limits leave every
@@ -65,25 +91,25 @@ def add_up_windows(stored: DataFrame, late: DataFrame) -> DataFrame:
 class Gold:
     """The gold table, partitioned by day. ``late_no`` counts the readings merged in afterwards."""
 
+    # ``window_end`` follows ``window_start``. Naming it too would give time twice the device's weight.
+    CLUSTER_BY: ClassVar = ("window_start", "device_id")
+
     table: Table
     database: Database
-    window_seconds: int
-    lateness_seconds: int
+    windowing: Windowing
 
     @classmethod
-    def open(
-        cls, database: Database, window_seconds: int = WINDOW_SECONDS, lateness_seconds: int = LATENESS_SECONDS
-    ) -> Gold:
-        table = Table(database, "gold", GOLD_SCHEMA, partition_by="window_date")
-        return cls(table, database, window_seconds, lateness_seconds)
+    def open(cls, database: Database, windowing: Windowing = MINUTE_WINDOWS) -> Gold:
+        """Create or open the table ``gold``."""
+        return cls(Table(database, "gold", GOLD_SCHEMA, partition_by="window_date"), database, windowing)
 
     def start(self, silver: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append each window once, when it ends the lateness allowance before the newest reading.
 
         Its state is dropped then, and so are readings that still come for it.
         """
-        timed = silver.withWatermark("event_ts", f"{self.lateness_seconds} seconds")
-        return append_to(self._rows(timed), self.table, StreamSettings.of(self.database, "gold", interval))
+        windows = self._rows(self.windowing.with_watermark(silver))
+        return append_to(windows, self.table, StreamSettings.of(self.database, "gold", interval))
 
     def backfill(self, silver: DataFrame) -> None:
         """Replace the table with all windows of these silver rows, however late they came."""
@@ -97,16 +123,12 @@ class Gold:
         late = self._rows(silver).withColumn("late_no", F.col("event_no"))
         self.table.upsert(late, add_up_windows, BatchId(f"late-{delivery}"))
 
-    def is_late(self) -> Column:
-        """Whether a silver row arrived after its window and the lateness allowance had passed."""
-        delay = seconds_between(period_start("event_ts", self.window_seconds), "arrival_ts")
-        return delay > self.window_seconds + self.lateness_seconds
-
     def dashboard(self) -> DataFrame:
+        """The stored windows without their bookkeeping columns."""
         return self.table.read().select(DASHBOARD_COLUMNS)
 
     def _rows(self, silver: DataFrame) -> DataFrame:
-        windows = summarise_windows(silver, self.window_seconds)
+        windows = summarise_windows(silver, self.windowing.seconds)
         return windows.withColumns({"late_no": F.lit(0), "window_date": utc_date("window_start")})
 
 
@@ -139,8 +161,8 @@ def sensor_gold_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold from the punctual readings, upsert the late ones, and show what that changed."""
     gold = Gold.open(scratch_database(spark, "gold"))
     silver = sensor_enriched_history(spark, data_dir)
-    gold.backfill(silver.where(~gold.is_late()))
-    gold.merge_late(silver.where(gold.is_late()), delivery="landed")
+    gold.backfill(silver.where(~gold.windowing.is_late()))
+    gold.merge_late(silver.where(gold.windowing.is_late()), delivery="landed")
 
     late_no = F.col("late_no")
     action = F.when(late_no == 0, "kept").when(late_no == F.col("event_no"), "inserted").otherwise("updated")
@@ -151,5 +173,5 @@ def sensor_gold_cluster_time_device(spark: SparkSession, data_dir: str, min_file
     """Cluster the gold table on window and device together, and show which file holds each row."""
     gold = Gold.open(scratch_database(spark, "gold"))
     gold.backfill(sensor_enriched_history(spark, data_dir))
-    gold.table.compact(WINDOW_KEY, min_files=min_files, full=True)
+    gold.table.compact(Gold.CLUSTER_BY, min_files=min_files, full=True)
     return gold.table.read().select(*WINDOW_KEY, "mean_temp", "event_no", F.input_file_name().alias("file_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
 from emberlake.operators.fitting import fit_trend
-from emberlake.operators.rolling import with_trailing_moments
+from emberlake.operators.rolling import in_overlapping_blocks, with_trailing_moments
 from emberlake.operators.runs import BLOCK_SECONDS, collapse_runs
 from emberlake.plans.sensors.readings import band_side, distinct_usable, minute_means, usable
 from emberlake.plans.sensors.register import Register
@@ -112,22 +112,24 @@ def silent_devices(readings: DataFrame, sensors: DataFrame, silence_seconds: int
 
 def minute_series(readings: DataFrame, max_filled_minutes: int = 5) -> DataFrame:
     """Each device's minute means, with short dropouts bridged by linear interpolation."""
-    in_order = Window.partitionBy("device_id").orderBy("window_start")
-    to_next = (seconds_between("window_start", F.lead("window_start").over(in_order)) / MINUTE).cast("long")
-    spans = minute_means(readings).withColumns(
+    reach_seconds = (max_filled_minutes + 1) * MINUTE
+    days = in_overlapping_blocks(minute_means(readings), "window_start", DAY, look_ahead=reach_seconds)
+    in_order = Window.partitionBy("device_id", "block").orderBy("window_start")
+    to_next = seconds_between("window_start", F.lead("window_start").over(in_order))
+    spans = days.withColumns(
         {
-            "span": F.when(to_next <= max_filled_minutes + 1, to_next).otherwise(1),
+            "span": F.when(to_next <= reach_seconds, (to_next / MINUTE).cast("int")).otherwise(1),
             "rise": F.lead("mean_temp").over(in_order) - F.col("mean_temp"),
         }
-    )
+    ).where("is_own")
+
     step, filled = F.col("step"), F.col("step") > 0
+    risen = F.when(filled, F.col("rise") * step / F.col("span")).otherwise(0)
     return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
         "device_id",
         add_seconds("window_start", step * MINUTE).alias("window_start"),
         F.when(filled, 0).otherwise(F.col("event_no")).alias("event_no"),
-        (F.col("mean_temp") + F.when(filled, F.col("rise") * step / F.col("span")).otherwise(0)).alias(
-            "mean_temp"
-        ),
+        (F.col("mean_temp") + risen).alias("mean_temp"),
         filled.alias("filled"),
     )
 

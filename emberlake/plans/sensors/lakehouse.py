@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.plans.sensors.bronze import Bronze
-from emberlake.plans.sensors.gold import LATENESS_SECONDS, WINDOW_KEY, WINDOW_SECONDS, Gold
+from emberlake.plans.sensors.gold import MINUTE_WINDOWS, Gold, Windowing
 from emberlake.plans.sensors.register import Register, create_dimensions
 from emberlake.plans.sensors.silver import Silver
 from emberlake.sources.landed import stream_landed
@@ -20,32 +20,39 @@ from emberlake.streaming.control import StreamGroup, run_to_end
 
 
 class SensorLakehouse:
-    """The three layers in one database. They meet only through their tables, each stream with a
-    checkpoint of its own, so any of them can stop and resume without the others."""
+    """The three layers in one database.
 
-    def __init__(
-        self, database: Database, window_seconds: int = WINDOW_SECONDS, lateness_seconds: int = LATENESS_SECONDS
-    ) -> None:
+    They meet only through their tables, and each stream has a checkpoint of its own, so any of them
+    can stop and resume without the others.
+    """
+
+    def __init__(self, database: Database, windowing: Windowing = MINUTE_WINDOWS, reject_nan: bool = False) -> None:
         self.database = database
         self.bronze = Bronze.open(database)
         self.silver = Silver.open(database)
-        self.gold = Gold.open(database, window_seconds, lateness_seconds)
+        self.gold = Gold.open(database, windowing)
+        self._reject_nan = reject_nan
 
     def run_once(self, messages: DataFrame, register: Register) -> None:
         """Take what is new in a stream of envelopes through all layers, then stop."""
-        for start in self._streams(messages, register, None):
+        create_dimensions(self.database, register)
+        for start in self._streams(messages, interval=None):
             run_to_end(start())
 
     def serve(self, messages: DataFrame, register: Register, interval: str = "10 seconds") -> StreamGroup:
         """Run the three streams side by side until the returned group is stopped."""
-        return StreamGroup(*self._streams(messages, register, interval))
+        create_dimensions(self.database, register)
+        return StreamGroup(*self._streams(messages, interval))
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, full: bool = False) -> None:
         """Merge and cluster what was appended since the last call. The streams may keep running."""
-        self.bronze.table.compact(target_bytes=target_bytes)
-        self.bronze.errors.compact(target_bytes=target_bytes)
-        self.silver.table.compact(["event_ts"], target_bytes)
-        self.gold.table.compact(WINDOW_KEY, target_bytes)
+        self.bronze.table.compact(target_bytes=target_bytes, full=full)
+        self.silver.table.compact(Silver.CLUSTER_BY, target_bytes, full=full)
+        self.gold.table.compact(Gold.CLUSTER_BY, target_bytes, full=full)
+
+    def retire(self) -> list[str]:
+        """The folders that compaction has made needless, now out of the catalog; see ``Table.retire``."""
+        return [path for layer in (self.bronze, self.silver, self.gold) for path in layer.table.retire()]
 
     def rebuild_gold(self) -> None:
         """Recompute the published windows from silver, which restores readings dropped as late.
@@ -55,12 +62,9 @@ class SensorLakehouse:
         published_until = self.gold.table.read().agg(F.max("window_end")).scalar()
         self.gold.backfill(self.silver.table.read().where(F.col("event_ts") < published_until))
 
-    def _streams(
-        self, messages: DataFrame, register: Register, interval: str | None
-    ) -> list[Callable[[], StreamingQuery]]:
-        create_dimensions(self.database, register)
+    def _streams(self, messages: DataFrame, interval: str | None) -> list[Callable[[], StreamingQuery]]:
         return [
-            lambda: self.bronze.start(messages, interval),
+            lambda: self.bronze.start(messages, interval, self._reject_nan),
             lambda: self.silver.start(self.bronze.table.follow(), interval),
             lambda: self.gold.start(self.silver.table.follow(), interval),
         ]

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.numbers import clamp, standard_score
-from emberlake.functions.times import MINUTE, add_seconds, period_start
+from emberlake.functions.numbers import clamp
+from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start
+from emberlake.operators.fitting import standard_scores
+from emberlake.operators.rolling import in_overlapping_blocks
 from emberlake.plans.sensors.readings import finite, is_alert, usable
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_counting
 
 FORECAST_FROM = datetime(2025, 3, 5, tzinfo=timezone.utc)
 RECENT_MINUTES = 5
@@ -37,26 +40,23 @@ def behaviour_clusters(readings: DataFrame, groups: int = 5, min_readings: int =
         )
         .where(F.col("event_no") >= min_readings)
     )
-    traits = ("mean_temp", "sd_temp")
-    scales = (F.struct(F.avg(trait), F.stddev_pop(trait)).alias(trait) for trait in traits)
-    fleet = devices.agg(F.count("*").alias("devices"), *scales).first()
-    if fleet["devices"] == 0:
+    if devices.isEmpty():
         return devices.withColumn("cluster_id", F.lit(0))
 
-    scores = (standard_score(F.col(trait), *map(F.lit, fleet[trait])) for trait in traits)
+    scores = standard_scores(devices, ["mean_temp", "sd_temp"])
     points = devices.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 
 
 def forecast_examples(readings: DataFrame, register: Register) -> DataFrame:
-    """One row per device and minute whose next minute has readings too.
+    """One row per device and minute with readings.
 
-    ``alert_next`` is the label. ``traits`` is an array of features, all from that minute or earlier.
+    The label ``alert_next`` is null if the next minute has none. ``features`` sums up the device's
+    day up to that minute, counting from an hour before midnight.
     """
-    beyond_limit = F.greatest(
-        F.col("temperature") - F.col("max_accept_temp"), F.col("min_accept_temp") - F.col("temperature")
-    )
+    temperature = F.col("temperature")
+    beyond_limit = F.greatest(temperature - F.col("max_accept_temp"), F.col("min_accept_temp") - temperature)
     margin = clamp(beyond_limit, _MARGIN_KNOTS[0], _MARGIN_KNOTS[-1])
     minutes = (
         register.with_type(usable(readings))
@@ -69,46 +69,59 @@ def forecast_examples(readings: DataFrame, register: Register) -> DataFrame:
         )
     )
 
-    in_order = Window.partitionBy("device_id").orderBy("window_start")
+    in_order = Window.partitionBy("device_id", "block").orderBy("window_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = in_order.rowsBetween(1 - RECENT_MINUTES, Window.currentRow)
     alerted = F.col("alert_now").cast("double")
-    traits = [
+    features = [
         alerted,
         F.avg(alerted).over(recent),
         F.log((F.sum(alerted).over(so_far) + 0.5) / (F.sum(1 - alerted).over(so_far) + 0.5)),
         F.log(F.avg("event_no").over(recent)),
         F.avg("worst_margin").over(so_far),
         F.avg("margin").over(recent),
-        *(clamp(F.col("margin"), low, high) for low, high in zip(_MARGIN_KNOTS, _MARGIN_KNOTS[1:])),
+        *(clamp(F.col("margin"), low, high) for low, high in pairwise(_MARGIN_KNOTS)),
     ]
     has_next_minute = F.lead("window_start").over(in_order) == add_seconds("window_start", MINUTE)
-    return minutes.select(
-        "device_id",
-        "window_start",
-        "alert_now",
-        F.when(has_next_minute, F.lead("alert_now").over(in_order)).alias("alert_next"),
-        F.array(*traits).alias("traits"),
-    ).where(F.col("alert_next").isNotNull())
+    label = F.when(has_next_minute, F.lead("alert_now").over(in_order))
+    return (
+        in_overlapping_blocks(minutes, "window_start", DAY, look_back=HOUR, look_ahead=MINUTE)
+        .withColumns({"alert_next": label, "features": F.array(*features)})
+        .where("is_own")
+        .select("device_id", "window_start", "alert_now", "alert_next", "features")
+    )
+
+
+def fit_alert_model(examples: DataFrame) -> LogisticRegressionModel:
+    """Learn ``alert_next`` from labelled examples. The model can be saved and loaded as usual."""
+    labelled = examples.select(
+        array_to_vector("features").alias("features"), F.col("alert_next").cast("double").alias("label")
+    )
+    return LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled)
+
+
+def with_alert_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add the ``probability`` of an alert in each example's next minute."""
+    scored = model.transform(examples.withColumn("features", array_to_vector("features")))
+    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def alert_forecast(readings: DataFrame, register: Register, forecast_from: datetime) -> DataFrame:
-    """The probability of an alert in the next minute, for the minutes from ``forecast_from`` on.
+    """A backtest: forecasts for the minutes from ``forecast_from`` on, beside their outcomes.
 
-    A logistic regression learns from the examples whose outcome was known by then. Without any,
-    the forecast is that things stay as they are.
+    The model learns only from examples whose outcome was known by then. Without any, the forecast
+    is that things stay as they are.
     """
-    examples = materialize(forecast_examples(readings, register))
-    examples = examples.withColumns({"features": array_to_vector("traits"), "label": F.col("alert_next").cast("double")})
-    training = examples.where(add_seconds("window_start", 2 * MINUTE) <= F.lit(forecast_from))
-    later = examples.where(F.col("window_start") >= F.lit(forecast_from))
+    is_known = add_seconds("window_start", 2 * MINUTE) <= F.lit(forecast_from)
+    labelled = forecast_examples(readings, register).where(F.col("alert_next").isNotNull())
+    examples, known_count = materialize_counting(labelled, is_known)
 
-    if training.isEmpty():
-        scored = later.withColumn("probability", F.col("alert_now").cast("double"))
+    later = examples.where(F.col("window_start") >= F.lit(forecast_from))
+    if known_count:
+        scored = with_alert_probability(later, fit_alert_model(examples.where(is_known)))
     else:
-        model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("device_id", "window_start", "alert_now", "alert_next", "probability")
+        scored = later.withColumn("probability", F.col("alert_now").cast("double"))
+    return scored.drop("features")
 
 
 def sensor_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +129,9 @@ def sensor_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour_clusters(read_landed(spark, data_dir, "sensor_readings"))
 
 
-def sensor_alert_forecast(spark: SparkSession, data_dir: str, forecast_from: datetime = FORECAST_FROM) -> DataFrame:
+def sensor_alert_forecast(
+    spark: SparkSession, data_dir: str, forecast_from: datetime = FORECAST_FROM
+) -> DataFrame:
     """How likely each device is to be in alert during the next minute, beside what happened."""
     readings = read_landed(spark, data_dir, "sensor_readings")
     return alert_forecast(readings, Register.read(spark, data_dir), forecast_from)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions.numbers import is_finite
-from emberlake.plans.sensors.gold import LATENESS_SECONDS
+from emberlake.functions.times import DAY, MINUTE
 from emberlake.plans.sensors.messages import decode, is_fault
 from emberlake.plans.sensors.readings import alert_share, band_side, is_alert, traceable, usable
 from emberlake.plans.sensors.register import Register
-from emberlake.session import session_setting
+from emberlake.session import session_settings
 from emberlake.sources.landed import stream_landed
 from emberlake.sources.schemas import READING
 from emberlake.storage.catalog import Database
@@ -33,11 +33,12 @@ FAULT_CONTEXT_SCHEMA = (
     "fault_ts timestamp, good_ts timestamp, good_temp double"
 )
 
-_MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Without it every reading of a busy device, not just its sessions, would go to one task.
+_MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def start_dedup(
-    readings: DataFrame, database: Database, interval: str | None = None, lateness_seconds: int = 2 * 86400
+    readings: DataFrame, database: Database, interval: str | None = None, lateness_seconds: int = 2 * DAY
 ) -> StreamingQuery:
     """``distinct_readings``: each device, time and temperature once, however often it was sent."""
     values = traceable(readings).select("device_id", "event_ts", "temperature")
@@ -75,11 +76,11 @@ def start_location_alarms(
     database: Database,
     interval: str | None = None,
     *,
-    window_seconds: int = 300,
-    slide_seconds: int = 60,
+    window_seconds: int = 5 * MINUTE,
+    slide_seconds: int = MINUTE,
     min_readings: int = 10,
     min_alert_share: float = 0.25,
-    lateness_seconds: int = LATENESS_SECONDS,
+    lateness_seconds: int = MINUTE,
 ) -> StreamingQuery:
     """``location_alarms``: closed sliding windows in which much of a location was out of band."""
     windows = (
@@ -108,8 +109,8 @@ def start_offline_alerts(
     readings: DataFrame,
     database: Database,
     interval: str | None = None,
-    silence_seconds: int = 600,
-    lateness_seconds: int = LATENESS_SECONDS,
+    silence_seconds: int = 10 * MINUTE,
+    lateness_seconds: int = MINUTE,
 ) -> StreamingQuery:
     """``offline_alerts``: each last reading that a silence followed.
 
@@ -123,8 +124,7 @@ def start_offline_alerts(
         .agg(F.max("event_ts").alias("last_ts"))
     )
     alerts = spells.select("device_id", "last_ts", F.col("session_window.end").alias("offline_ts"))
-    # Otherwise every reading of a busy device, not just its spells, would go to one task.
-    with session_setting(readings.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
+    with session_settings(readings.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
         return append_to_log(alerts, database, "offline_alerts", interval)
 
 
@@ -132,8 +132,8 @@ def start_fault_context(
     messages: DataFrame,
     database: Database,
     interval: str | None = None,
-    lookback_seconds: int = 300,
-    lateness_seconds: int = LATENESS_SECONDS,
+    lookback_seconds: int = 5 * MINUTE,
+    lateness_seconds: int = MINUTE,
 ) -> StreamingQuery:
     """``fault_context``: each faulty message with its device's last good reading shortly before."""
     events = traceable(decode(messages)).select(

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import HOUR, MINUTE, add_seconds, period_start, seconds_between
+from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
 from emberlake.operators.joins import lookup
 from emberlake.operators.rolling import with_totals_before
 from emberlake.operators.runs import collapse_runs
-from emberlake.plans.sensors.gold import LATENESS_SECONDS, WINDOW_SECONDS
+from emberlake.plans.sensors.gold import MINUTE_WINDOWS, Windowing
 from emberlake.plans.sensors.messages import decode, is_fault, raw_temperature
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
@@ -72,35 +72,51 @@ def unmatched_devices(readings: DataFrame, register: Register) -> DataFrame:
     return lost.select("device_id", F.col("mismatch").alias("reason"), *devices.columns[1:])
 
 
-def message_fates(
-    messages: DataFrame,
-    register: Register,
-    window_seconds: int = WINDOW_SECONDS,
-    lateness_seconds: int = LATENESS_SECONDS,
-) -> DataFrame:
+def message_fates(messages: DataFrame, register: Register, windowing: Windowing = MINUTE_WINDOWS) -> DataFrame:
     """Count the messages of each hour of arrival by where their way to gold ends."""
-    loss = F.coalesce(
-        F.when(is_fault(), "rejected"), "mismatch", F.when(F.col("event_ts").isNull(), "no_time")
-    )
+    loss = F.coalesce(F.when(is_fault(), "rejected"), "mismatch", F.when(F.col("event_ts").isNull(), "no_time"))
     checked = register.with_mismatch(decode(messages)).withColumn("loss", loss)
     surviving_ts = F.when(F.col("loss").isNull(), F.col("event_ts"))
     windows = materialize(
         checked.groupBy(
             period_start("arrival_ts", HOUR).alias("hour_start"),
             "loss",
-            add_seconds(period_start(surviving_ts, window_seconds), window_seconds).alias("window_end"),
+            period_start(surviving_ts, windowing.seconds).alias("window_start"),
         ).agg(F.count("*").alias("messages"), F.max(surviving_ts).alias("newest_ts"))
     )
-    is_closed = add_seconds("window_end", lateness_seconds) <= windows.agg(F.max("newest_ts")).scalar()
-    fate = F.coalesce("loss", F.when(is_closed, "gold").otherwise("open_window"))
-    return windows.withColumn("fate", fate).groupBy("hour_start", "fate").agg(F.sum("messages").alias("messages"))
+
+    closes_at = add_seconds("window_start", windowing.seconds + windowing.lateness_seconds)
+    is_closed = closes_at <= windows.agg(F.max("newest_ts")).scalar()
+    fates = windows.withColumn("fate", F.coalesce("loss", F.when(is_closed, "gold").otherwise("open_window")))
+    return fates.groupBy("hour_start", "fate").agg(F.sum("messages").alias("messages"))
+
+
+def clock_errors(readings: DataFrame, max_lead_seconds: int = MINUTE, max_lag_seconds: int = 7 * DAY) -> DataFrame:
+    """The devices with readings dated well after their arrival, long before it, or not at all.
+
+    A clock that runs ahead does the most harm: it moves the watermark, and other devices' readings
+    are then dropped as late.
+    """
+    lead = seconds_between("arrival_ts", "event_ts")
+    return (
+        readings.where(F.col("device_id").isNotNull())
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("event_no"),
+            F.count_if(lead > max_lead_seconds).alias("ahead_no"),
+            F.count_if(-lead > max_lag_seconds).alias("reset_no"),
+            F.count_if(F.col("event_ts").isNull()).alias("undated_no"),
+            F.max(F.when(lead > max_lead_seconds, lead)).alias("greatest_lead_seconds"),
+        )
+        .where("ahead_no + reset_no + undated_no > 0")
+    )
 
 
 def lateness_losses(
     readings: DataFrame,
     delays: Sequence[int] = CANDIDATE_DELAYS,
     batch_seconds: int = MINUTE,
-    window_seconds: int = WINDOW_SECONDS,
+    window_seconds: int = MINUTE,
 ) -> DataFrame:
     """What each lateness allowance would drop if readings came in batches by arrival time.
 
@@ -156,3 +172,8 @@ def sensor_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def sensor_lateness_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings gold would lose under each candidate lateness allowance."""
     return lateness_losses(read_landed(spark, data_dir, "sensor_readings"))
+
+
+def sensor_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks need setting, because they run ahead, were reset or give no time."""
+    return clock_errors(read_landed(spark, data_dir, "sensor_readings"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators.joins import lookup
 from emberlake.sources.landed import read_landed
+from emberlake.sources.schemas import LANDED_TABLES
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
 from emberlake.storage.table import Table
@@ -30,8 +32,17 @@ class Register:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Register:
+        """The register from a folder of landed tables."""
         return cls(*(read_landed(spark, data_dir, name) for name in ("sensors", "sensor_types", "locations")))
 
+    @classmethod
+    def from_rows(
+        cls, spark: SparkSession, sensors: Sequence[tuple], types: Sequence[tuple], locations: Sequence[tuple]
+    ) -> Register:
+        """The register of a small plant, written out as rows with the landed tables' columns."""
+        tables = {"sensors": sensors, "sensor_types": types, "locations": locations}
+        return cls(**{name: spark.createDataFrame(rows, LANDED_TABLES[name]) for name, rows in tables.items()})
+
     def sensor_dimension(self) -> DataFrame:
         """The sensors of known type with that type's details, without the type keys."""
         return self._with_type_details(self.sensors, "inner").drop("st_id")
@@ -67,11 +78,11 @@ class Register:
 
 
 def create_dimensions(database: Database, register: Register) -> None:
-    """Store the sensor and location dimensions, leaving alone any that the database has."""
+    """Store the sensor and location dimensions in key order, leaving alone any that the database has."""
     dimensions = {SENSORS_TABLE: register.sensor_dimension(), LOCATIONS_TABLE: register.locations}
     for name, rows in dimensions.items():
         if not database.has_table(name):
-            Table(database, name, rows.schema, first_rows=rows)
+            Table(database, name, rows.schema, first_rows=rows.sortWithinPartitions(rows.columns[0]))
 
 
 def replace_dimension(database: Database, name: str, rows: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +12,10 @@ from emberlake.operators.joins import lookup
 from emberlake.plans.sensors.readings import is_too_cold, is_too_hot
 from emberlake.plans.sensors.register import LOCATIONS_TABLE, SENSORS_TABLE, Register, create_dimensions
 from emberlake.sources.landed import read_landed, stream_landed
+from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
-from emberlake.storage.table import BatchId, Table
+from emberlake.storage.table import Table
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.sinks import for_each_batch
 
@@ -39,11 +41,14 @@ def enrich(readings: DataFrame, register: Register) -> DataFrame:
 class Silver:
     """The silver table of a database that has the dimension tables."""
 
+    CLUSTER_BY: ClassVar = ("event_ts",)
+
     table: Table
     database: Database
 
     @classmethod
     def open(cls, database: Database) -> Silver:
+        """Create or open the table ``silver``."""
         return cls(Table(database, "silver", SILVER_SCHEMA), database)
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:

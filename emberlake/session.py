@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Spark's default timestamp encoding has no min/max statistics, so no file could be skipped by time.
+TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+COMMON_SETTINGS = {
+    **TIMESTAMP_STATISTICS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,6 +19,14 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The state of a large fleet outgrows the heap, and a batch should upload only what it changed.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,19 +46,23 @@ def build_session(
 
     The library also works with any other session; none of these settings changes a result.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
+    builder = SparkSession.builder.appName(app_name).config(map=COMMON_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block. A stream started inside keeps them."""
+    previous = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)

@@ -16,9 +16,14 @@ _ANY_AGE = "36500d"
 def stream_log_documents(
     spark: SparkSession, path: str, folders: str = ALL_FOLDERS, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """One row per line of each new file. ``folders`` narrows the listing, as in ``*/2025/03/*``."""
-    reader = spark.readStream.schema(audit_document())
-    reader = reader.options(lineSep="\n", maxFileAge=_ANY_AGE, **STRICT_JSON)
+    """One row per line of each new file, plain or compressed.
+
+    A line that does not fully fit the schema also comes as text, in ``flawed_line``. ``folders``
+    narrows the listing, as in ``*/2025/03/*``.
+    """
+    reader = spark.readStream.schema(audit_document().add("flawed_line", "string")).options(
+        lineSep="\n", columnNameOfCorruptRecord="flawed_line", maxFileAge=_ANY_AGE, **STRICT_JSON
+    )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.json(f"{path}/{folders}")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from emberlake.session import TIMESTAMP_STATISTICS, session_settings
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -44,6 +47,16 @@ class Folder:
         file_system, pattern = (self / f"{column}=*")._hadoop()
         return [entry.getPath().getName().split("=", 1)[1] for entry in file_system.globStatus(pattern)]
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        file_system, location = self._hadoop()
+        return file_system.getContentSummary(location).getLength()
+
+    def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write ``rows`` as this folder, which must not exist yet."""
+        with session_settings(rows.sparkSession, TIMESTAMP_STATISTICS):
+            rows.write.partitionBy(*partition_by).parquet(self.path)
+
     def read_text(self, name: str) -> str:
         file_system, location = (self / name)._hadoop()
         with closing(file_system.open(location)) as stream:
@@ -67,6 +80,6 @@ class Folder:
         if not renamed or (target / draft_name).exists():
             raise ConcurrentWriteError(f"could not publish {target.path}")
 
-    def _hadoop(self):
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

@@ -1,19 +1,27 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Results are lazy and go on reading what is stored here, so nothing is removed. All of it lies in one
+subfolder, ``emberlake``, to which a storage lifecycle rule can be applied.
+"""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from emberlake.session import session_settings
 from emberlake.storage.catalog import Database
 from emberlake.storage.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The library's part of the checkpoint folder. Only a local session may use a temporary one."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
@@ -21,7 +29,7 @@ def shared_folder(spark: SparkSession) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="emberlake-"))
         path = context.getCheckpointDir()
-    return Folder.at(spark, path)
+    return Folder.at(spark, path) / "emberlake"
 
 
 def scratch_database(spark: SparkSession, purpose: str) -> Database:
@@ -36,7 +44,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of executors, ends the lineage, and has a measured size on which
     later joins can decide whether to broadcast.
     """
-    spark = rows.sparkSession
-    path = (shared_folder(spark) / f"step_{uuid.uuid4().hex}").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = shared_folder(rows.sparkSession) / f"step_{uuid.uuid4().hex}"
+    folder.write_parquet(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and, in the same job, count those that meet the condition."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
+    return stored, observation.get["matches"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are computed again."""
+    # Compressing rows that are read twice and then dropped costs more than it saves.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

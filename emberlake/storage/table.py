@@ -1,75 +1,33 @@
 """A named Parquet table that can be appended to, followed, upserted and compacted safely.
 
-Files are never changed or removed. Every write is a new folder that appears by one rename::
-
-    <table>/kind=appended/writer_id=<writer>/batch_id=<n>/     one batch of one writer
-    <table>/kind=rewritten/writer_id=table/batch_id=<n>/       a replace, upsert or compaction
-
-These folders are the partitions of the external table ``<name>_files``. ``<name>`` itself is a view
-of the partitions in use, so one ``ALTER VIEW`` moves readers from the old files to the new.
-Streams follow ``kind=appended`` only, which is why a rewrite never reaches them as new rows.
+Files are never changed or removed. An append, replace, upsert or compaction is an ordinary Spark
+write into a new batch folder, and the catalog decides which folders the table's name shows.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import re
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberlake.operators.joins import estimated_bytes
 from emberlake.operators.layout import arrange
-from emberlake.session import session_setting
-from emberlake.storage.catalog import Database, sql_name, sql_text
-from emberlake.storage.folders import Folder
+from emberlake.storage.batches import BatchFolder, BatchId, Part
+from emberlake.storage.catalog import Database
+from emberlake.storage.scratch import cached
+from emberlake.storage.versions import REWRITER, Registration, Version
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_APPENDED = "kind=appended"
-_REWRITTEN = "kind=rewritten/writer_id=table"
-_VERSION_FILE = "_version.json"
-
-
-@dataclass(frozen=True)
-class BatchId:
-    """Names one write, so that repeating it changes nothing. A writer's numbers must rise."""
-
-    writer: str
-    number: int = 0
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.writer):
-            raise ValueError(f"writer {self.writer!r} cannot be part of a folder name")
-
-    @property
-    def folder(self) -> str:
-        return f"{_APPENDED}/writer_id={self.writer}/batch_id={self.number}"
-
-
-@dataclass(frozen=True)
-class _Version:
-    """What a rewrite left: the rewritten folders in use, and each writer's last batch in them."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    appended: dict[str, int] = field(default_factory=dict)
-    upserted: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: BatchId) -> bool:
-        return batch.number <= (self.appended | self.upserted).get(batch.writer, -1)
-
 
 class Table:
     """Opens the table ``name`` of a database, creating or re-registering it as needed.
 
-    Any number of writers may append while one job rewrites. ``partition_by`` names a date or
-    integer column without nulls; an upsert then rewrites only the partitions that it touches.
-    ``first_rows`` fills a table that was never written, before its name appears.
+    Any number of writers may append while one job rewrites. With ``partition_by``, a column of few
+    values such as a date, an upsert rewrites only the partitions that it touches. ``first_rows``
+    fills a table that was never written, before its name appears.
     """
 
     def __init__(
@@ -80,50 +38,46 @@ class Table:
         partition_by: str | None = None,
         first_rows: DataFrame | None = None,
     ) -> None:
-        self.spark = database.spark
-        self.name = database.qualified(name)
-        self.folder = database.folder / name
-        self.appended_folder = (self.folder / _APPENDED).create()
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self._files_table = database.qualified(f"{name}_files")
-        self._partition_columns = [partition_by] if partition_by else []
-        self._register(first_rows)
+        self._spark = database.spark
+        self._files = BatchFolder(database.folder / name, schema, partition_by)
+        self._catalog = Registration(database, name, self._files)
+        if first_rows is not None and not self._files.batches():
+            self.replace(first_rows)
+        else:
+            self._register()
 
     def read(self) -> DataFrame:
         """The rows that the table's name shows."""
-        return self.spark.table(self.name)
+        return self._spark.table(self._catalog.view)
 
     def follow(self) -> DataFrame:
-        """A stream of every appended row, existing ones first."""
-        reader = self.spark.readStream.schema(self._stored_schema())
-        stream = reader.option("basePath", self.folder.path).parquet(f"{self.appended_folder.path}/*")
-        return stream.select(self.schema.names)
+        """A stream of every appended row, existing ones first. Rewrites never reach it."""
+        return self._files.follow()
 
     def files(self) -> DataFrame:
         """``path`` and ``length`` of the data files in use."""
-        version = self._version()
-        folders = version.folders + [batch.folder for batch in self._batches_after(version)]
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([(self.folder / name).path for name in folders]).select("path", "length")
+        version, appended = self._state()
+        paths = [self._files.folder_of(part).path for part in version.parts + self._parts_of(appended)]
+        return self._spark.read.format("binaryFile").load(paths).select("path", "length")
 
     def next_batch(self, writer: str) -> BatchId:
         """The id for a further append by a batch job."""
-        numbers = [batch.number for batch in self._appended_batches() if batch.writer == writer]
-        return BatchId(writer, max([self._version().appended.get(writer, -1), *numbers]) + 1)
+        version, appended = self._state()
+        numbers = [batch.number for batch in appended if batch.writer == writer]
+        return BatchId(writer, max(numbers, default=version.absorbed.get(writer, -1)) + 1)
 
     def append(self, rows: DataFrame, batch: BatchId) -> bool:
         """Add ``rows`` unless this batch is already stored. Returns whether they were written."""
-        is_new = not (self.folder / batch.folder).exists() and not self._version().holds(batch)
-        if is_new:
-            with self.folder.publishing(batch.folder) as draft:
-                self._write(rows, draft)
-        self._add_partitions(self._partitions_of(batch.folder))
+        if self._version().holds(batch):
+            return False
+        is_new = self._files.append(rows, batch)
+        self._catalog.add(self._files.parts(batch))
         return is_new
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
-        version = self._version()
-        self._rewrite(rows, version, kept=[], absorbed=self._batches_after(version))
+        version, appended = self._state()
+        self._rewrite(rows, version, kept=[], absorbed=appended)
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: BatchId
@@ -132,21 +86,19 @@ class Table:
 
         ``stored`` holds the rows of the partitions in which ``changes`` has rows.
         """
-        version = self._version()
+        version, appended = self._state()
         if version.holds(batch):
+            self._register()
             return False
-        absorbed = self._batches_after(version)
-        appended = [name for pending in absorbed for name in self._partitions_of(pending.folder)]
-        changes = changes.to(self.schema).persist()
-        try:
-            touched = self._touched_by(changes, version.folders + appended)
-            merged = merge(self._scan(sorted(touched)), changes)
-            passed_on = self._scan([name for name in appended if name not in touched])
-            kept = [name for name in version.folders if name not in touched]
-            rows = merged.unionByName(passed_on).hint("rebalance", *self._partition_columns)
-            self._rewrite(rows, version, kept, absorbed, upserted=[batch])
-        finally:
-            changes.unpersist()
+        schema, partition_by = self._files.schema, self._files.partition_by
+        recent = self._parts_of(appended)
+        with cached(changes.select(schema.names).to(schema)) as typed:
+            touched = self._touched_by(typed, version.parts + recent)
+            merged = merge(self._files.scan(touched), typed)
+            rows = merged.unionByName(self._files.scan(part for part in recent if part not in touched))
+            rows = rows.hint("rebalance", partition_by) if partition_by else rows
+            kept = [part for part in version.parts if part not in touched]
+            self._rewrite(rows, version, kept, absorbed=appended, upserted=[batch])
         return True
 
     def compact(
@@ -161,138 +113,71 @@ class Table:
         Only batches appended since the last rewrite are read, so a scheduled run costs what
         arrived rather than what is stored. ``full`` rewrites the whole table.
         """
-        version = self._version()
-        absorbed = self._batches_after(version)
-        folders = [batch.folder for batch in absorbed] + (version.folders if full else [])
-        if not folders:
+        version, appended = self._state()
+        parts = self._parts_of(appended) + (version.parts if full else [])
+        if not parts:
             return
-        file_count = max(min_files, math.ceil(estimated_bytes(self._load(folders)) / target_bytes))
-        rows = arrange(self._scan(folders), file_count, cluster_by, self._partition_columns)
-        self._rewrite(rows, version, [] if full else version.folders, absorbed)
+        stored_bytes = sum(self._files.folder_of(part).size() for part in parts)
+        file_count = max(min_files, math.ceil(stored_bytes / target_bytes))
+        rows = arrange(self._files.scan(parts), file_count, cluster_by, self._files.partition_by)
+        self._rewrite(rows, version, kept=[] if full else version.parts, absorbed=appended)
 
-    def superseded_folders(self) -> list[str]:
-        """Paths that retention may remove once followers and running queries are past them."""
-        version = self._version()
-        rewritten = [
-            name
-            for number in (self.folder / _REWRITTEN).partition_values("batch_id")
-            if int(number) < version.number
-            for name in self._partitions_of(f"{_REWRITTEN}/batch_id={number}")
-        ]
-        absorbed = [batch.folder for batch in self._appended_batches() if version.holds(batch)]
-        return [(self.folder / name).path for name in sorted({*absorbed, *rewritten} - {*version.folders})]
-
-    def _stored_schema(self) -> StructType:
-        data = [column for column in self.schema if column.name not in self._partition_columns]
-        stored = StructType(data).add("kind", "string").add("writer_id", "string").add("batch_id", "long")
-        return StructType([*stored, *(self.schema[name] for name in self._partition_columns)])
-
-    def _version(self) -> _Version:
-        numbers = (self.folder / _REWRITTEN).partition_values("batch_id")
-        if not numbers:
-            return _Version()
-        newest = self.folder / f"{_REWRITTEN}/batch_id={max(map(int, numbers))}"
-        return _Version(**json.loads(newest.read_text(_VERSION_FILE)))
+    def retire(self) -> list[str]:
+        """Take what rewrites have superseded out of the catalog, and return its folders.
 
-    def _appended_batches(self) -> list[BatchId]:
-        batches = [
-            BatchId(writer, int(number))
-            for writer in self.appended_folder.partition_values("writer_id")
-            for number in (self.appended_folder / f"writer_id={writer}").partition_values("batch_id")
-        ]
-        return sorted(batches, key=lambda batch: batch.number)
-
-    def _batches_after(self, version: _Version) -> list[BatchId]:
-        return [batch for batch in self._appended_batches() if not version.holds(batch)]
+        Call it when following streams have caught up and no query from before the last rewrite is
+        still running. The folders are left in place for the storage's retention job.
+        """
+        version = self._version()
+        in_use, newest = set(version.parts), BatchId(REWRITER, version.number)
+        superseded, removable = [], []
+        for batch in self._files.batches():
+            if version.holds(batch) or (batch.writer == REWRITER and batch < newest):
+                parts = self._files.parts(batch)
+                unused = [part for part in parts if part not in in_use]
+                superseded += unused
+                removable += [Part(batch)] if unused == parts else unused
+        self._catalog.drop(superseded)
+        return [self._files.folder_of(part).path for part in removable]
+
+    def _version(self) -> Version:
+        rewrites = self._files.batches(REWRITER)
+        return Version.load(self._files.folder / rewrites[-1].path) if rewrites else Version()
+
+    def _state(self) -> tuple[Version, list[BatchId]]:
+        """The latest version, and the batches appended after it."""
+        version = self._version()
+        appended = (batch for batch in self._files.batches() if batch.writer != REWRITER)
+        return version, [batch for batch in appended if not version.holds(batch)]
 
-    def _partitions_of(self, name: str, contents: Folder | None = None) -> list[str]:
-        if not self._partition_columns:
-            return [name]
-        (column,) = self._partition_columns
-        values = (contents or self.folder / name).partition_values(column)
-        return [f"{name}/{column}={value}" for value in values]
+    def _parts_of(self, batches: list[BatchId]) -> list[Part]:
+        return [part for batch in batches for part in self._files.parts(batch)]
 
-    def _touched_by(self, changes: DataFrame, folders: list[str]) -> set[str]:
-        if not (self._partition_columns and folders):
-            return set(folders)
-        values = changes.select(F.col(*self._partition_columns).cast("string")).distinct()
+    def _touched_by(self, changes: DataFrame, parts: list[Part]) -> set[Part]:
+        if not (self._files.partition_by and parts):
+            return set(parts)
+        values = changes.select(F.col(self._files.partition_by).cast("string")).distinct()
         touched = {value for (value,) in values.collect()}
-        return {name for name in folders if name.rsplit("=", 1)[1] in touched}
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in folders))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._load(folders).select(self.schema.names)
-
-    def _write(self, rows: DataFrame, draft: Folder) -> None:
-        # Spark's default timestamp encoding has no min/max statistics, so nothing could be skipped.
-        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            rows.to(self.schema).write.partitionBy(self._partition_columns).parquet(draft.path)
+        return {part for part in parts if part.value in touched}
 
     def _rewrite(
         self,
         rows: DataFrame,
-        previous: _Version,
-        kept: list[str],
+        previous: Version,
+        kept: list[Part],
         absorbed: Sequence[BatchId],
         upserted: Sequence[BatchId] = (),
     ) -> None:
-        name = f"{_REWRITTEN}/batch_id={previous.number + 1}"
-        with self.folder.publishing(name) as draft:
-            self._write(rows, draft)
-            written = self._partitions_of(name, draft)
-            version = _Version(
-                previous.number + 1,
-                kept + written,
-                previous.appended | {batch.writer: batch.number for batch in absorbed},
-                previous.upserted | {batch.writer: batch.number for batch in upserted},
-            )
-            draft.write_text(_VERSION_FILE, json.dumps(asdict(version)))
-        self._add_partitions(written)
-        self._point_view_at(version)
-
-    def _register(self, first_rows: DataFrame | None) -> None:
-        partitions = ", ".join(map(sql_name, ["kind", "writer_id", "batch_id", *self._partition_columns]))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._files_table} ({self._stored_schema().toDDL()}) "
-            f"USING parquet PARTITIONED BY ({partitions}) LOCATION {sql_text(self.folder.path)}"
-        )
-        version = self._version()
-        has_files = version.number > 0 or bool(self._appended_batches())
-        if has_files:
-            self.spark.catalog.recoverPartitions(self._files_table)
-        if has_files or first_rows is None:
-            self._point_view_at(version)
-        else:
-            self.replace(first_rows)
-
-    def _add_partitions(self, folders: list[str]) -> None:
-        if folders:
-            specs = " ".join(f"PARTITION ({', '.join(_conditions(name))})" for name in folders)
-            self.spark.sql(f"ALTER TABLE {self._files_table} ADD IF NOT EXISTS {specs}")
-
-    def _point_view_at(self, version: _Version) -> None:
-        verb = "ALTER VIEW" if self.spark.catalog.tableExists(self.name) else "CREATE VIEW IF NOT EXISTS"
-        self.spark.sql(
-            f"{verb} {self.name} AS SELECT {', '.join(map(sql_name, self.schema.names))} "
-            f"FROM {self._files_table} WHERE {self._in_use(version)}"
-        )
-
-    def _in_use(self, version: _Version) -> str:
-        """A partition filter for the version's folders and every batch appended after it."""
-        later = "kind = 'appended'" + "".join(
-            f" AND (writer_id <> {sql_text(writer)} OR batch_id > {number})"
-            for writer, number in version.appended.items()
-        )
-        if not version.folders:
-            return later
-        label = f"concat_ws('/', {', '.join(map(sql_name, ['batch_id', *self._partition_columns]))})"
-        labels = ("/".join(re.findall("=([^/]*)", name.removeprefix(_REWRITTEN))) for name in version.folders)
-        return f"{later} OR kind = 'rewritten' AND {label} IN ({', '.join(map(sql_text, labels))})"
-
-
-def _conditions(folder: str) -> list[str]:
-    levels = (level.split("=", 1) for level in folder.split("/"))
-    return [f"{sql_name(column)} = {sql_text(value)}" for column, value in levels]
+        batch = BatchId(REWRITER, previous.number + 1)
+        with self._files.appending(rows, batch) as draft:
+            written = self._files.parts(batch, draft)
+            version = previous.next(kept + written, absorbed, upserted)
+            version.save(draft)
+        self._catalog.add(written)
+        self._catalog.show(version)
+
+    def _register(self) -> None:
+        """Bring the catalog in line with the folders, as after a crash between the two."""
+        version, appended = self._state()
+        self._catalog.add(version.parts + self._parts_of(appended))
+        self._catalog.show(version)

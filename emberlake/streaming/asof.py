@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions.times import add_seconds
 from emberlake.operators.rolling import with_latest_state
+from emberlake.storage.batches import BatchFolder, BatchId, Part
 from emberlake.storage.folders import Folder
-from emberlake.storage.table import BatchId
+from emberlake.storage.scratch import cached
 from emberlake.streaming.control import StreamSettings
-from emberlake.streaming.sinks import for_each_batch
+from emberlake.streaming.sinks import BatchStore, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -37,34 +37,22 @@ class LatestStateJoin:
     tolerance_seconds: int
     lateness_seconds: int
 
-    def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, BatchId], bool], settings: StreamSettings
-    ) -> StreamingQuery:
-        """Hand each batch of answered rows, with ``state_ts`` added, to a replay-safe ``store``."""
-        carried = settings.checkpoint / "carried"
-        return for_each_batch(stream, lambda rows, batch: self._step(rows, batch, carried, store), settings)
+    def start(self, stream: DataFrame, store: BatchStore, settings: StreamSettings) -> StreamingQuery:
+        """Hand each batch of answered rows, with ``state_ts`` added, to ``store``."""
+        carry_folder = settings.checkpoint / "carried"
+        return for_each_batch(stream, lambda rows, batch: self._step(rows, batch, carry_folder, store), settings)
 
-    def _step(
-        self, rows: DataFrame, batch: BatchId, carried: Folder, store: Callable[[DataFrame, BatchId], bool]
-    ) -> bool:
-        if batch.number > 0:
-            previous = carried / str(batch.number - 1)
-            rows = rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(previous.path))
-        rows.persist()
-        try:
-            (newest_micros,) = rows.agg(F.unix_micros(F.max(self.time))).first()
-            newest = F.timestamp_micros(F.lit(newest_micros).cast("long"))
-            clock = add_seconds(newest, -self.lateness_seconds)
-            time, asks, has_state = F.col(self.time), F.col(self.asks), F.col(self.state).isNotNull()
+    def _step(self, arrived: DataFrame, batch: BatchId, carry_folder: Folder, store: BatchStore) -> bool:
+        carried = BatchFolder(carry_folder, arrived.schema)
+        previous = [Part(BatchId(batch.writer, batch.number - 1))] if batch.number else []
+        time, asks, has_state = F.col(self.time), F.col(self.asks), F.col(self.state).isNotNull()
+
+        with cached(arrived.unionByName(carried.scan(previous))) as rows:
+            (newest_micros,) = rows.agg(F.unix_micros(F.max(time))).first()
+            clock = add_seconds(F.timestamp_micros(F.lit(newest_micros).cast("long")), -self.lateness_seconds)
+
+            recent = rows.where(time >= add_seconds(clock, -self.tolerance_seconds))
+            carried.append(recent.withColumn(self.asks, asks & (time > clock)), batch)
 
             due = rows.where((asks | has_state) & (time <= clock))
-            is_new = store(
-                with_latest_state(due, self.key, self.time, self.state, self.tolerance_seconds), batch
-            )
-            if not (carried / str(batch.number)).exists():
-                recent = rows.where(time >= add_seconds(clock, -self.tolerance_seconds))
-                with carried.publishing(str(batch.number)) as draft:
-                    recent.withColumn(self.asks, asks & (time > clock)).write.parquet(draft.path)
-        finally:
-            rows.unpersist()
-        return is_new
+            return store(with_latest_state(due, [self.key], self.time, self.state, self.tolerance_seconds), batch)

@@ -7,18 +7,21 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlake.session import TIMESTAMP_STATISTICS, session_settings
+from emberlake.storage.batches import BatchFolder, BatchId
 from emberlake.storage.catalog import Database
-from emberlake.storage.table import BatchId, Table
+from emberlake.storage.scratch import cached
+from emberlake.storage.table import Table
 from emberlake.streaming.control import StreamSettings
 
+# Stores a batch and returns true, or returns false for one that it already has.
+BatchStore = Callable[[DataFrame, BatchId], bool]
+
 
 def for_each_batch(
-    stream: DataFrame,
-    store: Callable[[DataFrame, BatchId], bool],
-    settings: StreamSettings,
-    output_mode: str = "append",
+    stream: DataFrame, store: BatchStore, settings: StreamSettings, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``store`` for every micro-batch; it returns false for one that it already has."""
+    """Call ``store`` for every micro-batch, under an id that is the same on a replay."""
 
     def handle(rows: DataFrame, number: int) -> None:
         if not store(rows, BatchId(settings.query_id(), number)):
@@ -40,23 +43,23 @@ def append_to_log(
 ) -> StreamingQuery:
     """Append through Spark's own file sink to a catalog table that only this stream writes."""
     writer = stream.writeStream.format("parquet").option("path", (database.folder / name).path)
-    return StreamSettings.of(database, name, interval).start(writer, database.qualified(name))
+    with session_settings(stream.sparkSession, TIMESTAMP_STATISTICS):
+        return StreamSettings.of(database, name, interval).start(writer, database.qualified(name))
 
 
 def fan_out(
-    stream: DataFrame, routes: Mapping[Table, Callable[[DataFrame], DataFrame]], settings: StreamSettings
+    stream: DataFrame,
+    routes: Mapping[Table | BatchFolder, Callable[[DataFrame], DataFrame]],
+    settings: StreamSettings,
 ) -> StreamingQuery:
-    """Compute each micro-batch once and append a selection of it to each table.
+    """Compute each micro-batch once and append a selection of it to each target.
 
-    If the job dies between two tables, the restart writes only those that lack the batch.
+    If the job dies between two targets, the restart writes only those that lack the batch.
     """
 
     def store(rows: DataFrame, batch: BatchId) -> bool:
-        rows.persist()
-        try:
-            written = [table.append(select(rows), batch) for table, select in routes.items()]
-        finally:
-            rows.unpersist()
+        with cached(rows):
+            written = [target.append(select(rows), batch) for target, select in routes.items()]
         return any(written)
 
     return for_each_batch(stream, store, settings)

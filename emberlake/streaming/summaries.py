@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database
-from emberlake.storage.table import BatchId, Table
+from emberlake.storage.table import Table
 from emberlake.streaming.control import StreamSettings
 from emberlake.streaming.sinks import for_each_batch
 
@@ -48,10 +49,8 @@ class KeyedSummary:
         )
 
     def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Upsert every batch of the stream."""
         return for_each_batch(stream, self.merge, settings)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("key_bucket")
-
     def _summarise(self, rows: DataFrame) -> DataFrame:
         return self._reduce(rows).withColumn("key_bucket", self._bucket)
