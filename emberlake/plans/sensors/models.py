@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,9 +101,14 @@ def fit_alert_model(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def with_alert_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``probability`` of an alert in each example's next minute."""
-    scored = model.transform(examples.withColumn("features", array_to_vector("features")))
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+    """Add the ``probability`` of an alert in each example's next minute.
+
+    The weights become one column expression. ``model.transform`` would send the model to every task
+    with its training summary and session, which cannot be serialised once a query was observed.
+    """
+    terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return examples.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def alert_forecast(readings: DataFrame, register: Register, forecast_from: datetime) -> DataFrame:
