@@ -14,11 +14,23 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
 
     A missing or wrongly typed value nulls only its own field. On its own, ``from_json`` ignores
     whatever follows the first value, and returns the same struct of nulls for ``{}`` and for
-    prose. Parsing the text as a member of an enclosing document tells these cases apart.
+    prose. So the text is parsed as the first of two array elements, and the second must be reached.
     """
-    enclosed = F.concat(F.lit('[{"body":'), text, F.lit("}]"))
-    parsed = F.from_json(enclosed, ArrayType(StructType().add("body", schema)), STRICT_JSON)
-    return F.get(parsed, 0)["body"]
+
+    def if_whole(parsed: Column) -> Column:
+        # The parser passes over nested syntax errors as over wrong types. Reading a flawed text
+        # again without types tells which it was.
+        untyped = F.from_json(parsed["flawed"], StructType().add("pair", "string"), STRICT_JSON)
+        is_json = parsed["flawed"].isNull() | untyped["pair"].isNotNull()
+        return F.when((F.array_size(parsed["pair"]) == 2) & is_json, parsed["pair"][0])
+
+    enclosed = F.from_json(
+        F.concat(F.lit('{"pair":['), text, F.lit(",null]}")),
+        StructType().add("pair", ArrayType(schema)).add("flawed", "string"),
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
+    )
+    # As the argument of a lambda the text is parsed once, and not at each place where it is used.
+    return F.transform(F.array(enclosed), if_whole)[0]
 
 
 def text_member(text: Column, key: str) -> Column:

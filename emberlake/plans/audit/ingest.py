@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.plans.audit.records import EVENT_SCHEMA, as_columns, parse_records, with_event_ts
-from emberlake.sources.log_files import ALL_FOLDERS, stream_log_documents
+from emberlake.sources.log_files import ALL_FOLDERS, stream_log_lines
 from emberlake.sources.schemas import AUDIT_RECORD
+from emberlake.storage.batches import BatchFolder
 from emberlake.storage.catalog import Database
 from emberlake.storage.folders import Folder
 from emberlake.storage.table import TARGET_FILE_BYTES, Table
@@ -17,13 +18,10 @@ from emberlake.streaming.sinks import append_to
 EVENTS_TABLE = "events"
 
 
-def events_of(documents: DataFrame) -> DataFrame:
-    """One row per element of ``Records``, with ``event_ts`` and all declared fields.
-
-    Where one bad element made the reader give up a whole array, the line gets a second reading.
-    """
-    records = F.coalesce("Records", parse_records(F.col("flawed_line"), AUDIT_RECORD))
-    return with_event_ts(as_columns(documents.select(F.explode(records).alias("record"))))
+def events_of(lines: DataFrame) -> DataFrame:
+    """One row per element of each ``line``'s ``Records``, with ``event_ts`` and all declared fields."""
+    records = parse_records(F.col("line"), AUDIT_RECORD)
+    return with_event_ts(as_columns(lines.select(F.explode(records).alias("record"))))
 
 
 def open_events(database: Database) -> Table:
@@ -45,13 +43,16 @@ def run_audit_job(
 ) -> Table:
     """One scheduled run: load the files that are new since the last, then stop.
 
-    Each file is loaded exactly once, into ``<database>.events`` below ``output_path``. With
-    ``cluster``, what has been loaded since the last such run is then compacted by event time.
+    Each file is loaded exactly once into a folder below ``output_path``, which is registered as
+    ``<database>.events`` when the load has ended. With ``cluster``, what has been loaded since the
+    last such run is then compacted by event time.
     """
-    table = open_events(Database.create(spark, database, output_path))
-    events = events_of(stream_log_documents(spark, input_path, folders, max_files_per_batch))
+    events = events_of(stream_log_lines(spark, input_path, folders, max_files_per_batch))
+    loaded = BatchFolder(Folder.at(spark, output_path) / EVENTS_TABLE, EVENT_SCHEMA)
     settings = StreamSettings(f"{database}_{EVENTS_TABLE}", Folder.at(spark, checkpoint_path))
-    run_to_end(append_to(events, table, settings))
+    run_to_end(append_to(events, loaded, settings))
+
+    table = open_events(Database.create(spark, database, output_path))
     if cluster:
         table.compact(["event_ts"], target_bytes)
     return table

@@ -4,26 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.functions.documents import STRICT_JSON
-from emberlake.sources.schemas import audit_document
-
 ALL_FOLDERS = "*/*/*/*"
 
 # By default the file source ignores files a week older than the newest, such as a restored archive.
 _ANY_AGE = "36500d"
 
 
-def stream_log_documents(
+def stream_log_lines(
     spark: SparkSession, path: str, folders: str = ALL_FOLDERS, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """One row per line of each new file, plain or compressed.
+    """Each ``line`` of each new file, plain or compressed. ``folders`` narrows the listing: ``*/2025/03/*``.
 
-    A line that does not fully fit the schema also comes as text, in ``flawed_line``. ``folders``
-    narrows the listing, as in ``*/2025/03/*``.
+    The lines come as text because Spark's JSON source would also take records from broken ones.
     """
-    reader = spark.readStream.schema(audit_document().add("flawed_line", "string")).options(
-        lineSep="\n", columnNameOfCorruptRecord="flawed_line", maxFileAge=_ANY_AGE, **STRICT_JSON
-    )
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.json(f"{path}/{folders}")
+    return reader.text(f"{path}/{folders}", lineSep="\n").toDF("line")

@@ -32,7 +32,7 @@ def for_each_batch(
 
 
 def append_to(
-    stream: DataFrame, table: Table, settings: StreamSettings, output_mode: str = "append"
+    stream: DataFrame, table: Table | BatchFolder, settings: StreamSettings, output_mode: str = "append"
 ) -> StreamingQuery:
     """Append to a table that other jobs may follow, correct and compact meanwhile."""
     return for_each_batch(stream, table.append, settings, output_mode)
