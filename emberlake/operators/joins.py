@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.storage.scratch import materialize
+
 # A batch needs few salts because adaptive execution cuts large partitions further.
-# A stateful stream runs without it.
+# A stateful stream runs without it, and gets one per shuffle partition up to this many.
 BATCH_SALTS = 4
-STREAM_SALTS = 64
+MAX_STREAM_SALTS = 64
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,19 +26,50 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A computed table, stored first unless its estimate already shows that it is small.
+
+    An aggregate's estimate follows its input. Its real size is often small enough for a broadcast,
+    which spares the large side of the join a shuffle that adaptive execution would have begun.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to a batch or a stream.
 
-    A small table is broadcast and ``rows`` stays where it is. Otherwise both sides are shuffled
-    on the key and a salt. That spreads a hot key, and it gives the join shuffles of its own:
-    adaptive execution only splits a skewed join that shares none with an aggregation next to it.
+    A small table is broadcast and ``rows`` stays where it is. Otherwise both sides are shuffled.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salts = STREAM_SALTS if rows.isStreaming else BATCH_SALTS
+    return _salted_join(rows, table, keys, how)
+
+
+def lookup_chain(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Look up table after table under its key; ``rows`` has the first key and the tables the others.
+
+    Unless all can be broadcast they are joined to each other first, so that ``rows`` is shuffled
+    once rather than once per table.
+    """
+    (first_key, first_table), *others = tables.items()
+    all_small = all(map(fits_broadcast, tables.values()))
+    joined = lookup(rows, first_table, first_key, how) if all_small else first_table
+    for key, table in others:
+        joined = lookup(joined, table, key, how)
+    return joined if all_small else _salted_join(rows, joined, [first_key], how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on the keys and a salt.
+
+    That spreads a hot key, and it gives the join shuffles of its own: adaptive execution only
+    splits a skewed join that shares none with an aggregation next to it.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(partitions, MAX_STREAM_SALTS) if rows.isStreaming else BATCH_SALTS
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

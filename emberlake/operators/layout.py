@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +20,16 @@ def arrange(
     """Deal stored rows out to ``file_count`` partitions, each to be written as one file.
 
     Without clustering columns, files are merged without a shuffle. One column gives files with
-    separate ranges. Several are ordered along a Z-curve, so a filter on any of them skips files.
+    separate ranges. Several are ordered along a space-filling curve, so a filter on any skips files.
     """
     if not cluster_by and not partition_by:
         return rows.coalesce(file_count)
     keyed, order = rows, list(cluster_by)
     if len(cluster_by) > 1 and file_count > 1:
         bits = min(file_count.bit_length() + 1, MAX_RANK_BITS, 63 // len(cluster_by))
-        keyed, order = with_z_value(rows, cluster_by, "_z", bits), ["_z", *order]
+        ranks = {column: f"_rank_{index}" for index, column in enumerate(cluster_by)}
+        keyed = with_hilbert_position(_with_quantile_ranks(rows, ranks, bits), list(ranks.values()), "_curve", bits)
+        order.insert(0, "_curve")
     if partition_by:
         order.insert(0, partition_by)
     # The position in the stored files is the same on a retry, and lets one value span many files.
@@ -34,24 +38,43 @@ def arrange(
     return ranges.sortWithinPartitions(*order).select(rows.columns)
 
 
-def with_z_value(rows: DataFrame, columns: Sequence[str], name: str, bits: int) -> DataFrame:
-    """Add each row's position on a Z-curve through ``2 ** bits`` quantile ranks of each column.
+def with_hilbert_position(rows: DataFrame, axes: Sequence[str], name: str, bits: int) -> DataFrame:
+    """Replace integer coordinates of ``bits`` bits each by their position on a Hilbert curve.
 
-    Ranks, unlike raw values, give every column the same weight whatever its type and outliers. Each
-    is found by binary search, which yields its bits in the order in which they are interleaved.
+    Unlike a Z-curve it never jumps, so a stretch of it spans narrower ranges. The method is that of
+    Skilling, "Programming the Hilbert curve" (2004): each level mirrors or swaps the lower bits, and
+    the interleaved bits are then the Gray code of the position.
     """
-    cut_points = _cut_points(rows, columns, 2**bits)
-    ranks = {column: f"_rank_{index}" for index, column in enumerate(columns)}
-    keyed = rows.withColumns({name: F.lit(0).cast("long"), **dict.fromkeys(ranks.values(), F.lit(0))})
-    for step in (2**bit for bit in reversed(range(bits))):
-        z_value, narrowed = F.col(name), {}
-        for column, rank in ranks.items():
-            middle = F.get(cut_points[column], F.col(rank) + step)
-            is_above = F.when(F.col(column) > middle, 1).otherwise(0)
-            narrowed[rank] = F.col(rank) + is_above * step
-            z_value = z_value * 2 + is_above
-        keyed = keyed.withColumns({name: z_value, **narrowed})
-    return keyed.drop(*ranks.values())
+    first = F.col(axes[0])
+    for bit, axis in product(reversed(range(1, bits)), axes):
+        lower_bits, is_upper_half = 2**bit - 1, F.getbit(axis, F.lit(bit)) == 1
+        swap = first.bitwiseXOR(F.col(axis)).bitwiseAND(lower_bits)
+        flips = {axis: F.when(is_upper_half, 0), axes[0]: F.when(is_upper_half, lower_bits)}
+        rows = rows.withColumns({each: F.col(each).bitwiseXOR(flip.otherwise(swap)) for each, flip in flips.items()})
+
+    gray_code = F.lit(0).cast("long")
+    for bit, axis in product(reversed(range(bits)), axes):
+        gray_code = gray_code * 2 + F.getbit(axis, F.lit(bit))
+    shifted = (F.shiftright(name, places) for places in range(bits * len(axes)))
+    position = reduce(lambda total, term: total.bitwiseXOR(term), shifted)
+    return rows.withColumn(name, gray_code).withColumn(name, position).drop(*axes)
+
+
+def _with_quantile_ranks(rows: DataFrame, ranks: Mapping[str, str], bits: int) -> DataFrame:
+    """Add, for each column in ``ranks``, in which of ``2 ** bits`` quantiles it lies, by binary search.
+
+    Ranks, unlike raw values, give every column the same weight whatever its type and outliers.
+    """
+    cut_points = _cut_points(rows, list(ranks), 2**bits)
+
+    def narrowed(column: str, step: int) -> Column:
+        rank = F.col(ranks[column])
+        return F.when(F.col(column) > F.get(cut_points[column], rank + step), rank + step).otherwise(rank)
+
+    ranked = rows.withColumns(dict.fromkeys(ranks.values(), F.lit(0)))
+    for bit in reversed(range(bits)):
+        ranked = ranked.withColumns({rank: narrowed(column, 2**bit) for column, rank in ranks.items()})
+    return ranked
 
 
 def _cut_points(rows: DataFrame, columns: Sequence[str], rank_count: int) -> dict[str, Column]:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.operators.joins import fits_broadcast, measured
 from emberlake.operators.rolling import with_totals_before
 from emberlake.storage.scratch import materialize
 
@@ -21,11 +22,20 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
 def exact_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per key, ``value_count`` and the named quantiles, interpolated as ``percentile`` does.
 
-    ``percentile`` gathers all distinct values of a group in one task's memory. Here they are
-    counted and spread over ordered slices. The slices' sizes tell which of them hold the wanted
-    ranks, and only those are sorted. Key and value must not be null.
+    ``percentile`` gathers all distinct values of a group in one task's memory, so it is used only
+    when they are known to be few. Key and value must not be null.
     """
-    counts = rows.groupBy(key, value).agg(F.count("*").alias("_size"))
+    counts = measured(rows.groupBy(key, value).agg(F.count("*").alias("_size")))
+    if not fits_broadcast(counts):
+        return _quantiles_from_slices(counts, key, value, quantiles)
+    points = F.percentile(value, list(quantiles.values()), F.col("_size"))
+    return counts.groupBy(key).agg(
+        F.sum("_size").alias("value_count"), *(points[index].alias(name) for index, name in enumerate(quantiles))
+    )
+
+
+def _quantiles_from_slices(counts: DataFrame, key: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Spread the counted values over ordered slices, and sort only those that hold a wanted rank."""
     sliced = _slice_in_order(counts, [key, value])
     positions = {name: (F.col("value_count") - 1) * share for name, share in quantiles.items()}
     ranks = [rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)]

@@ -79,11 +79,12 @@ def with_trailing_moments(rows: DataFrame, key: str, time: str, value: str, seco
     block = Window.partitionBy(key, "block")
     head = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    halves = both.select(
-        "*",
-        _moments(F.when(F.col("is_own"), F.col(value)), head).alias("_head"),
-        _moments(F.when(~F.col("is_own"), F.col(value)), tail).alias("_tail"),
-    ).where("is_own")
+    halves = (
+        both.withColumn("_earlier", F.when(~F.col("is_own"), F.col(value)))
+        .withColumn("_tail", _moments("_earlier", tail))
+        .where("is_own")
+        .withColumn("_head", _moments(value, head))
+    )
 
     first, second = F.col("_tail"), F.col("_head")
     count = first["size"] + second["size"]
@@ -123,7 +124,7 @@ def with_latest_state(
     return answered.select(*rows.columns, "state_ts")
 
 
-def _moments(value: Column, frame: WindowSpec) -> Column:
+def _moments(value: str, frame: WindowSpec) -> Column:
     size = F.count(value).over(frame)
     return F.struct(
         size.alias("size"),

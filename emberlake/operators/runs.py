@@ -20,53 +20,62 @@ def collapse_runs(
     *,
     then_by: Sequence[str] = (),
     max_gap_seconds: float | None = None,
+    min_length: int = 1,
     extremes_of: str | None = None,
-    keep: Column | None = None,
     block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
     """One row per longest stretch of a key's rows, in time order, with equal ``label``.
 
     The result has the key, the label, ``start_ts``, ``end_ts`` and ``length``, and with
     ``extremes_of`` that column's ``lowest`` and ``highest`` value. ``then_by`` orders rows of one
-    instant, a pause above ``max_gap_seconds`` ends a run, and ``keep`` filters the result.
+    instant. A pause above ``max_gap_seconds`` ends a run, and so does a row with a null label,
+    which is in no run itself.
 
     Runs are first found within blocks of time, which spreads a busy key over many tasks. Only
     the first and the last run of a block can go on elsewhere, so at most two rows per block meet
     in the task that joins up a key's runs.
     """
-    keep = F.lit(True) if keep is None else keep
-    measures = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
-    measures.append(F.sum("length").alias("length"))
     single = {"start_ts": F.col(time), "end_ts": F.col(time), "length": F.lit(1)}
+    totals = {"start_ts": F.min, "end_ts": F.max, "length": F.sum}
     if extremes_of:
-        measures += [F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
         single |= {"lowest": F.col(extremes_of), "highest": F.col(extremes_of)}
+        totals |= {"lowest": F.min, "highest": F.max}
+    measures = [total(name).alias(name) for name, total in totals.items()]
+    is_wanted = F.col(label).isNotNull() & (F.col("length") >= min_length)
+    is_at_edge = F.col("_is_first") | F.col("_is_last")
 
     def follows_on(order: WindowSpec, previous_end: str, start: str) -> Column:
         pause = seconds_between(F.lag(previous_end).over(order), start)
-        is_near = pause.isNotNull() if max_gap_seconds is None else pause <= max_gap_seconds
-        return is_near & F.col(label).eqNullSafe(F.lag(label).over(order))
+        is_near = F.lit(True) if max_gap_seconds is None else pause <= max_gap_seconds
+        return is_near & (F.col(label) == F.lag(label).over(order))
 
     in_block = Window.partitionBy(key, "_block").orderBy(time, *then_by)
-    blocked = rows.withColumn("_block", period_start(time, block_seconds))
-    blocked = blocked.withColumn("_is_last", F.lead(time).over(in_block).isNull())
+    marked = rows.withColumn("_block", period_start(time, block_seconds)).withColumns(
+        {
+            "_is_first": F.lag(time).over(in_block).isNull(),
+            "_is_last": F.lead(time).over(in_block).isNull(),
+            "_follows_on": follows_on(in_block, time, time),
+            "_may_go_on": F.col(label) == F.lead(label).over(in_block),
+            **single,
+        }
+    )
+    # Most rows only end the run before them, which their neighbours have now noted.
+    needed = marked.where(is_at_edge | is_wanted | F.col("_follows_on") | F.col("_may_go_on"))
     pieces = (
-        _number_groups(blocked, in_block, follows_on(in_block, time, time), "_piece")
-        .withColumns(single)
+        _number_groups(needed, in_block, F.col("_follows_on"), "_piece")
         .groupBy(key, "_block", "_piece", label)
-        .agg(*measures, F.max("_is_last").alias("_is_last"))
+        .agg(*measures, F.max("_is_first").alias("_is_first"), F.max("_is_last").alias("_is_last"))
+        .where(is_at_edge | is_wanted)
     )
 
-    is_first = F.col("_piece") == 1
-    is_finished = ~is_first & ~F.col("_is_last")
     # Finished runs pass through in their block's lane; the others share the key's null lane.
-    laned = pieces.where(~is_finished | keep).withColumn("_lane", F.when(is_finished, F.col("_block")))
+    laned = pieces.withColumn("_lane", F.when(~is_at_edge, F.col("_block")))
     in_lane = Window.partitionBy(key, "_lane").orderBy("_block", "_piece")
     return (
-        _number_groups(laned, in_lane, is_first & follows_on(in_lane, "end_ts", "start_ts"), "_run")
+        _number_groups(laned, in_lane, F.col("_is_first") & follows_on(in_lane, "end_ts", "start_ts"), "_run")
         .groupBy(key, "_lane", "_run", label)
         .agg(*measures)
-        .where(keep)
+        .where(is_wanted)
         .drop("_lane", "_run")
     )
 

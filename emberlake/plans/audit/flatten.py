@@ -34,7 +34,10 @@ def flat_identities(records: DataFrame) -> DataFrame:
 
 def map_entries(records: DataFrame) -> DataFrame:
     """One row per entry of each record's free-form maps. Nested values stay JSON text."""
-    maps = [F.struct(F.lit(name).alias("map_name"), F.col(path).alias("entries")) for name, path in FREE_FORM_MAPS.items()]
+    maps = [
+        F.struct(F.lit(name).alias("map_name"), F.col(path).alias("entries"))
+        for name, path in FREE_FORM_MAPS.items()
+    ]
     return records.select("event_id", "event_name", F.inline(F.array(*maps))).select(
         "event_id", "event_name", "map_name", F.explode("entries").alias("entry_key", "entry_value")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.documents import text_member
 from emberlake.functions.network import in_networks
 from emberlake.functions.times import DAY, HOUR, period_start, seconds_between
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup, measured
 from emberlake.operators.rolling import with_latest_state, with_totals_before
 from emberlake.operators.sessions import with_session_start
 from emberlake.plans.audit.records import direct_calls, timed, with_caller, with_event_ts
@@ -49,7 +49,8 @@ def refused_then_allowed(records: DataFrame, within_seconds: int = HOUR) -> Data
     is_denied = F.col("error_code").eqNullSafe("AccessDenied")
     calls = timed(with_caller(records)).where(is_denied | F.col("error_code").isNull())
     calls = calls.select(*keys, "event_id", "event_ts", F.when(is_denied, True).alias("was_denied"))
-    relevant = materialize(lookup(calls, calls.where("was_denied").select(keys).distinct(), keys, "semi"))
+    ever_denied = measured(calls.where("was_denied").select(keys).distinct())
+    relevant = materialize(lookup(calls, ever_denied, keys, "semi"))
     allowed = with_latest_state(relevant, keys, "event_ts", "was_denied", within_seconds).where("was_denied")
     return allowed.select(*keys, "event_id", "event_ts", F.col("state_ts").alias("denied_ts"))
 
@@ -106,7 +107,7 @@ def incident_timeline(records: DataFrame, networks: Sequence[str], span_seconds:
     contacts = calls.where("from_suspect").groupBy("principal_id").agg(F.min("event_ts").alias("contact_ts"))
     elapsed = seconds_between("contact_ts", "event_ts").cast("long")
     return (
-        lookup(calls, contacts, "principal_id")
+        lookup(calls, measured(contacts), "principal_id")
         .where((elapsed >= 0) & (elapsed < span_seconds))
         .select(
             "principal_id",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import HOUR, period_start
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup, measured
 from emberlake.operators.ranking import exact_quantiles
 from emberlake.plans.sensors.readings import finite, is_alert, usable
 from emberlake.plans.sensors.register import Register
@@ -52,7 +52,7 @@ def hot_and_cold_devices(readings: DataFrame, sensors: DataFrame, spreads: float
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         medians = exact_quantiles(rows, "s_st_id", value, {name: 0.5}).drop("value_count")
-        return lookup(rows, materialize(medians), "s_st_id")
+        return lookup(rows, measured(medians), "s_st_id")
 
     excess, spread = F.col("mean_temp") - F.col("peer_median"), F.col("peer_spread")
     centred = with_median(devices, "mean_temp", "peer_median").withColumn("distance", F.abs(excess))

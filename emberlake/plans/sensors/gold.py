@@ -115,6 +115,10 @@ class Gold:
         """Replace the table with all windows of these silver rows, however late they came."""
         self.table.replace(self._rows(silver))
 
+    def backfill_days(self, silver: DataFrame) -> None:
+        """Replace only the UTC days in which these silver rows lie, and of which they must be all."""
+        self.table.upsert(self._rows(silver), lambda _stored, rebuilt: rebuilt, self.table.next_batch("backfill"))
+
     def merge_late(self, silver: DataFrame, delivery: str) -> None:
         """Add silver rows that the table has missed, once per ``delivery`` name.
 

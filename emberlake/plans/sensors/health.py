@@ -9,14 +9,14 @@ from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_sta
 from emberlake.operators.fitting import fit_trend
 from emberlake.operators.rolling import in_overlapping_blocks, with_trailing_moments
 from emberlake.operators.runs import BLOCK_SECONDS, collapse_runs
-from emberlake.plans.sensors.readings import band_side, distinct_usable, minute_means, usable
+from emberlake.plans.sensors.readings import alert_side, distinct_usable, minute_means, usable
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
 
 
 def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int = 300) -> DataFrame:
     """Runs of readings on the same wrong side of the band, with their peak temperature."""
-    sided = register.with_type(distinct_usable(readings)).withColumn("side", band_side())
+    sided = register.with_type(distinct_usable(readings)).withColumn("side", alert_side())
     episodes = collapse_runs(
         sided,
         "device_id",
@@ -25,7 +25,6 @@ def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int
         then_by=["temperature"],
         max_gap_seconds=max_gap_seconds,
         extremes_of="temperature",
-        keep=F.col("side") != "normal",
     )
     peak = F.when(F.col("side") == "high", F.col("highest")).otherwise(F.col("lowest"))
     return episodes.select(
@@ -41,7 +40,7 @@ def stuck_values(readings: DataFrame, min_readings: int = 5) -> DataFrame:
         "event_ts",
         "temperature",
         then_by=["temperature"],
-        keep=F.col("length") >= min_readings,
+        min_length=min_readings,
     )
     return runs.select("device_id", "start_ts", "end_ts", "temperature", F.col("length").alias("event_no"))
 

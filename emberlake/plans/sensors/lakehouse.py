@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +55,18 @@ class SensorLakehouse:
         """The folders that compaction has made needless, now out of the catalog; see ``Table.retire``."""
         return [path for layer in (self.bronze, self.silver, self.gold) for path in layer.table.retire()]
 
-    def rebuild_gold(self) -> None:
+    def rebuild_gold(self, since: date | None = None) -> None:
         """Recompute the published windows from silver, which restores readings dropped as late.
 
-        Newer windows are left to the gold stream, which must be stopped meanwhile.
+        With ``since``, earlier UTC days are neither read nor rewritten. Newer windows are left to
+        the gold stream, which must be stopped meanwhile.
         """
         published_until = self.gold.table.read().agg(F.max("window_end")).scalar()
-        self.gold.backfill(self.silver.table.read().where(F.col("event_ts") < published_until))
+        silver = self.silver.table.read().where(F.col("event_ts") < published_until)
+        if since is None:
+            self.gold.backfill(silver)
+        else:
+            self.gold.backfill_days(silver.where(F.col("event_ts") >= datetime.combine(since, time(), timezone.utc)))
 
     def _streams(self, messages: DataFrame, interval: str | None) -> list[Callable[[], StreamingQuery]]:
         return [

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from emberlake.functions.numbers import is_finite
 from emberlake.functions.times import DAY, MINUTE
 from emberlake.plans.sensors.messages import decode, is_fault
-from emberlake.plans.sensors.readings import alert_share, band_side, is_alert, traceable, usable
+from emberlake.plans.sensors.readings import alert_share, alert_side, is_alert, traceable, usable
 from emberlake.plans.sensors.register import Register
+from emberlake.plans.sensors.silver import enrich
 from emberlake.session import session_settings
 from emberlake.sources.landed import stream_landed
 from emberlake.sources.schemas import READING
@@ -62,7 +63,7 @@ def start_device_states(
             F.sum("event_no").alias("event_no"),
         )
         devices = devices.select("device_id", "newest.*", "event_no")
-        status = F.when(F.col("st_id").isNull(), "unknown").otherwise(band_side())
+        status = F.when(F.col("st_id").isNull(), "unknown").otherwise(F.coalesce(alert_side(), F.lit("normal")))
         return register.with_type(devices, "left").select(*devices.columns, status.alias("status"))
 
     states = KeyedSummary(database, "device_states", DEVICE_STATE_SCHEMA, "device_id", newest_per_device, buckets)
@@ -71,8 +72,7 @@ def start_device_states(
 
 
 def start_location_alarms(
-    readings: DataFrame,
-    register: Register,
+    silver: DataFrame,
     database: Database,
     interval: str | None = None,
     *,
@@ -84,7 +84,7 @@ def start_location_alarms(
 ) -> StreamingQuery:
     """``location_alarms``: closed sliding windows in which much of a location was out of band."""
     windows = (
-        register.matched(usable(readings))
+        usable(silver)
         .withWatermark("event_ts", f"{lateness_seconds} seconds")
         .groupBy(F.window("event_ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "l_id")
         .agg(
@@ -172,8 +172,8 @@ def sensor_stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_stream_sliding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms for locations with a quarter of their readings out of band over five minutes."""
     database = scratch_database(spark, "monitor")
-    readings = stream_landed(spark, data_dir, "sensor_readings")
-    run_to_end(start_location_alarms(readings, Register.read(spark, data_dir), database))
+    silver = enrich(stream_landed(spark, data_dir, "sensor_readings"), Register.read(spark, data_dir))
+    run_to_end(start_location_alarms(silver, database))
     return database.read("location_alarms")
 
 

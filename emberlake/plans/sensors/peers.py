@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup, lookup_chain
 from emberlake.plans.sensors.readings import minute_means
 from emberlake.sources.landed import read_landed
 
 MIN_SHARED_MINUTES = 10
 MIN_TEMPERATURE_SPAN = 1e-6
-TILE_DEVICES = 256
+TILE_DEVICES = 128
 
 
 def peer_agreement(readings: DataFrame, sensors: DataFrame, min_minutes: int = MIN_SHARED_MINUTES) -> DataFrame:
@@ -45,37 +45,43 @@ def pair_correlations(
 ) -> DataFrame:
     """Correlate the minute means of two devices of a location that often report together.
 
-    The result itself has a row per such pair. Devices meet only in minutes in which both reported,
-    and a large location is cut into tiles of about ``tile_devices`` a side, so no task handles
-    more than a bounded part of it.
+    The result itself has a row per such pair. A location's devices are hashed into groups of about
+    ``tile_devices``, and each two groups form a tile, so no task handles more than a bounded part
+    of a large location. Devices meet only in minutes in which both reported, and are added up in
+    the task where they meet: only minute means are shuffled, never pairs.
     """
     placed = _placed(sensors)
-    sizes = placed.groupBy("l_id").agg(F.ceil(F.count("*") / tile_devices).alias("tiles"))
-    minutes = lookup(lookup(minute_means(readings), placed, "device_id"), sizes, "l_id")
-    minutes = minutes.withColumn("own_tile", F.pmod(F.xxhash64("device_id"), "tiles"))
-    minutes = minutes.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-
-    def side(own: str, other: str) -> DataFrame:
-        return minutes.select(
-            "l_id",
-            "window_start",
-            F.col("own_tile").alias(f"tile_{own}"),
-            F.col("other_tile").alias(f"tile_{other}"),
-            F.col("device_id").alias(f"device_{own}"),
-            F.col("mean_temp").alias(f"temp_{own}"),
+    sizes = placed.groupBy("l_id").agg(F.ceil(F.count("*") / tile_devices).alias("groups"))
+    own_group, member = F.pmod(F.xxhash64("device_id"), "groups"), F.struct("device_id", "mean_temp")
+    tile = ["l_id", "lower_group", "upper_group"]
+    tile_minutes = (
+        lookup_chain(minute_means(readings), {"device_id": placed, "l_id": sizes})
+        .withColumn("other_group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+        .withColumn("lower_group", F.least(own_group, "other_group"))
+        .withColumn("upper_group", F.greatest(own_group, "other_group"))
+        .repartition(*tile)
+        .groupBy(*tile, "window_start")
+        .agg(
+            F.collect_list(F.when(own_group == F.col("lower_group"), member)).alias("lower"),
+            F.collect_list(F.when(own_group == F.col("upper_group"), member)).alias("upper"),
         )
-
-    together = side("a", "b").join(side("b", "a").hint("merge"), ["l_id", "window_start", "tile_a", "tile_b"])
+    )
+    meetings = (
+        tile_minutes.withColumn("lower", F.explode("lower"))
+        .withColumn("upper", F.explode("upper"))
+        .where("lower_group < upper_group OR lower.device_id < upper.device_id")
+        .select(*tile, F.least("lower", "upper").alias("a"), F.greatest("lower", "upper").alias("b"))
+    )
     return (
-        together.where(F.col("device_a") < F.col("device_b"))
-        .groupBy("l_id", "device_a", "device_b")
+        meetings.groupBy(*tile, F.col("a.device_id").alias("device_a"), F.col("b.device_id").alias("device_b"))
         .agg(
             F.count("*").alias("shared_minutes"),
-            F.avg("temp_a").alias("mean_a"),
-            F.avg("temp_b").alias("mean_b"),
-            _correlation("temp_a", "temp_b").alias("correlation"),
+            F.avg("a.mean_temp").alias("mean_a"),
+            F.avg("b.mean_temp").alias("mean_b"),
+            _correlation("a.mean_temp", "b.mean_temp").alias("correlation"),
         )
         .where(F.col("shared_minutes") >= min_minutes)
+        .drop("lower_group", "upper_group")
     )
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup, measured
 from emberlake.operators.rolling import with_totals_before
 from emberlake.operators.runs import collapse_runs
 from emberlake.plans.sensors.gold import MINUTE_WINDOWS, Windowing
@@ -91,6 +92,17 @@ def message_fates(messages: DataFrame, register: Register, windowing: Windowing
     return fates.groupBy("hour_start", "fate").agg(F.sum("messages").alias("messages"))
 
 
+def hourly_row_counts(**copies: DataFrame) -> DataFrame:
+    """Rows per UTC hour of ``event_ts``, a column for each named copy of the readings.
+
+    Where the columns differ, a copy has lost or doubled rows. Rows without a time count as one hour.
+    """
+    hour = period_start("event_ts", HOUR).alias("hour_start")
+    labelled = (rows.select(hour, F.lit(name).alias("copy")) for name, rows in copies.items())
+    hours = reduce(DataFrame.unionByName, labelled).groupBy("hour_start")
+    return hours.agg(*(F.count_if(F.col("copy") == name).alias(name) for name in copies))
+
+
 def clock_errors(readings: DataFrame, max_lead_seconds: int = MINUTE, max_lag_seconds: int = 7 * DAY) -> DataFrame:
     """The devices with readings dated well after their arrival, long before it, or not at all.
 
@@ -132,7 +144,7 @@ def lateness_losses(
 
     overdue = seconds_between(period_start("event_ts", window_seconds), "frontier") - window_seconds
     devices = (
-        lookup(timed, frontiers.select("batch", "frontier"), "batch")
+        lookup(timed, measured(frontiers.select("batch", "frontier")), "batch")
         .groupBy("device_id")
         .agg(F.count("*").alias("used"), F.array(*(F.count_if(overdue >= d) for d in delays)).alias("lost"))
     )

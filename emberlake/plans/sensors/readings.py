@@ -54,9 +54,9 @@ def is_alert() -> Column:
     return F.coalesce(is_too_hot() | is_too_cold(), F.lit(False))
 
 
-def band_side() -> Column:
-    """``high``, ``low`` or ``normal``."""
-    return F.when(is_too_hot(), "high").when(is_too_cold(), "low").otherwise("normal")
+def alert_side() -> Column:
+    """``high`` or ``low``; null inside the accepted band."""
+    return F.when(is_too_hot(), "high").when(is_too_cold(), "low")
 
 
 def alert_share() -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup, lookup_chain, measured
 from emberlake.sources.landed import read_landed
 from emberlake.sources.schemas import LANDED_TABLES
 from emberlake.storage.catalog import Database
@@ -21,10 +21,7 @@ LOCATIONS_TABLE = "locations"
 
 @dataclass(frozen=True)
 class Register:
-    """The three register tables, each with one row per key.
-
-    They are joined to the readings one after another, so each is broadcast or not by its own size.
-    """
+    """The three register tables, each with one row per key."""
 
     sensors: DataFrame
     sensor_types: DataFrame
@@ -41,15 +38,15 @@ class Register:
     ) -> Register:
         """The register of a small plant, written out as rows with the landed tables' columns."""
         tables = {"sensors": sensors, "sensor_types": types, "locations": locations}
-        return cls(**{name: spark.createDataFrame(rows, LANDED_TABLES[name]) for name, rows in tables.items()})
+        return cls(*(measured(spark.createDataFrame(rows, LANDED_TABLES[name])) for name, rows in tables.items()))
 
     def sensor_dimension(self) -> DataFrame:
         """The sensors of known type with that type's details, without the type keys."""
-        return self._with_type_details(self.sensors, "inner").drop("st_id")
+        return lookup(self.sensors, self._types, "s_st_id").drop("s_st_id", "st_id")
 
     def with_type(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``l_id``, ``st_id`` and type details of each row's ``device_id``."""
-        return self._with_type_details(lookup(rows, self.sensors, "device_id", how), how)
+        return lookup_chain(rows, {"device_id": self.sensors, "s_st_id": self._types}, how).drop("s_st_id")
 
     def with_location(self, rows: DataFrame) -> DataFrame:
         """Add the details of each row's ``l_id``, dropping rows of unknown locations."""
@@ -57,24 +54,28 @@ class Register:
 
     def matched(self, rows: DataFrame) -> DataFrame:
         """The rows whose device, type and location are all registered, with their details."""
-        return self.with_location(self.with_type(rows))
+        tables = {"device_id": self.sensors, "s_st_id": self._types, "l_id": self.locations}
+        return lookup_chain(rows, tables).drop("s_st_id")
 
     def with_mismatch(self, rows: DataFrame) -> DataFrame:
         """Add ``mismatch``: the first reason why ``matched`` would drop the row, else null."""
-        places = self.locations.select("l_id", F.lit(True).alias("_has_location"))
-        sensors = self.sensors.withColumn("_has_sensor", F.lit(True))
-        typed = self._with_type_details(lookup(rows, sensors, "device_id", "left"), "left")
+        tables = {
+            "device_id": self.sensors.withColumn("_has_sensor", F.lit(True)),
+            "s_st_id": self._types,
+            "l_id": self.locations.select("l_id", F.lit(True).alias("_has_location")),
+        }
         mismatch = (
             F.when(F.col("device_id").isNull(), "no_device")
             .when(F.col("_has_sensor").isNull(), "unknown_device")
             .when(F.col("st_id").isNull(), "unknown_type")
             .when(F.col("_has_location").isNull(), "unknown_location")
         )
-        return lookup(typed, places, "l_id", "left").select(*rows.columns, mismatch.alias("mismatch"))
+        return lookup_chain(rows, tables, "left").select(*rows.columns, mismatch.alias("mismatch"))
 
-    def _with_type_details(self, rows: DataFrame, how: str) -> DataFrame:
-        types = self.sensor_types.withColumn("s_st_id", F.col("st_id"))
-        return lookup(rows, types, "s_st_id", how).drop("s_st_id")
+    @property
+    def _types(self) -> DataFrame:
+        """The types under the key by which sensors name them; ``st_id`` stays, to show a match."""
+        return self.sensor_types.withColumn("s_st_id", F.col("st_id"))
 
 
 def create_dimensions(database: Database, register: Register) -> None:

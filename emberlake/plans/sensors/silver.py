@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup_chain
 from emberlake.plans.sensors.readings import is_too_cold, is_too_hot
 from emberlake.plans.sensors.register import LOCATIONS_TABLE, SENSORS_TABLE, Register, create_dimensions
 from emberlake.sources.landed import read_landed, stream_landed
@@ -34,7 +36,16 @@ def with_alert_flags(matched: DataFrame) -> DataFrame:
 
 def enrich(readings: DataFrame, register: Register) -> DataFrame:
     """Silver rows from a batch or stream of readings; those that the register lacks drop out."""
-    return with_alert_flags(register.matched(readings)).drop("st_id")
+    return with_alert_flags(register.matched(readings)).select(StructType.fromDDL(SILVER_SCHEMA).names)
+
+
+def alerts_per_device(silver: DataFrame, *keys: Column | str) -> DataFrame:
+    """Readings and alerts per device and ``keys``, by the limits in force when each row was written."""
+    return silver.groupBy("device_id", *keys).agg(
+        F.count("*").alias("event_no"),
+        F.count_if("temp_high_alert").alias("high_alerts"),
+        F.count_if("temp_low_alert").alias("low_alerts"),
+    )
 
 
 @dataclass(frozen=True)
@@ -60,9 +71,8 @@ class Silver:
         return for_each_batch(readings, self._store, StreamSettings.of(self.database, "silver", interval))
 
     def _store(self, readings: DataFrame, batch: BatchId) -> bool:
-        known = lookup(readings, self.database.read(SENSORS_TABLE), "device_id")
-        placed = lookup(known, self.database.read(LOCATIONS_TABLE), "l_id")
-        return self.table.append(with_alert_flags(placed), batch)
+        dimensions = {"device_id": self.database.read(SENSORS_TABLE), "l_id": self.database.read(LOCATIONS_TABLE)}
+        return self.table.append(with_alert_flags(lookup_chain(readings, dimensions)), batch)
 
 
 def sensor_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,10 @@ class Database:
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    @property
+    def checkpoints(self) -> Folder:
+        return self.folder / "checkpoints"
+
     def use(self) -> None:
         """Make this the session's current database, so that SQL can name its tables directly."""
         self.spark.sql(f"USE {sql_name(self.name)}")

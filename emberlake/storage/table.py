@@ -61,10 +61,10 @@ class Table:
         return self._spark.read.format("binaryFile").load(paths).select("path", "length")
 
     def next_batch(self, writer: str) -> BatchId:
-        """The id for a further append by a batch job."""
+        """The id for a further append or upsert by a batch job."""
         version, appended = self._state()
         numbers = [batch.number for batch in appended if batch.writer == writer]
-        return BatchId(writer, max(numbers, default=version.absorbed.get(writer, -1)) + 1)
+        return BatchId(writer, max(numbers, default=version.last_number(writer)) + 1)
 
     def append(self, rows: DataFrame, batch: BatchId) -> bool:
         """Add ``rows`` unless this batch is already stored. Returns whether they were written."""

@@ -39,9 +39,13 @@ class Version:
         parts = [(part.batch.number, part.value) for part in self.parts]
         folder.write_text(_VERSION_FILE, json.dumps(vars(self) | {"parts": parts}))
 
+    def last_number(self, writer: str) -> int:
+        """The writer's last batch that the rewritten parts account for, or -1."""
+        return max(self.absorbed.get(writer, -1), self.upserted.get(writer, -1))
+
     def holds(self, batch: BatchId) -> bool:
         """Whether the rewritten parts already account for this batch."""
-        return batch.number <= (self.absorbed | self.upserted).get(batch.writer, -1)
+        return batch.number <= self.last_number(batch.writer)
 
     def next(self, parts: list[Part], absorbed: Iterable[BatchId], upserted: Iterable[BatchId]) -> Version:
         return Version(

@@ -29,7 +29,7 @@ class StreamSettings:
     @classmethod
     def of(cls, database: Database, name: str, interval: str | None = None) -> StreamSettings:
         """Settings for a stream whose checkpoint lives beside the database's tables."""
-        return cls(f"{database.name}_{name}", database.folder / "checkpoints" / name, interval)
+        return cls(f"{database.name}_{name}", database.checkpoints / name, interval)
 
     def start(self, writer: DataStreamWriter, table: str | None = None) -> StreamingQuery:
         """Start ``writer`` with these settings, into the catalog table if one is named."""
