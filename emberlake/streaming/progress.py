@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -35,7 +38,7 @@ def batch_summary(progress: StreamingQueryProgress) -> dict[str, object]:
 
 
 class ProgressLog(StreamingQueryListener):
-    """Logs all streams of a session, once added with ``spark.streams.addListener``."""
+    """Logs the start, the batches and the end of every stream."""
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         logger.info("stream %s started as %s", event.name, event.id)
@@ -48,3 +51,14 @@ class ProgressLog(StreamingQueryListener):
             logger.error("stream %s failed: %s", event.id, event.exception)
         else:
             logger.info("stream %s ended", event.id)
+
+
+@contextmanager
+def logging_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the session's streams for the length of a ``with`` block."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
