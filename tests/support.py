@@ -1,19 +1,25 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables and streams, and for comparing results."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from emberlake.sources.schemas import LANDED_TABLES
 
 START = datetime(2025, 3, 4, tzinfo=timezone.utc)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def at(seconds: float) -> datetime:
@@ -21,6 +27,48 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def reading(device: int | None, seconds: float, temperature: float, delay: float = 0) -> tuple:
+    """A landed reading that arrived ``delay`` seconds after it was taken."""
+    return device, at(seconds), temperature, at(seconds + delay)
+
+
+def payload(device: object, seconds: float, temperature: object) -> str:
+    """A payload in the form that the devices send."""
+    time = f"{at(seconds):%Y-%m-%d %H:%M:%S.%f}"
+    return json.dumps({"timestamp": time, "deviceId": device, "temperature": temperature})
+
+
+def envelope(number: int, data: str | bytes | None, seconds: float = 0) -> tuple:
+    """A bus message that arrived at ``seconds``."""
+    return number, "shard-0", "gateway", at(seconds), data.encode() if isinstance(data, str) else data
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: StructType | str) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(rows, schema))
+
+
+def write_rows(path: Path, rows: Iterable[tuple | dict], schema: StructType | str) -> None:
+    """Write one Parquet file, which a running stream sees only when it is whole."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow_table(rows, schema), hidden)
+    hidden.rename(path)
+
+
+class Feed:
+    """A folder that is read as a stream, and gets a file for each delivery."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: StructType | str) -> None:
+        folder.mkdir(parents=True, exist_ok=True)
+        self.path = str(folder)
+        self.stream = spark.readStream.schema(schema).parquet(self.path)
+        self._schema = schema
+        self._files = (folder / f"{number}.parquet" for number in count())
+
+    def deliver(self, *rows: tuple | dict) -> None:
+        write_rows(next(self._files), rows, self._schema)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples with all times as UTC instants, whatever the session's or the machine's zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -28,15 +76,15 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Assert the same rows in any order, allowing floats the error of a different summation order."""
     actual, expected = sorted(rows_of(result), key=_order), sorted(map(tuple, expected), key=_order)
-    assert len(actual) == len(expected)
-    for found, wanted in zip(actual, expected):
+    for found, wanted in zip(actual, expected, strict=False):
         assert len(found) == len(wanted) and all(map(_agree, found, wanted)), f"{found} is not {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -51,22 +99,46 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Assert the same columns, numeric types and rows as the statement gives."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert expected.num_rows or not run_sql("FROM sensors", data_dir).num_rows, "the tables hold no such case"
+    assert sorted(actual.column_names) == sorted(expected.column_names), actual.column_names
     expected = expected.select(actual.column_names)
-    for found, wanted in zip(actual.schema, expected.schema):
+    for found, wanted in zip(actual.schema, expected.schema, strict=True):
         if pa.types.is_integer(wanted.type) or pa.types.is_floating(wanted.type):
             assert found.type == wanted.type, found.name
     assert_rows(actual, rows_of(expected))
 
 
+def share_of_files_read(rows: Sequence[tuple[object, str]]) -> float:
+    """From ``(value, file)`` rows, the mean share of files whose range covers a row's value."""
+    ranges = file_ranges(rows)
+    hits = sum(lowest <= value <= highest for value, _ in rows for lowest, highest in ranges)
+    return hits / len(rows) / len(ranges)
+
+
+def file_ranges(rows: Iterable[tuple[object, str]]) -> list[tuple]:
+    """From ``(value, file)`` rows, each file's least and greatest value, in rising order."""
+    values: dict[str, list] = {}
+    for value, file in rows:
+        if value is not None:
+            values.setdefault(file, []).append(value)
+    return sorted((min(in_file), max(in_file)) for in_file in values.values())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after ``collect`` it is the one that adaptive execution settled on."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow_table(rows: Iterable[tuple | dict], schema: StructType | str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
+
+
 def _order(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in floats]
 
 
 def _agree(found: object, wanted: object) -> bool:
