@@ -5,22 +5,29 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from emberlake.plans.audit.ingest import open_events, run_audit_job
+from emberlake.plans.audit.monitors import start_error_windows, start_key_usage
 from emberlake.plans.queries import ready_made_queries
+from emberlake.plans.sensors import monitors
 from emberlake.plans.sensors.gold import MINUTE_WINDOWS, Windowing
 from emberlake.plans.sensors.lakehouse import SensorLakehouse
-from emberlake.plans.sensors.register import Register
+from emberlake.plans.sensors.profile import start_live_profile
+from emberlake.plans.sensors.register import Register, replace_dimension
 from emberlake.session import build_session
 from emberlake.sources.bus import stream_messages, stream_new_messages
 from emberlake.sources.log_files import ALL_FOLDERS
 from emberlake.storage.catalog import Database
+from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
 from emberlake.streaming.progress import logging_progress
 
+_REGISTER_HELP = "folder of the sensors, sensor_types and locations tables"
+_INTERVAL_HELP = "time between batches; without it the streams catch up and end"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the one that the process was given."""
@@ -47,6 +54,30 @@ def sensors_serve(options: Namespace) -> None:
         service.wait()
 
 
+def sensors_monitor(options: Namespace) -> None:
+    """Run the streams that watch the bus, bronze and silver, each into a table of its own."""
+    spark, lakehouse = _session(options), _lakehouse(options)
+    messages = stream_messages(spark, options.bus, options.max_bytes_per_batch)
+    register, database, interval = Register.read(spark, options.register), lakehouse.database, options.interval
+    bronze, silver = lakehouse.bronze.table.follow(), lakehouse.silver.table.follow()
+    starters = (
+        lambda: start_live_profile(messages, database, interval),
+        lambda: monitors.start_fault_context(messages, database, interval),
+        lambda: monitors.start_dedup(bronze, database, interval),
+        lambda: monitors.start_device_states(bronze, register, database, interval),
+        lambda: monitors.start_offline_alerts(bronze, database, interval),
+        lambda: monitors.start_location_alarms(silver, database, interval),
+    )
+    _run_monitors(options, starters)
+
+
+def sensors_update_register(options: Namespace) -> None:
+    """Replace the stored dimensions. New readings use them, and stored rows stay as written."""
+    database = _database(options)
+    for name, rows in Register.read(database.spark, options.register).dimensions().items():
+        replace_dimension(database, name, rows)
+
+
 def sensors_replay(options: Namespace) -> None:
     """Add the recoverable readings of the error queue to bronze."""
     _lakehouse(options).bronze.replay_errors()
@@ -83,6 +114,17 @@ def audit_load(options: Namespace) -> None:
         )
 
 
+def audit_monitor(options: Namespace) -> None:
+    """Follow the events table into hourly failure counts and each access key's usage."""
+    database = _database(options)
+    events = open_events(database).follow()
+    starters = (
+        lambda: start_error_windows(events, database, options.interval),
+        lambda: start_key_usage(events, database, options.interval),
+    )
+    _run_monitors(options, starters)
+
+
 def audit_retire(options: Namespace) -> None:
     """Unregister the folders that clustering has superseded, and print them for removal."""
     for path in open_events(_database(options)).retire():
@@ -119,6 +161,8 @@ def build_parser() -> ArgumentParser:
     sensors, bus, audit = _sensor_options(), _bus_options(), _database_options("audit")
     add(sensors_run, sensors, bus)
     add(sensors_serve, sensors, bus).add_argument("--interval", default="10 seconds", help="time between batches")
+    add(sensors_monitor, sensors, bus).add_argument("--interval", help=_INTERVAL_HELP)
+    add(sensors_update_register, sensors).add_argument("--register", required=True, help=_REGISTER_HELP)
     add(sensors_replay, sensors)
     add(sensors_rebuild, sensors).add_argument("--since", type=date.fromisoformat, help="first UTC day to rebuild")
     add(sensors_compact, sensors).add_argument("--full", action="store_true", help="rewrite compacted files too")
@@ -129,6 +173,7 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--checkpoint", required=True, help="folder that remembers which files were loaded")
     load.add_argument("--folders", default=ALL_FOLDERS, help="pattern that narrows the listing, as */2025/03/*")
     load.add_argument("--max-files-per-batch", type=int, help="load a backlog in batches of this many files")
+    add(audit_monitor, audit).add_argument("--interval", help=_INTERVAL_HELP)
     add(audit_retire, audit)
 
     add(list_queries)
@@ -160,11 +205,20 @@ def _sensor_options() -> ArgumentParser:
 def _bus_options() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--bus", required=True, help="folder in which Parquet files of envelopes land")
-    shared.add_argument("--register", required=True, help="folder of the sensors, sensor_types and locations tables")
+    shared.add_argument("--register", required=True, help=_REGISTER_HELP)
     shared.add_argument("--max-bytes-per-batch", type=int, help="read a backlog in batches of this size")
     return shared
 
 
+def _run_monitors(options: Namespace, starters: Iterable[StreamStarter]) -> None:
+    with logging_progress(_session(options)), StreamGroup(*starters) as streams:
+        if options.interval:
+            streams.wait()
+        else:
+            for query in streams.queries:
+                run_to_end(query)
+
+
 def _session(options: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(local_cores=options.local)
 

@@ -13,6 +13,9 @@ from emberlake.functions.times import DAY, HOUR, period_start, seconds_between
 from emberlake.operators.joins import lookup
 from emberlake.storage.scratch import materialize, materialize_counting
 
+# What rounding leaves of the standard deviation of a constant.
+_NEGLIGIBLE_DEVIATION = 1e-9
+
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Measure each column, and return expressions for its distance from the mean in deviations.
@@ -21,7 +24,7 @@ def standard_scores(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """
     scales = rows.agg(*(F.struct(F.avg(column), F.stddev_pop(column)) for column in columns)).first()
     return [
-        (F.col(column) - mean) / deviation if deviation and deviation > 1e-9 else F.lit(0.0)
+        (F.col(column) - mean) / deviation if deviation and deviation > _NEGLIGIBLE_DEVIATION else F.lit(0.0)
         for column, (mean, deviation) in zip(columns, scales, strict=True)
     ]
 
@@ -69,6 +72,42 @@ def fit_trend(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     )
 
 
+def fit_step(rows: DataFrame, key: str, time: str, value: str, period_seconds: int = HOUR) -> DataFrame:
+    """Find, per key, the start of the period at which one change of level explains most of ``value``.
+
+    Returns ``step_ts``, ``mean_before``, ``mean_after`` and ``explained_share``, the part of the
+    variance that the step removes. Keys that are constant or seen in a single period have no row.
+    Only a key's periods are sorted, and running totals try all of them in one pass.
+    """
+    periods = rows.groupBy(key, period_start(time, period_seconds).alias("step_ts")).agg(
+        F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
+    )
+    of_key = Window.partitionBy(key)
+    earlier = of_key.orderBy("step_ts").rowsBetween(Window.unboundedPreceding, -1)
+    n, level, before, after, excess, squares = map(F.col, ("n", "level", "before", "after", "excess", "squares"))
+    offset = F.col("mean") - level
+    totals = {
+        "before": F.sum(n).over(earlier),
+        "after": F.sum(n).over(of_key) - F.sum(n).over(earlier),
+        "excess": F.sum(n * offset).over(earlier),
+        "squares": F.sum(n * (F.col("variance") + offset * offset)).over(of_key),
+    }
+    step = F.struct(
+        "step_ts",
+        (level + excess / before).alias("mean_before"),
+        (level - excess / after).alias("mean_after"),
+        (excess * excess * (1 / before + 1 / after) / squares).alias("explained_share"),
+    )
+    return (
+        periods.withColumn("level", F.sum(n * F.col("mean")).over(of_key) / F.sum(n).over(of_key))
+        .withColumns(totals)
+        .where(squares > _NEGLIGIBLE_DEVIATION**2 * (before + after))
+        .groupBy(key)
+        .agg(F.max_by(step, F.struct(step["explained_share"], "step_ts")).alias("best"))
+        .select(key, "best.*")
+    )
+
+
 def clipped_moments(rows: DataFrame, key: str, value: str, sigmas: float, max_passes: int) -> DataFrame:
     """Each key's ``mean`` and population ``stddev`` after repeatedly discarding outliers.
 

@@ -30,7 +30,8 @@ def measured(table: DataFrame) -> DataFrame:
     """A computed table, stored first unless its estimate already shows that it is small.
 
     An aggregate's estimate follows its input. Its real size is often small enough for a broadcast,
-    which spares the large side of the join a shuffle that adaptive execution would have begun.
+    which spares the large side of the join a shuffle that adaptive execution would have begun. And
+    a plan that uses the table twice does not read a large input twice.
     """
     return table if fits_broadcast(table) else materialize(table)
 

@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import period_start, seconds_between
-from emberlake.operators.joins import lookup
-
-
-def with_session_start(
-    events: DataFrame, key: str, time: str, gap_seconds: int, split_at_gap: bool = True
+from emberlake.operators.joins import lookup, measured
+
+
+def session_parts(
+    events: DataFrame,
+    key: str,
+    time: str,
+    gap_seconds: int,
+    *,
+    by: Sequence[str] = (),
+    measures: Sequence[Column] = (),
+    split_at_gap: bool = True,
 ) -> DataFrame:
-    """Add ``start_ts``, the time of the first event of the row's session.
+    """Partial aggregates of each session, to be finished by grouping on the key and ``start_ts``.
 
-    A pause longer than ``gap_seconds`` ends a session, and one of exactly that length does if
+    A part has the ``by`` columns, the ``measures`` and ``end_ts``, the time of its last event. A
+    pause longer than ``gap_seconds`` ends a session, and one of exactly that length does if
     ``split_at_gap``. Key and time must not be null.
 
-    No session can end inside a time slot as wide as the gap. Events are therefore reduced to one
-    row per slot before anything is sorted, and the rows sorted per key are bounded by the
-    calendar, however busy the key is.
+    No session can end inside a time slot as wide as the gap. Events are therefore reduced per slot
+    before they are shuffled, and the slots sorted per key are bounded by the calendar, however
+    busy the key is.
     """
-    slotted = events.withColumn("_slot", period_start(time, gap_seconds))
-    slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    parts = measured(
+        events.groupBy(key, period_start(time, gap_seconds).alias("_slot"), *by).agg(
+            F.min(time).alias("_first"), F.max(time).alias("end_ts"), *measures
+        )
+    )
+    slots = parts.groupBy(key, "_slot").agg(F.min("_first").alias("_first"), F.max("end_ts").alias("_last"))
 
     in_order = Window.partitionBy(key).orderBy("_slot")
     pause = seconds_between(F.lag("_last").over(in_order), "_first")
     opens = pause.isNull() | (pause >= gap_seconds if split_at_gap else pause > gap_seconds)
     starts = slots.select(key, "_slot", F.when(opens, F.col("_first")).alias("start_ts"))
     starts = starts.withColumn("start_ts", F.max("start_ts").over(in_order))
-    return lookup(slotted, starts, [key, "_slot"]).drop("_slot")
+    return lookup(parts, starts, [key, "_slot"]).drop("_slot", "_first")

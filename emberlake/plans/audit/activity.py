@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import utc_date
-from emberlake.operators.sessions import with_session_start
-from emberlake.plans.audit.records import call_counts, error_share, timed, with_caller, with_event_ts
+from emberlake.operators.sessions import session_parts
+from emberlake.plans.audit.records import (
+    call_counts,
+    error_share,
+    summed_call_counts,
+    timed,
+    with_caller,
+    with_event_ts,
+)
 from emberlake.sources.landed import read_landed
 
 # 2 ** 14 registers give a HyperLogLog sketch a standard error of 0.8 percent.
@@ -52,10 +59,11 @@ def top_callers(records: DataFrame, per_account: int = 5) -> DataFrame:
 
 def caller_sessions(records: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     """Each caller's working sessions; a pause of ``idle_seconds`` or more starts a new one."""
-    calls = with_session_start(timed(with_caller(records)), "principal_id", "event_ts", idle_seconds)
-    return calls.groupBy("principal_id", "start_ts").agg(
-        F.max("event_ts").alias("end_ts"),
-        *call_counts(),
+    calls, counted = timed(with_caller(records)), ["event_source", "source_ip_address"]
+    parts = session_parts(calls, "principal_id", "event_ts", idle_seconds, by=counted, measures=call_counts())
+    return parts.groupBy("principal_id", "start_ts").agg(
+        F.max("end_ts").alias("end_ts"),
+        *summed_call_counts(),
         F.count_distinct("event_source").alias("service_count"),
         F.count_distinct("source_ip_address").alias("address_count"),
     )

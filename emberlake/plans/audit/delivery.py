@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from emberlake.functions.documents import parse_object
 from emberlake.functions.times import MINUTE, parse_utc_second, seconds_between, utc_date
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup, measured
 from emberlake.plans.audit.records import explode_records, log_lines, parse_records, records_in_files, timed
 from emberlake.sources.landed import read_landed
 from emberlake.sources.schemas import AUDIT_RECORD, CALLER_IDENTITY, TEXT_MAP, json_object
@@ -16,9 +16,9 @@ from emberlake.sources.schemas import AUDIT_RECORD, CALLER_IDENTITY, TEXT_MAP, j
 
 def file_findings(files: DataFrame) -> DataFrame:
     """Per file, its unusable lines and times, and the earlier file of which it is a copy."""
+    line, records, of_file = F.col("line"), F.col("records"), ["file_path", "delivered_ts", "digest"]
     digested = files.withColumn("digest", F.sha2("content", 256))
-    line, records = F.col("line"), F.col("records")
-    lines = digested.select("file_path", "digest", F.explode_outer(log_lines(F.col("content"))).alias("line"))
+    lines = digested.select(*of_file, F.explode_outer(log_lines(F.col("content"))).alias("line"))
     lines = lines.withColumn("records", parse_records(line, json_object("eventTime")))
     kind = (
         F.when(line.isNull(), None)
@@ -27,9 +27,9 @@ def file_findings(files: DataFrame) -> DataFrame:
         .otherwise("recordless")
     )
     bad_times = F.filter(records, lambda record: parse_utc_second(record["eventTime"]).isNull())
-    counts = (
+    counts = measured(
         lines.withColumn("kind", kind)
-        .groupBy("file_path", "digest")
+        .groupBy(of_file)
         .agg(
             F.count("kind").alias("line_count"),
             F.count_if(F.col("kind") == "broken").alias("broken_lines"),
@@ -40,13 +40,14 @@ def file_findings(files: DataFrame) -> DataFrame:
     )
 
     originals = (
-        digested.groupBy("digest")
+        counts.groupBy("digest")
         .agg(F.min(F.struct("delivered_ts", "file_path")).alias("first"), F.count("*").alias("deliveries"))
         .where("deliveries > 1")
         .select("digest", F.col("first.file_path").alias("original"))
     )
     copy_of = F.when(F.col("record_count") > 0, F.nullif("original", "file_path"))
-    return lookup(counts, originals, "digest", "left").withColumn("copy_of", copy_of).drop("digest", "original")
+    traced = lookup(counts, originals, "digest", "left").withColumn("copy_of", copy_of)
+    return traced.drop("delivered_ts", "digest", "original")
 
 
 def undeclared_keys(files: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from emberlake.functions.documents import text_member
 from emberlake.operators.graphs import connected_components, trace_roots
 from emberlake.operators.joins import lookup
-from emberlake.plans.audit.records import direct_calls
+from emberlake.plans.audit.records import call_counts, direct_calls, summed_call_counts
 from emberlake.sources.landed import read_landed
 from emberlake.storage.scratch import materialize
 
 
-def role_chain_origins(records: DataFrame) -> DataFrame:
-    """Each key granted by assuming a role, with its parent, the key that began it all, and its use.
+def granted_keys(records: DataFrame) -> DataFrame:
+    """Each key granted by assuming a role, with its parent and the key that began the chain.
 
     Of several parents the smallest counts. Origin and hops are null where grants form a cycle.
     """
@@ -22,15 +22,26 @@ def role_chain_origins(records: DataFrame) -> DataFrame:
     is_grant = (F.col("event_name") == "AssumeRole") & F.col("error_code").isNull() & caller_key.isNotNull()
     granted_key = text_member(F.col("response_elements")["credentials"], "accessKeyId")
     parents = records.where(is_grant).groupBy(granted_key.alias("node")).agg(F.min(caller_key).alias("parent"))
-    chains = trace_roots(parents.where(F.col("node").isNotNull()))
-
-    usage = records.groupBy(caller_key.alias("node")).agg(F.count("*").alias("call_count"))
-    return chains.join(usage, "node", "left").select(
+    return trace_roots(parents.where(F.col("node").isNotNull())).select(
         F.col("node").alias("access_key_id"),
         F.col("parent").alias("parent_key"),
         F.col("root").alias("origin_key"),
         F.col("hops").cast("int"),
-        F.zeroifnull("call_count").alias("call_count"),
+    )
+
+
+def role_chain_origins(records: DataFrame) -> DataFrame:
+    """The granted keys with the number of calls that each made."""
+    usage = records.groupBy("user_identity.access_key_id").agg(F.count("*").alias("call_count"))
+    return granted_keys(records).join(usage, "access_key_id", "left").fillna(0, ["call_count"])
+
+
+def delegated_activity(records: DataFrame) -> DataFrame:
+    """The calls made with granted keys, put down to the key that began their chain, per account reached."""
+    usage = records.groupBy("user_identity.access_key_id", "recipient_account_id").agg(*call_counts())
+    traced = lookup(usage, granted_keys(records).where(F.col("origin_key").isNotNull()), "access_key_id")
+    return traced.groupBy("origin_key", "recipient_account_id").agg(
+        F.count("*").alias("key_count"), F.max("hops").alias("max_hops"), *summed_call_counts()
     )
 
 
@@ -62,6 +73,11 @@ def audit_role_chain_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_chain_origins(read_landed(spark, data_dir, "audit_records"))
 
 
+def audit_delegated_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was done under assumed roles, by the original key behind it and the account it reached."""
+    return delegated_activity(read_landed(spark, data_dir, "audit_records"))
+
+
 def audit_linked_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of callers linked through shared source addresses."""
     return linked_callers(read_landed(spark, data_dir, "audit_records"))

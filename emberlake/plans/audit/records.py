@@ -83,6 +83,11 @@ def call_counts() -> list[Column]:
     ]
 
 
+def summed_call_counts() -> list[Column]:
+    """Aggregates that add up ``call_counts`` of smaller groups."""
+    return [F.sum(count).alias(count) for count in ("call_count", "error_count", "write_count")]
+
+
 def error_share() -> Column:
     """Aggregate for the share of calls that failed."""
     return (F.count("error_code") / F.count("*")).alias("error_share")

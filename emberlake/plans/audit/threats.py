@@ -12,7 +12,7 @@ from emberlake.functions.network import in_networks
 from emberlake.functions.times import DAY, HOUR, period_start, seconds_between
 from emberlake.operators.joins import lookup, measured
 from emberlake.operators.rolling import with_latest_state, with_totals_before
-from emberlake.operators.sessions import with_session_start
+from emberlake.operators.sessions import session_parts
 from emberlake.plans.audit.records import direct_calls, timed, with_caller, with_event_ts
 from emberlake.sources.landed import read_landed
 from emberlake.storage.scratch import materialize
@@ -24,16 +24,22 @@ SUSPECT_NETWORKS = ("203.0.113.0/24", "198.51.100.0/24")
 def denied_bursts(records: DataFrame, max_gap_seconds: int = 60, min_calls: int = 5) -> DataFrame:
     """Quick successions of refused calls from one address. A redelivered call counts once."""
     refused = timed(records.where(F.col("error_code").isin(*REFUSAL_CODES)))
-    refused = refused.where(F.col("source_ip_address").isNotNull())
-    calls = F.count_distinct("event_ts", "event_id") + F.count_if(F.col("event_id").isNull())
+    parts = session_parts(
+        refused.where(F.col("source_ip_address").isNotNull()),
+        "source_ip_address",
+        "event_ts",
+        max_gap_seconds,
+        by=["event_ts", "event_id", "event_name", "user_identity.principal_id"],
+        measures=[F.count_if(F.col("event_id").isNull()).alias("without_id")],
+        split_at_gap=False,
+    )
     return (
-        with_session_start(refused, "source_ip_address", "event_ts", max_gap_seconds, split_at_gap=False)
-        .groupBy("source_ip_address", "start_ts")
+        parts.groupBy("source_ip_address", "start_ts")
         .agg(
-            F.max("event_ts").alias("end_ts"),
-            calls.alias("call_count"),
+            F.max("end_ts").alias("end_ts"),
+            (F.count_distinct("event_ts", "event_id") + F.sum("without_id")).alias("call_count"),
             F.count_distinct("event_name").alias("action_count"),
-            F.count_distinct("user_identity.principal_id").alias("caller_count"),
+            F.count_distinct("principal_id").alias("caller_count"),
         )
         .where(F.col("call_count") >= min_calls)
     )
@@ -81,7 +87,7 @@ def logins_without_mfa(records: DataFrame) -> DataFrame:
 
 def new_source_addresses(records: DataFrame, settled_seconds: int = 7 * DAY) -> DataFrame:
     """Addresses that a caller first used at least ``settled_seconds`` after its own first call."""
-    pairs = (
+    pairs = measured(
         timed(direct_calls(records))
         .groupBy("principal_id", "source_ip_address")
         .agg(F.min("event_ts").alias("first_ts"), F.count("*").alias("call_count"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import HOUR, period_start
+from emberlake.functions.times import HOUR, MINUTE, period_start
 from emberlake.operators.joins import lookup, measured
 from emberlake.operators.ranking import exact_quantiles
+from emberlake.operators.sessions import session_parts
 from emberlake.plans.sensors.readings import finite, is_alert, usable
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
@@ -19,9 +20,10 @@ MIN_PEER_SPREAD = 1e-6
 def location_hours(readings: DataFrame, register: Register) -> DataFrame:
     """Temperatures, alerts and the device with the most alerts, per location and UTC hour."""
     hour = period_start("event_ts", HOUR).alias("hour_start")
-    devices = _device_totals(register.with_type(usable(readings)), "l_id", hour)
+    devices = register.with_type(usable(readings)).groupBy("device_id", "l_id", hour).agg(*_partial_totals())
     most_alerts_first = F.when(F.col("alert_no") > 0, F.struct(-F.col("alert_no"), "device_id"))
     hours = devices.groupBy("l_id", "hour_start").agg(
+        F.count("*").alias("device_count"),
         *_fleet_measures(),
         F.max("max_temp").alias("max_temp"),
         F.min_by("device_id", most_alerts_first).alias("worst_device"),
@@ -33,13 +35,28 @@ def location_hours(readings: DataFrame, register: Register) -> DataFrame:
 
 def fleet_rollup(readings: DataFrame, register: Register) -> DataFrame:
     """Alert shares by city and manufacturer, by each alone and in total; ``grouped_by`` says which."""
-    devices = _device_totals(register.with_type(finite(readings)), "l_id", "manufacturer")
+    devices = register.with_type(finite(readings)).groupBy("device_id", "l_id", "manufacturer").agg(*_partial_totals())
     level = F.lit(["both", "city", "manufacturer", "total"])[F.grouping_id().cast("int")]
     groups = register.with_location(devices).cube("city", "manufacturer")
-    totals = groups.agg(level.alias("grouped_by"), *_fleet_measures())
+    totals = groups.agg(level.alias("grouped_by"), F.count("*").alias("device_count"), *_fleet_measures())
     return totals.select("grouped_by", *totals.drop("grouped_by").columns)
 
 
+def machine_runs(readings: DataFrame, register: Register, idle_seconds: int = 3 * MINUTE) -> DataFrame:
+    """Each spell in which a location's devices reported without a pause of ``idle_seconds``.
+
+    Sensors report while their machine runs, so these are the production runs and how they went.
+    """
+    placed = register.with_type(usable(readings)).where(F.col("l_id").isNotNull())
+    parts = session_parts(placed, "l_id", "event_ts", idle_seconds, by=["device_id"], measures=_partial_totals())
+    return parts.groupBy("l_id", "start_ts").agg(
+        F.max("end_ts").alias("end_ts"),
+        F.count_distinct("device_id").alias("device_count"),
+        *_fleet_measures(),
+        F.max("max_temp").alias("max_temp"),
+    )
+
+
 def hot_and_cold_devices(readings: DataFrame, sensors: DataFrame, spreads: float = 5.0) -> DataFrame:
     """Compare each device's mean with the median of its type, in median absolute deviations.
 
@@ -65,19 +82,19 @@ def hot_and_cold_devices(readings: DataFrame, sensors: DataFrame, spreads: float
     )
 
 
-def _device_totals(typed: DataFrame, *keys: Column | str) -> DataFrame:
-    """One row per device and ``keys``. Counting these rows later replaces a distinct count."""
-    return typed.groupBy("device_id", *keys).agg(
+def _partial_totals() -> list[Column]:
+    """Aggregates of typed readings. Taken per device, they also make counting the devices cheap."""
+    return [
         F.count("*").alias("event_no"),
         F.count_if(is_alert()).alias("alert_no"),
         F.sum("temperature").alias("temp_sum"),
         F.max("temperature").alias("max_temp"),
-    )
+    ]
 
 
 def _fleet_measures() -> list[Column]:
+    """Aggregates of partial totals."""
     return [
-        F.count("*").alias("device_count"),
         F.sum("event_no").alias("event_no"),
         F.sum("alert_no").alias("alert_no"),
         (F.sum("alert_no") / F.sum("event_no")).alias("alert_share"),
@@ -95,6 +112,11 @@ def sensor_fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_rollup(read_landed(spark, data_dir, "sensor_readings"), Register.read(spark, data_dir))
 
 
+def sensor_machine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's production runs with their temperatures and alerts, to trace a faulty batch."""
+    return machine_runs(read_landed(spark, data_dir, "sensor_readings"), Register.read(spark, data_dir))
+
+
 def sensor_hot_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors run much hotter or colder than others of their type."""
     readings = read_landed(spark, data_dir, "sensor_readings")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, datetime, time, timezone
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,9 +116,23 @@ class Gold:
         """Replace the table with all windows of these silver rows, however late they came."""
         self.table.replace(self._rows(silver))
 
-    def backfill_days(self, silver: DataFrame) -> None:
-        """Replace only the UTC days in which these silver rows lie, and of which they must be all."""
-        self.table.upsert(self._rows(silver), lambda _stored, rebuilt: rebuilt, self.table.next_batch("backfill"))
+    def rebuild(self, silver: DataFrame, since: date | None = None) -> None:
+        """Recompute the published windows from the silver table, which restores readings dropped as late.
+
+        With ``since``, earlier UTC days are neither read nor rewritten. Newer windows are left to
+        the stream, which may keep running.
+        """
+        (until_micros,) = self.table.read().agg(F.unix_micros(F.max("window_end"))).first()
+        if until_micros is None:
+            return
+        until = F.timestamp_micros(F.lit(until_micros))
+        if since:
+            silver = silver.where(F.col("event_ts") >= datetime.combine(since, time(), timezone.utc))
+        self.table.upsert(
+            self._rows(silver.where(F.col("event_ts") < until)),
+            lambda stored, rebuilt: stored.where(F.col("window_end") > until).unionByName(rebuilt),
+            self.table.next_batch("rebuild"),
+        )
 
     def merge_late(self, silver: DataFrame, delivery: str) -> None:
         """Add silver rows that the table has missed, once per ``delivery`` name.
@@ -177,5 +192,6 @@ def sensor_gold_cluster_time_device(spark: SparkSession, data_dir: str, min_file
     """Cluster the gold table on window and device together, and show which file holds each row."""
     gold = Gold.open(scratch_database(spark, "gold"))
     gold.backfill(sensor_enriched_history(spark, data_dir))
-    gold.table.compact(Gold.CLUSTER_BY, min_files=min_files, full=True)
+    # No file spans two days, so lookups by device skip files only if each day has a few.
+    gold.table.compact(Gold.CLUSTER_BY, min_files=max(min_files, 4 * gold.table.partition_count()), full=True)
     return gold.table.read().select(*WINDOW_KEY, "mean_temp", "event_no", F.input_file_name().alias("file_id"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
-from emberlake.operators.fitting import fit_trend
+from emberlake.operators.fitting import fit_step, fit_trend
 from emberlake.operators.rolling import in_overlapping_blocks, with_trailing_moments
 from emberlake.operators.runs import BLOCK_SECONDS, collapse_runs
-from emberlake.plans.sensors.readings import alert_side, distinct_usable, minute_means, usable
+from emberlake.plans.sensors.readings import alert_side, distinct_usable, minute_means, well_dated
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
 
@@ -133,22 +133,24 @@ def minute_series(readings: DataFrame, max_filled_minutes: int = 5) -> DataFrame
     )
 
 
-def drift_trends(
-    readings: DataFrame,
-    min_readings: int = 10,
-    min_span_seconds: int = HOUR,
-    max_clock_error_seconds: int = 7 * DAY,
-) -> DataFrame:
+def drift_trends(readings: DataFrame, min_readings: int = 10, min_span_seconds: int = HOUR) -> DataFrame:
     """Each device's least-squares temperature trend, leaving out readings with a wrong clock."""
-    clock_error = F.abs(seconds_between("event_ts", "arrival_ts"))
-    believable = usable(readings).where(clock_error <= max_clock_error_seconds)
     return (
-        fit_trend(believable, "device_id", "event_ts", "temperature")
+        fit_trend(well_dated(readings), "device_id", "event_ts", "temperature")
         .where((F.col("value_count") >= min_readings) & (F.col("span_seconds") >= min_span_seconds))
         .select("device_id", F.col("value_count").alias("event_no"), "slope_per_day", "fitted_last", "rmse")
     )
 
 
+def level_shifts(readings: DataFrame, min_degrees: float = 5.0) -> DataFrame:
+    """The devices whose mean changed by ``min_degrees`` or more at their most telling full hour.
+
+    A high ``explained_share`` points to a sudden change, such as a loose probe, rather than to noise.
+    """
+    steps = fit_step(well_dated(readings), "device_id", "event_ts", "temperature")
+    return steps.where(F.abs(F.col("mean_after") - F.col("mean_before")) >= min_degrees)
+
+
 def sensor_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive out-of-band readings as incidents with start, end and peak."""
     return alert_episodes(read_landed(spark, data_dir, "sensor_readings"), Register.read(spark, data_dir))
@@ -178,3 +180,8 @@ def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's temperature trend, to find the sensors that need calibration."""
     return drift_trends(read_landed(spark, data_dir, "sensor_readings"))
+
+
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a device's temperature moved to a new level, to match it with maintenance or damage."""
+    return level_shifts(read_landed(spark, data_dir, "sensor_readings"))

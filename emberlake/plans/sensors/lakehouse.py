@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.plans.sensors.bronze import Bronze
 from emberlake.plans.sensors.gold import MINUTE_WINDOWS, Gold, Windowing
@@ -17,7 +15,7 @@ from emberlake.sources.landed import stream_landed
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
 from emberlake.storage.table import TARGET_FILE_BYTES
-from emberlake.streaming.control import StreamGroup, run_to_end
+from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
 
 
 class SensorLakehouse:
@@ -56,19 +54,10 @@ class SensorLakehouse:
         return [path for layer in (self.bronze, self.silver, self.gold) for path in layer.table.retire()]
 
     def rebuild_gold(self, since: date | None = None) -> None:
-        """Recompute the published windows from silver, which restores readings dropped as late.
-
-        With ``since``, earlier UTC days are neither read nor rewritten. Newer windows are left to
-        the gold stream, which must be stopped meanwhile.
-        """
-        published_until = self.gold.table.read().agg(F.max("window_end")).scalar()
-        silver = self.silver.table.read().where(F.col("event_ts") < published_until)
-        if since is None:
-            self.gold.backfill(silver)
-        else:
-            self.gold.backfill_days(silver.where(F.col("event_ts") >= datetime.combine(since, time(), timezone.utc)))
-
-    def _streams(self, messages: DataFrame, interval: str | None) -> list[Callable[[], StreamingQuery]]:
+        """Restore the readings that gold dropped as late; see ``Gold.rebuild``."""
+        self.gold.rebuild(self.silver.table.read(), since)
+
+    def _streams(self, messages: DataFrame, interval: str | None) -> list[StreamStarter]:
         return [
             lambda: self.bronze.start(messages, interval, self._reject_nan),
             lambda: self.silver.start(self.bronze.table.follow(), interval),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import lookup, lookup_chain
+from emberlake.operators.joins import lookup, lookup_chain, measured
 from emberlake.plans.sensors.readings import minute_means
 from emberlake.sources.landed import read_landed
 
@@ -20,7 +20,7 @@ def peer_agreement(readings: DataFrame, sensors: DataFrame, min_minutes: int = M
     That mean is the location's total less the device's own part, so the work is linear in the
     number of devices. Prefer this to ``pair_correlations`` for locations of any real size.
     """
-    minutes = lookup(minute_means(readings), _placed(sensors), "device_id")
+    minutes = lookup(measured(minute_means(readings)), _placed(sensors), "device_id")
     totals = minutes.groupBy("l_id", "window_start").agg(
         F.sum("mean_temp").alias("total"), (F.count("*") - 1).alias("peers")
     )

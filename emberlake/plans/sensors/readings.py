@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import is_finite
-from emberlake.functions.times import MINUTE, period_start
+from emberlake.functions.times import DAY, MINUTE, period_start, seconds_between
 
 
 def finite(readings: DataFrame) -> DataFrame:
@@ -24,6 +24,11 @@ def usable(readings: DataFrame) -> DataFrame:
     return finite(traceable(readings))
 
 
+def well_dated(readings: DataFrame, max_clock_error_seconds: int = 7 * DAY) -> DataFrame:
+    """Usable readings whose time is near enough to their arrival to be believed."""
+    return usable(readings).where(F.abs(seconds_between("event_ts", "arrival_ts")) <= max_clock_error_seconds)
+
+
 def distinct_usable(readings: DataFrame) -> DataFrame:
     """Usable readings, each once however often it was sent."""
     return usable(readings).select("device_id", "event_ts", "temperature").distinct()

@@ -44,6 +44,13 @@ class Register:
         """The sensors of known type with that type's details, without the type keys."""
         return lookup(self.sensors, self._types, "s_st_id").drop("s_st_id", "st_id")
 
+    def dimensions(self) -> dict[str, DataFrame]:
+        """The two dimensions by table name, each in the order of its key within a file."""
+        return {
+            SENSORS_TABLE: self.sensor_dimension().sortWithinPartitions("device_id"),
+            LOCATIONS_TABLE: self.locations.sortWithinPartitions("l_id"),
+        }
+
     def with_type(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``l_id``, ``st_id`` and type details of each row's ``device_id``."""
         return lookup_chain(rows, {"device_id": self.sensors, "s_st_id": self._types}, how).drop("s_st_id")
@@ -79,11 +86,10 @@ class Register:
 
 
 def create_dimensions(database: Database, register: Register) -> None:
-    """Store the sensor and location dimensions in key order, leaving alone any that the database has."""
-    dimensions = {SENSORS_TABLE: register.sensor_dimension(), LOCATIONS_TABLE: register.locations}
-    for name, rows in dimensions.items():
+    """Store the sensor and location dimensions, leaving alone any that the database has."""
+    for name, rows in register.dimensions().items():
         if not database.has_table(name):
-            Table(database, name, rows.schema, first_rows=rows.sortWithinPartitions(rows.columns[0]))
+            Table(database, name, rows.schema, first_rows=rows)
 
 
 def replace_dimension(database: Database, name: str, rows: DataFrame) -> None:

@@ -17,6 +17,9 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams then share the code that was generated for earlier ones instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # The state of a large fleet outgrows the heap, and a batch should upload only what it changed.
@@ -30,7 +33,10 @@ CLUSTER_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # On a local disk the default manager starts several shell processes per checkpoint file.
+    # Opening a local file is cheap, so small ones are worth splitting between cores too.
+    "spark.sql.files.openCostInBytes": "524288",
+    # On a local disk the defaults start several shell processes for each file that they write.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -19,7 +19,15 @@ from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import cached
 from emberlake.storage.versions import REWRITER, Registration, Version
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+MEBIBYTE = 1024 * 1024
+TARGET_FILE_BYTES = 128 * MEBIBYTE
+
+# A filter can skip nothing of a single file, so clustering makes several unless they would be tiny.
+CLUSTERED_FILES = 8
+MIN_CLUSTERED_FILE_BYTES = 2 * MEBIBYTE
+
+# How many tasks may each write a file into one partition, unless its size calls for more.
+WRITERS_PER_PARTITION = 8
 
 
 class Table:
@@ -56,10 +64,13 @@ class Table:
 
     def files(self) -> DataFrame:
         """``path`` and ``length`` of the data files in use."""
-        version, appended = self._state()
-        paths = [self._files.folder_of(part).path for part in version.parts + self._parts_of(appended)]
+        paths = [self._files.folder_of(part).path for part in self._parts_in_use()]
         return self._spark.read.format("binaryFile").load(paths).select("path", "length")
 
+    def partition_count(self) -> int:
+        """How many values of the partition column have rows."""
+        return len({part.value for part in self._parts_in_use()})
+
     def next_batch(self, writer: str) -> BatchId:
         """The id for a further append or upsert by a batch job."""
         version, appended = self._state()
@@ -77,7 +88,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
         version, appended = self._state()
-        self._rewrite(rows, version, kept=[], absorbed=appended)
+        self._rewrite(self._by_partition(rows), version, kept=[], absorbed=appended)
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: BatchId
@@ -90,15 +101,13 @@ class Table:
         if version.holds(batch):
             self._register()
             return False
-        schema, partition_by = self._files.schema, self._files.partition_by
-        recent = self._parts_of(appended)
+        schema, recent = self._files.schema, self._parts_of(appended)
         with cached(changes.select(schema.names).to(schema)) as typed:
             touched = self._touched_by(typed, version.parts + recent)
             merged = merge(self._files.scan(touched), typed)
             rows = merged.unionByName(self._files.scan(part for part in recent if part not in touched))
-            rows = rows.hint("rebalance", partition_by) if partition_by else rows
             kept = [part for part in version.parts if part not in touched]
-            self._rewrite(rows, version, kept, absorbed=appended, upserted=[batch])
+            self._rewrite(self._by_partition(rows), version, kept, absorbed=appended, upserted=[batch])
         return True
 
     def compact(
@@ -118,7 +127,8 @@ class Table:
         if not parts:
             return
         stored_bytes = sum(self._files.folder_of(part).size() for part in parts)
-        file_count = max(min_files, math.ceil(stored_bytes / target_bytes))
+        skippable = min(CLUSTERED_FILES, stored_bytes // MIN_CLUSTERED_FILE_BYTES) if cluster_by else 1
+        file_count = max(min_files, skippable, math.ceil(stored_bytes / target_bytes))
         rows = arrange(self._files.scan(parts), file_count, cluster_by, self._files.partition_by)
         self._rewrite(rows, version, kept=[] if full else version.parts, absorbed=appended)
 
@@ -153,6 +163,10 @@ class Table:
     def _parts_of(self, batches: list[BatchId]) -> list[Part]:
         return [part for batch in batches for part in self._files.parts(batch)]
 
+    def _parts_in_use(self) -> list[Part]:
+        version, appended = self._state()
+        return version.parts + self._parts_of(appended)
+
     def _touched_by(self, changes: DataFrame, parts: list[Part]) -> set[Part]:
         if not (self._files.partition_by and parts):
             return set(parts)
@@ -160,6 +174,14 @@ class Table:
         touched = {value for (value,) in values.collect()}
         return {part for part in parts if part.value in touched}
 
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Keep the many tasks of a cluster from each writing a tiny file into every partition."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if not self._files.partition_by or tasks <= WRITERS_PER_PARTITION:
+            return rows
+        laned = rows.withColumn("_lane", F.spark_partition_id() % WRITERS_PER_PARTITION)
+        return laned.hint("rebalance", self._files.partition_by, "_lane")
+
     def _rewrite(
         self,
         rows: DataFrame,

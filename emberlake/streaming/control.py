@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from emberlake.storage.catalog import Database
 from emberlake.storage.folders import Folder
 
+StreamStarter = Callable[[], StreamingQuery]
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -54,7 +56,7 @@ def run_to_end(query: StreamingQuery) -> None:
 class StreamGroup:
     """Streams that run side by side, upstream first, and stop together. A context manager."""
 
-    def __init__(self, *starters: Callable[[], StreamingQuery]) -> None:
+    def __init__(self, *starters: StreamStarter) -> None:
         self.queries: list[StreamingQuery] = []
         with ExitStack() as started:
             for start in starters:

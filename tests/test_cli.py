@@ -39,12 +39,42 @@ def test_the_sensor_job_and_its_upkeep(database, bus, awkward_dir, capsys):
     assert f"{database.folder.path}/bronze/writer_id=replay/batch_id=0" in capsys.readouterr().out.splitlines()
 
 
+def test_the_monitors_follow_the_layers(spark, database, bus, awkward_dir):
+    lake = ["--base", database.folder.path, "--database", database.name]
+    options = [*lake, "--bus", bus.path, "--register", awkward_dir]
+    overheated = [envelope(number, payload(1, 0, 150)) for number in range(10)]
+    bus.deliver(*overheated, envelope(10, payload(1, 1, "ERROR")), envelope(11, payload(2, 900, 70)))
+    main(["sensors-run", *options])
+    main(["sensors-monitor", *options])
+    row_counts = {
+        "device_profile": 2,
+        "fault_context": 1,
+        "distinct_readings": 2,
+        "device_states": 2,
+        "offline_alerts": 1,
+        "location_alarms": 5,
+    }
+    assert {table: database.read(table).count() for table in row_counts} == row_counts
+    assert not spark.streams.active
+
+
+def test_updating_the_register_replaces_the_dimensions(database, awkward_dir, empty_dir):
+    for register, locations in ((empty_dir, 0), (awkward_dir, 4)):
+        lake = ["--base", database.folder.path, "--database", database.name]
+        main(["sensors-update-register", *lake, "--register", register])
+        assert database.read("locations").count() == locations
+
+
 def test_the_audit_job_and_its_upkeep(database, tmp_path, capsys):
     day = tmp_path / "logs/north/2025/03/04"
     day.mkdir(parents=True)
-    (day / "a.json").write_text(json.dumps({"Records": [{"eventID": "a"}]}))
+    # The access key is made up for the test.
+    record = {"eventID": "a", "eventTime": "2025-03-04T00:00:00Z", "userIdentity": {"accessKeyId": "key-a"}}
+    (day / "a.json").write_text(json.dumps({"Records": [record]}))
     lake = ["--base", database.folder.path, "--database", database.name]
     main(["audit-load", *lake, "--logs", str(tmp_path / "logs"), "--checkpoint", str(tmp_path / "checkpoint")])
+    main(["audit-monitor", *lake])
     main(["audit-retire", *lake])
+    assert_rows(database.read("key_usage").select("access_key_id", "last_ts"), [("key-a", at(0))])
     assert_rows(database.read("events").select("event_id"), [("a",)])
     assert len(capsys.readouterr().out.splitlines()) == 1

@@ -33,6 +33,7 @@ from tests.support import (
     rows_of,
     run_sql,
     share_of_files_read,
+    write_rows,
 )
 
 
@@ -192,3 +193,16 @@ def test_clustered_gold_lets_lookups_by_window_and_by_device_skip_files(spark, d
     for column in ("window_start", "device_id") if stored else ():
         placed = rows_of(clustered.select(column, "file_id"))
         assert len(file_ranges(placed)) >= 16 and share_of_files_read(placed) <= 0.65
+
+
+def test_lookups_by_device_skip_files_also_when_gold_spans_many_days(spark, tmp_path):
+    tables = {
+        "sensors": [(device, 1, 1) for device in range(16)],
+        "sensor_types": [(1, "probe", "Acme", 50.0, 100.0)],
+        "locations": [(1, "Hall", "Oslo", 60.0, 10.75)],
+        "sensor_readings": [reading(device, day * DAY, 70) for device in range(16) for day in range(32)],
+    }
+    for name, rows in tables.items():
+        write_rows(tmp_path / f"{name}.parquet", rows, LANDED_TABLES[name])
+    clustered = sensor_gold_cluster_time_device(spark, str(tmp_path))
+    assert share_of_files_read(rows_of(clustered.select("device_id", "file_id"))) <= 0.65

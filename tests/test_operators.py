@@ -18,7 +18,7 @@ from emberlake.operators.layout import arrange, with_hilbert_position
 from emberlake.operators.ranking import exact_quantiles, with_rank
 from emberlake.operators.rolling import with_latest_state, with_totals_before, with_trailing_moments
 from emberlake.operators.runs import collapse_runs
-from emberlake.operators.sessions import with_session_start
+from emberlake.operators.sessions import session_parts
 from tests.brute_force import clip, grouped
 from tests.support import assert_rows, at, file_ranges, frame, rows_of, share_of_files_read
 
@@ -90,9 +90,12 @@ def test_sessions_end_at_long_pauses(spark, split_at_gap):
         pause = row[1] - before[1]
         opens = row[0] != before[0] or pause > 30 or (split_at_gap and pause == 30)
         starts.append(row[1] if opens else starts[-1])
+    members = grouped(((row[0], at(start), row[2]), at(row[1])) for row, start in zip(rows, starts, strict=True))
 
-    found = with_session_start(series_frame(spark, rows), "key", "time", 30, split_at_gap)
-    assert_rows(found, [(row[0], at(row[1]), row[2], at(start)) for row, start in zip(rows, starts, strict=True)])
+    options = {"by": ["value"], "measures": [F.count("*").alias("size")], "split_at_gap": split_at_gap}
+    parts = session_parts(series_frame(spark, rows), "key", "time", 30, **options)
+    found = parts.groupBy("key", "start_ts", "value").agg(F.max("end_ts"), F.sum("size"))
+    assert_rows(found, [(*session, max(times), len(times)) for session, times in members.items()])
 
 
 def test_trailing_moments_forget_a_huge_outlier_without_trace(spark):

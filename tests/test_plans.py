@@ -26,7 +26,9 @@ REPORTS = (
     "sensor_drift_trend",
     "sensor_fault_rates",
     "sensor_fleet_rollup",
+    "sensor_level_shifts",
     "sensor_location_dashboard",
+    "sensor_machine_runs",
     "sensor_minute_series",
     "sensor_minute_summary",
     "sensor_peer_agreement",

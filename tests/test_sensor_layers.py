@@ -204,6 +204,21 @@ def test_rebuilding_gold_restores_dropped_readings_from_the_given_day_on(databas
     assert_rows(windows(lakehouse.gold), [(at(-DAY), 70.0, 2), (at(0), 70.0, 2), (at(600), 70.0, 1)])
 
 
+def test_a_rebuild_keeps_the_windows_that_the_stream_publishes_meanwhile(database, register, bus, monkeypatch):
+    lakehouse, upsert = SensorLakehouse(database), Table.upsert
+    bus.deliver(message(1, 0, 60), message(2, 600, 70))
+    lakehouse.run_once(bus.stream, register)
+
+    def upsert_after_one_more_batch(*arguments):
+        bus.deliver(message(3, 900, 80))
+        lakehouse.run_once(bus.stream, register)
+        return upsert(*arguments)
+
+    monkeypatch.setattr(Table, "upsert", upsert_after_one_more_batch)
+    lakehouse.rebuild_gold()
+    assert_rows(windows(lakehouse.gold), [(at(0), 60.0, 1), (at(600), 70.0, 1)])
+
+
 def test_the_service_skips_the_backlog_but_not_what_came_while_it_was_down(spark, database, register, bus):
     lakehouse = SensorLakehouse(database)
 

@@ -27,8 +27,10 @@ SENSOR_STATEMENTS = {
     "sensor_hot_devices": "hot_and_cold_devices",
     "sensor_lateness_tuning": "lateness_losses",
     "sensor_layer_reconciliation": "message_fates",
+    "sensor_level_shifts": "level_shifts",
     "sensor_live_profile": "device_profile",
     "sensor_location_dashboard": "location_hours",
+    "sensor_machine_runs": "machine_runs",
     "sensor_minute_series": "minute_series",
     "sensor_minute_summary": "minute_windows",
     "sensor_nominal_band_alerts": "nominal_band_alerts",
@@ -52,6 +54,7 @@ AUDIT_STATEMENTS = {
     "audit_caller_sessions": "caller_sessions",
     "audit_cross_account_access": "cross_account_access",
     "audit_daily_activity": "daily_activity",
+    "audit_delegated_activity": "delegated_activity",
     "audit_delivery_lag": "delivery_lags",
     "audit_denied_bursts": "denied_bursts",
     "audit_event_dedup": "distinct_events",

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from emberlake.session import session_settings
 from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database, scan_folder
 from emberlake.storage.folders import ConcurrentWriteError
 from emberlake.storage.scratch import materialize, shared_folder
-from emberlake.storage.table import Table
+from emberlake.storage.table import WRITERS_PER_PARTITION, Table
 from emberlake.storage.versions import Registration
 from emberlake.streaming.control import run_to_end
 from emberlake.streaming.sinks import append_to_log
@@ -140,6 +141,14 @@ def test_an_upsert_keeps_appended_rows_of_other_partitions(spark, database):
     assert_rows(totals.read(), [(MONDAY, 1), (TUESDAY, 7)])
 
 
+def test_many_tasks_do_not_each_write_into_every_partition(spark, database):
+    rows = spark.range(0, 400, 1, 40).withColumn("bucket", F.col("id") % 2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        bucketed = Table(database, "bucketed", rows.schema, "bucket", first_rows=rows)
+    assert bucketed.files().count() <= 2 * WRITERS_PER_PARTITION
+    assert_rows(bucketed.read().select("id"), up_to(400))
+
+
 def test_a_table_is_registered_again_from_its_folder(spark, database, table):
     table.compact()
     table.append(spark.range(30, 32), table.next_batch("writer"))
