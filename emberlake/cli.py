@@ -23,7 +23,6 @@ from emberlake.sources.bus import stream_messages, stream_new_messages
 from emberlake.sources.log_files import ALL_FOLDERS
 from emberlake.storage.catalog import Database
 from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
-from emberlake.streaming.progress import logging_progress
 
 _REGISTER_HELP = "folder of the sensors, sensor_types and locations tables"
 _INTERVAL_HELP = "time between batches; without it the streams catch up and end"
@@ -41,8 +40,7 @@ def sensors_run(options: Namespace) -> None:
     """Take the new bus messages through bronze, silver and gold, then stop."""
     spark = _session(options)
     messages = stream_messages(spark, options.bus, options.max_bytes_per_batch)
-    with logging_progress(spark):
-        _lakehouse(options).run_once(messages, Register.read(spark, options.register))
+    _lakehouse(options).run_once(messages, Register.read(spark, options.register))
 
 
 def sensors_serve(options: Namespace) -> None:
@@ -50,7 +48,7 @@ def sensors_serve(options: Namespace) -> None:
     spark, lakehouse = _session(options), _lakehouse(options)
     messages = stream_new_messages(spark, options.bus, lakehouse.database.checkpoints, options.max_bytes_per_batch)
     register = Register.read(spark, options.register)
-    with logging_progress(spark), lakehouse.serve(messages, register, options.interval) as service:
+    with lakehouse.serve(messages, register, options.interval) as service:
         service.wait()
 
 
@@ -101,17 +99,15 @@ def sensors_retire(options: Namespace) -> None:
 
 def audit_load(options: Namespace) -> None:
     """Load the new log files into the events table, and cluster them by time."""
-    spark = _session(options)
-    with logging_progress(spark):
-        run_audit_job(
-            spark,
-            options.logs,
-            options.base,
-            options.checkpoint,
-            options.database,
-            folders=options.folders,
-            max_files_per_batch=options.max_files_per_batch,
-        )
+    run_audit_job(
+        _session(options),
+        options.logs,
+        options.base,
+        options.checkpoint,
+        options.database,
+        folders=options.folders,
+        max_files_per_batch=options.max_files_per_batch,
+    )
 
 
 def audit_monitor(options: Namespace) -> None:
@@ -211,7 +207,7 @@ def _bus_options() -> ArgumentParser:
 
 
 def _run_monitors(options: Namespace, starters: Iterable[StreamStarter]) -> None:
-    with logging_progress(_session(options)), StreamGroup(*starters) as streams:
+    with StreamGroup(*starters) as streams:
         if options.interval:
             streams.wait()
         else:

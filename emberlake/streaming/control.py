@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberlake.storage.catalog import Database
 from emberlake.storage.folders import Folder
+from emberlake.streaming.progress import ProgressLog
+
+POLL_SECONDS = 10
 
 StreamStarter = Callable[[], StreamingQuery]
 
@@ -47,10 +50,13 @@ class StreamSettings:
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a stream to end, raising its failure. An interrupted wait stops it too."""
+    log = ProgressLog(query)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(POLL_SECONDS):
+            log.write_new()
     finally:
         query.stop()
+        log.write_new()
 
 
 class StreamGroup:
@@ -69,10 +75,13 @@ class StreamGroup:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self, poll_seconds: float = 1.0) -> None:
+    def wait(self, poll_seconds: float = POLL_SECONDS) -> None:
         """Block until any of the streams ends, and raise its failure if it had one."""
+        logs = [ProgressLog(query) for query in self.queries]
         while all(query.isActive for query in self.queries):
             time.sleep(poll_seconds)
+            for log in logs:
+                log.write_new()
         for query in self.queries:
             if failure := query.exception():
                 raise failure

@@ -4,17 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryListener,
-    StreamingQueryProgress,
-)
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 logger = logging.getLogger(__name__)
 
@@ -37,28 +29,19 @@ def batch_summary(progress: StreamingQueryProgress) -> dict[str, object]:
     return summary
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs the start, the batches and the end of every stream."""
+class ProgressLog:
+    """Logs a stream's batches when asked to. A listener would lose the last ones when the job exits."""
 
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        logger.info("stream %s started as %s", event.name, event.id)
+    def __init__(self, query: StreamingQuery) -> None:
+        self._query = query
+        self._next_batch = 0
 
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        logger.info(json.dumps(batch_summary(event.progress)))
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.exception:
-            logger.error("stream %s failed: %s", event.id, event.exception)
-        else:
-            logger.info("stream %s ended", event.id)
-
-
-@contextmanager
-def logging_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the session's streams for the length of a ``with`` block."""
-    listener = ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
+    def write_new(self) -> None:
+        """Log the batches that have finished since the last call."""
+        if not logger.isEnabledFor(logging.INFO):
+            return
+        for progress in self._query.recentProgress:
+            # An idle stream reports too, under the number of the batch that it waits for.
+            if progress.batchId >= self._next_batch and "addBatch" in progress.durationMs:
+                logger.info(json.dumps(batch_summary(progress)))
+                self._next_batch = progress.batchId + 1

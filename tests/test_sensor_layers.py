@@ -3,7 +3,6 @@
 import json
 import logging
 import math
-import time
 from datetime import date
 
 import pytest
@@ -22,7 +21,6 @@ from emberlake.sources.bus import stream_new_messages
 from emberlake.sources.schemas import READING
 from emberlake.storage.table import Table
 from emberlake.streaming.control import run_to_end
-from emberlake.streaming.progress import logging_progress
 from tests.support import assert_rows, at, envelope, frame, payload, reading, rows_of
 
 
@@ -70,14 +68,10 @@ def test_nan_reaches_bronze_unless_it_is_rejected(database, bus, reject_nan, kep
     assert bronze.errors.read().count() == 2 - len(kept)
 
 
-def test_the_log_tells_what_each_batch_lost(spark, database, bus, caplog):
+def test_the_log_tells_what_each_batch_lost(database, bus, caplog):
     caplog.set_level(logging.INFO, "emberlake")
     bus.deliver(message(1, 0, "ERROR"), message(2, 0, 70, device=None), envelope(3, '{"temperature": 1}'))
-    with logging_progress(spark):
-        run_to_end(Bronze.open(database).start(bus.stream))
-        deadline = time.monotonic() + 30
-        while "ended" not in caplog.text and time.monotonic() < deadline:
-            time.sleep(0.1)
+    run_to_end(Bronze.open(database).start(bus.stream))
     (summary,) = (json.loads(line) for line in caplog.messages if line.startswith("{"))
     assert {"input_rows": 3, "rejected": 1, "without_device": 2, "without_time": 1}.items() <= summary.items()
 
