@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from emberlake.functions.times import DAY
 from emberlake.plans.audit.ingest import open_events, run_audit_job
 from emberlake.plans.audit.monitors import start_error_windows, start_key_usage
 from emberlake.plans.queries import ready_made_queries
@@ -22,6 +23,7 @@ from emberlake.session import build_session
 from emberlake.sources.bus import stream_messages, stream_new_messages
 from emberlake.sources.log_files import ALL_FOLDERS
 from emberlake.storage.catalog import Database
+from emberlake.storage.table import RETENTION_SECONDS
 from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
 
 _REGISTER_HELP = "folder of the sensors, sensor_types and locations tables"
@@ -93,7 +95,7 @@ def sensors_compact(options: Namespace) -> None:
 
 def sensors_retire(options: Namespace) -> None:
     """Unregister the folders that compaction has superseded, and print them for removal."""
-    for path in _lakehouse(options).retire():
+    for path in _lakehouse(options).retire(options.retention_days * DAY):
         print(path)
 
 
@@ -123,7 +125,7 @@ def audit_monitor(options: Namespace) -> None:
 
 def audit_retire(options: Namespace) -> None:
     """Unregister the folders that clustering has superseded, and print them for removal."""
-    for path in open_events(_database(options)).retire():
+    for path in open_events(_database(options)).retire(options.retention_days * DAY):
         print(path)
 
 
@@ -162,7 +164,7 @@ def build_parser() -> ArgumentParser:
     add(sensors_replay, sensors)
     add(sensors_rebuild, sensors).add_argument("--since", type=date.fromisoformat, help="first UTC day to rebuild")
     add(sensors_compact, sensors).add_argument("--full", action="store_true", help="rewrite compacted files too")
-    add(sensors_retire, sensors)
+    add(sensors_retire, sensors, _retention_options())
 
     load = add(audit_load, audit)
     load.add_argument("--logs", required=True, help="folder above region/year/month/day")
@@ -170,7 +172,7 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--folders", default=ALL_FOLDERS, help="pattern that narrows the listing, as */2025/03/*")
     load.add_argument("--max-files-per-batch", type=int, help="load a backlog in batches of this many files")
     add(audit_monitor, audit).add_argument("--interval", help=_INTERVAL_HELP)
-    add(audit_retire, audit)
+    add(audit_retire, audit, _retention_options())
 
     add(list_queries)
     query = add(run_query)
@@ -206,6 +208,13 @@ def _bus_options() -> ArgumentParser:
     return shared
 
 
+def _retention_options() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    text = "how long superseded folders stay readable for slow streams (default: %(default)s)"
+    shared.add_argument("--retention-days", type=float, default=RETENTION_SECONDS / DAY, help=text)
+    return shared
+
+
 def _run_monitors(options: Namespace, starters: Iterable[StreamStarter]) -> None:
     with StreamGroup(*starters) as streams:
         if options.interval:

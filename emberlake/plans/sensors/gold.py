@@ -122,10 +122,13 @@ class Gold:
         With ``since``, earlier UTC days are neither read nor rewritten. Newer windows are left to
         the stream, which may keep running.
         """
-        (until_micros,) = self.table.read().agg(F.unix_micros(F.max("window_end"))).first()
-        if until_micros is None:
+        bounds = (F.unix_seconds(F.max(bound)) for bound in ("window_start", "window_end"))
+        last_start, last_end = self.table.read().agg(*bounds).first()
+        if last_end is None:
             return
-        until = F.timestamp_micros(F.lit(until_micros))
+        if last_end - last_start != self.windowing.seconds:
+            raise ValueError(f"the stored windows last {last_end - last_start} seconds, not {self.windowing.seconds}")
+        until = F.timestamp_seconds(F.lit(last_end))
         if since:
             silver = silver.where(F.col("event_ts") >= datetime.combine(since, time(), timezone.utc))
         self.table.upsert(

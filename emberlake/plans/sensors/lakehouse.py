@@ -14,7 +14,7 @@ from emberlake.plans.sensors.silver import Silver
 from emberlake.sources.landed import stream_landed
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
-from emberlake.storage.table import TARGET_FILE_BYTES
+from emberlake.storage.table import RETENTION_SECONDS, TARGET_FILE_BYTES
 from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
 
 
@@ -49,9 +49,10 @@ class SensorLakehouse:
         self.silver.table.compact(Silver.CLUSTER_BY, target_bytes, full=full)
         self.gold.table.compact(Gold.CLUSTER_BY, target_bytes, full=full)
 
-    def retire(self) -> list[str]:
+    def retire(self, retention_seconds: float = RETENTION_SECONDS) -> list[str]:
         """The folders that compaction has made needless, now out of the catalog; see ``Table.retire``."""
-        return [path for layer in (self.bronze, self.silver, self.gold) for path in layer.table.retire()]
+        layers = (self.bronze, self.silver, self.gold)
+        return [path for layer in layers for path in layer.table.retire(retention_seconds)]
 
     def rebuild_gold(self, since: date | None = None) -> None:
         """Restore the readings that gold dropped as late; see ``Gold.rebuild``."""

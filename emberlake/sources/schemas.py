@@ -14,12 +14,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-TEXT_MAP = MapType(StringType(), StringType())
+TEXT = StringType()
+TEXT_MAP = MapType(TEXT, TEXT)
 
 
 def json_object(*text_keys: str, **typed_keys: DataType) -> StructType:
     """A struct of text members followed by members of other types."""
-    members = dict.fromkeys(text_keys, StringType()) | typed_keys
+    members = dict.fromkeys(text_keys, TEXT) | typed_keys
     return StructType([StructField(key, data_type) for key, data_type in members.items()])
 
 
@@ -39,43 +40,43 @@ def in_snake_case(data_type: DataType) -> DataType:
 
 # The keys of an audit record and of its caller, spelt as in the log files.
 CALLER_IDENTITY = json_object(
-    "accessKeyId",
-    "accountId",
-    "arn",
-    "invokedBy",
-    "principalId",
-    "type",
-    "userName",
+    accessKeyId=TEXT,
+    accountId=TEXT,
+    arn=TEXT,
+    invokedBy=TEXT,
+    principalId=TEXT,
     sessionContext=json_object(
         attributes=json_object("creationDate", "mfaAuthenticated"),
         sessionIssuer=json_object("accountId", "arn", "principalId", "type", "userName"),
     ),
+    type=TEXT,
+    userName=TEXT,
     webIdFederationData=json_object("federatedProvider", attributes=TEXT_MAP),
 )
 AUDIT_RECORD = json_object(
-    "additionalEventData",
-    "apiVersion",
-    "awsRegion",
-    "errorCode",
-    "errorMessage",
-    "eventID",
-    "eventName",
-    "eventSource",
-    "eventTime",
-    "eventType",
-    "eventVersion",
-    "recipientAccountId",
-    "requestID",
-    "sharedEventID",
-    "sourceIPAddress",
-    "userAgent",
-    "vpcEndpointId",
+    additionalEventData=TEXT,
+    apiVersion=TEXT,
+    awsRegion=TEXT,
+    errorCode=TEXT,
+    errorMessage=TEXT,
+    eventID=TEXT,
+    eventName=TEXT,
+    eventSource=TEXT,
+    eventTime=TEXT,
+    eventType=TEXT,
+    eventVersion=TEXT,
     readOnly=BooleanType(),
+    recipientAccountId=TEXT,
+    requestID=TEXT,
     requestParameters=TEXT_MAP,
     resources=ArrayType(json_object("ARN", "accountId", "type")),
     responseElements=TEXT_MAP,
     serviceEventDetails=TEXT_MAP,
+    sharedEventID=TEXT,
+    sourceIPAddress=TEXT,
+    userAgent=TEXT,
     userIdentity=CALLER_IDENTITY,
+    vpcEndpointId=TEXT,
 )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -52,6 +53,11 @@ class Folder:
         file_system, location = self._hadoop()
         return file_system.getContentSummary(location).getLength()
 
+    def age_seconds(self) -> float:
+        """How long ago this folder was last changed."""
+        file_system, location = self._hadoop()
+        return time.time() - file_system.getFileStatus(location).getModificationTime() / 1000
+
     def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` as this folder, which must not exist yet."""
         with session_settings(rows.sparkSession, TIMESTAMP_STATISTICS):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberlake.functions.times import DAY
 from emberlake.operators.layout import arrange
 from emberlake.storage.batches import BatchFolder, BatchId, Part
 from emberlake.storage.catalog import Database
@@ -29,6 +30,8 @@ MIN_CLUSTERED_FILE_BYTES = 2 * MEBIBYTE
 # How many tasks may each write a file into one partition, unless its size calls for more.
 WRITERS_PER_PARTITION = 8
 
+RETENTION_SECONDS = 7 * DAY
+
 
 class Table:
     """Opens the table ``name`` of a database, creating or re-registering it as needed.
@@ -132,13 +135,13 @@ class Table:
         rows = arrange(self._files.scan(parts), file_count, cluster_by, self._files.partition_by)
         self._rewrite(rows, version, kept=[] if full else version.parts, absorbed=appended)
 
-    def retire(self) -> list[str]:
-        """Take what rewrites have superseded out of the catalog, and return its folders.
+    def retire(self, retention_seconds: float = RETENTION_SECONDS) -> list[str]:
+        """Take what rewrites superseded ``retention_seconds`` ago out of the catalog, and return its folders.
 
-        Call it when following streams have caught up and no query from before the last rewrite is
-        still running. The folders are left in place for the storage's retention job.
+        That time must be enough for following streams to catch up and for queries to finish. The
+        folders are left in place for the storage's retention job.
         """
-        version = self._version()
+        version = self._version(min_age_seconds=retention_seconds)
         in_use, newest = set(version.parts), BatchId(REWRITER, version.number)
         superseded, removable = [], []
         for batch in self._files.batches():
@@ -150,9 +153,12 @@ class Table:
         self._catalog.drop(superseded)
         return [self._files.folder_of(part).path for part in removable]
 
-    def _version(self) -> Version:
-        rewrites = self._files.batches(REWRITER)
-        return Version.load(self._files.folder / rewrites[-1].path) if rewrites else Version()
+    def _version(self, min_age_seconds: float = 0) -> Version:
+        for rewrite in reversed(self._files.batches(REWRITER)):
+            folder = self._files.folder / rewrite.path
+            if not min_age_seconds or folder.age_seconds() >= min_age_seconds:
+                return Version.load(folder)
+        return Version()
 
     def _state(self) -> tuple[Version, list[BatchId]]:
         """The latest version, and the batches appended after it."""

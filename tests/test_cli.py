@@ -34,7 +34,7 @@ def test_the_sensor_job_and_its_upkeep(database, bus, awkward_dir, capsys):
     for command in (run, ["sensors-replay", *lake], run, ["sensors-rebuild", *lake, "--since", "2025-03-04"]):
         main(command)
     main(["sensors-compact", *lake])
-    main(["sensors-retire", *lake])
+    main(["sensors-retire", *lake, "--retention-days", "0"])
     assert_rows(database.read("gold").select("window_end", "mean_temp", "event_no"), [(at(30), 70.0, 2)])
     assert f"{database.folder.path}/bronze/writer_id=replay/batch_id=0" in capsys.readouterr().out.splitlines()
 
@@ -74,7 +74,7 @@ def test_the_audit_job_and_its_upkeep(database, tmp_path, capsys):
     lake = ["--base", database.folder.path, "--database", database.name]
     main(["audit-load", *lake, "--logs", str(tmp_path / "logs"), "--checkpoint", str(tmp_path / "checkpoint")])
     main(["audit-monitor", *lake])
-    main(["audit-retire", *lake])
+    main(["audit-retire", *lake, "--retention-days", "0"])
     assert_rows(database.read("key_usage").select("access_key_id", "last_ts"), [("key-a", at(0))])
     assert_rows(database.read("events").select("event_id"), [("a",)])
     assert len(capsys.readouterr().out.splitlines()) == 1

@@ -198,6 +198,13 @@ def test_rebuilding_gold_restores_dropped_readings_from_the_given_day_on(databas
     assert_rows(windows(lakehouse.gold), [(at(-DAY), 70.0, 2), (at(0), 70.0, 2), (at(600), 70.0, 1)])
 
 
+def test_a_rebuild_with_another_window_width_is_refused(spark, database, register):
+    silver = enrich(frame(spark, [reading(1, 0, 60)], READING), register)
+    Gold.open(database, Windowing(seconds=30)).backfill(silver)
+    with pytest.raises(ValueError, match="last 30 seconds"):
+        Gold.open(database).rebuild(silver)
+
+
 def test_a_rebuild_keeps_the_windows_that_the_stream_publishes_meanwhile(database, register, bus, monkeypatch):
     lakehouse, upsert = SensorLakehouse(database), Table.upsert
     bus.deliver(message(1, 0, 60), message(2, 600, 70))

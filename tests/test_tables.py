@@ -1,5 +1,6 @@
 """Appends, rewrites and catalog entries, also when a job dies halfway."""
 
+import os
 from datetime import date
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -14,7 +15,7 @@ from emberlake.storage.catalog import Database, scan_folder
 from emberlake.storage.folders import ConcurrentWriteError
 from emberlake.storage.scratch import materialize, shared_folder
 from emberlake.storage.table import WRITERS_PER_PARTITION, Table
-from emberlake.storage.versions import Registration
+from emberlake.storage.versions import REWRITER, Registration
 from emberlake.streaming.control import run_to_end
 from emberlake.streaming.sinks import append_to_log
 from tests.support import assert_rows, at, file_ranges, frame, rows_of
@@ -115,15 +116,27 @@ def test_a_follower_gets_every_row_once_across_a_compaction(spark, database, tab
 
 
 def test_retiring_names_only_superseded_folders_and_removes_none(spark, database, table):
-    assert table.retire() == []
+    assert table.retire(retention_seconds=0) == []
     table.compact()
     table.append(spark.range(30, 32), table.next_batch("writer"))
     superseded = [database.folder / "numbers" / BatchId("writer", batch).path for batch in range(3)]
-    assert table.retire() == [folder.path for folder in superseded]
+    assert table.retire(retention_seconds=0) == [folder.path for folder in superseded]
     assert all(folder.exists() for folder in superseded)
     assert_rows(table.read(), up_to(32))
 
 
+def test_only_what_was_superseded_long_enough_ago_is_retired(spark, database, table):
+    table.compact()
+    table.append(spark.range(30, 32), table.next_batch("writer"))
+    table.compact(full=True)
+    assert table.retire() == []
+
+    folder = database.folder / "numbers"
+    os.utime(urlparse((folder / BatchId(REWRITER, 1).path).path).path, (0, 0))
+    assert table.retire() == [(folder / BatchId("writer", batch).path).path for batch in range(3)]
+    assert_rows(table.read(), up_to(32))
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_only_once(spark, database):
     totals = Table(database, "totals", DAILY, "day", first_rows=frame(spark, [(MONDAY, 1), (TUESDAY, 2)], DAILY))
     before = set(rows_of(totals.files()))
