@@ -1,0 +1,26 @@
+"""Keeping a flood of identical rows out of one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberlake.operators.joins import fits_broadcast, lookup, measured
+
+# A row that shows ten times in a thousandth of the input has some ten thousand copies.
+PROBED_SHARE = 0.001
+FLOOD_SIGHTINGS = 10
+
+
+def thin_floods(rows: DataFrame) -> DataFrame:
+    """Every distinct row at least once, and those with very many copies just once.
+
+    For operators that shuffle and sort anyway and count copies once as they go: ``distinct`` before
+    them would double what is shuffled. A probe only decides which rows are thinned, so it cannot
+    change their result.
+    """
+    sightings = rows.sample(PROBED_SHARE, seed=1).groupBy(rows.columns).agg(F.count("*").alias("_sightings"))
+    floods = measured(sightings.where(F.col("_sightings") >= FLOOD_SIGHTINGS).drop("_sightings"))
+    if not fits_broadcast(floods):
+        return rows.distinct()
+    return lookup(rows, floods, rows.columns, "anti").unionByName(floods)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,14 +30,16 @@ def collapse_runs(
 
     The result has the key, the label, ``start_ts``, ``end_ts`` and ``length``, and with
     ``extremes_of`` that column's ``lowest`` and ``highest`` value. ``then_by`` orders rows of one
-    instant. A pause above ``max_gap_seconds`` ends a run, and so does a row with a null label,
-    which is in no run itself.
+    instant; rows equal in that too are copies and count once. A pause above ``max_gap_seconds`` ends
+    a run, and so does a row with a null label, which is in no run itself.
 
     Runs are first found within blocks of time, which spreads a busy key over many tasks. Only
     the first and the last run of a block can go on elsewhere, so at most two rows per block meet
     in the task that joins up a key's runs.
     """
-    single = {"start_ts": F.col(time), "end_ts": F.col(time), "length": F.lit(1)}
+    in_block = Window.partitionBy(key, "_block").orderBy(time, *then_by)
+    is_copy = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(in_block)) for name in (time, *then_by)))
+    single = {"start_ts": F.col(time), "end_ts": F.col(time), "length": F.when(is_copy, 0).otherwise(1)}
     totals = {"start_ts": F.min, "end_ts": F.max, "length": F.sum}
     if extremes_of:
         single |= {"lowest": F.col(extremes_of), "highest": F.col(extremes_of)}
@@ -49,7 +53,6 @@ def collapse_runs(
         is_near = F.lit(True) if max_gap_seconds is None else pause <= max_gap_seconds
         return is_near & (F.col(label) == F.lag(label).over(order))
 
-    in_block = Window.partitionBy(key, "_block").orderBy(time, *then_by)
     marked = rows.withColumn("_block", period_start(time, block_seconds)).withColumns(
         {
             "_is_first": F.lag(time).over(in_block).isNull(),

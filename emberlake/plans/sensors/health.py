@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
+from emberlake.operators.copies import thin_floods
 from emberlake.operators.fitting import fit_step, fit_trend
 from emberlake.operators.rolling import in_overlapping_blocks, with_trailing_moments
 from emberlake.operators.runs import BLOCK_SECONDS, collapse_runs
-from emberlake.plans.sensors.readings import alert_side, distinct_usable, minute_means, well_dated
+from emberlake.plans.sensors.readings import alert_side, measurements, minute_means, well_dated
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
 
 
 def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int = 300) -> DataFrame:
     """Runs of readings on the same wrong side of the band, with their peak temperature."""
-    sided = register.with_type(distinct_usable(readings)).withColumn("side", alert_side())
+    sided = register.with_type(thin_floods(measurements(readings))).withColumn("side", alert_side())
     episodes = collapse_runs(
         sided,
         "device_id",
@@ -35,7 +36,7 @@ def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int
 def stuck_values(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     """Runs of exactly equal temperatures. Resent readings count once, so they never look stuck."""
     runs = collapse_runs(
-        distinct_usable(readings),
+        thin_floods(measurements(readings)),
         "device_id",
         "event_ts",
         "temperature",
@@ -54,7 +55,7 @@ def spikes(
 ) -> DataFrame:
     """Readings further from their device's recent mean than the margin plus ``sigmas`` deviations."""
     judged = with_trailing_moments(
-        distinct_usable(readings), "device_id", "event_ts", "temperature", baseline_seconds
+        measurements(readings).distinct(), "device_id", "event_ts", "temperature", baseline_seconds
     )
     jump = F.abs(F.col("temperature") - F.col("trailing_mean"))
     allowed = margin_degrees + sigmas * F.col("trailing_stddev")
@@ -71,7 +72,7 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
     Pauses are measured within blocks of time and then between the blocks, so the task that sees
     all of a busy device gets one row per block.
     """
-    arrivals = readings.where(F.col("device_id").isNotNull()).select("device_id", "arrival_ts").distinct()
+    arrivals = thin_floods(readings.where(F.col("device_id").isNotNull()).select("device_id", "arrival_ts"))
     in_block = Window.partitionBy("device_id", "block").orderBy("arrival_ts")
     previous, minute = F.lag("arrival_ts").over(in_block), period_start("arrival_ts", MINUTE)
     blocks = (
@@ -91,7 +92,7 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
         .groupBy("device_id")
         .agg(
             F.max("last_arrival").alias("last_arrival"),
-            F.max("gap").alias("longest_gap_seconds"),
+            F.nullifzero(F.max("gap")).alias("longest_gap_seconds"),
             F.sum("minutes").alias("active_minutes"),
         )
     )

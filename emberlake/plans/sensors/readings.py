@@ -29,9 +29,9 @@ def well_dated(readings: DataFrame, max_clock_error_seconds: int = 7 * DAY) -> D
     return usable(readings).where(F.abs(seconds_between("event_ts", "arrival_ts")) <= max_clock_error_seconds)
 
 
-def distinct_usable(readings: DataFrame) -> DataFrame:
-    """Usable readings, each once however often it was sent."""
-    return usable(readings).select("device_id", "event_ts", "temperature").distinct()
+def measurements(readings: DataFrame) -> DataFrame:
+    """Usable readings without their arrival, so that one that was sent again is an exact copy."""
+    return usable(readings).select("device_id", "event_ts", "temperature")
 
 
 def minute_means(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, period_start
+from emberlake.operators.copies import thin_floods
 from emberlake.operators.fitting import clipped_moments, fit_trend
 from emberlake.operators.graphs import connected_components, trace_roots
 from emberlake.operators.joins import lookup, lookup_chain
@@ -64,9 +65,14 @@ def test_a_lookup_chain_ends_where_a_link_is_missing(spark, any_size):
     assert_rows(kept, [(1, 10, "x"), (2, 20, None), (3, None, None)])
 
 
+def test_a_flood_of_copies_shrinks_to_one_and_no_row_is_lost(spark, any_size):
+    rows = spark.range(100_000).select(F.least("id", F.lit(500)).alias("value"))
+    assert_rows(thin_floods(rows), [(value,) for value in range(501)])
+
+
 @pytest.mark.parametrize("block_seconds", [7, 100, DAY])
 @pytest.mark.parametrize(("max_gap", "min_length"), [(None, 1), (20, 1), (None, 3)])
-def test_runs_do_not_depend_on_the_blocks(spark, block_seconds, max_gap, min_length):
+def test_runs_depend_neither_on_the_blocks_nor_on_copies(spark, block_seconds, max_gap, min_length):
     rows = series([None, 1.0, 1.0, 1.0, 1.0, 1.0, 2.0])
     runs = [[rows[0]]]
     for before, row in pairwise(rows):
@@ -78,7 +84,7 @@ def test_runs_do_not_depend_on_the_blocks(spark, block_seconds, max_gap, min_len
     wanted = [run for run in runs if run[0][2] is not None and len(run) >= min_length]
 
     options = {"max_gap_seconds": max_gap, "min_length": min_length, "block_seconds": block_seconds}
-    found = collapse_runs(series_frame(spark, rows), "key", "time", "value", then_by=["value"], **options)
+    found = collapse_runs(series_frame(spark, rows + rows[::3]), "key", "time", "value", then_by=["value"], **options)
     assert_rows(found, [(run[0][0], run[0][2], at(run[0][1]), at(run[-1][1]), len(run)) for run in wanted])
 
 

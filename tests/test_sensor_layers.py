@@ -247,3 +247,13 @@ def test_one_failing_stream_stops_the_whole_service(spark, database, register, b
     ):
         service.wait(poll_seconds=0.1)
     assert not spark.streams.active
+
+
+def test_readings_dated_before_1970_miss_the_stream_but_not_a_rebuild(database, register, bus):
+    lakehouse = SensorLakehouse(database)
+    long_ago = -30_000 * DAY
+    bus.deliver(message(1, long_ago, 60), message(2, 0, 70), message(3, 600, 80))
+    lakehouse.run_once(bus.stream, register)
+    assert_rows(windows(lakehouse.gold), [(at(0), 70.0, 1)])
+    lakehouse.rebuild_gold()
+    assert_rows(windows(lakehouse.gold), [(at(long_ago), 60.0, 1), (at(0), 70.0, 1)])
