@@ -12,18 +12,18 @@ from pyspark.sql import SparkSession
 
 from emberlake.functions.times import DAY
 from emberlake.plans.audit.ingest import open_events, run_audit_job
-from emberlake.plans.audit.monitors import start_error_windows, start_key_usage
+from emberlake.plans.audit.monitors import open_key_usage, start_error_windows, start_key_usage
 from emberlake.plans.queries import ready_made_queries
 from emberlake.plans.sensors import monitors
 from emberlake.plans.sensors.gold import MINUTE_WINDOWS, Windowing
 from emberlake.plans.sensors.lakehouse import SensorLakehouse
-from emberlake.plans.sensors.profile import start_live_profile
+from emberlake.plans.sensors.profile import open_profile, start_live_profile
 from emberlake.plans.sensors.register import Register, replace_dimension
 from emberlake.session import build_session
 from emberlake.sources.bus import stream_messages, stream_new_messages
 from emberlake.sources.log_files import ALL_FOLDERS
 from emberlake.storage.catalog import Database
-from emberlake.storage.table import RETENTION_SECONDS
+from emberlake.storage.table import RETENTION_SECONDS, Table
 from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
 
 _REGISTER_HELP = "folder of the sensors, sensor_types and locations tables"
@@ -94,9 +94,10 @@ def sensors_compact(options: Namespace) -> None:
 
 
 def sensors_retire(options: Namespace) -> None:
-    """Unregister the folders that compaction has superseded, and print them for removal."""
-    for path in _lakehouse(options).retire(options.retention_days * DAY):
-        print(path)
+    """Unregister the superseded folders of the layers and monitors, and print them for removal."""
+    lakehouse = _lakehouse(options)
+    layers = (layer.table for layer in (lakehouse.bronze, lakehouse.silver, lakehouse.gold))
+    _retire(options, *layers, open_profile(lakehouse.database), monitors.open_device_states(lakehouse.database))
 
 
 def audit_load(options: Namespace) -> None:
@@ -124,9 +125,9 @@ def audit_monitor(options: Namespace) -> None:
 
 
 def audit_retire(options: Namespace) -> None:
-    """Unregister the folders that clustering has superseded, and print them for removal."""
-    for path in open_events(_database(options)).retire(options.retention_days * DAY):
-        print(path)
+    """Unregister the superseded folders of the events and key usage, and print them for removal."""
+    database = _database(options)
+    _retire(options, open_events(database), open_key_usage(database))
 
 
 def list_queries(_options: Namespace) -> None:
@@ -224,6 +225,12 @@ def _run_monitors(options: Namespace, starters: Iterable[StreamStarter]) -> None
                 run_to_end(query)
 
 
+def _retire(options: Namespace, *tables: Table) -> None:
+    for table in tables:
+        for path in table.retire(options.retention_days * DAY):
+            print(path)
+
+
 def _session(options: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(local_cores=options.local)
 

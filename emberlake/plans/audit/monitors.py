@@ -16,9 +16,10 @@ from emberlake.plans.audit.records import error_share, records_in_files, timed
 from emberlake.sources.landed import read_landed, stream_landed
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
+from emberlake.storage.table import Table
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.sinks import append_to_log
-from emberlake.streaming.summaries import KEY_BUCKETS, KeyedSummary
+from emberlake.streaming.summaries import KEY_BUCKETS, KeyedSummary, open_summary
 
 KEY_USAGE_SCHEMA = (
     "access_key_id string, first_ts timestamp, last_ts timestamp, "
@@ -69,6 +70,11 @@ def add_up_key_uses(uses: DataFrame) -> DataFrame:
     )
 
 
+def open_key_usage(database: Database) -> Table:
+    """Create or open the table ``key_usage``."""
+    return open_summary(database, "key_usage", KEY_USAGE_SCHEMA)
+
+
 def start_key_usage(
     records: DataFrame,
     database: Database,
@@ -77,7 +83,7 @@ def start_key_usage(
     buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
     """``key_usage``: each access key's first and last use. ``history`` seeds it on the first start."""
-    usage = KeyedSummary(database, "key_usage", KEY_USAGE_SCHEMA, "access_key_id", add_up_key_uses, buckets)
+    usage = KeyedSummary(open_key_usage(database), "access_key_id", add_up_key_uses, buckets)
     if history is not None:
         usage.seed(key_uses(history, are_new=False))
     return usage.start(key_uses(records, are_new=True), StreamSettings.of(database, "key_usage", interval))

@@ -26,7 +26,7 @@ from emberlake.streaming.asof import LatestStateJoin
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.dedup import append_distinct
 from emberlake.streaming.sinks import append_to_log
-from emberlake.streaming.summaries import KEY_BUCKETS, KeyedSummary
+from emberlake.streaming.summaries import KEY_BUCKETS, KeyedSummary, open_summary
 
 DEVICE_STATE_SCHEMA = f"{READING}, event_no bigint, status string"
 FAULT_CONTEXT_SCHEMA = (
@@ -48,6 +48,11 @@ def start_dedup(
     return append_distinct(values, "event_ts", lateness_seconds, table, settings)
 
 
+def open_device_states(database: Database) -> Table:
+    """Create or open the table ``device_states``."""
+    return open_summary(database, "device_states", DEVICE_STATE_SCHEMA)
+
+
 def start_device_states(
     readings: DataFrame,
     register: Register,
@@ -66,7 +71,7 @@ def start_device_states(
         status = F.when(F.col("st_id").isNull(), "unknown").otherwise(F.coalesce(alert_side(), F.lit("normal")))
         return register.with_type(devices, "left").select(*devices.columns, status.alias("status"))
 
-    states = KeyedSummary(database, "device_states", DEVICE_STATE_SCHEMA, "device_id", newest_per_device, buckets)
+    states = KeyedSummary(open_device_states(database), "device_id", newest_per_device, buckets)
     counted = usable(readings).withColumn("event_no", F.lit(1))
     return states.start(counted, StreamSettings.of(database, "device_states", interval))
 

@@ -14,6 +14,7 @@ from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.sinks import keep_current
 
 PROFILE_TABLE = "device_profile"
+PROFILE_SCHEMA = "device_id int, min_temp double, max_temp double, mean_temp double"
 
 
 def device_profile(messages: DataFrame, view: str = "decoded_messages") -> DataFrame:
@@ -27,11 +28,15 @@ def device_profile(messages: DataFrame, view: str = "decoded_messages") -> DataF
     return messages.sparkSession.sql(f"SELECT device_id, {measures} FROM {sql_name(view)} GROUP BY device_id")
 
 
+def open_profile(database: Database) -> Table:
+    """Create or open the profile table."""
+    return Table(database, PROFILE_TABLE, PROFILE_SCHEMA)
+
+
 def start_live_profile(messages: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
     """Keep the profile table current. The stream itself is the view ``<database>_messages``."""
     profile = device_profile(messages, f"{database.name}_messages")
-    table = Table(database, PROFILE_TABLE, profile.schema)
-    return keep_current(profile, table, StreamSettings.of(database, PROFILE_TABLE, interval))
+    return keep_current(profile, open_profile(database), StreamSettings.of(database, PROFILE_TABLE, interval))
 
 
 def sensor_live_profile(spark: SparkSession, data_dir: str) -> DataFrame:

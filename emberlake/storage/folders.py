@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -46,7 +47,10 @@ class Folder:
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly below this one."""
         file_system, pattern = (self / f"{column}=*")._hadoop()
-        return [entry.getPath().getName().split("=", 1)[1] for entry in file_system.globStatus(pattern)]
+        # Fetched as one text, "{a,b}", since a call into the JVM for each of many folders takes seconds.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+        return re.findall(rf"/{column}=([^/,]+)[,}}]", apache.commons.lang3.ArrayUtils.toString(paths))
 
     def size(self) -> int:
         """The bytes of all files below this folder."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +18,24 @@ from emberlake.streaming.sinks import for_each_batch
 KEY_BUCKETS = 8
 
 
+def open_summary(database: Database, name: str, schema: str) -> Table:
+    """Create or open a table for a ``KeyedSummary``."""
+    return Table(database, name, f"{schema}, key_bucket int", partition_by="key_bucket")
+
+
+@dataclass(frozen=True)
 class KeyedSummary:
-    """A table of one row per ``key``, into which new rows are upserted.
+    """Upserts new rows into a table of one row per ``key``.
 
     ``reduce`` turns any rows of the table's shape into one row per key, and must give the same
     result whether they come at once or in parts. The table is cut into ``buckets`` by the key's
     hash, a number that is fixed once it has rows; a batch rewrites the buckets of its keys.
     """
 
-    def __init__(
-        self,
-        database: Database,
-        name: str,
-        schema: str,
-        key: str,
-        reduce: Callable[[DataFrame], DataFrame],
-        buckets: int = KEY_BUCKETS,
-    ) -> None:
-        self.table = Table(database, name, f"{schema}, key_bucket int", partition_by="key_bucket")
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-        self._reduce = reduce
+    table: Table
+    key: str
+    reduce: Callable[[DataFrame], DataFrame]
+    buckets: int = KEY_BUCKETS
 
     def seed(self, history: DataFrame) -> None:
         """Add rows from before the stream began. Only the first call counts."""
@@ -53,4 +52,5 @@ class KeyedSummary:
         return for_each_batch(stream, self.merge, settings)
 
     def _summarise(self, rows: DataFrame) -> DataFrame:
-        return self._reduce(rows).withColumn("key_bucket", self._bucket)
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        return self.reduce(rows).withColumn("key_bucket", bucket)

@@ -43,6 +43,11 @@ def envelope(number: int, data: str | bytes | None, seconds: float = 0) -> tuple
     return number, "shard-0", "gateway", at(seconds), data.encode() if isinstance(data, str) else data
 
 
+def crash(*_arguments: object) -> None:
+    """Stands in for any step at which a job is to die."""
+    raise OSError("the job died")
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: StructType | str) -> DataFrame:
     return spark.createDataFrame(_arrow_table(rows, schema))
 

@@ -2,14 +2,18 @@
 
 import math
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from emberlake.functions.times import HOUR
 from emberlake.plans.audit.monitors import start_error_windows, start_key_usage
 from emberlake.plans.sensors import monitors
 from emberlake.plans.sensors.profile import PROFILE_TABLE, start_live_profile
 from emberlake.plans.sensors.silver import enrich
 from emberlake.sources.schemas import LANDED_TABLES
+from emberlake.storage.versions import Registration
 from emberlake.streaming.control import run_to_end
-from tests.support import Feed, assert_rows, at, envelope, frame, payload, reading
+from tests.support import Feed, assert_rows, at, crash, envelope, frame, payload, reading
 
 
 def runner(feed, database, table, start):
@@ -66,6 +70,18 @@ def test_an_older_reading_that_arrives_later_does_not_replace_the_state(database
     )
 
 
+def test_a_batch_that_is_replayed_after_its_upsert_is_not_counted_again(database, register, readings, monkeypatch):
+    def start(stream):
+        return monitors.start_device_states(stream, register, database)
+
+    run = runner(readings, database, "device_states", start)
+    with monkeypatch.context() as patch:
+        patch.setattr(Registration, "add", lambda _catalog, parts: parts and crash())
+        with pytest.raises(StreamingQueryException, match="the job died"):
+            run(reading(1, 0, 70))
+    assert_rows(run(reading(1, 1, 70)).select("device_id", "event_no"), [(1, 2)])
+
+
 def test_a_location_alarm_adds_up_batches_and_is_raised_once(database, register, readings):
     def start(stream):
         return monitors.start_location_alarms(enrich(stream, register), database, window_seconds=120, min_readings=4)

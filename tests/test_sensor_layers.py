@@ -21,7 +21,7 @@ from emberlake.sources.bus import stream_new_messages
 from emberlake.sources.schemas import READING
 from emberlake.storage.table import Table
 from emberlake.streaming.control import run_to_end
-from tests.support import assert_rows, at, envelope, frame, payload, reading, rows_of
+from tests.support import assert_rows, at, crash, envelope, frame, payload, reading, rows_of
 
 
 def message(number, seconds, temperature, device=1):
@@ -32,10 +32,6 @@ def windows(gold):
     return gold.dashboard().select("window_start", "mean_temp", "event_no")
 
 
-def crash(*_arguments):
-    raise OSError("the job died")
-
-
 def test_setup_leaves_an_existing_dimension_alone_whatever_its_case(spark, database, register):
     spark.range(1).write.saveAsTable(database.qualified("Locations"))
     create_dimensions(database, register)

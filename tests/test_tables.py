@@ -18,7 +18,7 @@ from emberlake.storage.table import WRITERS_PER_PARTITION, Table
 from emberlake.storage.versions import REWRITER, Registration
 from emberlake.streaming.control import run_to_end
 from emberlake.streaming.sinks import append_to_log
-from tests.support import assert_rows, at, file_ranges, frame, rows_of
+from tests.support import assert_rows, at, crash, file_ranges, frame, rows_of
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 DAILY = "day date, amount bigint"
@@ -41,10 +41,6 @@ def add_up(stored, changes):
     return stored.unionByName(changes).groupBy("day").agg(F.sum("amount").alias("amount"))
 
 
-def crash(*_arguments):
-    raise OSError("the job died")
-
-
 def test_a_repeated_batch_is_stored_once_even_after_compaction(spark, table):
     assert not table.append(spark.range(99), BatchId("writer", 2))
     table.compact()
