@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.session import shuffle_partitions
 from emberlake.storage.scratch import materialize
 
 # A batch needs few salts because adaptive execution cuts large partitions further.
@@ -69,8 +70,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     That spreads a hot key, and it gives the join shuffles of its own: adaptive execution only
     splits a skewed join that shares none with an aggregation next to it.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(partitions, MAX_STREAM_SALTS) if rows.isStreaming else BATCH_SALTS
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_STREAM_SALTS) if rows.isStreaming else BATCH_SALTS
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

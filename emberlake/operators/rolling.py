@@ -7,24 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import add_seconds, micros_into_period, period_number, seconds_between
+from emberlake.functions.times import micros_into_period, seconds_between
+from emberlake.operators.blocks import Bursts, in_overlapping_blocks
 from emberlake.operators.joins import lookup
 
 
-def in_overlapping_blocks(
-    rows: DataFrame, time: str, block_seconds: int, look_back: int = 0, look_ahead: int = 0
-) -> DataFrame:
-    """Add ``block`` and ``is_own``, copying rows near the edge of a block into its neighbour.
-
-    A window partitioned by a key and ``block`` then sees, from each row that ``is_own``, all of the
-    key's rows from ``look_back`` seconds before to ``look_ahead`` seconds after it.
-    """
-    first = period_number(add_seconds(time, -look_ahead), block_seconds)
-    last = period_number(add_seconds(time, look_back), block_seconds)
-    copies = rows.withColumn("block", F.explode(F.sequence(first, last)))
-    return copies.withColumn("is_own", F.col("block") == period_number(time, block_seconds))
-
-
 def with_totals_before(
     rows: DataFrame,
     keys: Sequence[str],
@@ -66,7 +53,7 @@ def with_totals_before(
 
 
 def with_trailing_moments(rows: DataFrame, key: str, time: str, value: str, seconds: int) -> DataFrame:
-    """Add ``trailing_count``, ``trailing_mean`` and ``trailing_stddev`` (of the sample).
+    """The distinct rows with ``trailing_count``, ``trailing_mean`` and ``trailing_stddev`` (of the sample).
 
     They cover the key's values from ``seconds`` before the row, inclusive, up to its time,
     exclusive. Spark would add up a sliding frame anew for every row, which is quadratic for a busy
@@ -74,28 +61,37 @@ def with_trailing_moments(rows: DataFrame, key: str, time: str, value: str, seco
     of the row's own. Both only grow during one pass, so the work is linear, and as nothing is
     subtracted an outlier leaves no rounding error behind.
     """
-    both = in_overlapping_blocks(rows, time, seconds, look_back=seconds)
-    both = both.withColumn("_at", micros_into_period(time, seconds))
-    block = Window.partitionBy(key, "block")
-    head = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    tail = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def blocked(source: DataFrame) -> DataFrame:
+        both = in_overlapping_blocks(source, time, seconds, look_back=seconds)
+        return both.withColumn("_at", micros_into_period(time, seconds))
+
+    own, previous = F.when(F.col("is_own"), F.col(value)), F.when(~F.col("is_own"), F.col(value))
+    bursts = Bursts(blocked(rows), [key, "block"], F.col("_at"))
+    in_slice = Window.partitionBy(key, "block", "slice")
+    head = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    tail = in_slice.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     halves = (
-        both.withColumn("_earlier", F.when(~F.col("is_own"), F.col(value)))
-        .withColumn("_tail", _moments("_earlier", tail))
+        bursts.with_slice(blocked(rows.distinct()))
+        .withColumn("_tail", _moments(previous, tail))
         .where("is_own")
-        .withColumn("_head", _moments(value, head))
+        .withColumn("_head", _moments(F.col(value), head))
+    )
+    parts = bursts.with_carry(
+        halves,
+        bursts.within(blocked(rows)).distinct(),
+        F.struct(_moments(own).alias("head"), _moments(previous).alias("tail")),
+        lambda earlier, later: F.aggregate(F.concat(earlier["head"], later["tail"]), _no_moments(), _pooled),
     )
 
-    first, second = F.col("_tail"), F.col("_head")
-    count = first["size"] + second["size"]
-    second_share = F.try_divide(second["size"], count)
-    step = second["mean"] - first["mean"]
-    squares = first["squares"] + second["squares"] + first["size"] * second_share * step * step
-    return halves.select(
+    frames = parts.withColumn("_frame", _pooled(F.col("_tail"), F.col("_head")))
+    frames = frames.withColumn("_frame", _pooled(F.col("_frame"), F.coalesce("carry", _no_moments())))
+    size = F.col("_frame.size")
+    return frames.select(
         *rows.columns,
-        count.alias("trailing_count"),
-        (first["mean"] + step * second_share).alias("trailing_mean"),
-        F.sqrt(F.try_divide(squares, count - 1)).alias("trailing_stddev"),
+        size.alias("trailing_count"),
+        F.when(size > 0, F.col("_frame.mean")).alias("trailing_mean"),
+        F.when(size > 1, F.sqrt(F.col("_frame.squares") / (size - 1))).alias("trailing_stddev"),
     )
 
 
@@ -110,27 +106,46 @@ def with_latest_state(
     Rows are reduced to one per key and instant, over which a running maximum per block of time does
     the matching. So no pairs are formed, and a flood of rows at one instant costs a single row.
     """
+
+    def blocked(source: DataFrame) -> DataFrame:
+        return in_overlapping_blocks(source, time, 4 * tolerance_seconds + 1, look_back=tolerance_seconds)
+
     asks = F.col(state).isNull()
+    newest = F.max(F.when(~asks, F.struct(time, state)))
     instants = rows.groupBy(*keys, time).agg(F.max(state).alias(state), F.bool_or(asks).alias("_is_asked"))
-    blocked = in_overlapping_blocks(instants, time, 4 * tolerance_seconds + 1, look_back=tolerance_seconds)
-    up_to_now = Window.partitionBy(*keys, "block").orderBy(time)
-    matched = blocked.withColumn("_latest", F.max(F.when(~asks, F.struct(time, state))).over(up_to_now))
+    bursts = Bursts(blocked(rows), [*keys, "block"], F.unix_micros(time))
+    up_to_now = Window.partitionBy(*keys, "block", "slice").orderBy(time)
+    asked = bursts.with_slice(blocked(instants)).withColumn("_latest", newest.over(up_to_now))
+    asked = asked.where(F.col("is_own") & F.col("_is_asked"))
+    matched = bursts.with_carry(asked, bursts.within(blocked(rows)), newest, lambda earlier, _: F.array_max(earlier))
 
     latest = F.col("_latest")
     is_fresh = seconds_between(latest[time], time) <= tolerance_seconds
-    answers = matched.where(F.col("is_own") & F.col("_is_asked") & is_fresh)
+    answers = matched.withColumn("_latest", F.greatest(latest, "carry")).where(is_fresh)
     answers = answers.select(*keys, time, latest[state].alias(state), latest[time].alias("state_ts"))
     answered = lookup(rows.where(asks).drop(state), answers, [*keys, time], "left")
     return answered.select(*rows.columns, "state_ts")
 
 
-def _moments(value: str, frame: WindowSpec) -> Column:
-    size = F.count(value).over(frame)
-    return F.struct(
-        size.alias("size"),
-        F.zeroifnull(F.avg(value).over(frame)).alias("mean"),
-        (F.zeroifnull(F.var_pop(value).over(frame)) * size).alias("squares"),
-    )
+def _moments(value: Column, frame: WindowSpec | None = None) -> Column:
+    """``size``, ``mean`` and the sum of ``squares`` around it, of a window frame or else of a group."""
+    size, mean, variance = (each(value).over(frame) if frame else each(value) for each in (F.count, F.avg, F.var_pop))
+    return _as_moments(size, F.zeroifnull(mean), F.zeroifnull(variance) * size)
+
+
+def _pooled(first: Column, second: Column) -> Column:
+    size, step = first["size"] + second["size"], second["mean"] - first["mean"]
+    second_share = second["size"] / F.greatest(size, F.lit(1))
+    squares = first["squares"] + second["squares"] + first["size"] * second_share * step * step
+    return _as_moments(size, first["mean"] + step * second_share, squares)
+
+
+def _no_moments() -> Column:
+    return _as_moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0))
+
+
+def _as_moments(size: Column, mean: Column, squares: Column) -> Column:
+    return F.struct(size.alias("size"), mean.alias("mean"), squares.alias("squares"))
 
 
 def _preceding(order: WindowSpec) -> WindowSpec:

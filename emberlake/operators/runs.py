@@ -9,9 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import MINUTE, period_start, seconds_between
-
-BLOCK_SECONDS = 5 * MINUTE
+from emberlake.functions.times import seconds_between
 
 
 def collapse_runs(
@@ -24,7 +22,6 @@ def collapse_runs(
     max_gap_seconds: float | None = None,
     min_length: int = 1,
     extremes_of: str | None = None,
-    block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
     """One row per longest stretch of a key's rows, in time order, with equal ``label``.
 
@@ -33,11 +30,11 @@ def collapse_runs(
     instant; rows equal in that too are copies and count once. A pause above ``max_gap_seconds`` ends
     a run, and so does a row with a null label, which is in no run itself.
 
-    Runs are first found within blocks of time, which spreads a busy key over many tasks. Only
-    the first and the last run of a block can go on elsewhere, so at most two rows per block meet
-    in the task that joins up a key's runs.
+    The rows need the ``block`` of ``in_sortable_blocks``, within which runs are found first. Only the
+    first and the last run of a block can go on elsewhere, so at most two rows per block meet in the
+    task that joins up a key's runs.
     """
-    in_block = Window.partitionBy(key, "_block").orderBy(time, *then_by)
+    in_block = Window.partitionBy(key, "block").orderBy(time, *then_by)
     is_copy = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(in_block)) for name in (time, *then_by)))
     single = {"start_ts": F.col(time), "end_ts": F.col(time), "length": F.when(is_copy, 0).otherwise(1)}
     totals = {"start_ts": F.min, "end_ts": F.max, "length": F.sum}
@@ -53,7 +50,7 @@ def collapse_runs(
         is_near = F.lit(True) if max_gap_seconds is None else pause <= max_gap_seconds
         return is_near & (F.col(label) == F.lag(label).over(order))
 
-    marked = rows.withColumn("_block", period_start(time, block_seconds)).withColumns(
+    marked = rows.withColumns(
         {
             "_is_first": F.lag(time).over(in_block).isNull(),
             "_is_last": F.lead(time).over(in_block).isNull(),
@@ -66,14 +63,14 @@ def collapse_runs(
     needed = marked.where(is_at_edge | is_wanted | F.col("_follows_on") | F.col("_may_go_on"))
     pieces = (
         _number_groups(needed, in_block, F.col("_follows_on"), "_piece")
-        .groupBy(key, "_block", "_piece", label)
+        .groupBy(key, "block", "_piece", label)
         .agg(*measures, F.max("_is_first").alias("_is_first"), F.max("_is_last").alias("_is_last"))
         .where(is_at_edge | is_wanted)
     )
 
     # Finished runs pass through in their block's lane; the others share the key's null lane.
-    laned = pieces.withColumn("_lane", F.when(~is_at_edge, F.col("_block")))
-    in_lane = Window.partitionBy(key, "_lane").orderBy("_block", "_piece")
+    laned = pieces.withColumn("_lane", F.when(~is_at_edge, F.col("block")))
+    in_lane = Window.partitionBy(key, "_lane").orderBy("block", "_piece")
     return (
         _number_groups(laned, in_lane, F.col("_is_first") & follows_on(in_lane, "end_ts", "start_ts"), "_run")
         .groupBy(key, "_lane", "_run", label)

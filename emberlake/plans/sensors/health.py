@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
-from emberlake.operators.copies import thin_floods
+from emberlake.operators.blocks import in_overlapping_blocks, in_sortable_blocks
 from emberlake.operators.fitting import fit_step, fit_trend
-from emberlake.operators.rolling import in_overlapping_blocks, with_trailing_moments
-from emberlake.operators.runs import BLOCK_SECONDS, collapse_runs
+from emberlake.operators.rolling import with_trailing_moments
+from emberlake.operators.runs import collapse_runs
 from emberlake.plans.sensors.readings import alert_side, measurements, minute_means, well_dated
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
@@ -17,9 +17,9 @@ from emberlake.sources.landed import read_landed
 
 def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int = 300) -> DataFrame:
     """Runs of readings on the same wrong side of the band, with their peak temperature."""
-    sided = register.with_type(thin_floods(measurements(readings))).withColumn("side", alert_side())
+    blocked = in_sortable_blocks(measurements(readings), "device_id", "event_ts")
     episodes = collapse_runs(
-        sided,
+        register.with_type(blocked).withColumn("side", alert_side()),
         "device_id",
         "event_ts",
         "side",
@@ -36,7 +36,7 @@ def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int
 def stuck_values(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     """Runs of exactly equal temperatures. Resent readings count once, so they never look stuck."""
     runs = collapse_runs(
-        thin_floods(measurements(readings)),
+        in_sortable_blocks(measurements(readings), "device_id", "event_ts"),
         "device_id",
         "event_ts",
         "temperature",
@@ -54,9 +54,7 @@ def spikes(
     margin_degrees: float = 1.0,
 ) -> DataFrame:
     """Readings further from their device's recent mean than the margin plus ``sigmas`` deviations."""
-    judged = with_trailing_moments(
-        measurements(readings).distinct(), "device_id", "event_ts", "temperature", baseline_seconds
-    )
+    judged = with_trailing_moments(measurements(readings), "device_id", "event_ts", "temperature", baseline_seconds)
     jump = F.abs(F.col("temperature") - F.col("trailing_mean"))
     allowed = margin_degrees + sigmas * F.col("trailing_stddev")
     return (
@@ -72,28 +70,29 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
     Pauses are measured within blocks of time and then between the blocks, so the task that sees
     all of a busy device gets one row per block.
     """
-    arrivals = thin_floods(readings.where(F.col("device_id").isNotNull()).select("device_id", "arrival_ts"))
-    in_block = Window.partitionBy("device_id", "block").orderBy("arrival_ts")
-    previous, minute = F.lag("arrival_ts").over(in_block), period_start("arrival_ts", MINUTE)
-    blocks = (
-        arrivals.withColumn("block", period_start("arrival_ts", BLOCK_SECONDS))
-        .withColumn("previous", previous)
-        .groupBy("device_id", "block")
-        .agg(
-            F.min("arrival_ts").alias("first_arrival"),
-            F.max("arrival_ts").alias("last_arrival"),
-            F.max(seconds_between("previous", "arrival_ts")).alias("gap"),
-            F.count_if(F.col("previous").isNull() | (F.col("previous") < minute)).alias("minutes"),
-        )
+    arrivals = readings.where(F.col("device_id").isNotNull()).select("device_id", F.col("arrival_ts").alias("first"))
+    single = {"last": F.col("first"), "gap": F.lit(0.0), "minutes": F.lit(1)}
+    blocks = _join_up(in_sortable_blocks(arrivals, "device_id", "first").withColumns(single), "device_id", "block")
+    return _join_up(blocks, "device_id").select(
+        "device_id",
+        F.col("last").alias("last_arrival"),
+        F.nullifzero("gap").alias("longest_gap_seconds"),
+        F.col("minutes").alias("active_minutes"),
     )
-    block_before = F.lag("last_arrival").over(Window.partitionBy("device_id").orderBy("block"))
+
+
+def _join_up(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Make one stretch of arrivals, from ``first`` to ``last``, out of all that have the same keys."""
+    previous = F.lag("last").over(Window.partitionBy(*keys).orderBy("first"))
+    shares_minute = F.col("previous") >= period_start("first", MINUTE)
     return (
-        blocks.withColumn("gap", F.greatest("gap", seconds_between(block_before, "first_arrival")))
-        .groupBy("device_id")
+        stretches.withColumn("previous", previous)
+        .groupBy(*keys)
         .agg(
-            F.max("last_arrival").alias("last_arrival"),
-            F.nullifzero(F.max("gap")).alias("longest_gap_seconds"),
-            F.sum("minutes").alias("active_minutes"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max(F.greatest("gap", seconds_between("previous", "first"))).alias("gap"),
+            (F.sum("minutes") - F.count_if(shares_minute)).alias("minutes"),
         )
     )
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import clamp
 from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start
+from emberlake.operators.blocks import in_overlapping_blocks
 from emberlake.operators.fitting import standard_scores
-from emberlake.operators.rolling import in_overlapping_blocks
 from emberlake.plans.sensors.readings import finite, is_alert, usable
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, MINUTE, add_seconds, period_start, seconds_between
+from emberlake.operators.blocks import in_sortable_blocks
 from emberlake.operators.joins import lookup, measured
 from emberlake.operators.rolling import with_totals_before
 from emberlake.operators.runs import collapse_runs
@@ -45,13 +46,13 @@ def error_reasons(messages: DataFrame) -> DataFrame:
 
 def fault_rates(messages: DataFrame, register: Register) -> DataFrame:
     """Per device, its share of faulty messages and its longest run of them in arrival order."""
-    distinct = (
+    outcomes = materialize(
         decode(messages)
         .where(F.col("device_id").isNotNull())
         .select("device_id", "arrival_ts", "shard_id", "sequence_number", is_fault().alias("is_fault"))
-        .distinct()
     )
-    runs = collapse_runs(distinct, "device_id", "arrival_ts", "is_fault", then_by=["shard_id", "sequence_number"])
+    blocked = in_sortable_blocks(outcomes, "device_id", "arrival_ts")
+    runs = collapse_runs(blocked, "device_id", "arrival_ts", "is_fault", then_by=["shard_id", "sequence_number"])
     fault_run = F.when(F.col("is_fault"), F.col("length")).otherwise(0)
     devices = runs.groupBy("device_id").agg(
         F.sum("length").alias("messages"),

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from emberlake.functions.times import DAY
 from emberlake.operators.layout import arrange
+from emberlake.session import shuffle_partitions
 from emberlake.storage.batches import BatchFolder, BatchId, Part
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import cached
@@ -182,8 +183,7 @@ class Table:
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Keep the many tasks of a cluster from each writing a tiny file into every partition."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if not self._files.partition_by or tasks <= WRITERS_PER_PARTITION:
+        if not self._files.partition_by or shuffle_partitions(rows.sparkSession) <= WRITERS_PER_PARTITION:
             return rows
         laned = rows.withColumn("_lane", F.spark_partition_id() % WRITERS_PER_PARTITION)
         return laned.hint("rebalance", self._files.partition_by, "_lane")

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from emberlake.operators import blocks
 from emberlake.plans.sensors.register import Register
 from emberlake.session import build_session, session_settings
 from emberlake.sources.schemas import ENVELOPE, LANDED_TABLES, READING
@@ -75,6 +76,14 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("no_broadcast")
 
 
+@pytest.fixture(params=["whole blocks", "slices"])
+def any_slicing(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run the test also as if a few rows in one block were a burst."""
+    if request.param == "slices":
+        for name, value in {"PROBED_SHARE": 0.7, "SLICES_PER_TASK": 100, "MIN_SIGHTINGS_PER_SLICE": 2}.items():
+            monkeypatch.setattr(blocks, name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, period_start
-from emberlake.operators.copies import thin_floods
+from emberlake.operators import blocks
 from emberlake.operators.fitting import clipped_moments, fit_trend
 from emberlake.operators.graphs import connected_components, trace_roots
 from emberlake.operators.joins import lookup, lookup_chain
@@ -65,14 +65,19 @@ def test_a_lookup_chain_ends_where_a_link_is_missing(spark, any_size):
     assert_rows(kept, [(1, 10, "x"), (2, 20, None), (3, None, None)])
 
 
-def test_a_flood_of_copies_shrinks_to_one_and_no_row_is_lost(spark, any_size):
-    rows = spark.range(100_000).select(F.least("id", F.lit(500)).alias("value"))
-    assert_rows(thin_floods(rows), [(value,) for value in range(501)])
+@pytest.mark.parametrize("instants", [200_000, 500], ids=["burst", "flood of copies"])
+def test_one_key_in_one_second_fills_no_single_block(spark, instants):
+    micros = F.least("id", F.lit(instants - 1))
+    rows = spark.range(200_000).select(F.lit("hot").alias("key"), F.timestamp_micros(micros).alias("time"))
+    blocked = blocks.in_sortable_blocks(rows, "key", "time")
+    spans = sorted(rows_of(blocked.groupBy("block").agg(F.min("time"), F.max("time"), F.count("*"))))
+    assert all(before[2] < after[1] for before, after in pairwise(spans))
+    assert sum(span[3] for span in spans) == instants and max(span[3] for span in spans) < 50_000
 
 
 @pytest.mark.parametrize("block_seconds", [7, 100, DAY])
 @pytest.mark.parametrize(("max_gap", "min_length"), [(None, 1), (20, 1), (None, 3)])
-def test_runs_depend_neither_on_the_blocks_nor_on_copies(spark, block_seconds, max_gap, min_length):
+def test_runs_depend_neither_on_the_blocks_nor_on_copies(spark, any_slicing, block_seconds, max_gap, min_length):
     rows = series([None, 1.0, 1.0, 1.0, 1.0, 1.0, 2.0])
     runs = [[rows[0]]]
     for before, row in pairwise(rows):
@@ -83,8 +88,9 @@ def test_runs_depend_neither_on_the_blocks_nor_on_copies(spark, block_seconds, m
             runs.append([row])
     wanted = [run for run in runs if run[0][2] is not None and len(run) >= min_length]
 
-    options = {"max_gap_seconds": max_gap, "min_length": min_length, "block_seconds": block_seconds}
-    found = collapse_runs(series_frame(spark, rows + rows[::3]), "key", "time", "value", then_by=["value"], **options)
+    blocked = blocks.in_sortable_blocks(series_frame(spark, rows + rows[::3]), "key", "time", block_seconds)
+    options = {"then_by": ["value"], "max_gap_seconds": max_gap, "min_length": min_length}
+    found = collapse_runs(blocked, "key", "time", "value", **options)
     assert_rows(found, [(run[0][0], run[0][2], at(run[0][1]), at(run[-1][1]), len(run)) for run in wanted])
 
 
@@ -104,7 +110,7 @@ def test_sessions_end_at_long_pauses(spark, split_at_gap):
     assert_rows(found, [(*session, max(times), len(times)) for session, times in members.items()])
 
 
-def test_trailing_moments_forget_a_huge_outlier_without_trace(spark):
+def test_trailing_moments_forget_a_huge_outlier_without_trace(spark, any_slicing):
     rows = [*series([89.5, 90.0, 90.25, 91.0]), (0, 205, 1e12)]
     expected = []
     for key, second, value in rows:
@@ -112,10 +118,10 @@ def test_trailing_moments_forget_a_huge_outlier_without_trace(spark):
         mean = statistics.fmean(before) if before else None
         deviation = statistics.stdev(before) if len(before) > 1 else None
         expected.append((key, at(second), value, len(before), mean, deviation))
-    assert_rows(with_trailing_moments(series_frame(spark, rows), "key", "time", "value", 60), expected)
+    assert_rows(with_trailing_moments(series_frame(spark, rows + rows[::3]), "key", "time", "value", 60), expected)
 
 
-def test_latest_state_looks_back_no_further_than_the_tolerance(spark, any_size):
+def test_latest_state_looks_back_no_further_than_the_tolerance(spark, any_size, any_slicing):
     rows = series([None, None, None, 1.0, 2.0], count=150) * 2
     expected = []
     for key, second, _ in (row for row in rows if row[2] is None):

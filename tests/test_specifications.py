@@ -86,3 +86,12 @@ def test_sensor_query(spark, data_dir, name):
 @pytest.mark.parametrize("name", AUDIT_STATEMENTS)
 def test_audit_query(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), specification("audit", AUDIT_STATEMENTS[name]), data_dir)
+
+
+@pytest.mark.parametrize("any_slicing", ["slices"], indirect=True)
+@pytest.mark.parametrize(
+    "name", ["sensor_alert_episodes", "sensor_silent_devices", "sensor_spikes", "sensor_stream_fault_context"]
+)
+def test_cutting_bursts_into_slices_changes_no_result(spark, awkward_dir, any_slicing, name):
+    statement = specification("sensors", SENSOR_STATEMENTS[name])
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement, awkward_dir)
