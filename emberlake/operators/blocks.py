@@ -29,7 +29,7 @@ class Bursts:
     """The blocks of ``rows`` that hold more than a task's fair share, cut into slices along ``position``."""
 
     def __init__(self, rows: DataFrame, block: Sequence[str], position: Column) -> None:
-        self._block, self._position = list(block), position
+        self._rows, self._block, self._position = rows, list(block), position
         seen = rows.sample(PROBED_SHARE, seed=1).groupBy(*block, position.alias("_position")).count()
         even_size = seen.agg(F.sum("count")).scalar() / (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
         slice_size = F.greatest(even_size, F.lit(MIN_SIGHTINGS_PER_SLICE))
@@ -43,19 +43,19 @@ class Bursts:
                 (F.max("_slices") >= 1).alias("_is_flood"),
             )
         )
-        self._spans, self.count = materialize_counting(spans.where("_slices > 1"), F.lit(True))
+        self._spans, self._count = materialize_counting(spans.where("_slices > 1"), F.lit(True))
 
     def has_flood(self) -> bool:
         """Whether a single position fills a whole slice, as many copies of one row would."""
-        return self.count > 0 and not self._spans.where("_is_flood").isEmpty()
+        return self._count > 0 and not self._spans.where("_is_flood").isEmpty()
 
-    def within(self, rows: DataFrame) -> DataFrame:
+    def members(self) -> DataFrame:
         """The rows that lie in a burst."""
-        return lookup(rows, self._spans, self._block, "semi")
+        return lookup(self._rows, self._spans, self._block, "semi")
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``, which rises with the position up to ``MAX_SLICES + 1``. It is 0 in other blocks."""
-        if not self.count:
+        if not self._count:
             return rows.withColumn("slice", F.lit(0))
         number = F.zeroifnull(F.width_bucket(self._position, "_from", "_until", "_slices"))
         return lookup(rows, self._spans, self._block, "left").select(*rows.columns, number.alias("slice"))
@@ -65,7 +65,7 @@ class Bursts:
     ) -> DataFrame:
         """Add ``carry``: what a row needs to know of its block's other slices; null outside bursts.
 
-        ``summary`` aggregates each slice of ``source``, which are rows ``within`` bursts. ``combine``
+        ``summary`` aggregates each slice of ``source``, which comes from ``members``. ``combine``
         gets the arrays of the earlier and of the later slices' summaries.
         """
         in_order = Window.partitionBy(*self._block).orderBy("slice")
@@ -75,7 +75,7 @@ class Bursts:
         carries = summaries.withColumns({"_earlier": earlier, "_later": later}).select(
             *self._block, "slice", combine(F.col("_earlier"), F.col("_later")).alias("carry")
         )
-        if not self.count:
+        if not self._count:
             return sliced.withColumn("carry", F.lit(None).cast(carries.schema["carry"].dataType))
         return lookup(sliced, measured(carries), [*self._block, "slice"], "left")
 

@@ -79,7 +79,7 @@ def with_trailing_moments(rows: DataFrame, key: str, time: str, value: str, seco
     )
     parts = bursts.with_carry(
         halves,
-        bursts.within(blocked(rows)).distinct(),
+        bursts.members().distinct(),
         F.struct(_moments(own).alias("head"), _moments(previous).alias("tail")),
         lambda earlier, later: F.aggregate(F.concat(earlier["head"], later["tail"]), _no_moments(), _pooled),
     )
@@ -117,7 +117,7 @@ def with_latest_state(
     up_to_now = Window.partitionBy(*keys, "block", "slice").orderBy(time)
     asked = bursts.with_slice(blocked(instants)).withColumn("_latest", newest.over(up_to_now))
     asked = asked.where(F.col("is_own") & F.col("_is_asked"))
-    matched = bursts.with_carry(asked, bursts.within(blocked(rows)), newest, lambda earlier, _: F.array_max(earlier))
+    matched = bursts.with_carry(asked, bursts.members(), newest, lambda earlier, _: F.array_max(earlier))
 
     latest = F.col("_latest")
     is_fresh = seconds_between(latest[time], time) <= tolerance_seconds

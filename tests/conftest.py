@@ -25,7 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
         "spark.log.level": "OFF",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
