@@ -66,12 +66,13 @@ def behaviour_traits() -> dict[str, Column]:
     }
 
 
-def day_surprises(records: DataFrame, prior_days: float = 1.0) -> DataFrame:
+def day_surprises(records: DataFrame, prior_days: float = 1.0, prior_calls: float = 5.0) -> DataFrame:
     """Per caller and day, ``<trait>_surprise``: how unlike all its other days this one is.
 
     The measure is the Kullback-Leibler divergence of the day's mix of values from the usual mix.
     Every day weighs the same and the judged day is left out, so that a flood of calls can neither
-    make itself look normal nor define what is normal for everybody.
+    make itself look normal nor define what is normal for everybody. A few calls say little about a
+    mix, so the divergence is shrunk: a day of ``prior_calls`` calls keeps half of it.
     """
     traits = behaviour_traits()
     day_key = ["principal_id", "event_date"]
@@ -100,8 +101,9 @@ def day_surprises(records: DataFrame, prior_days: float = 1.0) -> DataFrame:
 
     overall = (F.col("overall_weight") - share + 1) / mixes.agg(day_count + 1).scalar()
     surprise = _surprise(F.col("own_weight") - share, F.col("other_days"), overall, prior_days)
+    confidence = F.col("call_count") / (F.col("call_count") + prior_calls)
     return (
-        compared.withColumn("divergence", share * (F.log(share) + surprise))
+        compared.withColumn("divergence", confidence * share * (F.log(share) + surprise))
         .groupBy(*day_key, "call_count", "other_days")
         .agg(*(F.sum(F.when(F.col("trait") == name, F.col("divergence"))).alias(f"{name}_surprise") for name in traits))
     )

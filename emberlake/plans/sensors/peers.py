@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.operators.fitting import fit_step
 from emberlake.operators.joins import lookup, lookup_chain, measured
 from emberlake.plans.sensors.readings import minute_means
 from emberlake.sources.landed import read_landed
@@ -14,23 +15,48 @@ MIN_TEMPERATURE_SPAN = 1e-6
 TILE_DEVICES = 128
 
 
-def peer_agreement(readings: DataFrame, sensors: DataFrame, min_minutes: int = MIN_SHARED_MINUTES) -> DataFrame:
-    """Compare each device, minute by minute, with the mean of the others at its location.
+def beside_peers(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each device's minute means with ``peer_temp``, that of the others at its location, and their ``offset``.
 
-    That mean is the location's total less the device's own part, so the work is linear in the
-    number of devices. Prefer this to ``pair_correlations`` for locations of any real size.
+    The others' mean is the location's total less the device's own part, so the work is linear in
+    the number of devices. Minutes in which a device reported alone are left out.
     """
     minutes = lookup(measured(minute_means(readings)), _placed(sensors), "device_id")
     totals = minutes.groupBy("l_id", "window_start").agg(
         F.sum("mean_temp").alias("total"), (F.count("*") - 1).alias("peers")
     )
-    compared = lookup(minutes, totals.where("peers > 0"), ["l_id", "window_start"])
     return (
-        compared.withColumn("peer_temp", (F.col("total") - F.col("mean_temp")) / F.col("peers"))
+        lookup(minutes, totals.where("peers > 0"), ["l_id", "window_start"])
+        .withColumn("peer_temp", (F.col("total") - F.col("mean_temp")) / F.col("peers"))
+        .withColumn("offset", F.col("mean_temp") - F.col("peer_temp"))
+        .drop("total", "peers")
+    )
+
+
+def level_shifts(
+    readings: DataFrame, sensors: DataFrame, min_degrees: float = 5.0, min_explained_share: float = 0.5
+) -> DataFrame:
+    """The devices whose offset from their peers is best told as one step, with the full hour of that step.
+
+    A change of process moves all sensors of a location alike, and so does not show here.
+    """
+    steps = fit_step(beside_peers(readings, sensors), "device_id", "window_start", "offset")
+    is_large = F.abs(F.col("mean_after") - F.col("mean_before")) >= min_degrees
+    clear = steps.where(is_large & (F.col("explained_share") >= min_explained_share))
+    return clear.withColumnsRenamed({"mean_before": "offset_before", "mean_after": "offset_after"})
+
+
+def peer_agreement(readings: DataFrame, sensors: DataFrame, min_minutes: int = MIN_SHARED_MINUTES) -> DataFrame:
+    """Each device's mean offset from its peers and its correlation with them.
+
+    Prefer this to ``pair_correlations`` for locations of any real size.
+    """
+    return (
+        beside_peers(readings, sensors)
         .groupBy("l_id", "device_id")
         .agg(
             F.count("*").alias("shared_minutes"),
-            F.avg(F.col("mean_temp") - F.col("peer_temp")).alias("mean_offset"),
+            F.avg("offset").alias("mean_offset"),
             _correlation("mean_temp", "peer_temp").alias("correlation"),
         )
         .where(F.col("shared_minutes") >= min_minutes)
@@ -96,6 +122,12 @@ def _correlation(first: str, second: str) -> Column:
     return F.when(narrower_span >= MIN_TEMPERATURE_SPAN, coefficient)
 
 
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a sensor moved to a new level against its neighbours, to match it with maintenance or damage."""
+    readings = read_landed(spark, data_dir, "sensor_readings")
+    return level_shifts(readings, read_landed(spark, data_dir, "sensors"))
+
+
 def sensor_peer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each sensor follows the rest of its location, and how far off it sits."""
     readings = read_landed(spark, data_dir, "sensor_readings")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import datetime, timedelta, timezone
+from itertools import product
 from random import Random
 
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -30,6 +31,7 @@ LOCATIONS = [
     (12, None, None, 0.0, -3.5),
     (13, "Empty hall", "Oslo", 60.0, 10.75),
 ]
+STEADY_DEVICES = (40, 41, 42)
 SENSORS = [
     *((device, 1, 10) for device in (1, 2, 3, -4)),
     (5, 2, 10),
@@ -43,9 +45,10 @@ SENSORS = [
     (23, 1, 99),
     (24, 2, 99),
     (30, 1, 10),
+    *((device, 1, 14) for device in STEADY_DEVICES),
 ]
 HOT_DEVICE = 1
-REPORTING_DEVICES = [device for device, _, _ in SENSORS if device != 30] + [404, None]
+REPORTING_DEVICES = [device for device, _, _ in SENSORS if device not in (30, *STEADY_DEVICES)] + [404, None]
 
 # Pauses on and next to every limit that a job knows, and temperatures on the types' limits.
 PAUSES = (0, 1e-6, 1, 59, 60, 61, 300, 300.000001, 360, 420, 600, 600.000001, 1799, 1800, HOUR)
@@ -134,6 +137,9 @@ def _readings(random: Random) -> list[tuple]:
                     temperature = random.choice(ODD_TEMPERATURES) if is_odd else round(random.gauss(90, 20), 1)
                 if random.random() < 0.9 and (device != 3 or start < 0):
                     rows.append(reading(device, seconds, temperature, random.choice((0, 0, 1, 2, 100, 120, 900))))
+    # The last steady device comes loose at two o'clock, and reads eight degrees more from then on.
+    for device, seconds in product(STEADY_DEVICES, range(0, 5 * HOUR, 900)):
+        rows.append(reading(device, seconds, 98.5 if device == STEADY_DEVICES[-1] and seconds >= 2 * HOUR else 90.5))
     reset_clock = datetime(2000, 1, 1, tzinfo=timezone.utc)
     rows += [(device, time, 70.0, at(0)) for device in (2, 404, None) for time in (None, reset_clock)]
     rows += random.sample(rows, 100) + [reading(2, DAY, 140.0)] * 500

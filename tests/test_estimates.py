@@ -1,10 +1,12 @@
 """Queries with no single right answer, held to error bounds, held-out accuracy or brute force."""
 
 import math
+import os
 import statistics
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -169,6 +171,14 @@ def test_a_taken_over_account_ranks_first_even_beside_a_noisy_one(spark):
     assert_rows(ranked.where("outlier_rank = 1").select("principal_id", "event_date"), [("b", at(9 * DAY).date())])
 
 
+def test_most_top_ranks_go_to_days_with_calls_from_suspect_networks_which_the_model_knows_nothing_of(spark):
+    larger_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    statement = "FROM {{incident_timeline}} SELECT principal_id, event_ts::DATE WHERE from_suspect"
+    incidents = set(select("audit", statement, larger_dir))
+    top = audit_behaviour_outliers(spark, larger_dir).where(F.col("outlier_rank") <= len(incidents))
+    assert len(incidents.intersection(rows_of(top.select("principal_id", "event_date")))) > len(incidents) / 2
+
+
 def test_the_preview_shows_twenty_stored_rows(spark, data_dir):
     preview = audit_table_preview(spark, data_dir)
     stored = Counter(select("audit", "FROM {{records}} SELECT " + ", ".join(preview.columns), data_dir))
