@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.times import MINUTE, add_seconds, period_number
 from emberlake.operators.joins import lookup, measured
 from emberlake.session import shuffle_partitions
-from emberlake.storage.scratch import materialize_counting
+from emberlake.storage.scratch import materialize
 
 PROBED_SHARE = 0.001
 
@@ -34,20 +34,21 @@ class Bursts:
         even_size = seen.agg(F.sum("count")).scalar() / (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
         slice_size = F.greatest(even_size, F.lit(MIN_SIGHTINGS_PER_SLICE))
         spans = (
-            seen.withColumn("_slices", F.col("count") / slice_size)
+            seen.withColumn("_load", F.col("count") / slice_size)
             .groupBy(*block)
             .agg(
                 F.min("_position").alias("_from"),
                 (F.max("_position") + 1).alias("_until"),
-                F.least(F.floor(F.sum("_slices")), F.lit(MAX_SLICES)).alias("_slices"),
-                (F.max("_slices") >= 1).alias("_is_flood"),
+                F.least(F.floor(F.sum("_load")), F.lit(MAX_SLICES)).alias("_slices"),
+                (F.max("_load") >= 1).alias("_is_flood"),
             )
         )
-        self._spans, self._count = materialize_counting(spans.where("_slices > 1"), F.lit(True))
+        self._spans = materialize(spans.where("_slices > 1"))
+        self._any_found = not self._spans.isEmpty()
 
     def has_flood(self) -> bool:
         """Whether a single position fills a whole slice, as many copies of one row would."""
-        return self._count > 0 and not self._spans.where("_is_flood").isEmpty()
+        return self._any_found and not self._spans.where("_is_flood").isEmpty()
 
     def members(self) -> DataFrame:
         """The rows that lie in a burst."""
@@ -55,7 +56,7 @@ class Bursts:
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``, which rises with the position up to ``MAX_SLICES + 1``. It is 0 in other blocks."""
-        if not self._count:
+        if not self._any_found:
             return rows.withColumn("slice", F.lit(0))
         number = F.zeroifnull(F.width_bucket(self._position, "_from", "_until", "_slices"))
         return lookup(rows, self._spans, self._block, "left").select(*rows.columns, number.alias("slice"))
@@ -75,7 +76,7 @@ class Bursts:
         carries = summaries.withColumns({"_earlier": earlier, "_later": later}).select(
             *self._block, "slice", combine(F.col("_earlier"), F.col("_later")).alias("carry")
         )
-        if not self._count:
+        if not self._any_found:
             return sliced.withColumn("carry", F.lit(None).cast(carries.schema["carry"].dataType))
         return lookup(sliced, measured(carries), [*self._block, "slice"], "left")
 

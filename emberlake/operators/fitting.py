@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR, period_start, seconds_between
 from emberlake.operators.joins import lookup
-from emberlake.storage.scratch import materialize, materialize_counting
+from emberlake.storage.scratch import materialize
 
 # What rounding leaves of the standard deviation of a constant.
 _NEGLIGIBLE_DEVIATION = 1e-9
@@ -134,9 +134,9 @@ def clipped_moments(rows: DataFrame, key: str, value: str, sigmas: float, max_pa
         "passes": F.col("passes") + 1,
     }
 
-    settled, unsettled_keys = [], None
-    while unsettled_keys != 0:
-        moments, unsettled_keys = materialize_counting(_moments_within(counts, ranges, key), goes_on)
+    settled: list[DataFrame] = []
+    while not (settled and ranges.isEmpty()):
+        moments = materialize(_moments_within(counts, ranges, key))
         settled.append(moments.where(~goes_on))
         ranges = moments.where(goes_on).withColumns(narrower)
     return reduce(DataFrame.union, settled).select(key, "value_count", "kept_count", "passes", "mean", "stddev")

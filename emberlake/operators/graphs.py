@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.joins import lookup
-from emberlake.storage.scratch import materialize, materialize_counting
+from emberlake.storage.scratch import materialize
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -22,20 +22,18 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     parents = materialize(parents)
     has_parent = parents.select(F.col("node").alias("parent"), F.lit(True).alias("_open"))
     paths = lookup(parents, has_parent, "parent", "left").fillna({"_open": False})
-    paths = paths.withColumns({"root": F.col("parent"), "hops": F.lit(1).cast("long")})
+    paths = materialize(paths.withColumns({"root": F.col("parent"), "hops": F.lit(1).cast("long")}))
     is_open = F.col("_open")
 
-    paths, still_open = materialize_counting(paths, is_open)
     previously_open = None
     # While any open path leads to a root, each pass closes the shortest such path.
-    while still_open not in (0, previously_open):
+    while (still_open := paths.where(is_open).count()) not in (0, previously_open):
         onward = paths.select(F.col("node").alias("root"), F.struct("root", "hops", "_open").alias("_next"))
         hops = (F.col("hops") + F.col("_next.hops")).alias("hops")
         jumped = lookup(paths.where(is_open), onward, "root")
         jumped = jumped.select("node", "parent", "_next.root", "_next._open", hops)
-        advanced = paths.where(~is_open).unionByName(jumped).hint("rebalance")
+        paths = materialize(paths.where(~is_open).unionByName(jumped).hint("rebalance"))
         previously_open = still_open
-        paths, still_open = materialize_counting(advanced, is_open)
 
     found = [F.when(~is_open, F.col(name)).alias(name) for name in ("root", "hops")]
     return paths.select("node", "parent", *found)

@@ -18,7 +18,7 @@ from emberlake.operators.fitting import standard_scores
 from emberlake.plans.sensors.readings import finite, is_alert, usable
 from emberlake.plans.sensors.register import Register
 from emberlake.sources.landed import read_landed
-from emberlake.storage.scratch import materialize, materialize_counting
+from emberlake.storage.scratch import materialize
 
 FORECAST_FROM = datetime(2025, 3, 5, tzinfo=timezone.utc)
 RECENT_MINUTES = 5
@@ -104,7 +104,7 @@ def with_alert_probability(examples: DataFrame, model: LogisticRegressionModel)
     """Add the ``probability`` of an alert in each example's next minute.
 
     The weights become one column expression. ``model.transform`` would send the model to every task
-    with its training summary and session, which cannot be serialised once a query was observed.
+    with its training summary and session, which cannot be serialised once it has used an ``Observation``.
     """
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
@@ -117,15 +117,13 @@ def alert_forecast(readings: DataFrame, register: Register, forecast_from: datet
     The model learns only from examples whose outcome was known by then. Without any, the forecast
     is that things stay as they are.
     """
-    is_known = add_seconds("window_start", 2 * MINUTE) <= F.lit(forecast_from)
-    labelled = forecast_examples(readings, register).where(F.col("alert_next").isNotNull())
-    examples, known_count = materialize_counting(labelled, is_known)
-
+    examples = materialize(forecast_examples(readings, register).where(F.col("alert_next").isNotNull()))
+    known = examples.where(add_seconds("window_start", 2 * MINUTE) <= F.lit(forecast_from))
     later = examples.where(F.col("window_start") >= F.lit(forecast_from))
-    if known_count:
-        scored = with_alert_probability(later, fit_alert_model(examples.where(is_known)))
-    else:
+    if known.isEmpty():
         scored = later.withColumn("probability", F.col("alert_now").cast("double"))
+    else:
+        scored = with_alert_probability(later, fit_alert_model(known))
     return scored.drop("features")
 
 
