@@ -81,6 +81,5 @@ def collapse_runs(
 
 
 def _number_groups(rows: DataFrame, order: WindowSpec, joins_previous: Column, name: str) -> DataFrame:
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opened = rows.withColumn(name, F.when(joins_previous, 0).otherwise(1))
-    return opened.withColumn(name, F.sum(name).over(so_far))
+    return opened.withColumn(name, F.sum(name).over(order))

@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "2g",
         "spark.log.level": "OFF",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[4,2]",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberlake.plans.specifications import expand
 from emberlake.sources.schemas import LANDED_TABLES
 
 START = datetime(2025, 3, 4, tzinfo=timezone.utc)
@@ -101,6 +102,11 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(domain: str, statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement that may name those of the domain as ``{{name}}``."""
+    return rows_of(run_sql(expand(domain, statement), data_dir))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Assert the same columns, numeric types and rows as the statement gives."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)

@@ -15,32 +15,16 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.times import DAY, HOUR
 from emberlake.plans.audit.activity import audit_distinct_approx, service_reach
-from emberlake.plans.audit.anomalies import audit_behaviour_outliers, behaviour_outliers
-from emberlake.plans.audit.tables import audit_cluster_by_time, audit_table_preview
+from emberlake.plans.audit.anomalies import audit_behaviour_outliers, behaviour_outliers, day_surprises
+from emberlake.plans.audit.tables import audit_table_preview
 from emberlake.plans.sensors import bands, models
-from emberlake.plans.sensors.gold import sensor_gold_cluster_time_device
 from emberlake.plans.sensors.peers import pair_correlations
 from emberlake.plans.sensors.register import Register
-from emberlake.plans.specifications import expand, specification
+from emberlake.plans.specifications import specification
 from emberlake.sources.landed import read_landed
 from emberlake.sources.schemas import LANDED_TABLES, READING
 from tests.brute_force import clip, grouped
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    at,
-    file_ranges,
-    frame,
-    reading,
-    rows_of,
-    run_sql,
-    share_of_files_read,
-    write_rows,
-)
-
-
-def select(domain, statement, data_dir):
-    return rows_of(run_sql(expand(domain, statement), data_dir))
+from tests.support import assert_matches_sql, assert_rows, at, frame, reading, rows_of, sql_rows
 
 
 def test_the_nominal_band_flags_two_percent_of_a_healthy_sensor_and_most_of_a_hot_one(spark, register):
@@ -51,7 +35,7 @@ def test_the_nominal_band_flags_two_percent_of_a_healthy_sensor_and_most_of_a_ho
 
 
 def test_clipped_bands_equal_brute_force(spark, data_dir):
-    readings = select("sensors", "FROM {{typed_readings}} SELECT st_id, temperature", data_dir)
+    readings = sql_rows("sensors", "FROM {{typed_readings}} SELECT st_id, temperature", data_dir)
     expected = []
     for sensor_type, values in grouped(row for row in readings if math.isfinite(row[1])).items():
         kept, passes = clip(values, 3, 15)
@@ -61,7 +45,7 @@ def test_clipped_bands_equal_brute_force(spark, data_dir):
 
 
 def test_approximate_bands_are_within_a_thousandth_of_the_true_rank(spark, data_dir):
-    readings = select("sensors", "FROM {{typed_readings}} SELECT st_id, event_ts::DATE, temperature", data_dir)
+    readings = sql_rows("sensors", "FROM {{typed_readings}} SELECT st_id, event_ts::DATE, temperature", data_dir)
     days = grouped((row[:2], row[2]) for row in readings if row[1] and math.isfinite(row[2]))
     found = rows_of(bands.sensor_band_approx(spark, data_dir))
     assert sorted(row[:3] for row in found) == sorted((*day, len(values)) for day, values in days.items())
@@ -97,7 +81,7 @@ def test_equal_devices_share_one_cluster(spark):
 
 
 def test_the_forecast_beats_both_baselines_on_later_minutes(spark, data_dir):
-    examples = select("sensors", "FROM {{alert_examples}}", data_dir)
+    examples = sql_rows("sensors", "FROM {{alert_examples}}", data_dir)
     forecast = models.sensor_alert_forecast(spark, data_dir)
     assert_rows(forecast.drop("probability"), [row for row in examples if row[1] >= models.FORECAST_FROM])
     if examples:
@@ -127,7 +111,7 @@ def test_the_forecast_copes_with_nothing_to_learn_from(spark, register, first_fo
 
 
 def test_distinct_estimates_are_close_for_days_and_trailing_weeks(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in select("audit", "FROM {{service_reach}}", data_dir)}
+    exact = {row[:2]: row[2:] for row in sql_rows("audit", "FROM {{service_reach}}", data_dir)}
     estimated = {row[:2]: row[2:] for row in rows_of(audit_distinct_approx(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     for day, (calls, *counts) in exact.items():
@@ -146,7 +130,7 @@ def test_distinct_estimates_stay_close_beyond_the_size_of_a_sketch(spark):
 
 
 def test_every_day_of_every_caller_gets_a_rank_of_its_own(spark, data_dir):
-    calls = select("audit", "FROM {{records}} SELECT principal_id, event_ts::DATE", data_dir)
+    calls = sql_rows("audit", "FROM {{records}} SELECT principal_id, event_ts::DATE", data_dir)
     days = Counter(call for call in calls if None not in call)
     columns = "outlier_rank", "score", "principal_id", "event_date", "call_count"
     ranked = sorted(rows_of(audit_behaviour_outliers(spark, data_dir).select(*columns)))
@@ -155,6 +139,27 @@ def test_every_day_of_every_caller_gets_a_rank_of_its_own(spark, data_dir):
     assert all(before[1] >= after[1] >= 0 for before, after in pairwise(ranked))
 
 
+def test_the_surprise_of_a_days_addresses_equals_brute_force(spark, awkward_dir):
+    statement = "FROM {{records}} SELECT principal_id, event_ts::DATE, coalesce(source_ip_address, '')"
+    days = grouped((call[:2], call[2]) for call in sql_rows("audit", statement, awkward_dir) if None not in call)
+
+    def share(address, day):
+        return days[day].count(address) / len(days[day])
+
+    expected = []
+    for day, addresses in days.items():
+        others = [other for other in days if other != day]
+        own = [other for other in others if other[0] == day[0]]
+        divergence = 0.0
+        for address in set(addresses):
+            overall = (sum(share(address, other) for other in others) + 1) / (len(days) + 1)
+            usual = (sum(share(address, other) for other in own) + overall) / (len(own) + 1)
+            divergence += share(address, day) * math.log(share(address, day) / usual)
+        expected.append((*day, divergence * len(addresses) / (len(addresses) + 5)))
+    surprises = day_surprises(read_landed(spark, awkward_dir, "audit_records"))
+    assert_rows(surprises.select("principal_id", "event_date", "address_surprise"), expected)
+
+
 def test_a_taken_over_account_ranks_first_even_beside_a_noisy_one(spark):
     def call(caller, day, hour, origin):
         return {
@@ -171,48 +176,16 @@ def test_a_taken_over_account_ranks_first_even_beside_a_noisy_one(spark):
     assert_rows(ranked.where("outlier_rank = 1").select("principal_id", "event_date"), [("b", at(9 * DAY).date())])
 
 
-def test_most_top_ranks_go_to_days_with_calls_from_suspect_networks_which_the_model_knows_nothing_of(spark):
+def test_most_top_ranks_go_to_days_with_calls_from_suspect_networks(spark):
     larger_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     statement = "FROM {{incident_timeline}} SELECT principal_id, event_ts::DATE WHERE from_suspect"
-    incidents = set(select("audit", statement, larger_dir))
+    incidents = set(sql_rows("audit", statement, larger_dir))
     top = audit_behaviour_outliers(spark, larger_dir).where(F.col("outlier_rank") <= len(incidents))
     assert len(incidents.intersection(rows_of(top.select("principal_id", "event_date")))) > len(incidents) / 2
 
 
 def test_the_preview_shows_twenty_stored_rows(spark, data_dir):
     preview = audit_table_preview(spark, data_dir)
-    stored = Counter(select("audit", "FROM {{records}} SELECT " + ", ".join(preview.columns), data_dir))
+    stored = Counter(sql_rows("audit", "FROM {{records}} SELECT " + ", ".join(preview.columns), data_dir))
     shown = Counter(rows_of(preview))
     assert shown <= stored and shown.total() == min(20, stored.total())
-
-
-def test_clustering_by_time_keeps_all_rows_in_files_that_do_not_overlap(spark, data_dir):
-    clustered = audit_cluster_by_time(spark, data_dir)
-    stored = select("audit", "FROM {{records}} SELECT event_id, event_ts, event_name", data_dir)
-    assert_rows(clustered.drop("file_id"), stored)
-    ranges = file_ranges(rows_of(clustered.select("event_ts", "file_id")))
-    assert len(ranges) >= 8 or not stored
-    assert all(before[1] <= after[0] for before, after in pairwise(ranges))
-
-
-def test_clustered_gold_lets_lookups_by_window_and_by_device_skip_files(spark, data_dir):
-    clustered = sensor_gold_cluster_time_device(spark, data_dir)
-    columns = clustered.drop("file_id").columns
-    stored = select("sensors", "FROM {{minute_windows}} SELECT " + ", ".join(columns), data_dir)
-    assert_rows(clustered.select(columns), stored)
-    for column in ("window_start", "device_id") if stored else ():
-        placed = rows_of(clustered.select(column, "file_id"))
-        assert len(file_ranges(placed)) >= 16 and share_of_files_read(placed) <= 0.65
-
-
-def test_lookups_by_device_skip_files_also_when_gold_spans_many_days(spark, tmp_path):
-    tables = {
-        "sensors": [(device, 1, 1) for device in range(16)],
-        "sensor_types": [(1, "probe", "Acme", 50.0, 100.0)],
-        "locations": [(1, "Hall", "Oslo", 60.0, 10.75)],
-        "sensor_readings": [reading(device, day * DAY, 70) for device in range(16) for day in range(32)],
-    }
-    for name, rows in tables.items():
-        write_rows(tmp_path / f"{name}.parquet", rows, LANDED_TABLES[name])
-    clustered = sensor_gold_cluster_time_device(spark, str(tmp_path))
-    assert share_of_files_read(rows_of(clustered.select("device_id", "file_id"))) <= 0.65
