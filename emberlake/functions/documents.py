@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def parse_object(text: Column, schema: StructType | MapType) -> Column:
@@ -20,14 +20,14 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
     def if_whole(parsed: Column) -> Column:
         # The parser passes over nested syntax errors as over wrong types. Reading a flawed text
         # again without types tells which it was.
-        untyped = F.from_json(parsed["flawed"], StructType().add("pair", "string"), STRICT_JSON)
+        untyped = F.from_json(parsed["flawed"], StructType().add("pair", "string"), _STRICT_JSON)
         is_json = parsed["flawed"].isNull() | untyped["pair"].isNotNull()
         return F.when((F.array_size(parsed["pair"]) == 2) & is_json, parsed["pair"][0])
 
     enclosed = F.from_json(
         F.concat(F.lit('{"pair":['), text, F.lit(",null]}")),
         StructType().add("pair", ArrayType(schema)).add("flawed", "string"),
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
     )
     # As the argument of a lambda the text is parsed once, and not at each place where it is used.
     return F.transform(F.array(enclosed), if_whole)[0]
