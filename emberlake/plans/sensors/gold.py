@@ -130,7 +130,10 @@ class Gold:
             raise ValueError(f"the stored windows last {last_end - last_start} seconds, not {self.windowing.seconds}")
         until = F.timestamp_seconds(F.lit(last_end))
         if since:
-            silver = silver.where(F.col("event_ts") >= datetime.combine(since, time(), timezone.utc))
+            # A window across midnight belongs to the day before, and must be left out whole.
+            midnight = int(datetime.combine(since, time(), timezone.utc).timestamp())
+            first_start = midnight + -midnight % self.windowing.seconds
+            silver = silver.where(F.col("event_ts") >= F.timestamp_seconds(F.lit(first_start)))
         self.table.upsert(
             self._rows(silver.where(F.col("event_ts") < until)),
             lambda stored, rebuilt: stored.where(F.col("window_end") > until).unionByName(rebuilt),

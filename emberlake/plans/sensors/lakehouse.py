@@ -27,9 +27,10 @@ class SensorLakehouse:
 
     def __init__(self, database: Database, windowing: Windowing = MINUTE_WINDOWS, reject_nan: bool = False) -> None:
         self.database = database
-        self.bronze = Bronze.open(database)
-        self.silver = Silver.open(database)
+        # Downstream first: while the streams run elsewhere, a layer then shows all that the next was made from.
         self.gold = Gold.open(database, windowing)
+        self.silver = Silver.open(database)
+        self.bronze = Bronze.open(database)
         self._reject_nan = reject_nan
 
     def run_once(self, messages: DataFrame, register: Register) -> None:

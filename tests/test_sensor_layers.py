@@ -194,6 +194,17 @@ def test_rebuilding_gold_restores_dropped_readings_from_the_given_day_on(databas
     assert_rows(windows(lakehouse.gold), [(at(-DAY), 70.0, 2), (at(0), 70.0, 2), (at(600), 70.0, 1)])
 
 
+def test_a_window_across_midnight_does_not_pull_the_day_before_into_a_rebuild(spark, database, register):
+    gold = Gold.open(database, Windowing(seconds=7 * 60))
+    rows = [reading(1, seconds, 60) for seconds in (-DAY / 2, -1, 1, DAY / 2)]
+    silver = enrich(frame(spark, rows, READING), register)
+    gold.backfill(silver)
+    before = rows_of(windows(gold))
+    gold.rebuild(silver, since=date(2025, 3, 4))
+    assert len(before) == 3
+    assert_rows(windows(gold), before)
+
+
 def test_a_rebuild_with_another_window_width_is_refused(spark, database, register):
     silver = enrich(frame(spark, [reading(1, 0, 60)], READING), register)
     Gold.open(database, Windowing(seconds=30)).backfill(silver)
