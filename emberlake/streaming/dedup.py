@@ -23,9 +23,12 @@ def append_distinct(
     """
     # In a stream this is the start of the micro-batch, which the checkpoint keeps for a replay.
     stamped = stream.withColumn("_batch_ts", F.current_timestamp())
+    # The watermark starts at the epoch, so a clock that was reset to it would be late from the start.
+    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
     seen = (
-        stamped.withWatermark(time, f"{lateness_seconds} seconds")
-        .groupBy(stream.columns)
+        stamped.withColumn("_clock", clock)
+        .withWatermark("_clock", f"{lateness_seconds} seconds")
+        .groupBy("_clock", *stream.columns)
         .agg((F.min("_batch_ts") == F.max("_batch_ts")).alias("_is_new"))
     )
-    return append_to(seen.where("_is_new").drop("_is_new"), table, settings, "update")
+    return append_to(seen.where("_is_new").select(stream.columns), table, settings, "update")

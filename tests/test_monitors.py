@@ -13,7 +13,7 @@ from emberlake.plans.sensors.silver import enrich
 from emberlake.sources.schemas import LANDED_TABLES
 from emberlake.storage.versions import Registration
 from emberlake.streaming.control import run_to_end
-from tests.support import Feed, assert_rows, at, crash, envelope, frame, payload, reading
+from tests.support import START, Feed, assert_rows, at, crash, envelope, frame, payload, reading
 
 
 def runner(feed, database, table, start):
@@ -57,6 +57,13 @@ def test_repeats_are_recognised_after_a_restart_until_they_are_too_old(database,
     assert_rows(stored.drop("device_id"), expected)
 
 
+def test_nothing_in_the_first_batch_is_too_old_not_even_a_clock_reset_to_1970(database, readings):
+    run = runner(readings, database, "distinct_readings", lambda stream: monitors.start_dedup(stream, database))
+    times = [-START.timestamp() - 1, -START.timestamp(), 0]
+    stored = run(*(reading(1, seconds, 70) for seconds in times * 2))
+    assert_rows(stored.select("event_ts"), [(at(seconds),) for seconds in times])
+
+
 def test_an_older_reading_that_arrives_later_does_not_replace_the_state(database, register, readings):
     def start(stream):
         return monitors.start_device_states(stream, register, database)
