@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from emberlake.session import shuffle_partitions
 from emberlake.storage.scratch import materialize
@@ -15,6 +16,9 @@ from emberlake.storage.scratch import materialize
 BATCH_SALTS = 4
 MAX_STREAM_SALTS = 64
 
+# The bitmap that stands in for a table's keys has at most this many 64-bit words, whatever the table's size.
+MAX_BITMAP_WORDS = 1 << 21
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the size of the files read. Runs no job."""
@@ -50,6 +54,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _salted_join(rows, table, keys, how)
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``lookup`` for wide rows of which few have a match, without shuffling the others.
+
+    A bitmap of the table's keys is broadcast, and only rows whose bit is set go on to the join.
+    ``table`` is read several times and should be stored; a left or anti join reads ``rows`` twice.
+    """
+    if fits_broadcast(table) or (key_count := table.count()) > 64 * MAX_BITMAP_WORDS:
+        return lookup(rows, table, on, how)
+    word = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(min(key_count + 1, MAX_BITMAP_WORDS)))
+    bit = F.pmod(F.xxhash64(on), F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.getbit(F.zeroifnull("_bits"), bit) == 1
+    joined = lookup(marked.where(may_match).drop("_word", "_bits"), table, on, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(marked.where(~may_match).drop("_word", "_bits"), allowMissingColumns=True)
+
+
 def lookup_chain(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Look up table after table under its key; ``rows`` has the first key and the tables the others.
 
@@ -69,8 +93,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     That spreads a hot key, and it gives the join shuffles of its own: adaptive execution only
     splits a skewed join that shares none with an aggregation next to it.
+
+    Rows are salted by their times if they have any. The task's number spreads them as well, but no
+    filter placed after the join can be pushed past it into the scan.
     """
     salts = min(shuffle_partitions(rows.sparkSession), MAX_STREAM_SALTS) if rows.isStreaming else BATCH_SALTS
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    times = [column.name for column in rows.schema if column.dataType == TimestampType() and column.name not in keys]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*times) if times else F.spark_partition_id(), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

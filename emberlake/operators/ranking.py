@@ -14,11 +14,18 @@ from emberlake.storage.scratch import materialize
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in an order that has no ties."""
-    sliced = _slice_in_order(rows, order).withColumn("_one", F.lit(1))
-    counted = with_totals_before(sliced, [], order, F.col("_slice"), sums={name: "_one"})
+    counted = with_sums_before(rows.withColumn("_one", F.lit(1)), [], order, {name: "_one"})
     return counted.select((F.col(name) + 1).alias(name), *rows.columns)
 
 
+def with_sums_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, str]
+) -> DataFrame:
+    """Add the sums of columns over all earlier rows of the same keys, in an order that has no ties."""
+    sliced = _slice_in_order(rows, [*keys, *order])
+    return with_totals_before(sliced, keys, order, F.col("_slice"), sums=sums).drop("_slice")
+
+
 def exact_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per key, ``value_count`` and the named quantiles, interpolated as ``percentile`` does.
 

@@ -73,9 +73,12 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         file_system, location = (self / name)._hadoop()
         with closing(file_system.create(location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[Folder]:

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import lookup, lookup_few
 from emberlake.plans.queries import ready_made_queries
 from emberlake.plans.sensors.messages import decode
 from emberlake.plans.sensors.readings import usable
 from emberlake.session import session_settings
 from emberlake.sources.landed import read_landed
-from tests.support import plan_of
+from tests.support import assert_rows, at, plan_of
 
 QUERIES = ready_made_queries()
 REPORTS = (
@@ -57,6 +57,21 @@ def test_a_large_register_shuffles_the_readings_once(spark, sample_dir, no_broad
     assert sum("Exchange" in line for line in lines[:scan]) == 1
 
 
+def test_a_time_filter_reaches_the_scan_through_the_join_with_a_large_register(spark, sample_dir, no_broadcast):
+    one_day = QUERIES["sensor_enriched_history"](spark, sample_dir).where(F.col("event_ts") >= at(0))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(event_ts", plan_of(one_day))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_of_few_rows_screens_them_first_and_loses_none(spark, no_broadcast, how):
+    rows = spark.range(5000).withColumn("key", F.nullif(F.col("id") % 1000, F.lit(7)))
+    table = spark.range(0, 1200, 50).select(F.col("id").alias("key"), F.lit("found").alias("note"))
+    screened, plain = lookup_few(rows, table, "key", how), rows.join(table, "key", how)
+    assert "getbit" in plan_of(screened)
+    assert_rows(screened.select(plain.columns), plain.collect())
+
+
 def test_windows_shuffle_only_partial_sums_and_filter_in_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["sensor_minute_summary"](spark, sample_dir))
     _, before_shuffle = plan.split("Exchange hashpartitioning")
