@@ -40,7 +40,9 @@ def fit_robust_models(points: DataFrame, least_spreads: Sequence[float], support
     regular where most points agree exactly, and says which differences are too small to matter.
     """
     solve = partial(_solve, ridge=np.diag(np.square(least_spreads)))
-    models = materialize(_median_models(points, least_spreads))
+    # Outliers in one cluster inflate the first spreads, so the steps start from a core too small to reach them.
+    medians = materialize(_median_models(points, least_spreads))
+    models = _refit(points, medians, len(least_spreads), partial(solve, support=support / 2))
     for _ in range(MAX_STEPS):
         models = _refit(points, models, len(least_spreads), partial(solve, support=support))
         if models.where(F.col("change") > TOLERANCE).isEmpty():
