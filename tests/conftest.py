@@ -14,6 +14,7 @@ from emberlake.plans.sensors.register import Register
 from emberlake.session import build_session, session_settings
 from emberlake.sources.schemas import ENVELOPE, LANDED_TABLES, READING
 from emberlake.storage.catalog import Database
+from emberlake.storage.folders import Folder
 from emberlake.storage.scratch import scratch_database
 from tests.awkward import awkward_tables
 from tests.support import NO_BROADCAST, Feed, write_rows
@@ -88,11 +89,32 @@ def any_slicing(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
             monkeypatch.setattr(blocks, name, value)
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """After every write, drop all cached blocks and shuffle output, as the loss of every executor would."""
+    environment, write = spark.sparkContext._jsc.sc().env(), Folder.write_parquet
+
+    def write_then_lose_everything(*arguments):
+        write(*arguments)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            environment.blockManager().removeRdd(cached_id)
+
+    monkeypatch.setattr(Folder, "write_parquet", write_then_lose_everything)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def larger_sample_dir(sample_dir: str) -> str:
+    return str(Path(sample_dir).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The awkward tables, each as a folder of two files."""

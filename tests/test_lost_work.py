@@ -7,25 +7,10 @@ from pyspark.sql import functions as F
 from emberlake.plans.queries import ready_made_queries
 from emberlake.plans.specifications import specification
 from emberlake.storage.batches import BatchId
-from emberlake.storage.folders import Folder
 from emberlake.storage.table import Table
 from tests.support import assert_matches_sql, assert_rows
 
 
-@pytest.fixture
-def losing_executors(spark, monkeypatch):
-    """After every write, drop all cached blocks and shuffle output, as the loss of every executor would."""
-    environment, write = spark.sparkContext._jsc.sc().env(), Folder.write_parquet
-
-    def write_then_lose_everything(*arguments):
-        write(*arguments)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-            environment.blockManager().removeRdd(cached_id)
-
-    monkeypatch.setattr(Folder, "write_parquet", write_then_lose_everything)
-
-
 @pytest.mark.parametrize(
     ("name", "domain", "statement"),
     [
