@@ -6,40 +6,36 @@ stand in for this source after a ``select``.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.operators.joins import lookup
+from emberlake.sources.files import file_stream
 from emberlake.sources.schemas import ENVELOPE
 from emberlake.storage.folders import Folder
 
+_START_POSITIONS = "start_positions"
+
 
 def stream_messages(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """Every message on the bus, oldest files first."""
-    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, max_bytes_per_batch).schema(ENVELOPE).option("recursiveFileLookup", True).parquet(path)
 
 
 def stream_new_messages(
     spark: SparkSession, path: str, consumer: Folder, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The messages that arrive after the newest one there when this consumer first starts.
+    """The messages that follow, in their shard, the newest one there when this consumer first starts.
 
-    That position is kept in the ``consumer`` folder, so a restart does not skip what arrived while
-    the job was down.
+    A shard that appears later is read from its beginning. The positions are kept in the ``consumer``
+    folder, so a restart does not skip what arrived while the job was down.
     """
-    position = consumer / "start_position"
-    if not position.exists():
+    if not (consumer / _START_POSITIONS).exists():
         backlog = spark.read.schema(ENVELOPE).option("recursiveFileLookup", True).parquet(path)
-        (newest,) = backlog.agg(F.unix_micros(F.max("arrival_ts"))).first()
-        with consumer.publishing("start_position") as draft:
-            draft.write_text("arrival_micros.json", json.dumps(newest))
+        with consumer.publishing(_START_POSITIONS) as draft:
+            draft.write_parquet(backlog.groupBy("shard_id").agg(F.max("sequence_number").alias("last_skipped")))
 
-    newest = json.loads(position.read_text("arrival_micros.json"))
+    positions = spark.read.schema("shard_id string, last_skipped bigint").parquet((consumer / _START_POSITIONS).path)
     messages = stream_messages(spark, path, max_bytes_per_batch)
-    if newest is None:
-        return messages
-    return messages.where(F.col("arrival_ts") > F.timestamp_micros(F.lit(newest)))
+    is_new = F.coalesce(F.col("sequence_number") > F.col("last_skipped"), F.lit(True))
+    return lookup(messages, positions, "shard_id", "left").where(is_new).select(messages.columns)

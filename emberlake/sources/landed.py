@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberlake.sources.files import file_stream
 from emberlake.sources.schemas import LANDED_TABLES
 
 
@@ -17,4 +18,4 @@ def stream_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     # A pattern may match nothing, so the batch reader is asked first: it fails for a missing table.
     schema = read_landed(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-ALL_FOLDERS = "*/*/*/*"
+from emberlake.sources.files import file_stream
 
-# By default the file source ignores files a week older than the newest, such as a restored archive.
-_ANY_AGE = "36500d"
+ALL_FOLDERS = "*/*/*/*"
 
 
 def stream_log_lines(
@@ -17,7 +16,7 @@ def stream_log_lines(
 
     The lines come as text because Spark's JSON source would also take records from broken ones.
     """
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    reader = file_stream(spark)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.text(f"{path}/{folders}", lineSep="\n").toDF("line")

@@ -71,8 +71,10 @@ class Feed:
         self._schema = schema
         self._files = (folder / f"{number}.parquet" for number in count())
 
-    def deliver(self, *rows: tuple | dict) -> None:
-        write_rows(next(self._files), rows, self._schema)
+    def deliver(self, *rows: tuple | dict) -> Path:
+        path = next(self._files)
+        write_rows(path, rows, self._schema)
+        return path
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -3,6 +3,7 @@
 import json
 import logging
 import math
+import os
 from datetime import date
 
 import pytest
@@ -245,6 +246,25 @@ def test_the_service_skips_the_backlog_but_not_what_came_while_it_was_down(spark
     assert rows_of(windows(lakehouse.gold)) == [(at(0), 70.0, 2)]
 
 
+def test_every_message_after_the_start_lands_once_whatever_its_shard_and_age(spark, database, bus, any_size):
+    bronze = Bronze.open(database)
+
+    def sent(shard, number, seconds):
+        return number, shard, "gateway", at(seconds), payload(1, seconds, 70).encode()
+
+    def run():
+        run_to_end(bronze.start(stream_new_messages(spark, bus.path, database.checkpoints)))
+        return bronze.table.read().select("sequence_number", "shard_id")
+
+    bus.deliver(sent("quick", 50, 10), sent("lagging", 7, 5))
+    assert run().isEmpty()
+    later = [sent("lagging", 8, 9), sent("quick", 51, 10), sent("new", 1, 3), sent("quick", 52, 11)]
+    bus.deliver(*later[:3])
+    run()
+    os.utime(bus.deliver(later[3], sent("lagging", 7, 5)), (0, 0))
+    assert_rows(run(), [each[:2] for each in later])
+
+
 def test_one_failing_stream_stops_the_whole_service(spark, database, register, bus, monkeypatch):
     monkeypatch.setattr(Silver, "_store", crash)
     bus.deliver(message(1, 0, 70))
