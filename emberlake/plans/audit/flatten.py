@@ -51,4 +51,5 @@ def audit_identity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request, response, service and federation details of delivered records, key by key."""
-    return map_entries(records_in_files(read_landed(spark, data_dir, "audit_files")))
+    keys = ("eventID", "eventName", "requestParameters", "responseElements", "serviceEventDetails", "userIdentity")
+    return map_entries(records_in_files(read_landed(spark, data_dir, "audit_files"), *keys))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType
 
-from emberlake.functions.documents import parse_object
+from emberlake.functions.documents import keeping_literals, parse_object
 from emberlake.functions.times import parse_utc_second
 from emberlake.sources.schemas import AUDIT_RECORD, audit_document, in_snake_case
 
@@ -23,12 +23,17 @@ def parse_records(line: Column, record: StructType | MapType) -> Column:
 
     One element that is no object makes the typed parse give up the whole array. Only then are the
     elements parsed one by one, so that it costs its neighbours nothing and becomes a null record.
+    Numbers and nested JSON in text fields stay as they were written, but for white space.
     """
-    elements = parse_object(line, audit_document(StringType()))["Records"]
-    return F.coalesce(
-        parse_object(line, audit_document(record))["Records"],
-        F.transform(elements, lambda element: parse_object(element, record)),
-    )
+
+    def parse(text: Column) -> Column:
+        elements = parse_object(text, audit_document(StringType()))["Records"]
+        return F.coalesce(
+            parse_object(text, audit_document(record))["Records"],
+            F.transform(elements, lambda element: parse_object(element, record)),
+        )
+
+    return keeping_literals(line, parse, ArrayType(record))
 
 
 def explode_records(files: DataFrame, record: StructType | MapType) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from emberlake.plans.audit.flatten import map_entries
 from emberlake.plans.audit.ingest import load_status, run_audit_job
 from tests.awkward import ODD_LINES
 from tests.support import assert_rows, at, rows_of
@@ -82,3 +83,16 @@ def test_nested_values_are_kept_and_renamed_at_every_depth(deliver, load):
             "żaba",
         )
     ]
+
+
+def test_numbers_and_escapes_in_text_fields_stay_as_they_were_written(deliver, load):
+    numbers = ["1741075200.5", "1.10", "12345678901234567890.123", "1e400", "-0", "2E+3"]
+    strings = [r'"\u00e9\/ 1.50, \"2.0\"\n"', r'"\\u00e9 \\\u0041 \\uD83D\\uDE42\\"', r'"🙂 \ud83d\ude42"']
+    values = [*numbers, *strings, *(f'{{"k\\u0041":[{value},true]}}' for value in numbers + strings), '["🙂"]']
+    record = '{"Records":[{"eventID":"%d","additionalEventData":%s,"requestParameters":{"\\u0061":%s}},7]}'
+    deliver("north/2025/03/04/a.json", *(record % (number, value, value) for number, value in enumerate(values)))
+    deliver("north/2025/03/04/broken.json", r'{"Records":[{"eventID":"\uZZZZ"}]}', '{"Records":[{1.5:2.5}]}')
+    expected = [(str(number), json.loads(value) if value in strings else value) for number, value in enumerate(values)]
+    events = load()
+    assert_rows(events.select("event_id", "additional_event_data"), expected + [(None, None)] * len(values))
+    assert_rows(map_entries(events).where("entry_key = 'a'").select("event_id", "entry_value"), expected)

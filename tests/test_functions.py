@@ -80,6 +80,7 @@ def test_an_object_must_be_the_whole_text(spark):
     whole = ["{}", ' {"a": 1} ', '{"b": [1, {"a": "}"}]}']
     others = [None, "", "null", "1", '"{}"', "[]", "[{}]", '{"a": 1', "{} {}", "{}}", "{} x", "{'a': 1}"]
     crafted = ['{}, "b": 1', '{}, "body": {}', "{}}]", '{}}, {"body": {}']
+    crafted += ["{},null]} junk", "{},{}]}", '{},{}],"x":[1', '{}],"three":[{},{}', '{},{"_seal":"guessed"}]}']
     cases = dict.fromkeys(whole, True) | dict.fromkeys(others + crafted, False)
     assert_maps(spark, lambda text: parse_object(text, json_object("a")).isNotNull(), cases)
 
