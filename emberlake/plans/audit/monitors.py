@@ -17,6 +17,7 @@ from emberlake.sources.landed import read_landed, stream_landed
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
 from emberlake.storage.table import Table
+from emberlake.streaming.clock import aggregate_windows, with_clock
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.sinks import append_to_log
 from emberlake.streaming.summaries import KEY_BUCKETS, KeyedSummary, open_summary
@@ -35,14 +36,10 @@ def start_error_windows(
     lateness_seconds: int = 15 * MINUTE,
 ) -> StreamingQuery:
     """``error_windows``: calls and failures per account, service and closed window."""
-    windows = (
-        timed(records)
-        .withWatermark("event_ts", f"{lateness_seconds} seconds")
-        .groupBy(F.window("event_ts", f"{window_seconds} seconds"), "recipient_account_id", "event_source")
-        .agg(F.count("*").alias("call_count"), F.count("error_code").alias("error_count"), error_share())
-    )
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return append_to_log(windows.select(*bounds, *windows.columns[1:]), database, "error_windows", interval)
+    clocked = with_clock(timed(records), "event_ts", lateness_seconds)
+    measures = [F.count("*").alias("call_count"), F.count("error_code").alias("error_count"), error_share()]
+    windows = aggregate_windows(clocked, ["recipient_account_id", "event_source"], measures, window_seconds)
+    return append_to_log(windows, database, "error_windows", interval)
 
 
 def key_uses(records: DataFrame, are_new: bool) -> DataFrame:

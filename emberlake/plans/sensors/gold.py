@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions.times import DAY, MINUTE, period_start, seconds_between, utc_date
-from emberlake.plans.sensors.readings import alert_share
+from emberlake.plans.sensors.readings import alert_share, without_fast_clocks
 from emberlake.plans.sensors.register import Register
 from emberlake.plans.sensors.silver import enrich, sensor_enriched_history
 from emberlake.sources.landed import stream_landed
@@ -19,6 +19,7 @@ from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
 from emberlake.storage.table import Table
+from emberlake.streaming.clock import aggregate_windows, with_clock
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.sinks import append_to
 
@@ -51,30 +52,25 @@ class Windowing:
         delay = seconds_between(period_start("event_ts", self.seconds), "arrival_ts")
         return delay > self.seconds + self.lateness_seconds
 
-    def with_watermark(self, readings: DataFrame) -> DataFrame:
-        """The stream with the clock that closes its windows."""
-        if self.max_clock_lead_seconds is not None:
-            readings = readings.where(seconds_between("arrival_ts", "event_ts") <= self.max_clock_lead_seconds)
-        return readings.withWatermark("event_ts", f"{self.lateness_seconds} seconds")
-
 
 MINUTE_WINDOWS = Windowing()
 
 
-def summarise_windows(silver: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
+def summarise_windows(silver: DataFrame, window_seconds: int = MINUTE, lateness_seconds: int = MINUTE) -> DataFrame:
     """Mean temperature, readings and alerts per device and epoch-aligned window, batch or stream.
 
     Readings without a time are in no window. ``alert_no`` is null where missing limits leave every
     reading undecided. Only partial sums are shuffled, so a busy device costs no more than others.
     """
     in_alert = F.col("temp_high_alert") | F.col("temp_low_alert")
-    totals = silver.groupBy(F.window("event_ts", f"{window_seconds} seconds"), "device_id", *PLACE).agg(
+    measures = [
         F.avg("temperature").alias("mean_temp"),
         F.count("*").alias("event_no"),
         F.sum(in_alert.cast("long")).alias("alert_no"),
-    )
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return totals.withColumns({**bounds, "alert_share": alert_share()}).select(DASHBOARD_COLUMNS)
+    ]
+    clocked = with_clock(silver, "event_ts", lateness_seconds)
+    totals = aggregate_windows(clocked, ["device_id", *PLACE], measures, window_seconds)
+    return totals.select("*", alert_share())
 
 
 def add_up_windows(stored: DataFrame, late: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ class Gold:
 
         Its state is dropped then, and so are readings that still come for it.
         """
-        windows = self._rows(self.windowing.with_watermark(silver))
+        windows = self._rows(without_fast_clocks(silver, self.windowing.max_clock_lead_seconds))
         return append_to(windows, self.table, StreamSettings.of(self.database, "gold", interval))
 
     def backfill(self, silver: DataFrame) -> None:
@@ -153,7 +149,7 @@ class Gold:
         return self.table.read().select(DASHBOARD_COLUMNS)
 
     def _rows(self, silver: DataFrame) -> DataFrame:
-        windows = summarise_windows(silver, self.windowing.seconds)
+        windows = summarise_windows(silver, self.windowing.seconds, self.windowing.lateness_seconds)
         return windows.withColumns({"late_no": F.lit(0), "window_date": utc_date("window_start")})
 
 

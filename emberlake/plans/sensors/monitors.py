@@ -2,6 +2,9 @@
 
 Each ``start_`` function writes the table named in its docstring to the given database, and resumes
 from its checkpoint there. Without an ``interval`` it processes what has arrived and ends.
+
+Streams that keep time by the readings take ``max_clock_lead_seconds``. With it, a device whose clock
+runs ahead cannot make the others late; see ``without_fast_clocks``.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emberlake.functions.numbers import is_finite
 from emberlake.functions.times import DAY, MINUTE
 from emberlake.plans.sensors.messages import decode, is_fault
-from emberlake.plans.sensors.readings import alert_share, alert_side, is_alert, traceable, usable
+from emberlake.plans.sensors.readings import alert_share, alert_side, is_alert, traceable, usable, without_fast_clocks
 from emberlake.plans.sensors.register import Register
 from emberlake.plans.sensors.silver import enrich
 from emberlake.session import session_settings
@@ -23,6 +26,7 @@ from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
 from emberlake.storage.table import Table
 from emberlake.streaming.asof import LatestStateJoin
+from emberlake.streaming.clock import CLOCK, aggregate_windows, real_time, with_clock
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.dedup import append_distinct
 from emberlake.streaming.sinks import append_to_log
@@ -39,13 +43,18 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessi
 
 
 def start_dedup(
-    readings: DataFrame, database: Database, interval: str | None = None, lateness_seconds: int = 2 * DAY
+    readings: DataFrame,
+    database: Database,
+    interval: str | None = None,
+    lateness_seconds: int = 2 * DAY,
+    max_clock_lead_seconds: int | None = None,
 ) -> StreamingQuery:
     """``distinct_readings``: each device, time and temperature once, however often it was sent."""
-    values = traceable(readings).select("device_id", "event_ts", "temperature")
+    believed = without_fast_clocks(readings, max_clock_lead_seconds)
+    values = traceable(believed).select("device_id", "event_ts", "temperature")
     table = Table(database, "distinct_readings", values.schema)
     settings = StreamSettings.of(database, "distinct_readings", interval)
-    return append_distinct(values, "event_ts", lateness_seconds, table, settings)
+    return append_distinct(with_clock(values, "event_ts", lateness_seconds), table, settings)
 
 
 def open_device_states(database: Database) -> Table:
@@ -86,21 +95,19 @@ def start_location_alarms(
     min_readings: int = 10,
     min_alert_share: float = 0.25,
     lateness_seconds: int = MINUTE,
+    max_clock_lead_seconds: int | None = None,
 ) -> StreamingQuery:
     """``location_alarms``: closed sliding windows in which much of a location was out of band."""
-    windows = (
-        usable(silver)
-        .withWatermark("event_ts", f"{lateness_seconds} seconds")
-        .groupBy(F.window("event_ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "l_id")
-        .agg(
-            F.count("*").alias("event_no"),
-            F.count_if(is_alert()).alias("alert_no"),
-            F.max("temperature").alias("max_temp"),
-        )
-    )
+    clocked = with_clock(usable(without_fast_clocks(silver, max_clock_lead_seconds)), "event_ts", lateness_seconds)
+    measures = [
+        F.count("*").alias("event_no"),
+        F.count_if(is_alert()).alias("alert_no"),
+        F.max("temperature").alias("max_temp"),
+    ]
+    windows = aggregate_windows(clocked, ["l_id"], measures, window_seconds, slide_seconds)
     alarms = windows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        "window_start",
+        "window_end",
         "l_id",
         "event_no",
         "alert_no",
@@ -116,6 +123,7 @@ def start_offline_alerts(
     interval: str | None = None,
     silence_seconds: int = 10 * MINUTE,
     lateness_seconds: int = MINUTE,
+    max_clock_lead_seconds: int | None = None,
 ) -> StreamingQuery:
     """``offline_alerts``: each last reading that a silence followed.
 
@@ -123,12 +131,11 @@ def start_offline_alerts(
     time on, so the alert does not wait for the silent device to return.
     """
     spells = (
-        traceable(readings)
-        .withWatermark("event_ts", f"{lateness_seconds} seconds")
-        .groupBy("device_id", F.session_window("event_ts", f"{silence_seconds} seconds"))
+        with_clock(traceable(without_fast_clocks(readings, max_clock_lead_seconds)), "event_ts", lateness_seconds)
+        .groupBy("device_id", F.session_window(CLOCK, f"{silence_seconds} seconds"))
         .agg(F.max("event_ts").alias("last_ts"))
     )
-    alerts = spells.select("device_id", "last_ts", F.col("session_window.end").alias("offline_ts"))
+    alerts = spells.select("device_id", "last_ts", real_time("session_window.end").alias("offline_ts"))
     with session_settings(readings.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
         return append_to_log(alerts, database, "offline_alerts", interval)
 
@@ -139,9 +146,10 @@ def start_fault_context(
     interval: str | None = None,
     lookback_seconds: int = 5 * MINUTE,
     lateness_seconds: int = MINUTE,
+    max_clock_lead_seconds: int | None = None,
 ) -> StreamingQuery:
     """``fault_context``: each faulty message with its device's last good reading shortly before."""
-    events = traceable(decode(messages)).select(
+    events = traceable(without_fast_clocks(decode(messages), max_clock_lead_seconds)).select(
         "shard_id",
         "sequence_number",
         "device_id",

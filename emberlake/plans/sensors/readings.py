@@ -29,6 +29,18 @@ def well_dated(readings: DataFrame, max_clock_error_seconds: int = 7 * DAY) -> D
     return usable(readings).where(F.abs(seconds_between("event_ts", "arrival_ts")) <= max_clock_error_seconds)
 
 
+def without_fast_clocks(readings: DataFrame, max_lead_seconds: int | None) -> DataFrame:
+    """Pass over readings dated more than ``max_lead_seconds`` after their arrival, if that is given.
+
+    One of them would move a stream's clock on, and make everybody else's readings late. The stream's
+    progress counts them as ``dated_ahead``.
+    """
+    if max_lead_seconds is None:
+        return readings
+    is_ahead = F.coalesce(seconds_between("arrival_ts", "event_ts") > max_lead_seconds, F.lit(False))
+    return readings.observe("clocks", F.count_if(is_ahead).alias("dated_ahead")).where(~is_ahead)
+
+
 def measurements(readings: DataFrame) -> DataFrame:
     """Usable readings without their arrival, so that one that was sent again is an exact copy."""
     return usable(readings).select("device_id", "event_ts", "temperature")

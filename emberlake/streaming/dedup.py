@@ -7,28 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.storage.table import Table
+from emberlake.streaming.clock import CLOCK
 from emberlake.streaming.control import StreamSettings
 from emberlake.streaming.sinks import append_to
 
 
-def append_distinct(
-    stream: DataFrame, time: str, lateness_seconds: int, table: Table, settings: StreamSettings
-) -> StreamingQuery:
+def append_distinct(stream: DataFrame, table: Table, settings: StreamSettings) -> StreamingQuery:
     """Append each distinct row once, in the batch in which it first comes.
 
-    Rows are forgotten, and later ones like them dropped, once ``time`` is ``lateness_seconds``
-    behind the newest. ``dropDuplicates`` would shuffle all copies of a row to one task; an
-    aggregation merges them where they are read. It reports every row that the batch touched, and
-    the new ones are those whose first batch is also their last.
+    If the stream has a clock, rows are forgotten as its watermark passes them, and later ones like
+    them are dropped; otherwise they are remembered for ever. ``dropDuplicates`` would shuffle all
+    copies of a row to one task; an aggregation merges them where they are read. It reports every row
+    that the batch touched, and the new ones are those whose first batch is also their last.
     """
     # In a stream this is the start of the micro-batch, which the checkpoint keeps for a replay.
     stamped = stream.withColumn("_batch_ts", F.current_timestamp())
-    # The watermark starts at the epoch, so a clock that was reset to it would be late from the start.
-    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-    seen = (
-        stamped.withColumn("_clock", clock)
-        .withWatermark("_clock", f"{lateness_seconds} seconds")
-        .groupBy("_clock", *stream.columns)
-        .agg((F.min("_batch_ts") == F.max("_batch_ts")).alias("_is_new"))
-    )
-    return append_to(seen.where("_is_new").select(stream.columns), table, settings, "update")
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_ts") == F.max("_batch_ts")).alias("_is_new"))
+    return append_to(seen.where("_is_new").drop(CLOCK, "_is_new"), table, settings, "update")

@@ -8,6 +8,8 @@ import logging
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from emberlake.streaming.clock import LEAD_YEARS
+
 logger = logging.getLogger(__name__)
 
 
@@ -20,7 +22,8 @@ def batch_summary(progress: StreamingQueryProgress) -> dict[str, object]:
         "input_rows": progress.numInputRows,
     }
     if progress.stateOperators:
-        summary["watermark"] = progress.eventTime.get("watermark")
+        year, _, rest = progress.eventTime.get("watermark", "0").partition("-")
+        summary["watermark"] = f"{int(year) - LEAD_YEARS:04}-{rest}" if int(year) >= LEAD_YEARS else None
         summary["state_rows"] = sum(state.numRowsTotal for state in progress.stateOperators)
         # Counted after partial aggregation, so these are groups rather than input rows.
         summary["dropped_as_late"] = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)

@@ -1,19 +1,20 @@
 """What the monitoring streams remember from one batch, and one run, to the next."""
 
+import logging
 import math
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from emberlake.functions.times import HOUR
+from emberlake.functions.times import DAY, HOUR
 from emberlake.plans.audit.monitors import start_error_windows, start_key_usage
 from emberlake.plans.sensors import monitors
-from emberlake.plans.sensors.profile import PROFILE_TABLE, start_live_profile
+from emberlake.plans.sensors.profile import PROFILE_TABLE, sensor_live_profile, start_live_profile
 from emberlake.plans.sensors.silver import enrich
 from emberlake.sources.schemas import LANDED_TABLES
 from emberlake.storage.versions import Registration
 from emberlake.streaming.control import run_to_end
-from tests.support import START, Feed, assert_rows, at, crash, envelope, frame, payload, reading
+from tests.support import START, Feed, assert_rows, at, crash, envelope, frame, payload, reading, rows_of
 
 
 def runner(feed, database, table, start):
@@ -45,6 +46,11 @@ def test_the_profile_covers_all_batches_and_the_stream_is_open_to_sql(spark, dat
     assert spark.sql(f"SELECT temperature FROM {database.name}_messages").isStreaming
 
 
+def test_the_profile_is_ordered_by_device_with_null_first(spark, awkward_dir):
+    first, *others = (row[0] for row in rows_of(sensor_live_profile(spark, awkward_dir)))
+    assert first is None and len(others) > 4 and others == sorted(others)
+
+
 def test_repeats_are_recognised_after_a_restart_until_they_are_too_old(database, readings):
     def start(stream):
         return monitors.start_dedup(stream, database, lateness_seconds=100)
@@ -64,6 +70,31 @@ def test_nothing_in_the_first_batch_is_too_old_not_even_a_clock_reset_to_1970(da
     assert_rows(stored.select("event_ts"), [(at(seconds),) for seconds in times])
 
 
+def test_alarms_silences_and_error_windows_before_1970_are_reported(spark, database, register, readings, tmp_path):
+    reset, records = -START.timestamp() - DAY, Feed(spark, tmp_path / "records", LANDED_TABLES["audit_records"])
+    readings.deliver(reading(1, reset, 150), reading(2, 0, 70))
+    records.deliver(call(reset), call(0))
+    silver = enrich(readings.stream, register)
+    run_to_end(monitors.start_location_alarms(silver, database, window_seconds=60, min_readings=1))
+    run_to_end(monitors.start_offline_alerts(readings.stream, database))
+    run_to_end(start_error_windows(records.stream, database))
+    assert_rows(database.read("location_alarms"), [(at(reset), at(reset + 60), 10, 1, 1, 1.0, 150.0)])
+    assert_rows(database.read("offline_alerts"), [(1, at(reset), at(reset + 600))])
+    assert_rows(database.read("error_windows"), [(at(reset), at(reset + HOUR), None, "store", 1, 0, 0.0)])
+
+
+def test_guarded_monitors_count_a_fast_clock_and_are_not_silenced_by_it(database, readings, caplog):
+    caplog.set_level(logging.INFO, "emberlake")
+    ordinary = [reading(1, 0, 70), reading(3, 900, 70)]
+    for rows in ([reading(2, 30 * DAY, 70, delay=-30 * DAY)], ordinary):
+        readings.deliver(*rows)
+        for start in (monitors.start_dedup, monitors.start_offline_alerts):
+            run_to_end(start(readings.stream, database, max_clock_lead_seconds=HOUR))
+    assert_rows(database.read("distinct_readings"), [row[:3] for row in ordinary])
+    assert_rows(database.read("offline_alerts"), [(1, at(0), at(600))])
+    assert caplog.text.count('"dated_ahead": 1') == 2
+
+
 def test_an_older_reading_that_arrives_later_does_not_replace_the_state(database, register, readings):
     def start(stream):
         return monitors.start_device_states(stream, register, database)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.times import DAY
 from emberlake.plans.sensors import bronze as bronze_layer
 from emberlake.plans.sensors.bronze import Bronze, compact_readings
-from emberlake.plans.sensors.gold import Gold, Windowing
+from emberlake.plans.sensors.gold import Gold, Windowing, summarise_windows
 from emberlake.plans.sensors.lakehouse import SensorLakehouse, run_sensor_job
 from emberlake.plans.sensors.quality import hourly_row_counts
 from emberlake.plans.sensors.register import SENSORS_TABLE, create_dimensions, replace_dimension
@@ -22,7 +22,7 @@ from emberlake.sources.bus import stream_new_messages
 from emberlake.sources.schemas import READING
 from emberlake.storage.table import Table
 from emberlake.streaming.control import run_to_end
-from tests.support import assert_rows, at, crash, envelope, frame, payload, reading, rows_of
+from tests.support import START, assert_rows, at, crash, envelope, frame, payload, reading, rows_of
 
 
 def message(number, seconds, temperature, device=1):
@@ -276,11 +276,12 @@ def test_one_failing_stream_stops_the_whole_service(spark, database, register, b
     assert not spark.streams.active
 
 
-def test_readings_dated_before_1970_miss_the_stream_but_not_a_rebuild(database, register, bus):
-    lakehouse = SensorLakehouse(database)
-    long_ago = -30_000 * DAY
-    bus.deliver(message(1, long_ago, 60), message(2, 0, 70), message(3, 600, 80))
+@pytest.mark.parametrize("seconds", [60, 11 * 60])
+def test_the_stream_keeps_the_windows_before_1970_that_a_batch_finds(database, register, bus, seconds):
+    lakehouse = SensorLakehouse(database, Windowing(seconds))
+    times = (-300_000 * DAY, -START.timestamp() - 3595, -START.timestamp(), 0, DAY)
+    bus.deliver(*(envelope(1, payload(1, time, 60)) for time in times))
     lakehouse.run_once(bus.stream, register)
-    assert_rows(windows(lakehouse.gold), [(at(0), 70.0, 1)])
-    lakehouse.rebuild_gold()
-    assert_rows(windows(lakehouse.gold), [(at(long_ago), 60.0, 1), (at(0), 70.0, 1)])
+    closed = summarise_windows(lakehouse.silver.table.read(), seconds).where(F.col("window_end") < at(DAY))
+    assert closed.count() == 4
+    assert_rows(lakehouse.gold.dashboard(), rows_of(closed))
