@@ -22,44 +22,56 @@ PROBED_SHARE = 0.001
 # A slice is half a task's fair share, but no less than some ten thousand rows.
 SLICES_PER_TASK = 2
 MIN_SIGHTINGS_PER_SLICE = 10
-MAX_SLICES = 1000
+MAX_CUTS = 1000
 
 
 class Bursts:
-    """The blocks of ``rows`` that hold more than a task's fair share, cut into slices along ``position``."""
+    """The blocks of ``rows`` that hold more than a task's fair share, cut at quantiles of ``position``.
+
+    The position may be a struct, such as a time and the columns that order rows of one instant.
+    """
 
     def __init__(self, rows: DataFrame, block: Sequence[str], position: Column) -> None:
         self._rows, self._block, self._position = rows, list(block), position
         seen = rows.sample(PROBED_SHARE, seed=1).groupBy(*block, position.alias("_position")).count()
         even_size = seen.agg(F.sum("count")).scalar() / (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-        slice_size = F.greatest(even_size, F.lit(MIN_SIGHTINGS_PER_SLICE))
-        spans = (
-            seen.withColumn("_load", F.col("count") / slice_size)
+        of_block, so_far, size = Window.partitionBy(*block), F.col("_so_far"), F.col("_size")
+        self._cuts = materialize(
+            seen.withColumn("_so_far", F.sum("count").over(of_block.orderBy("_position")))
+            .withColumn("_size", F.sum("count").over(of_block) / MAX_CUTS)
+            .withColumn("_size", F.greatest(size, even_size, F.lit(MIN_SIGHTINGS_PER_SLICE)))
+            .where(F.floor(so_far / size) > F.floor((so_far - F.col("count")) / size))
             .groupBy(*block)
             .agg(
-                F.min("_position").alias("_from"),
-                (F.max("_position") + 1).alias("_until"),
-                F.least(F.floor(F.sum("_load")), F.lit(MAX_SLICES)).alias("_slices"),
-                (F.max("_load") >= 1).alias("_is_flood"),
+                F.sort_array(F.collect_list("_position")).alias("_cuts"),
+                F.bool_or(F.col("count") >= size).alias("_is_flood"),
             )
         )
-        self._spans = materialize(spans.where("_slices > 1"))
-        self._any_found = not self._spans.isEmpty()
+        self._most_cuts, self._has_flood = 0, False
+        if not self._cuts.isEmpty():
+            self._most_cuts, self._has_flood = self._cuts.agg(F.max(F.size("_cuts")), F.bool_or("_is_flood")).first()
 
     def has_flood(self) -> bool:
         """Whether a single position fills a whole slice, as many copies of one row would."""
-        return self._any_found and not self._spans.where("_is_flood").isEmpty()
+        return self._has_flood
 
     def members(self) -> DataFrame:
         """The rows that lie in a burst."""
-        return lookup(self._rows, self._spans, self._block, "semi")
+        return lookup(self._rows, self._cuts.select(self._block), self._block, "semi")
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``slice``, which rises with the position up to ``MAX_SLICES + 1``. It is 0 in other blocks."""
-        if not self._any_found:
+        """Add ``slice``, which rises with the position up to ``2 * MAX_CUTS``. It is 0 in other blocks.
+
+        A slice with an odd number holds only the rows whose position is exactly that of a cut.
+        """
+        if not self._most_cuts:
             return rows.withColumn("slice", F.lit(0))
-        number = F.zeroifnull(F.width_bucket(self._position, "_from", "_until", "_slices"))
-        return lookup(rows, self._spans, self._block, "left").select(*rows.columns, number.alias("slice"))
+        searched, below = lookup(rows, self._cuts, self._block, "left").withColumn("_below", F.lit(0)), F.col("_below")
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            is_further = F.get("_cuts", below + (1 << bit) - 1) < self._position
+            searched = searched.withColumn("_below", F.when(is_further, below + (1 << bit)).otherwise(below))
+        is_on_cut = F.when(F.get("_cuts", below) == self._position, 1).otherwise(0)
+        return searched.select(*rows.columns, (2 * below + is_on_cut).alias("slice"))
 
     def with_carry(
         self, sliced: DataFrame, source: DataFrame, summary: Column, combine: Callable[[Column, Column], Column]
@@ -76,21 +88,23 @@ class Bursts:
         carries = summaries.withColumns({"_earlier": earlier, "_later": later}).select(
             *self._block, "slice", combine(F.col("_earlier"), F.col("_later")).alias("carry")
         )
-        if not self._any_found:
+        if not self._most_cuts:
             return sliced.withColumn("carry", F.lit(None).cast(carries.schema["carry"].dataType))
         return lookup(sliced, measured(carries), [*self._block, "slice"], "left")
 
 
-def in_sortable_blocks(rows: DataFrame, key: str, time: str, block_seconds: int = 5 * MINUTE) -> DataFrame:
-    """Add ``block``, which rises with time and leaves no key too many rows in one.
+def in_sortable_blocks(
+    rows: DataFrame, key: str, time: str, block_seconds: int = 5 * MINUTE, then_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``block``, which rises with time and ``then_by``, and leaves no key too many rows in one.
 
     It is for operators that count copies of a row once as they go. ``distinct`` would double what
     they shuffle, so copies are removed here only if there may be a flood of them.
     """
     periods = rows.withColumn("block", period_number(time, block_seconds))
-    bursts = Bursts(periods, [key, "block"], F.unix_micros(time))
+    bursts = Bursts(periods, [key, "block"], F.struct(time, *then_by))
     sliced = bursts.with_slice(periods.distinct() if bursts.has_flood() else periods)
-    return sliced.withColumn("block", F.col("block") * (MAX_SLICES + 2) + F.col("slice")).drop("slice")
+    return sliced.withColumn("block", F.col("block") * (2 * MAX_CUTS + 1) + F.col("slice")).drop("slice")
 
 
 def in_overlapping_blocks(

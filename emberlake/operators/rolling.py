@@ -64,15 +64,19 @@ def with_trailing_moments(rows: DataFrame, key: str, time: str, value: str, seco
 
     def blocked(source: DataFrame) -> DataFrame:
         both = in_overlapping_blocks(source, time, seconds, look_back=seconds)
-        return both.withColumn("_at", micros_into_period(time, seconds))
+        # A row of the previous block comes just after those whose frames begin at its instant.
+        return both.withColumn("_at", 2 * micros_into_period(time, seconds) + (~F.col("is_own")).cast("int"))
 
     own, previous = F.when(F.col("is_own"), F.col(value)), F.when(~F.col("is_own"), F.col(value))
     bursts = Bursts(blocked(rows), [key, "block"], F.col("_at"))
-    in_slice = Window.partitionBy(key, "block", "slice")
+    # Rows of one position are not in each other's frames, so a slice of nothing else can be split at will.
+    lane = F.when(F.col("slice") % 2 == 1, F.hash(value))
+    in_slice = Window.partitionBy(key, "block", "slice", "_lane")
     head = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     tail = in_slice.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     halves = (
         bursts.with_slice(blocked(rows.distinct()))
+        .withColumn("_lane", lane)
         .withColumn("_tail", _moments(previous, tail))
         .where("is_own")
         .withColumn("_head", _moments(F.col(value), head))

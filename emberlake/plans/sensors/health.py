@@ -17,7 +17,7 @@ from emberlake.sources.landed import read_landed
 
 def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int = 300) -> DataFrame:
     """Runs of readings on the same wrong side of the band, with their peak temperature."""
-    blocked = in_sortable_blocks(measurements(readings), "device_id", "event_ts")
+    blocked = in_sortable_blocks(measurements(readings), "device_id", "event_ts", then_by=["temperature"])
     episodes = collapse_runs(
         register.with_type(blocked).withColumn("side", alert_side()),
         "device_id",
@@ -36,7 +36,7 @@ def alert_episodes(readings: DataFrame, register: Register, max_gap_seconds: int
 def stuck_values(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     """Runs of exactly equal temperatures. Resent readings count once, so they never look stuck."""
     runs = collapse_runs(
-        in_sortable_blocks(measurements(readings), "device_id", "event_ts"),
+        in_sortable_blocks(measurements(readings), "device_id", "event_ts", then_by=["temperature"]),
         "device_id",
         "event_ts",
         "temperature",

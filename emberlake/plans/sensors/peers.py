@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.functions.times import DAY, period_number
 from emberlake.operators.fitting import fit_step
 from emberlake.operators.joins import lookup, lookup_chain, measured
 from emberlake.plans.sensors.readings import minute_means
@@ -72,19 +73,20 @@ def pair_correlations(
     """Correlate the minute means of two devices of a location that often report together.
 
     The result itself has a row per such pair. A location's devices are hashed into groups of about
-    ``tile_devices``, and each two groups form a tile, so no task handles more than a bounded part
-    of a large location. Devices meet only in minutes in which both reported, and are added up in
-    the task where they meet: only minute means are shuffled, never pairs.
+    ``tile_devices``. Each two groups on each day form a tile, so a task's work is bounded however
+    large a location is and however long its history. Devices meet only in minutes in which both
+    reported, and are added up where they meet: only a pair's partial moments are shuffled.
     """
     placed = _placed(sensors)
     sizes = placed.groupBy("l_id").agg(F.ceil(F.count("*") / tile_devices).alias("groups"))
     own_group, member = F.pmod(F.xxhash64("device_id"), "groups"), F.struct("device_id", "mean_temp")
-    tile = ["l_id", "lower_group", "upper_group"]
+    tile = ["l_id", "lower_group", "upper_group", "day"]
     tile_minutes = (
         lookup_chain(minute_means(readings), {"device_id": placed, "l_id": sizes})
         .withColumn("other_group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
         .withColumn("lower_group", F.least(own_group, "other_group"))
         .withColumn("upper_group", F.greatest(own_group, "other_group"))
+        .withColumn("day", period_number("window_start", DAY))
         .repartition(*tile)
         .groupBy(*tile, "window_start")
         .agg(
@@ -96,10 +98,10 @@ def pair_correlations(
         tile_minutes.withColumn("lower", F.explode("lower"))
         .withColumn("upper", F.explode("upper"))
         .where("lower_group < upper_group OR lower.device_id < upper.device_id")
-        .select(*tile, F.least("lower", "upper").alias("a"), F.greatest("lower", "upper").alias("b"))
+        .select("l_id", F.least("lower", "upper").alias("a"), F.greatest("lower", "upper").alias("b"))
     )
     return (
-        meetings.groupBy(*tile, F.col("a.device_id").alias("device_a"), F.col("b.device_id").alias("device_b"))
+        meetings.groupBy("l_id", F.col("a.device_id").alias("device_a"), F.col("b.device_id").alias("device_b"))
         .agg(
             F.count("*").alias("shared_minutes"),
             F.avg("a.mean_temp").alias("mean_a"),
@@ -107,7 +109,6 @@ def pair_correlations(
             _correlation("a.mean_temp", "b.mean_temp").alias("correlation"),
         )
         .where(F.col("shared_minutes") >= min_minutes)
-        .drop("lower_group", "upper_group")
     )
 
 

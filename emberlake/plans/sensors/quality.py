@@ -51,7 +51,7 @@ def fault_rates(messages: DataFrame, register: Register) -> DataFrame:
         .where(F.col("device_id").isNotNull())
         .select("device_id", "arrival_ts", "shard_id", "sequence_number", is_fault().alias("is_fault"))
     )
-    blocked = in_sortable_blocks(outcomes, "device_id", "arrival_ts")
+    blocked = in_sortable_blocks(outcomes, "device_id", "arrival_ts", then_by=["shard_id", "sequence_number"])
     runs = collapse_runs(blocked, "device_id", "arrival_ts", "is_fault", then_by=["shard_id", "sequence_number"])
     fault_run = F.when(F.col("is_fault"), F.col("length")).otherwise(0)
     devices = runs.groupBy("device_id").agg(

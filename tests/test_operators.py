@@ -75,6 +75,20 @@ def test_one_key_in_one_second_fills_no_single_block(spark, instants):
     assert sum(span[3] for span in spans) == instants and max(span[3] for span in spans) < 50_000
 
 
+@pytest.mark.parametrize("micros", ["if(id % 20 = 0, id * 1400, 1e8 + id)", "0"], ids=["amid traffic", "frozen clock"])
+def test_a_burst_is_cut_by_its_rows_and_not_by_its_span(spark, micros):
+    rows = spark.range(200_000).selectExpr("'hot' AS key", f"timestamp_micros(bigint({micros})) AS time", "id AS value")
+    sizes = blocks.in_sortable_blocks(rows, "key", "time", then_by=["value"]).groupBy("block").count()
+    assert max(size for _, size in rows_of(sizes)) < 50_000
+
+
+def test_the_trailing_moments_of_a_frozen_clock_take_several_tasks(spark, small_partitions):
+    rows = spark.range(100_000).selectExpr("'hot' AS key", "timestamp_micros(0) AS time", "double(id) AS value")
+    moments = with_trailing_moments(rows, "key", "time", "value", 60)
+    sizes = rows_of(moments.groupBy(F.spark_partition_id(), "trailing_count").count())
+    assert all(trailing_count == 0 and size < 50_000 for _, trailing_count, size in sizes)
+
+
 @pytest.mark.parametrize("block_seconds", [7, 100, DAY])
 @pytest.mark.parametrize(("max_gap", "min_length"), [(None, 1), (20, 1), (None, 3)])
 def test_runs_depend_neither_on_the_blocks_nor_on_copies(spark, any_slicing, block_seconds, max_gap, min_length):
@@ -88,7 +102,7 @@ def test_runs_depend_neither_on_the_blocks_nor_on_copies(spark, any_slicing, blo
             runs.append([row])
     wanted = [run for run in runs if run[0][2] is not None and len(run) >= min_length]
 
-    blocked = blocks.in_sortable_blocks(series_frame(spark, rows + rows[::3]), "key", "time", block_seconds)
+    blocked = blocks.in_sortable_blocks(series_frame(spark, rows + rows[::3]), "key", "time", block_seconds, ["value"])
     options = {"then_by": ["value"], "max_gap_seconds": max_gap, "min_length": min_length}
     found = collapse_runs(blocked, "key", "time", "value", **options)
     assert_rows(found, [(run[0][0], run[0][2], at(run[0][1]), at(run[-1][1]), len(run)) for run in wanted])

@@ -94,9 +94,12 @@ def test_each_task_keeps_only_its_own_top_callers_before_the_shuffle(spark, samp
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(QUERIES["audit_top_callers"](spark, sample_dir)))
 
 
-def test_pairs_of_devices_are_never_shuffled(spark, sample_dir):
-    after_pairing = plan_of(QUERIES["sensor_peer_correlation"](spark, sample_dir)).split("explode(lower")[0]
-    assert "explode(upper" in after_pairing and "Exchange" not in after_pairing
+def test_pairs_of_devices_are_formed_day_by_day_and_added_up_before_they_are_shuffled(spark, sample_dir):
+    plan = plan_of(QUERIES["sensor_peer_correlation"](spark, sample_dir))
+    after_pairing, before_pairing = plan.split("explode(lower")
+    _, before_shuffle = after_pairing.split("Exchange")
+    assert "partial_covar_pop" in before_shuffle and "explode(upper" in before_shuffle
+    assert re.match(r" hashpartitioning\(l_id.* day#", before_pairing.split("Exchange")[1])
 
 
 def test_a_hot_key_is_split_even_when_the_table_is_an_aggregate(spark, no_broadcast):
