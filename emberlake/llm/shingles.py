@@ -59,7 +59,8 @@ def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
             tokens = np.sort(shingles[start : end - width + 1])
             sets.append(tokens[run_starts(tokens)])
         else:
-            sets.append(over_windows(words[start:end], end - start))
+            # Hashes tell apart only windows of one width, so that of a short text is added.
+            sets.append(over_windows(words[start:end], end - start) + (end - start))
     return sets
 
 
