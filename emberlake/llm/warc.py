@@ -102,8 +102,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``path`` of each file that matches, for archives that come without a manifest."""
-    files = spark.read.format("binaryFile").load(pattern)
-    return files.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    return spark.read.format("binaryFile").load(pattern).select("path")
 
 
 def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
@@ -234,8 +233,12 @@ def _parse(member: bytes) -> dict:
 
     block = rest[:length]
     _verified(fields.get("warc-block-digest"), block, "block")
-    payload = block.partition(_BLANK_LINE)[2] if fields.get("content-type", "").startswith("application/http") else block
-    declared, is_revisit = fields.get("warc-payload-digest"), fields.get("warc-type") == "revisit"
+    declared, is_http = fields.get("warc-payload-digest"), fields.get("content-type", "").startswith("application/http")
+    if fields.get("warc-type") == "revisit":
+        payload, digest = None, declared and declared.partition(":")[2]
+    else:
+        payload = block.partition(_BLANK_LINE)[2] if is_http else block
+        digest = _verified(declared, payload, "payload")
     page_id = int(fields["warc-page-id"]) if "warc-page-id" in fields else None
     if not -(1 << 63) <= (page_id or 0) < 1 << 63:
         raise ValueError("the page id is out of range")
@@ -245,8 +248,8 @@ def _parse(member: bytes) -> dict:
         "refers_to": fields.get("warc-refers-to"),
         "page_id": page_id,
         "url": fields.get("warc-target-uri"),
-        "payload_digest": declared and declared.partition(":")[2] if is_revisit else _verified(declared, payload, "payload"),
-        "payload": None if is_revisit else payload,
+        "payload_digest": digest,
+        "payload": payload,
     }
 
 
