@@ -17,12 +17,16 @@ class Curves:
     One more coordinate puts all rows on a sphere, where the largest inner product with a query is
     the least distance from it. Each curve then sees a few random axes of that space, on a grid that
     is shifted at random, so that neighbours which one curve parts are kept together by another.
+
+    Where lengths vary, a query's best rows are not always the longest. So each curve gives the queries
+    another length, from that of the longest rows down to that of the shorter ones.
     """
 
     largest_norm: float
     centre: np.ndarray
     axes: np.ndarray
     shifts: np.ndarray
+    query_lengths: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, largest_norm: float, count: int, seed: int) -> Curves:
@@ -31,12 +35,17 @@ class Curves:
         width = min(MAX_AXES, points.shape[1])
         axes = np.stack([np.linalg.qr(random.normal(size=(points.shape[1], width)))[0] for _ in range(count)])
         spread = np.sqrt(points.var(axis=0).mean()) or 1.0
-        return cls(largest_norm, points.mean(axis=0), axes / spread, random.random((count, 1, width)))
+        lengths = np.quantile(np.linalg.norm(points[:, :-1], axis=1), np.linspace(1, 0.25, count))
+        return cls(largest_norm, points.mean(axis=0), axes / spread, random.random((count, 1, width)), lengths)
 
     def keys(self, vectors: np.ndarray, are_queries: bool) -> np.ndarray:
         """Each vector's place on each curve, a row per curve."""
-        scale = np.linalg.norm(vectors, axis=1, keepdims=True) if are_queries else self.largest_norm
-        projected = (_on_sphere(vectors / scale) - self.centre) @ self.axes
+        if are_queries:
+            directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            points = (_on_sphere(directions * length) - self.centre for length in self.query_lengths)
+            projected = np.stack([each @ axes for each, axes in zip(points, self.axes)])
+        else:
+            projected = (_on_sphere(vectors / self.largest_norm) - self.centre) @ self.axes
         # The data fills three quarters of each axis about evenly, and the shift decides which.
         in_cube = 0.375 * (1 + np.tanh(0.8 * projected)) + 0.25 * self.shifts
         bits = KEY_BITS // in_cube.shape[2]
