@@ -7,7 +7,9 @@ checkpoint there. Without an ``interval`` it processes what has arrived and ends
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +21,9 @@ from emberlake.storage.scratch import scratch_database
 from emberlake.storage.table import Table
 from emberlake.streaming.clock import aggregate_windows, with_clock
 from emberlake.streaming.control import StreamSettings, run_to_end
+from emberlake.streaming.dedup import append_distinct
 from emberlake.streaming.sinks import append_to_log
-from emberlake.streaming.summaries import KEY_BUCKETS, KeyedSummary, open_summary
+from emberlake.streaming.summaries import KeyedSummary
 
 KEY_USAGE_SCHEMA = (
     "access_key_id string, first_ts timestamp, last_ts timestamp, "
@@ -55,37 +58,66 @@ def key_uses(records: DataFrame, are_new: bool) -> DataFrame:
     return uses.where(F.col("access_key_id").isNotNull())
 
 
-def add_up_key_uses(uses: DataFrame) -> DataFrame:
-    """Reduce usage rows to one per key."""
-    last = F.max(F.struct("last_ts", "last_service"))
-    return uses.groupBy("access_key_id").agg(
-        F.min("first_ts").alias("first_ts"),
-        last["last_ts"].alias("last_ts"),
-        F.sum("call_count").alias("call_count"),
-        F.sum("new_calls").alias("new_calls"),
-        last["last_service"].alias("last_service"),
-    )
-
-
-def open_key_usage(database: Database) -> Table:
-    """Create or open the table ``key_usage``."""
-    return open_summary(database, "key_usage", KEY_USAGE_SCHEMA)
+def open_key_usage(database: Database) -> KeyedSummary:
+    """Create or open ``key_usage``."""
+    measures = {
+        "first_ts": "min(first_ts)",
+        "last_ts": "max(last_ts)",
+        "call_count": "sum(call_count)",
+        "new_calls": "sum(new_calls)",
+        "last_service": "max(struct(last_ts, last_service)).last_service",
+    }
+    return KeyedSummary(database, "key_usage", KEY_USAGE_SCHEMA, "access_key_id", measures)
 
 
 def start_key_usage(
-    records: DataFrame,
-    database: Database,
-    interval: str | None = None,
-    history: DataFrame | None = None,
-    buckets: int = KEY_BUCKETS,
+    records: DataFrame, database: Database, interval: str | None = None, history: DataFrame | None = None
 ) -> StreamingQuery:
     """``key_usage``: each access key's first and last use. ``history`` seeds it on the first start."""
-    usage = KeyedSummary(open_key_usage(database), "access_key_id", add_up_key_uses, buckets)
+    usage = open_key_usage(database)
     if history is not None:
         usage.seed(key_uses(history, are_new=False))
     return usage.start(key_uses(records, are_new=True), StreamSettings.of(database, "key_usage", interval))
 
 
+def standard_rules() -> dict[str, Column]:
+    """Any use of the root identity, and successful changes to logging and to access policies."""
+    is_change = ~F.col("read_only") & F.col("error_code").isNull()
+    return {
+        "root_use": F.col("user_identity.type") == "Root",
+        "logging_change": is_change & (F.col("event_source") == "journal.cloud.example"),
+        "policy_change": is_change & (F.col("event_source") == "identity.cloud.example"),
+    }
+
+
+def start_findings(
+    records: DataFrame, rules: Mapping[str, Column], database: Database, interval: str | None = None
+) -> StreamingQuery:
+    """``findings``: a row for each named rule that a record meets, once however often or late it is delivered."""
+    met = F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
+    findings = records.select(
+        F.explode(met.cast("array<string>")).alias("rule_name"),
+        "event_id",
+        "event_time",
+        "event_name",
+        "recipient_account_id",
+        "user_identity.principal_id",
+        "source_ip_address",
+    )
+    table = Table(database, "findings", findings.schema)
+    return append_distinct(findings, table, StreamSettings.of(database, "findings", interval))
+
+
+def audit_stream_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each use of root and each change to logging or access policies, recorded once as the files arrive."""
+    database = scratch_database(spark, "monitor")
+    shown = ("eventID", "eventTime", "eventName", "recipientAccountId", "sourceIPAddress", "userIdentity")
+    files = stream_landed(spark, data_dir, "audit_files")
+    records = records_in_files(files, *shown, "eventSource", "readOnly", "errorCode")
+    run_to_end(start_findings(records, standard_rules(), database))
+    return database.read("findings")
+
+
 def audit_stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly call and failure counts per account and service, straight from arriving files."""
     database = scratch_database(spark, "monitor")
@@ -101,4 +133,4 @@ def audit_stream_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     files = stream_landed(spark, data_dir, "audit_files")
     records = records_in_files(files, "userIdentity", "eventTime", "eventSource")
     run_to_end(start_key_usage(records, database, history=read_landed(spark, data_dir, "audit_records")))
-    return database.read("key_usage").drop("key_bucket")
+    return database.read("key_usage")

@@ -22,6 +22,7 @@ from emberlake.plans.sensors.silver import enrich
 from emberlake.session import session_settings
 from emberlake.sources.landed import stream_landed
 from emberlake.sources.schemas import READING
+from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
 from emberlake.storage.table import Table
@@ -29,8 +30,8 @@ from emberlake.streaming.asof import LatestStateJoin
 from emberlake.streaming.clock import CLOCK, aggregate_windows, real_time, with_clock
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.dedup import append_distinct
-from emberlake.streaming.sinks import append_to_log
-from emberlake.streaming.summaries import KEY_BUCKETS, KeyedSummary, open_summary
+from emberlake.streaming.sinks import append_to_log, for_each_batch
+from emberlake.streaming.summaries import KeyedSummary
 
 DEVICE_STATE_SCHEMA = f"{READING}, event_no bigint, status string"
 FAULT_CONTEXT_SCHEMA = (
@@ -57,32 +58,28 @@ def start_dedup(
     return append_distinct(with_clock(values, "event_ts", lateness_seconds), table, settings)
 
 
-def open_device_states(database: Database) -> Table:
-    """Create or open the table ``device_states``."""
-    return open_summary(database, "device_states", DEVICE_STATE_SCHEMA)
+def open_device_states(database: Database) -> KeyedSummary:
+    """Create or open ``device_states``."""
+    fields = ("event_ts", "arrival_ts", "temperature", "status")
+    measures = {name: f"max(struct({', '.join(fields)})).{name}" for name in fields} | {"event_no": "sum(event_no)"}
+    return KeyedSummary(database, "device_states", DEVICE_STATE_SCHEMA, "device_id", measures)
 
 
 def start_device_states(
-    readings: DataFrame,
-    register: Register,
-    database: Database,
-    interval: str | None = None,
-    buckets: int = KEY_BUCKETS,
+    readings: DataFrame, register: Register, database: Database, interval: str | None = None
 ) -> StreamingQuery:
-    """``device_states``: each device's newest reading by its own clock, its count and its status."""
-
-    def newest_per_device(rows: DataFrame) -> DataFrame:
-        devices = rows.groupBy("device_id").agg(
-            F.max(F.struct("event_ts", "arrival_ts", "temperature")).alias("newest"),
-            F.sum("event_no").alias("event_no"),
-        )
-        devices = devices.select("device_id", "newest.*", "event_no")
-        status = F.when(F.col("st_id").isNull(), "unknown").otherwise(F.coalesce(alert_side(), F.lit("normal")))
-        return register.with_type(devices, "left").select(*devices.columns, status.alias("status"))
-
-    states = KeyedSummary(open_device_states(database), "device_id", newest_per_device, buckets)
-    counted = usable(readings).withColumn("event_no", F.lit(1))
-    return states.start(counted, StreamSettings.of(database, "device_states", interval))
+    """``device_states``: each device's newest reading by its own clock, its count and its status.
+
+    The status is that by the limits in force when the reading was stored.
+    """
+    states = open_device_states(database)
+    status = F.when(F.col("st_id").isNull(), "unknown").otherwise(F.coalesce(alert_side(), F.lit("normal")))
+
+    def store(rows: DataFrame, batch: BatchId) -> bool:
+        judged = register.with_type(rows, "left").withColumns({"event_no": F.lit(1), "status": status})
+        return states.merge(judged, batch)
+
+    return for_each_batch(usable(readings), store, StreamSettings.of(database, "device_states", interval))
 
 
 def start_location_alarms(

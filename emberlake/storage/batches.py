@@ -2,21 +2,33 @@
 
 A batch is written to a hidden folder and then renamed to ``writer_id=<writer>/batch_id=<number>``.
 Readers never see half of it, and a writer that repeats it after a crash finds it already there.
+
+Rewrites lie in the hidden folder ``_rewrites``. A stream that follows the folder, and a query that reads
+it by its path, therefore see each appended row once, as it was appended, and no rewritten one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberlake.sources.files import file_stream
+from emberlake.storage.checkpoints import files_taken, source_file
 from emberlake.storage.folders import Folder
 
+REWRITER = "_rewrite"
+
+# A following stream may list this many batches again before it is worth finding out which it has taken.
+RELISTED_BATCHES = 32
+
 
 @dataclass(frozen=True, order=True)
 class BatchId:
@@ -31,7 +43,7 @@ class BatchId:
 
     @property
     def path(self) -> str:
-        return f"writer_id={self.writer}/batch_id={self.number}"
+        return f"{_writer_path(self.writer)}/batch_id={self.number}"
 
 
 class Part(NamedTuple):
@@ -72,29 +84,64 @@ class BatchFolder:
     def appending(self, rows: DataFrame, batch: BatchId) -> Iterator[Folder]:
         """Write the declared columns of ``rows``, yield their hidden folder, then publish it."""
         with self.folder.publishing(batch.path) as draft:
-            declared = rows.select(self.schema.names).to(self.schema)
-            draft.write_parquet(declared, [self.partition_by] if self.partition_by else [])
+            self.write(rows, draft)
             yield draft
 
+    def write(self, rows: DataFrame, draft: Folder) -> None:
+        """Write the declared columns of ``rows`` into a folder that is to become a batch."""
+        declared = rows.select(self.schema.names).to(self.schema)
+        draft.write_parquet(declared, [self.partition_by] if self.partition_by else [])
+
     def read(self) -> DataFrame:
-        """All rows stored so far."""
-        return self._load([self.folder])
+        """All rows appended so far."""
+        return self._load(self.folder, [self.folder]).select(self.schema.names)
 
     def scan(self, parts: Iterable[Part]) -> DataFrame:
         """The rows of these parts; no other folder is listed."""
-        return self._load(map(self.folder_of, parts))
-
-    def follow(self) -> DataFrame:
-        """A stream of all rows, existing ones first, but for writers whose name starts with ``_``."""
-        reader = self.folder.spark.readStream.schema(self.stored_schema).option("basePath", self.folder.path)
-        return reader.parquet(f"{self.folder.path}/writer_id=[^_]*").select(self.schema.names)
+        return self._scan_with_levels(parts).select(self.schema.names)
+
+    def parts_with(self, parts: Iterable[Part], condition: Column) -> set[Part]:
+        """Those of the parts in which any row meets the condition."""
+        levels = [F.col(name).cast("string") for name in self.levels.names]
+        found = self._scan_with_levels(parts).where(condition).select(levels).distinct().collect()
+        return {Part(BatchId(writer, int(number)), *value) for writer, number, *value in found}
+
+    def follow(self, checkpoint: Folder | None = None, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """A stream of all appended rows, existing ones first.
+
+        Given the ``checkpoint`` with which it will run, the stream no longer lists the batches that
+        it has taken, so the cost of a trigger does not grow with the folder's age.
+        """
+        last = checkpoint and self.note_taken(checkpoint)
+        pattern = _all_but_up_to(last) if last else "writer_id=*"
+        reader = file_stream(self.folder.spark, max_bytes_per_batch).option("basePath", self.folder.path)
+        return reader.schema(self.stored_schema).parquet(f"{self.folder.path}/{pattern}").select(self.schema.names)
+
+    def note_taken(self, checkpoint: Folder) -> BatchId | None:
+        """The batch of the busiest writer up to which a following stream has taken every file.
+
+        It is noted in the checkpoint folder, so that each batch is looked into only once.
+        """
+        if not checkpoint.exists() or len(appended := self.batches()) <= RELISTED_BATCHES:
+            return None
+        ((writer, _),) = Counter(batch.writer for batch in appended).most_common(1)
+        notes = checkpoint / "taken" / _writer_path(writer)
+        last = max(map(int, notes.partition_values("batch_id")), default=-1)
+        newer = [batch for batch in appended if batch.writer == writer and batch.number > last]
+        if len(newer) > RELISTED_BATCHES and (taken := files_taken(checkpoint)) is not None:
+            reader = self.folder.spark.read.format("binaryFile").option("basePath", self.folder.path)
+            files = reader.load([(self.folder / batch.path).path for batch in newer]).select("batch_id", source_file())
+            (first_untaken,) = files.join(taken, "file", "anti").agg(F.min("batch_id")).first()
+            last = newer[-1].number if first_untaken is None else first_untaken - 1
+            (notes / f"batch_id={last}").create()
+        return BatchId(writer, last) if last >= 0 else None
 
     def batches(self, *writers: str) -> list[BatchId]:
-        """The stored batches of these writers, or of all, each writer's in rising order."""
+        """The stored batches of these writers, or all appended ones, each writer's in rising order."""
         return sorted(
             BatchId(writer, int(number))
             for writer in writers or self.folder.partition_values("writer_id")
-            for number in (self.folder / f"writer_id={writer}").partition_values("batch_id")
+            for number in (self.folder / _writer_path(writer)).partition_values("batch_id")
         )
 
     def parts(self, batch: BatchId, draft: Folder | None = None) -> list[Part]:
@@ -108,6 +155,32 @@ class BatchFolder:
         whole = self.folder / part.batch.path
         return whole if part.value is None else whole / f"{self.partition_by}={part.value}"
 
-    def _load(self, folders: Iterable[Folder]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.stored_schema).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(self.schema.names)
+    def _scan_with_levels(self, parts: Iterable[Part]) -> DataFrame:
+        appended, rewritten = [], []
+        for part in parts:
+            (rewritten if part.batch.writer == REWRITER else appended).append(self.folder_of(part))
+        if not rewritten:
+            return self._load(self.folder, appended)
+        rows = self._load(self.folder / "_rewrites", rewritten)
+        return rows.union(self._load(self.folder, appended)) if appended else rows
+
+    def _load(self, base: Folder, folders: list[Folder]) -> DataFrame:
+        reader = self.folder.spark.read.schema(self.stored_schema).option("basePath", base.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
+
+def _writer_path(writer: str) -> str:
+    return f"_rewrites/writer_id={writer}" if writer == REWRITER else f"writer_id={writer}"
+
+
+def _all_but_up_to(last: BatchId) -> str:
+    """A glob for the batches of all other writers, and for this writer's later ones."""
+    name, digits = last.writer, str(last.number)
+    others = [name[:place] + rest for place, own in enumerate(name) for rest in ("", f"[^{own}]*")]
+    later = [
+        f"{digits[:place]}[{int(own) + 1}-9]" + "?" * (len(digits) - place - 1)
+        for place, own in enumerate(digits)
+        if own != "9"
+    ]
+    writers, numbers = ",".join([*others, f"{name}?*"]), ",".join([*later, "?" * len(digits) + "?*"])
+    return f"{{writer_id={{{writers}}},writer_id={name}/batch_id={{{numbers}}}}}"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -44,13 +43,20 @@ class Folder:
         file_system.mkdirs(location)
         return self
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the ``column=value`` folders directly below this one."""
-        file_system, pattern = (self / f"{column}=*")._hadoop()
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names directly below this folder that match a glob."""
+        file_system, location = (self / pattern)._hadoop()
         # Fetched as one text, "{a,b}", since a call into the JVM for each of many folders takes seconds.
         apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
-        return re.findall(rf"/{column}=([^/,]+)[,}}]", apache.commons.lang3.ArrayUtils.toString(paths))
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+        if not paths:
+            return []
+        listed = apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly below this one."""
+        return [name.partition("=")[2] for name in self.names(f"{column}=*")]
 
     def size(self) -> int:
         """The bytes of all files below this folder."""
@@ -83,14 +89,18 @@ class Folder:
     @contextmanager
     def publishing(self, name: str) -> Iterator[Folder]:
         """Yield a hidden folder to fill, then rename it to ``name`` so that it appears at once."""
-        draft_name = f"_{uuid.uuid4().hex}"
-        draft, target = self / "_drafts" / draft_name, self / name
+        draft = self / "_drafts" / f"_{uuid.uuid4().hex}"
         yield draft
+        self.publish(draft, name)
+
+    def publish(self, draft: Folder, name: str) -> None:
+        """Rename a finished folder, whose own name starts with ``_``, to ``name`` below this one."""
+        target = self / name
         file_system, destination = target._hadoop()
         file_system.mkdirs(destination.getParent())
         renamed = not target.exists() and file_system.rename(draft._hadoop()[1], destination)
         # Renaming onto a folder that appeared meanwhile moves the draft inside it, still hidden.
-        if not renamed or (target / draft_name).exists():
+        if not renamed or (target / draft.path.rpartition("/")[2]).exists():
             raise ConcurrentWriteError(f"could not publish {target.path}")
 
     def _hadoop(self) -> tuple[JavaObject, JavaObject]:

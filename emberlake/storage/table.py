@@ -6,20 +6,25 @@ write into a new batch folder, and the catalog decides which folders the table's
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from emberlake.functions.times import DAY
 from emberlake.operators.layout import arrange
 from emberlake.session import shuffle_partitions
-from emberlake.storage.batches import BatchFolder, BatchId, Part
+from emberlake.storage.batches import REWRITER, BatchFolder, BatchId, Part
 from emberlake.storage.catalog import Database
+from emberlake.storage.folders import ConcurrentWriteError, Folder
 from emberlake.storage.scratch import cached
-from emberlake.storage.versions import REWRITER, Registration, Version
+from emberlake.storage.versions import Registration, Version
 
 MEBIBYTE = 1024 * 1024
 TARGET_FILE_BYTES = 128 * MEBIBYTE
@@ -33,6 +38,16 @@ WRITERS_PER_PARTITION = 8
 
 RETENTION_SECONDS = 7 * DAY
 
+DEFINITION = "_definition"
+
+
+def declare(files: BatchFolder, merge: Mapping[str, str] | None = None) -> None:
+    """Store, once, what ``Table.stored`` needs to open the folder without being told its columns."""
+    if not (files.folder / DEFINITION).exists():
+        definition = {"schema": files.schema.jsonValue(), "partition_by": files.partition_by, "merge": merge}
+        with suppress(ConcurrentWriteError), files.folder.publishing(DEFINITION) as draft:
+            draft.write_text("table.json", json.dumps(definition))
+
 
 class Table:
     """Opens the table ``name`` of a database, creating or re-registering it as needed.
@@ -40,6 +55,10 @@ class Table:
     Any number of writers may append while one job rewrites. With ``partition_by``, a column of few
     values such as a date, an upsert rewrites only the partitions that it touches. ``first_rows``
     fills a table that was never written, before its name appears.
+
+    ``merge`` maps columns to SQL aggregates that give the same result at once or in parts. The name
+    then shows one row per value of the other columns, so that appending to the table is an upsert
+    that costs only what it changes. Compaction stores the merged rows.
     """
 
     def __init__(
@@ -49,32 +68,54 @@ class Table:
         schema: StructType | str,
         partition_by: str | None = None,
         first_rows: DataFrame | None = None,
+        merge: Mapping[str, str] | None = None,
     ) -> None:
-        self._spark = database.spark
-        self._files = BatchFolder(database.folder / name, schema, partition_by)
-        self._catalog = Registration(database, name, self._files)
-        if first_rows is not None and not self._files.batches():
+        self._spark, self._database, self._name, self._merge = database.spark, database, name, dict(merge or {})
+        self._declared = BatchFolder(database.folder / name, schema, partition_by)
+        version = self._version()
+        self._take_columns_of(version)
+        declare(self._declared, self._merge)
+        if first_rows is not None and not (version.number or self._files.batches()):
             self.replace(first_rows)
         else:
             self._register()
 
+    @classmethod
+    def stored(cls, database: Database, name: str) -> Table:
+        """Open a table by the definition in its folder. No file is written."""
+        saved = json.loads((database.folder / name / DEFINITION).read_text("table.json"))
+        return cls(database, name, **saved | {"schema": StructType.fromJson(saved["schema"])})
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, followed by those added since."""
+        return self._files.schema
+
     def read(self) -> DataFrame:
         """The rows that the table's name shows."""
         return self._spark.table(self._catalog.view)
 
-    def follow(self) -> DataFrame:
-        """A stream of every appended row, existing ones first. Rewrites never reach it."""
-        return self._files.follow()
+    def snapshot(self) -> DataFrame:
+        """The rows stored at this moment, whatever is appended or rewritten before they are read."""
+        return self._merged(self._files.scan(self._parts_in_use()))
+
+    def follow(self, checkpoint: Folder | None = None, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """A stream of every appended row, which rewrites never reach; see ``BatchFolder.follow``."""
+        return self._files.follow(checkpoint, max_bytes_per_batch)
+
+    def note_taken(self, checkpoint: Folder) -> None:
+        """Spare a following stream's next start the work of finding out which batches it has taken."""
+        self._files.note_taken(checkpoint)
+
+    def was_rewritten(self) -> bool:
+        """Whether anything but appends has ever been stored."""
+        return bool(self._version().number)
 
     def files(self) -> DataFrame:
         """``path`` and ``length`` of the data files in use."""
         paths = [self._files.folder_of(part).path for part in self._parts_in_use()]
         return self._spark.read.format("binaryFile").load(paths).select("path", "length")
 
-    def partition_count(self) -> int:
-        """How many values of the partition column have rows."""
-        return len({part.value for part in self._parts_in_use()})
-
     def next_batch(self, writer: str) -> BatchId:
         """The id for a further append or upsert by a batch job."""
         version, appended = self._state()
@@ -85,15 +126,48 @@ class Table:
         """Add ``rows`` unless this batch is already stored. Returns whether they were written."""
         if self._version().holds(batch):
             return False
-        is_new = self._files.append(rows, batch)
+        is_new = self._files.append(self._by_partition(rows), batch)
         self._catalog.add(self._files.parts(batch))
         return is_new
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole contents."""
+    def replace(self, rows: DataFrame, keep: Column | None = None) -> None:
+        """Make ``rows``, and the stored rows that meet ``keep``, the table's whole contents."""
         version, appended = self._state()
+        if keep is not None:
+            rows = rows.unionByName(self._files.scan(version.parts + self._parts_of(appended)).where(keep))
         self._rewrite(self._by_partition(rows), version, kept=[], absorbed=appended)
 
+    def widen(self, columns: Sequence[StructField], fill: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add columns, which ``fill`` computes for the stored rows; without it these have nulls.
+
+        Columns and values appear together. No job may append with the earlier columns meanwhile.
+        """
+        version, appended = self._state()
+        wider = replace(version, added=[*version.added, *(column.jsonValue() for column in columns)])
+        if fill:
+            rows = fill(self._files.scan(version.parts + self._parts_of(appended)))
+            self._rewrite(rows, wider, kept=[], absorbed=appended)
+        else:
+            self._rewrite(wider.widened(self._declared).scan([]), wider, version.parts, absorbed=[])
+
+    def move_to(self, target: Table, condition: Column) -> None:
+        """Move the rows that meet ``condition`` to another table, rewriting the parts that held any.
+
+        They are first written to a hidden folder of the target. The rewrite that removes them here
+        records which one, and only then is it published. So a move that is run again after a crash
+        either starts afresh or has just that last step left.
+        """
+        mover = f"{self._name}-to-{target._name}"
+        self._finish_move(target, mover)
+        version, appended = self._state()
+        recent = self._parts_of(appended)
+        if touched := self._files.parts_with(version.parts + recent, condition):
+            batch = BatchId(mover, max(time.time_ns(), version.last_number(mover) + 1))
+            target._files.write(self._files.scan(touched).where(condition), target._incoming(batch))
+            staying = self._files.scan(touched.union(recent)).where(~condition.eqNullSafe(True))
+            self._rewrite(staying, version, [part for part in version.parts if part not in touched], appended, [batch])
+            self._finish_move(target, mover)
+
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: BatchId
     ) -> bool:
@@ -120,6 +194,7 @@ class Table:
         target_bytes: int = TARGET_FILE_BYTES,
         min_files: int = 1,
         full: bool = False,
+        files_per_partition: int = 1,
     ) -> None:
         """Rewrite into files of about ``target_bytes``, clustered so that filters can skip files.
 
@@ -132,8 +207,9 @@ class Table:
             return
         stored_bytes = sum(self._files.folder_of(part).size() for part in parts)
         skippable = min(CLUSTERED_FILES, stored_bytes // MIN_CLUSTERED_FILE_BYTES) if cluster_by else 1
-        file_count = max(min_files, skippable, math.ceil(stored_bytes / target_bytes))
-        rows = arrange(self._files.scan(parts), file_count, cluster_by, self._files.partition_by)
+        for_partitions = files_per_partition * len({part.value for part in parts})
+        file_count = max(min_files, skippable, for_partitions, math.ceil(stored_bytes / target_bytes))
+        rows = arrange(self._merged(self._files.scan(parts)), file_count, cluster_by, self._files.partition_by)
         self._rewrite(rows, version, kept=[] if full else version.parts, absorbed=appended)
 
     def retire(self, retention_seconds: float = RETENTION_SECONDS) -> list[str]:
@@ -142,10 +218,10 @@ class Table:
         That time must be enough for following streams to catch up and for queries to finish. The
         folders are left in place for the storage's retention job.
         """
-        version = self._version(min_age_seconds=retention_seconds)
+        version = Version.latest(self._declared, retention_seconds)
         in_use, newest = set(version.parts), BatchId(REWRITER, version.number)
         superseded, removable = [], []
-        for batch in self._files.batches():
+        for batch in self._files.batches() + self._files.batches(REWRITER):
             if version.holds(batch) or (batch.writer == REWRITER and batch < newest):
                 parts = self._files.parts(batch)
                 unused = [part for part in parts if part not in in_use]
@@ -154,18 +230,36 @@ class Table:
         self._catalog.drop(superseded)
         return [self._files.folder_of(part).path for part in removable]
 
-    def _version(self, min_age_seconds: float = 0) -> Version:
-        for rewrite in reversed(self._files.batches(REWRITER)):
-            folder = self._files.folder / rewrite.path
-            if not min_age_seconds or folder.age_seconds() >= min_age_seconds:
-                return Version.load(folder)
-        return Version()
+    def _version(self) -> Version:
+        return Version.latest(self._declared)
 
     def _state(self) -> tuple[Version, list[BatchId]]:
         """The latest version, and the batches appended after it."""
         version = self._version()
-        appended = (batch for batch in self._files.batches() if batch.writer != REWRITER)
-        return version, [batch for batch in appended if not version.holds(batch)]
+        if len(self.schema) < len(self._declared.schema) + len(version.added):
+            self._take_columns_of(version)
+        return version, [batch for batch in self._files.batches() if not version.holds(batch)]
+
+    def _take_columns_of(self, version: Version) -> None:
+        self._files = version.widened(self._declared)
+        self._catalog = Registration(self._database, self._name, self._files, self._merge)
+        self._catalog.require_columns(self._files.stored_schema, version)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self._merge:
+            return rows
+        keys = [name for name in rows.columns if name not in self._merge]
+        return rows.groupBy(keys).agg(*(F.expr(total).alias(name) for name, total in self._merge.items()))
+
+    def _incoming(self, batch: BatchId) -> Folder:
+        return self._files.folder / "_incoming" / f"_{batch.writer}-{batch.number}"
+
+    def _finish_move(self, target: Table, mover: str) -> None:
+        self._register()
+        batch = BatchId(mover, self._version().last_number(mover))
+        if target._incoming(batch).exists():
+            target._files.folder.publish(target._incoming(batch), batch.path)
+        target._register()
 
     def _parts_of(self, batches: list[BatchId]) -> list[Part]:
         return [part for batch in batches for part in self._files.parts(batch)]
@@ -177,7 +271,8 @@ class Table:
     def _touched_by(self, changes: DataFrame, parts: list[Part]) -> set[Part]:
         if not (self._files.partition_by and parts):
             return set(parts)
-        values = changes.select(F.col(self._files.partition_by).cast("string")).distinct()
+        column = F.col(self._files.partition_by).cast("string")
+        values = changes.where(column.isin({part.value for part in parts})).select(column).distinct()
         touched = {value for (value,) in values.collect()}
         return {part for part in parts if part.value in touched}
 
@@ -197,10 +292,12 @@ class Table:
         upserted: Sequence[BatchId] = (),
     ) -> None:
         batch = BatchId(REWRITER, previous.number + 1)
-        with self._files.appending(rows, batch) as draft:
+        with previous.widened(self._declared).appending(rows, batch) as draft:
             written = self._files.parts(batch, draft)
             version = previous.next(kept + written, absorbed, upserted)
             version.save(draft)
+        if version.added:
+            self._take_columns_of(version)
         self._catalog.add(written)
         self._catalog.show(version)
 

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from emberlake.storage.batches import BatchFolder, BatchId, Part
+from pyspark.sql.types import StructField, StructType
+
+from emberlake.storage.batches import REWRITER, BatchFolder, BatchId, Part
 from emberlake.storage.catalog import Database, sql_name, sql_text
 from emberlake.storage.folders import Folder
 
-# The writer of all rewrites. Its underscore hides them from streams that follow the table.
-REWRITER = "_rewrite"
-
 _VERSION_FILE = "_version.json"
 
 
@@ -22,12 +21,23 @@ class Version:
 
     ``parts`` are the rewritten parts in use. ``absorbed`` gives, for each writer, the last appended
     batch whose rows they took over, and ``upserted`` the last batch that was merged into them.
+    ``added`` describes the columns that the table has gained since it was created.
     """
 
     number: int = 0
     parts: list[Part] = field(default_factory=list)
     absorbed: dict[str, int] = field(default_factory=dict)
     upserted: dict[str, int] = field(default_factory=dict)
+    added: list[dict] = field(default_factory=list)
+
+    @classmethod
+    def latest(cls, files: BatchFolder, min_age_seconds: float = 0) -> Version:
+        """The newest version that is at least this old."""
+        for rewrite in reversed(files.batches(REWRITER)):
+            folder = files.folder / rewrite.path
+            if not min_age_seconds or folder.age_seconds() >= min_age_seconds:
+                return cls.load(folder)
+        return cls()
 
     @classmethod
     def load(cls, folder: Folder) -> Version:
@@ -39,6 +49,13 @@ class Version:
         parts = [(part.batch.number, part.value) for part in self.parts]
         folder.write_text(_VERSION_FILE, json.dumps(vars(self) | {"parts": parts}))
 
+    def widened(self, declared: BatchFolder) -> BatchFolder:
+        """The table's folder with the added columns after the declared ones."""
+        if not self.added:
+            return declared
+        schema = StructType([*declared.schema, *map(StructField.fromJson, self.added)])
+        return BatchFolder(declared.folder, schema, declared.partition_by)
+
     def last_number(self, writer: str) -> int:
         """The writer's last batch that the rewritten parts account for, or -1."""
         return max(self.absorbed.get(writer, -1), self.upserted.get(writer, -1))
@@ -53,6 +70,7 @@ class Version:
             parts,
             self.absorbed | {batch.writer: batch.number for batch in sorted(absorbed)},
             self.upserted | {batch.writer: batch.number for batch in sorted(upserted)},
+            self.added,
         )
 
 
@@ -63,23 +81,33 @@ class Registration:
     partitions in use, so a single ``ALTER VIEW`` moves all readers from old files to new ones.
     """
 
-    def __init__(self, database: Database, name: str, files: BatchFolder) -> None:
+    def __init__(self, database: Database, name: str, files: BatchFolder, shown: Mapping[str, str]) -> None:
+        """``shown`` gives the aggregates of a view that merges the rows which agree in all other columns."""
         self.view = database.qualified(name)
-        self._spark = database.spark
+        self._spark, self._folder_of = database.spark, files.folder_of
         self._files = database.qualified(f"{name}_files")
-        self._columns = ", ".join(map(sql_name, files.schema.names))
+        columns = {column: sql_name(column) for column in files.schema.names} | dict(shown)
+        self._columns = ", ".join(f"{value} AS {sql_name(column)}" for column, value in columns.items())
+        self._grouping = " GROUP BY ALL" if shown else ""
         self._levels = [sql_name(level) for level in files.levels.names]
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._files} ({files.stored_schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(self._levels)}) LOCATION {sql_text(files.folder.path)}"
         )
-        registered = self._spark.table(self._files).schema.simpleString()
-        if registered != files.stored_schema.simpleString():
-            raise ValueError(f"{self.view} exists with other columns: {registered}")
+
+    def require_columns(self, stored: StructType, version: Version) -> None:
+        """Register the columns that the version has added, and fail if the others are not the stored ones."""
+        registered = self._spark.table(self._files).schema
+        if missing := [stored[column["name"]] for column in version.added if column["name"] not in registered.names]:
+            self._spark.sql(f"ALTER TABLE {self._files} ADD COLUMNS ({StructType(missing).toDDL()})")
+            registered = self._spark.table(self._files).schema
+        if registered.simpleString() != stored.simpleString():
+            raise ValueError(f"{self.view} exists with other columns: {registered.simpleString()}")
 
     def add(self, parts: list[Part]) -> None:
         if parts:
-            self._spark.sql(f"ALTER TABLE {self._files} ADD IF NOT EXISTS {' '.join(map(self._spec, parts))}")
+            located = (f"{self._spec(part)} LOCATION {sql_text(self._folder_of(part).path)}" for part in parts)
+            self._spark.sql(f"ALTER TABLE {self._files} ADD IF NOT EXISTS {' '.join(located)}")
 
     def drop(self, parts: list[Part]) -> None:
         """Forget parts. The table is external, so their files stay."""
@@ -96,7 +124,8 @@ class Registration:
             labels = ", ".join(sql_text("/".join(_level_values(part))) for part in version.parts)
             in_use += f" OR concat_ws('/', {', '.join(self._levels)}) IN ({labels})"
         verb = "ALTER VIEW" if self._spark.catalog.tableExists(self.view) else "CREATE VIEW IF NOT EXISTS"
-        self._spark.sql(f"{verb} {self.view} AS SELECT {self._columns} FROM {self._files} WHERE {in_use}")
+        rows = f"SELECT {self._columns} FROM {self._files} WHERE {in_use}{self._grouping}"
+        self._spark.sql(f"{verb} {self.view} AS {rows}")
 
     def _spec(self, part: Part) -> str:
         levels = (f"{level} = {sql_text(value)}" for level, value in zip(self._levels, _level_values(part)))

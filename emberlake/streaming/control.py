@@ -16,6 +16,9 @@ from emberlake.streaming.progress import ProgressLog
 
 POLL_SECONDS = 10
 
+# A stream that follows a table lists all that was appended since its start, so it is started anew now and then.
+BATCHES_PER_START = 100
+
 StreamStarter = Callable[[], StreamingQuery]
 
 
@@ -64,31 +67,38 @@ class StreamGroup:
 
     def __init__(self, *starters: StreamStarter) -> None:
         self.queries: list[StreamingQuery] = []
+        self._starters = starters
         with ExitStack() as started:
             for start in starters:
                 self.queries.append(start())
                 started.callback(self.queries[-1].stop)
-            self._running = started.pop_all()
+            started.pop_all()
 
     def catch_up(self) -> None:
         """Wait until all that has arrived so far has passed through every stream."""
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self, poll_seconds: float = POLL_SECONDS) -> None:
+    def wait(self, poll_seconds: float = POLL_SECONDS, batches_per_start: int = BATCHES_PER_START) -> None:
         """Block until any of the streams ends, and raise its failure if it had one."""
         logs = [ProgressLog(query) for query in self.queries]
         while all(query.isActive for query in self.queries):
             time.sleep(poll_seconds)
-            for log in logs:
-                log.write_new()
+            for place, start in enumerate(self._starters):
+                logs[place].write_new()
+                if logs[place].batch_count >= batches_per_start and self.queries[place].isActive:
+                    self.queries[place].stop()
+                    self.queries[place] = start()
+                    logs[place] = ProgressLog(self.queries[place])
         for query in self.queries:
             if failure := query.exception():
                 raise failure
 
     def stop(self) -> None:
         """Stop these streams, leaving the session's others alone."""
-        self._running.close()
+        with ExitStack() as stopping:
+            for query in self.queries:
+                stopping.callback(query.stop)
 
     def __enter__(self) -> StreamGroup:
         return self

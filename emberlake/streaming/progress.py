@@ -38,13 +38,13 @@ class ProgressLog:
     def __init__(self, query: StreamingQuery) -> None:
         self._query = query
         self._next_batch = 0
+        self.batch_count = 0
 
     def write_new(self) -> None:
         """Log the batches that have finished since the last call."""
-        if not logger.isEnabledFor(logging.INFO):
-            return
         for progress in self._query.recentProgress:
             # An idle stream reports too, under the number of the batch that it waits for.
             if progress.batchId >= self._next_batch and "addBatch" in progress.durationMs:
                 logger.info(json.dumps(batch_summary(progress)))
                 self._next_batch = progress.batchId + 1
+                self.batch_count += 1

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +14,22 @@ from emberlake.storage.table import Table
 from emberlake.streaming.control import StreamSettings
 from emberlake.streaming.sinks import for_each_batch
 
-KEY_BUCKETS = 8
+# After this many batches their changes are merged with each other, and after that many with the whole table.
+BATCHES_PER_MERGE = 30
+BATCHES_PER_FOLD = 30 * BATCHES_PER_MERGE
 
 
-def open_summary(database: Database, name: str, schema: str) -> Table:
-    """Create or open a table for a ``KeyedSummary``."""
-    return Table(database, name, f"{schema}, key_bucket int", partition_by="key_bucket")
-
-
-@dataclass(frozen=True)
 class KeyedSummary:
-    """Upserts new rows into a table of one row per ``key``.
+    """Upserts new rows into the table ``name``, which shows one row per ``key``.
 
-    ``reduce`` turns any rows of the table's shape into one row per key, and must give the same
-    result whether they come at once or in parts. The table is cut into ``buckets`` by the key's
-    hash, a number that is fixed once it has rows; a batch rewrites the buckets of its keys.
+    ``measures`` maps all other columns to SQL aggregates that give the same result at once or in
+    parts. A batch writes one row for each key that it touches, and the table's view merges those
+    with what was stored before.
     """
 
-    table: Table
-    key: str
-    reduce: Callable[[DataFrame], DataFrame]
-    buckets: int = KEY_BUCKETS
+    def __init__(self, database: Database, name: str, schema: str, key: str, measures: Mapping[str, str]) -> None:
+        self.table = Table(database, name, schema, merge=measures)
+        self._key, self._measures = key, measures
 
     def seed(self, history: DataFrame) -> None:
         """Add rows from before the stream began. Only the first call counts."""
@@ -43,14 +37,12 @@ class KeyedSummary:
 
     def merge(self, rows: DataFrame, batch: BatchId) -> bool:
         """Upsert one batch unless it is already in. Returns whether it was new."""
-        return self.table.upsert(
-            self._summarise(rows), lambda stored, new: self._summarise(stored.unionByName(new)), batch
-        )
+        changes = rows.groupBy(self._key).agg(*(F.expr(total).alias(name) for name, total in self._measures.items()))
+        is_new = self.table.append(changes, batch)
+        if (batch.number + 1) % BATCHES_PER_MERGE == 0:
+            self.table.compact([self._key], full=(batch.number + 1) % BATCHES_PER_FOLD == 0)
+        return is_new
 
     def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Upsert every batch of the stream."""
         return for_each_batch(stream, self.merge, settings)
-
-    def _summarise(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        return self.reduce(rows).withColumn("key_bucket", bucket)

@@ -7,12 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberlake.functions.times import DAY, HOUR
-from emberlake.plans.audit.monitors import start_error_windows, start_key_usage
+from emberlake.plans.audit.monitors import (
+    key_uses,
+    open_key_usage,
+    standard_rules,
+    start_error_windows,
+    start_findings,
+    start_key_usage,
+)
 from emberlake.plans.sensors import monitors
 from emberlake.plans.sensors.profile import PROFILE_TABLE, sensor_live_profile, start_live_profile
 from emberlake.plans.sensors.silver import enrich
 from emberlake.sources.schemas import LANDED_TABLES
+from emberlake.storage.batches import BatchId
 from emberlake.storage.versions import Registration
+from emberlake.streaming import summaries
 from emberlake.streaming.control import run_to_end
 from tests.support import START, Feed, assert_rows, at, crash, envelope, frame, payload, reading, rows_of
 
@@ -162,5 +171,33 @@ def test_key_usage_is_seeded_once_and_grows_with_each_run(spark, database, tmp_p
     history = frame(spark, [call(10), call(0, "key-b")], LANDED_TABLES["audit_records"])
     run = runner(records, database, "key_usage", lambda stream: start_key_usage(stream, database, history=history))
     run(call(20, service="compute"), call(5, None))
-    usage = run(call(5), call(20, service=None)).drop("key_bucket")
+    usage = run(call(5), call(20, service=None))
     assert_rows(usage, [("key-a", at(5), at(20), 4, 3, "compute"), ("key-b", at(0), at(0), 1, 0, "store")])
+
+
+def test_an_upsert_writes_only_the_keys_that_it_changes_until_they_are_folded_in(spark, database):
+    usage = open_key_usage(database)
+
+    def uses(keys):
+        return key_uses(frame(spark, [call(0, f"key-{key}") for key in keys], LANDED_TABLES["audit_records"]), True)
+
+    def rows_in_files():
+        return spark.read.parquet(*(path for path, _ in rows_of(usage.table.files()))).count()
+
+    usage.seed(uses(range(2000)))
+    assert [usage.merge(uses([*range(40)] * 2), BatchId("stream")) for _ in range(2)] == [True, False]
+    assert rows_in_files() == 2040
+    usage.merge(uses([0]), BatchId("stream", summaries.BATCHES_PER_FOLD - 1))
+    assert rows_in_files() == 2000
+    assert_rows(usage.table.read().groupBy("call_count").count(), [(4, 1), (3, 39), (1, 1960)])
+
+
+def test_a_finding_is_recorded_once_however_late_its_record_comes_again(spark, database, tmp_path):
+    records = Feed(spark, tmp_path, LANDED_TABLES["audit_records"])
+    run = runner(records, database, "findings", lambda stream: start_findings(stream, standard_rules(), database))
+    change = {"event_id": "a", "event_source": "journal.cloud.example", "read_only": False}
+    by_root = change | {"event_id": None, "user_identity": {"type": "Root"}}
+    run(change, change, change | {"event_id": "refused", "error_code": "AccessDenied"}, call(900 * DAY))
+    run(by_root, change)
+    findings = run(by_root).select("rule_name", "event_id")
+    assert_rows(findings, [("logging_change", "a"), ("logging_change", None), ("root_use", None)])

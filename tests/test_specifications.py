@@ -71,6 +71,7 @@ AUDIT_STATEMENTS = {
     "audit_role_chain_origin": "role_chain_origins",
     "audit_schema_drift": "undeclared_keys",
     "audit_stream_error_windows": "error_windows",
+    "audit_stream_findings": "findings",
     "audit_stream_key_usage": "key_usage",
     "audit_table_count": "table_shape",
     "audit_top_callers": "top_callers",

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,13 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlake.session import session_settings
-from emberlake.storage.batches import BatchId
+from emberlake.storage import batches
+from emberlake.storage.attach import attach, query_lake
+from emberlake.storage.batches import REWRITER, BatchId
 from emberlake.storage.catalog import Database, scan_folder
 from emberlake.storage.folders import ConcurrentWriteError
 from emberlake.storage.scratch import materialize, shared_folder
 from emberlake.storage.table import WRITERS_PER_PARTITION, Table
-from emberlake.storage.versions import REWRITER, Registration
-from emberlake.streaming.control import run_to_end
+from emberlake.storage.versions import Registration
+from emberlake.streaming.control import StreamGroup, run_to_end
 from emberlake.streaming.sinks import append_to_log
 from tests.support import assert_rows, at, crash, file_ranges, frame, rows_of
 
@@ -111,6 +114,50 @@ def test_a_follower_gets_every_row_once_across_a_compaction(spark, database, tab
     assert_rows(table.read(), up_to(40))
 
 
+def test_a_follower_lists_only_what_it_has_not_taken_and_misses_nothing(spark, database, table, monkeypatch):
+    monkeypatch.setattr(batches, "RELISTED_BATCHES", 1)
+    checkpoint = database.checkpoints / "received"
+    table.append(spark.range(30, 32), BatchId("writer", 19))
+    first = append_to_log(table.follow(checkpoint, max_bytes_per_batch=3000), database, "received")
+    run_to_end(first)
+    assert len(first.recentProgress) > 1
+
+    later = [("writer", 20), ("writer", 100), ("write", 0), ("writers", 0), ("wrote", 7)]
+    for number, batch in enumerate(later, 32):
+        table.append(spark.range(number, number + 1, 1, 1), BatchId(*batch))
+    run_to_end(append_to_log(table.follow(checkpoint), database, "listed"))
+    assert_rows(database.read("listed"), up_to(37)[32:])
+    run_to_end(append_to_log(table.follow(checkpoint), database, "received"))
+    assert_rows(database.read("received"), up_to(37))
+
+
+def test_a_service_starts_its_streams_anew_after_some_batches(database, table):
+    intervals = iter(["50 milliseconds", None])
+    with StreamGroup(lambda: append_to_log(table.follow(), database, "received", next(intervals))) as service:
+        service.wait(poll_seconds=0.1, batches_per_start=1)
+    assert_rows(database.read("received"), up_to(30))
+
+
+def test_a_read_by_path_shows_each_appended_row_once_after_compaction(database, table):
+    table.compact()
+    assert_rows(scan_folder(database.folder / "numbers").select("id"), up_to(30))
+
+
+def test_stored_tables_are_attached_from_their_folders_alone_without_any_write(spark, database, table):
+    def stored():
+        return {path: path.stat().st_mtime_ns for path in Path(urlparse(database.folder.path).path).rglob("*")}
+
+    table.compact()
+    table.append(spark.range(30, 32), table.next_batch("writer"))
+    Table(database, "empty", DAILY, "day")
+    run_to_end(append_to_log(table.follow(), database, "received"))
+    before, name = stored(), f"{database.name}_attached"
+    assert attach(spark, database.folder.path, name) == ["empty", "numbers", "received"]
+    assert_rows(query_lake(spark, database.folder.path, "FROM numbers JOIN received USING (id)", name), up_to(32))
+    assert spark.table(f"{name}.empty").dtypes == [("day", "date"), ("amount", "bigint")]
+    assert stored() == before and spark.catalog.currentDatabase() == "default"
+
+
 def test_retiring_names_only_superseded_folders_and_removes_none(spark, database, table):
     assert table.retire(retention_seconds=0) == []
     table.compact()
