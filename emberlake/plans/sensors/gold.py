@@ -17,11 +17,12 @@ from emberlake.plans.sensors.silver import enrich, sensor_enriched_history
 from emberlake.sources.landed import stream_landed
 from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database
-from emberlake.storage.scratch import scratch_database
-from emberlake.storage.table import Table
-from emberlake.streaming.clock import aggregate_windows, with_clock
+from emberlake.storage.checkpoints import committed_watermark
+from emberlake.storage.scratch import cached, scratch_database
+from emberlake.storage.table import TARGET_FILE_BYTES, Table
+from emberlake.streaming.clock import aggregate_windows, real_time, with_clock
 from emberlake.streaming.control import StreamSettings, run_to_end
-from emberlake.streaming.sinks import append_to
+from emberlake.streaming.sinks import append_to, for_each_batch
 
 WINDOW_KEY = ["window_start", "window_end", "device_id"]
 PLACE = ["name", "latitude", "longitude"]
@@ -84,6 +85,13 @@ def add_up_windows(stored: DataFrame, late: DataFrame) -> DataFrame:
     return totals.select("*", "_place.*", alert_share()).select(stored.columns)
 
 
+def fuller_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One gold row per window and device: the new one, unless the stored one covers more readings."""
+    parts = stored.withColumn("_rank", F.lit(0)).unionByName(new.withColumn("_rank", F.lit(1)))
+    fuller = F.max_by(F.struct(stored.columns), F.struct("event_no", "_rank"))
+    return parts.groupBy(WINDOW_KEY).agg(fuller.alias("row")).select("row.*")
+
+
 @dataclass(frozen=True)
 class Gold:
     """The gold table, partitioned by day. ``late_no`` counts the readings merged in afterwards."""
@@ -91,6 +99,9 @@ class Gold:
     # ``window_end`` follows ``window_start``. Naming it too would give time twice the device's weight.
     CLUSTER_BY: ClassVar = ("window_start", "device_id")
 
+    # No file spans two days, so lookups by device skip files only if each day has a few.
+    FILES_PER_DAY: ClassVar = 4
+
     table: Table
     database: Database
     windowing: Windowing
@@ -103,28 +114,46 @@ class Gold:
     def start(self, silver: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append each window once, when it ends the lateness allowance before the newest reading.
 
-        Its state is dropped then, and so are readings that still come for it.
+        Its state is dropped then, and so are readings that still come for it. Should a batch job have
+        stored the window before the stream first ran, the row with more readings stays.
         """
         windows = self._rows(without_fast_clocks(silver, self.windowing.max_clock_lead_seconds))
-        return append_to(windows, self.table, StreamSettings.of(self.database, "gold", interval))
+        settings = StreamSettings.of(self.database, "gold", interval)
+        if (stored_until := self._last_open_window_stored()) is None:
+            return append_to(windows, self.table, settings)
+
+        def reconcile(rows: DataFrame, batch: BatchId) -> bool:
+            with cached(rows):
+                if rows.where(F.unix_seconds("window_end") <= stored_until).count():
+                    return self.table.upsert(rows, fuller_windows, batch)
+                return self.table.append(rows, batch)
+
+        return for_each_batch(windows, reconcile, settings)
 
     def backfill(self, silver: DataFrame) -> None:
-        """Replace the table with all windows of these silver rows, however late they came."""
-        self.table.replace(self._rows(silver))
+        """Replace the table with all windows of these silver rows, however late they came.
 
-    def rebuild(self, silver: DataFrame, since: date | None = None) -> None:
-        """Recompute the published windows from the silver table, which restores readings dropped as late.
+        Once the stream has run, the windows that it has not closed are left to it.
+        """
+        if (closed := self.closed_until()) is None:
+            self.table.replace(self._rows(silver))
+        else:
+            self.table.replace(self._rows(silver.where(F.col("event_ts") < closed)), F.col("window_end") > closed)
+
+    def rebuild(self, silver: DataFrame, since: date | None = None, until: Column | None = None) -> None:
+        """Recompute the closed windows from the silver table, which restores readings dropped as late.
 
         With ``since``, earlier UTC days are neither read nor rewritten. Newer windows are left to
-        the stream, which may keep running.
+        the stream, which may keep running; if it does so in another session, pass as ``until`` what
+        ``closed_until`` gave before silver was read. Without a stream, stored windows count as closed.
         """
-        bounds = (F.unix_seconds(F.max(bound)) for bound in ("window_start", "window_end"))
-        last_start, last_end = self.table.read().agg(*bounds).first()
-        if last_end is None:
-            return
-        if last_end - last_start != self.windowing.seconds:
-            raise ValueError(f"the stored windows last {last_end - last_start} seconds, not {self.windowing.seconds}")
-        until = F.timestamp_seconds(F.lit(last_end))
+        width = F.unix_seconds("window_end") - F.unix_seconds("window_start")
+        for (seconds,) in self.table.read().select(width).take(1):
+            if seconds != self.windowing.seconds:
+                raise ValueError(f"the stored windows last {seconds} seconds, not {self.windowing.seconds}")
+        if until is None and (until := self.closed_until()) is None:
+            (last_end,) = self.table.read().agg(F.unix_seconds(F.max("window_end"))).first()
+            until = F.timestamp_seconds(F.lit(last_end).cast("long"))
         if since:
             # A window across midnight belongs to the day before, and must be left out whole.
             midnight = int(datetime.combine(since, time(), timezone.utc).timestamp())
@@ -139,15 +168,39 @@ class Gold:
     def merge_late(self, silver: DataFrame, delivery: str) -> None:
         """Add silver rows that the table has missed, once per ``delivery`` name.
 
-        Only the days in which they lie are rewritten.
+        Only the days in which they lie are rewritten. Rows of windows that the stream still holds
+        open are refused, as it would publish those windows a second time.
         """
+        closed = self.closed_until()
+        if closed is not None and not silver.where(F.col("event_ts") >= closed).isEmpty():
+            raise ValueError("some readings belong to windows that the stream has not closed; send them through it")
         late = self._rows(silver).withColumn("late_no", F.col("event_no"))
         self.table.upsert(late, add_up_windows, BatchId(f"late-{delivery}"))
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 1, full: bool = False) -> None:
+        """Cluster on window and device together, so that lookups by either skip files."""
+        self.table.compact(self.CLUSTER_BY, target_bytes, min_files, full, self.FILES_PER_DAY)
+
+    def closed_until(self) -> Column | None:
+        """Where the last window that the stream has closed ends, even an empty one; ``None`` if it never ran."""
+        watermark = committed_watermark(StreamSettings.of(self.database, "gold").checkpoint)
+        if watermark is None:
+            return None
+        return period_start(real_time(F.timestamp_millis(F.lit(watermark))), self.windowing.seconds)
+
     def dashboard(self) -> DataFrame:
         """The stored windows without their bookkeeping columns."""
         return self.table.read().select(DASHBOARD_COLUMNS)
 
+    def _last_open_window_stored(self) -> int | None:
+        """Where the last window ends that the table has although the stream has not closed it, in seconds."""
+        if not self.table.was_rewritten():
+            return None
+        stored, closed = self.table.read(), self.closed_until()
+        if closed is not None:
+            stored = stored.where((F.col("window_date") >= utc_date(closed)) & (F.col("window_end") > closed))
+        return stored.agg(F.unix_seconds(F.max("window_end"))).first()[0]
+
     def _rows(self, silver: DataFrame) -> DataFrame:
         windows = summarise_windows(silver, self.windowing.seconds, self.windowing.lateness_seconds)
         return windows.withColumns({"late_no": F.lit(0), "window_date": utc_date("window_start")})
@@ -194,6 +247,5 @@ def sensor_gold_cluster_time_device(spark: SparkSession, data_dir: str, min_file
     """Cluster the gold table on window and device together, and show which file holds each row."""
     gold = Gold.open(scratch_database(spark, "gold"))
     gold.backfill(sensor_enriched_history(spark, data_dir))
-    # No file spans two days, so lookups by device skip files only if each day has a few.
-    gold.table.compact(Gold.CLUSTER_BY, min_files=max(min_files, 4 * gold.table.partition_count()), full=True)
+    gold.compact(min_files=min_files, full=True)
     return gold.table.read().select(*WINDOW_KEY, "mean_temp", "event_no", F.input_file_name().alias("file_id"))

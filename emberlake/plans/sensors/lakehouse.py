@@ -14,7 +14,7 @@ from emberlake.plans.sensors.silver import Silver
 from emberlake.sources.landed import stream_landed
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
-from emberlake.storage.table import TARGET_FILE_BYTES
+from emberlake.storage.table import TARGET_FILE_BYTES, Table
 from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
 
 
@@ -22,16 +22,23 @@ class SensorLakehouse:
     """The three layers in one database.
 
     They meet only through their tables, and each stream has a checkpoint of its own, so any of them
-    can stop and resume without the others.
+    can stop and resume without the others. ``max_bytes_per_batch`` bounds what silver and gold take
+    of the layer before them at once.
     """
 
-    def __init__(self, database: Database, windowing: Windowing = MINUTE_WINDOWS, reject_nan: bool = False) -> None:
+    def __init__(
+        self,
+        database: Database,
+        windowing: Windowing = MINUTE_WINDOWS,
+        reject_nan: bool = False,
+        max_bytes_per_batch: int | None = None,
+    ) -> None:
         self.database = database
         # Downstream first: while the streams run elsewhere, a layer then shows all that the next was made from.
         self.gold = Gold.open(database, windowing)
         self.silver = Silver.open(database)
         self.bronze = Bronze.open(database)
-        self._reject_nan = reject_nan
+        self._reject_nan, self._max_bytes_per_batch = reject_nan, max_bytes_per_batch
 
     def run_once(self, messages: DataFrame, register: Register) -> None:
         """Take what is new in a stream of envelopes through all layers, then stop."""
@@ -48,17 +55,33 @@ class SensorLakehouse:
         """Merge and cluster what was appended since the last call. The streams may keep running."""
         self.bronze.table.compact(target_bytes=target_bytes, full=full)
         self.silver.table.compact(Silver.CLUSTER_BY, target_bytes, full=full)
-        self.gold.table.compact(Gold.CLUSTER_BY, target_bytes, full=full)
+        self.gold.compact(target_bytes, full=full)
+        self.bronze.table.note_taken(self.database.checkpoints / "silver")
+        self.silver.table.note_taken(self.database.checkpoints / "gold")
+
+    def recover_unmatched(self) -> None:
+        """Add to silver the readings of bronze whose sensors have been registered since they came.
+
+        Silver's stream is first run to its end, so this cannot be done while the service is up.
+        """
+        readings = self.bronze.table.snapshot()
+        run_to_end(self.silver.start(self.followed(self.bronze.table, by="silver")))
+        self.silver.recover(readings)
+
+    def followed(self, table: Table, by: str) -> DataFrame:
+        """A layer as the input of the stream with the name ``by``."""
+        return table.follow(self.database.checkpoints / by, self._max_bytes_per_batch)
 
     def rebuild_gold(self, since: date | None = None) -> None:
         """Restore the readings that gold dropped as late; see ``Gold.rebuild``."""
-        self.gold.rebuild(self.silver.table.read(), since)
+        until = self.gold.closed_until()
+        self.gold.rebuild(self.silver.table.snapshot(), since, until)
 
     def _streams(self, messages: DataFrame, interval: str | None) -> list[StreamStarter]:
         return [
             lambda: self.bronze.start(messages, interval, self._reject_nan),
-            lambda: self.silver.start(self.bronze.table.follow(), interval),
-            lambda: self.gold.start(self.silver.table.follow(), interval),
+            lambda: self.silver.start(self.followed(self.bronze.table, by="silver"), interval),
+            lambda: self.gold.start(self.followed(self.silver.table, by="gold"), interval),
         ]
 
 

@@ -14,6 +14,7 @@ from emberlake.operators.joins import lookup_chain
 from emberlake.plans.sensors.readings import is_too_cold, is_too_hot
 from emberlake.plans.sensors.register import LOCATIONS_TABLE, SENSORS_TABLE, Register, create_dimensions
 from emberlake.sources.landed import read_landed, stream_landed
+from emberlake.sources.schemas import READING
 from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import Database
 from emberlake.storage.scratch import scratch_database
@@ -50,7 +51,7 @@ def alerts_per_device(silver: DataFrame, *keys: Column | str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Silver:
-    """The silver table of a database that has the dimension tables."""
+    """The silver table of a database that has the dimension tables. ``recovered`` marks rows added afterwards."""
 
     CLUSTER_BY: ClassVar = ("event_ts",)
 
@@ -60,7 +61,7 @@ class Silver:
     @classmethod
     def open(cls, database: Database) -> Silver:
         """Create or open the table ``silver``."""
-        return cls(Table(database, "silver", SILVER_SCHEMA), database)
+        return cls(Table(database, "silver", f"{SILVER_SCHEMA}, recovered boolean"), database)
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Enrich a stream of readings into the table.
@@ -70,9 +71,24 @@ class Silver:
         """
         return for_each_batch(readings, self._store, StreamSettings.of(self.database, "silver", interval))
 
+    def recover(self, readings: DataFrame) -> None:
+        """Add those of ``readings`` that match the dimensions by now but are missing from the table.
+
+        The stream must have processed all of them, or it would add them again. Equal readings are
+        counted, so one is recovered even if its twin came after the sensor was registered.
+        """
+        # Taken first: of two recoveries at once, only one can then store its batch.
+        batch, columns = self.table.next_batch("recovery"), StructType.fromDDL(READING)
+        matching = self._enriched(readings).select(columns.names).to(columns)
+        missing = matching.exceptAll(self.table.snapshot().select(columns.names))
+        self.table.append(self._enriched(missing).withColumn("recovered", F.lit(True)), batch)
+
     def _store(self, readings: DataFrame, batch: BatchId) -> bool:
+        return self.table.append(self._enriched(readings).withColumn("recovered", F.lit(False)), batch)
+
+    def _enriched(self, readings: DataFrame) -> DataFrame:
         dimensions = {"device_id": self.database.read(SENSORS_TABLE), "l_id": self.database.read(LOCATIONS_TABLE)}
-        return self.table.append(with_alert_flags(lookup_chain(readings, dimensions)), batch)
+        return with_alert_flags(lookup_chain(readings, dimensions))
 
 
 def sensor_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +97,7 @@ def sensor_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     create_dimensions(database, Register.read(spark, data_dir))
     silver = Silver.open(database)
     run_to_end(silver.start(stream_landed(spark, data_dir, "sensor_readings")))
-    return silver.table.read().drop("arrival_ts")
+    return silver.table.read().drop("arrival_ts", "recovered")
 
 
 def sensor_enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import logging
 import math
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -163,6 +164,43 @@ def test_backfills_and_late_deliveries_can_be_repeated(spark, database, register
     )
 
 
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_a_backfill_beside_the_stream_doubles_no_window(spark, database, register, readings, stream_first):
+    gold = Gold.open(database)
+    readings.deliver(reading(1, 0, 60), reading(1, 600, 60))
+    landed = enrich(spark.read.parquet(readings.path), register)
+    if stream_first:
+        run_to_end(gold.start(enrich(readings.stream, register)))
+        with pytest.raises(ValueError, match="has not closed"):
+            gold.merge_late(landed, "too early")
+    gold.backfill(landed)
+    readings.deliver(reading(1, 601, 80), reading(1, 900, 70))
+    run_to_end(gold.start(enrich(readings.stream, register)))
+    assert_rows(windows(gold), [(at(0), 60.0, 1), (at(600), 70.0, 2)])
+
+
+def test_a_rebuild_adds_closed_windows_that_were_empty(database, register, bus):
+    lakehouse = SensorLakehouse(database)
+    for arrivals in ([message(1, 0, 60), message(2, 600, 70)], [message(3, 539, 80), message(4, 540, 90)]):
+        bus.deliver(*arrivals)
+        lakehouse.run_once(bus.stream, register)
+    lakehouse.rebuild_gold()
+    assert_rows(windows(lakehouse.gold), [(at(0), 60.0, 1), (at(480), 80.0, 1)])
+
+
+def test_readings_of_a_sensor_registered_later_are_recovered_once(database, register, bus):
+    lakehouse = SensorLakehouse(database)
+    bus.deliver(message(1, 0, 60), *[message(2, 0, "NaN", device=2)] * 2, message(3, 0, 70, device=404))
+    lakehouse.run_once(bus.stream, replace(register, sensors=register.sensors.where("device_id = 1")))
+    replace_dimension(database, SENSORS_TABLE, register.sensor_dimension())
+    bus.deliver(message(2, 0, "NaN", device=2))
+    run_to_end(lakehouse.bronze.start(bus.stream))
+    for _ in range(2):
+        lakehouse.recover_unmatched()
+    silver = lakehouse.silver.table.read().select("device_id", "recovered")
+    assert_rows(silver, [(1, False), (2, False), (2, True), (2, True)])
+
+
 def test_scheduled_runs_with_replay_and_compaction_between_them(spark, database, register, bus):
     def run():
         return run_sensor_job(bus.stream, register, database.folder.path, database.name)
