@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.operators.joins import lookup_few
 from emberlake.plans.audit.records import EVENT_SCHEMA, with_event_ts
 from emberlake.sources.landed import read_landed
 from emberlake.storage.batches import BatchId
 from emberlake.storage.catalog import scan_folder
-from emberlake.storage.scratch import scratch_database
+from emberlake.storage.scratch import materialize, scratch_database
 from emberlake.storage.table import Table
 
 
 def one_row_per_event(records: DataFrame) -> DataFrame:
     """Keep the newest whole copy of each ``event_id``, with the number of ``copies`` it stands for.
 
-    Records without an id cannot be told from one another and all stay. Copies are reduced where
-    they are read, so an event delivered a billion times does not pile up in one task.
+    Records without an id cannot be told from one another and all stay. The ids alone show which
+    events are repeated, and only their rows are shuffled. Copies are reduced where they are read, so
+    an event delivered a billion times does not pile up in one task.
     """
+    repeated = materialize(records.dropna(subset="event_id").groupBy("event_id").count().where("count > 1"))
     newest = F.max_by(F.struct(*records.columns), F.struct("event_version", "event_time", "event_name"))
-    identified = (
-        records.where(F.col("event_id").isNotNull())
+    merged = (
+        lookup_few(records, repeated, "event_id", "semi")
         .groupBy("event_id")
         .agg(newest.alias("kept"), F.count("*").alias("copies"))
         .select("kept.*", "copies")
     )
-    return identified.unionByName(records.where(F.col("event_id").isNull()).withColumn("copies", F.lit(1)))
+    return merged.unionByName(lookup_few(records, repeated, "event_id", "anti").withColumn("copies", F.lit(1)))
 
 
 def table_shape(rows: DataFrame, read_by: str) -> DataFrame:
