@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberlake.plans.audit.records import EVENT_SCHEMA, as_columns, parse_records, with_event_ts
+from emberlake.session import session_settings, shuffle_partitions
 from emberlake.sources.log_files import ALL_FOLDERS, stream_log_lines
-from emberlake.sources.schemas import AUDIT_RECORD
+from emberlake.sources.schemas import AUDIT_RECORD, json_paths
 from emberlake.storage.batches import BatchFolder
 from emberlake.storage.catalog import Database
 from emberlake.storage.folders import Folder
 from emberlake.storage.table import TARGET_FILE_BYTES, Table
+from emberlake.storage.versions import Version
 from emberlake.streaming.control import StreamSettings, run_to_end
 from emberlake.streaming.sinks import append_to
 
 EVENTS_TABLE = "events"
 
+# The entry in an added column's metadata that says where in a record its value lies.
+JSON_PATH = "json_path"
+
 
-def events_of(lines: DataFrame) -> DataFrame:
-    """One row per element of each ``line``'s ``Records``, with ``event_ts`` and all declared fields."""
+def events_of(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    """One row per element of each ``line``'s ``Records``: ``event_ts``, all declared fields and the added ones."""
     records = parse_records(F.col("line"), AUDIT_RECORD)
-    return with_event_ts(as_columns(lines.select(F.explode(records).alias("record"))))
+    added = {column.name: column.metadata[JSON_PATH] for column in schema if JSON_PATH in column.metadata}
+    if not added:
+        return with_event_ts(as_columns(lines.select(F.explode(records).alias("record"))))
+    others = parse_records(F.col("line"), json_paths(added.values()))
+    both = lines.select(F.inline(F.arrays_zip(records.alias("record"), others.alias("other"))))
+    values = (reduce(Column.getField, path.split("."), F.col("other")).alias(name) for name, path in added.items())
+    return with_event_ts(as_columns(both.select("record", *values)))
 
 
 def open_events(database: Database) -> Table:
@@ -47,10 +61,14 @@ def run_audit_job(
     ``<database>.events`` when the load has ended. With ``cluster``, what has been loaded since the
     last such run is then compacted by event time.
     """
-    events = events_of(stream_log_lines(spark, input_path, folders, max_files_per_batch))
-    loaded = BatchFolder(Folder.at(spark, output_path) / EVENTS_TABLE, EVENT_SCHEMA)
+    declared = BatchFolder(Folder.at(spark, output_path) / EVENTS_TABLE, EVENT_SCHEMA)
+    loaded = Version.latest(declared).widened(declared)
+    events = events_of(stream_log_lines(spark, input_path, folders, max_files_per_batch), loaded.schema)
     settings = StreamSettings(f"{database}_{EVENTS_TABLE}", Folder.at(spark, checkpoint_path))
-    run_to_end(append_to(events, loaded, settings))
+    # Spark would otherwise start a task for every file of a batch just to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    with session_settings(spark, listing):
+        run_to_end(append_to(events, loaded, settings))
 
     table = open_events(Database.create(spark, database, output_path))
     if cluster:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlake.sources.files import file_stream
+from emberlake.storage.checkpoints import source_file
 
 ALL_FOLDERS = "*/*/*/*"
 
@@ -20,3 +22,8 @@ def stream_log_lines(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.text(f"{path}/{folders}", lineSep="\n").toDF("line")
+
+
+def read_log_lines(spark: SparkSession, path: str, folders: str = ALL_FOLDERS) -> DataFrame:
+    """Each ``line`` of each ``file`` that is there now."""
+    return spark.read.text(f"{path}/{folders}", lineSep="\n").select(F.col("value").alias("line"), source_file())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
@@ -24,6 +25,16 @@ def json_object(*text_keys: str, **typed_keys: DataType) -> StructType:
     return StructType([StructField(key, data_type) for key, data_type in members.items()])
 
 
+def json_paths(paths: Iterable[str]) -> StructType:
+    """The nested struct that has a text member at each of the dotted paths."""
+    below: dict[str, list[str]] = {}
+    for key, _, rest in (path.partition(".") for path in paths):
+        below.setdefault(key, []).append(rest)
+    if any(any(rests) and not all(rests) for rests in below.values()):
+        raise ValueError("a key cannot be read both as text and as an object")
+    return json_object(**{key: json_paths(rests) if all(rests) else TEXT for key, rests in below.items()})
+
+
 def snake_case(name: str) -> str:
     """``sourceIPAddress`` becomes ``source_ip_address``."""
     return re.sub(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name).lower()

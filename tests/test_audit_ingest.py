@@ -7,9 +7,12 @@ import os
 import pytest
 
 from emberlake.plans.audit.flatten import map_entries
-from emberlake.plans.audit.ingest import load_status, run_audit_job
+from emberlake.plans.audit.ingest import load_status, open_events, run_audit_job
+from emberlake.plans.audit.upkeep import add_fields, archive_expired
+from emberlake.storage.table import Table
+from emberlake.storage.versions import Registration
 from tests.awkward import ODD_LINES
-from tests.support import assert_rows, at, rows_of
+from tests.support import assert_rows, at, crash, rows_of
 
 
 @pytest.fixture
@@ -96,3 +99,48 @@ def test_numbers_and_escapes_in_text_fields_stay_as_they_were_written(deliver, l
     events = load()
     assert_rows(events.select("event_id", "additional_event_data"), expected + [(None, None)] * len(values))
     assert_rows(map_entries(events).where("entry_key = 'a'").select("event_id", "entry_value"), expected)
+
+
+def test_added_fields_are_filled_from_the_loaded_files_and_by_later_loads(database, deliver, load, tmp_path):
+    def upgrade(**fields):
+        return add_fields(database, str(tmp_path / "logs"), str(tmp_path / "checkpoint"), fields)
+
+    twins = [document("twin", tlsDetails=details) for details in ({"version": "1.2"}, {"version": 1.3}, "flat", None)]
+    deliver("north/2025/03/04/a b.json", *twins, twins[0], document("other", userIdentity={"actingFor": {"id": 1}}))
+    narrow = load()
+    declared = rows_of(narrow)
+    deliver("north/2025/03/05/later.json", document("twin", tlsDetails={"version": "1.0"}))
+    table = upgrade(tls="tlsDetails.version", acting_for="userIdentity.actingFor")
+    assert_rows(table.read().drop("tls", "acting_for"), declared)
+    assert_rows(narrow, declared)
+    assert rows_of(upgrade(tls="tlsDetails.version").files()) == rows_of(table.files())
+    with pytest.raises(ValueError, match="event_id"):
+        upgrade(event_id="id")
+    expected = [("twin", version, None) for version in ("1.0", "1.2", "1.2", "1.3", None, None)]
+    assert_rows(load().select("event_id", "tls", "acting_for"), [*expected, ("other", None, '{"id":1}')])
+
+
+@pytest.mark.parametrize("dies", ["before the rewrite", "before the switch", "before the archive is published"])
+def test_interrupted_archiving_loses_and_doubles_nothing(spark, database, deliver, load, monkeypatch, dies):
+    old, new = (document(name, eventTime=f"2025-03-0{day}T00:00:00Z") for name, day in (("old", 3), ("new", 4)))
+    deliver("north/2025/03/04/a.json", old, old, new, document("timeless"))
+    load(cluster=False)
+    rewrite, show = Table._rewrite, Registration.show
+    failing_steps = {
+        "before the rewrite": (Table, "_rewrite", crash),
+        "before the switch": (Registration, "show", lambda own, shown: (crash if shown.number else show)(own, shown)),
+        "before the archive is published": (Table, "_rewrite", lambda *arguments: crash(rewrite(*arguments))),
+    }
+    with monkeypatch.context() as patch:
+        patch.setattr(*failing_steps[dies])
+        with pytest.raises(OSError, match="the job died"):
+            archive_expired(database, at(0))
+
+    archive = archive_expired(database, at(0))
+    live_files = rows_of(open_events(database).files())
+    archive_expired(database, at(0))
+    assert rows_of(open_events(database).files()) == live_files
+    assert spark.read.parquet(*(path for path, _ in live_files)).count() == 2
+    deliver("north/2025/03/05/b.json", old)
+    assert_rows(load().select("event_id"), [("new",), ("timeless",), ("old",)])
+    assert_rows(archive.read().select("event_id"), [("old",), ("old",)])
