@@ -6,28 +6,39 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.functions.times import DAY
 from emberlake.plans.audit.ingest import open_events, run_audit_job
-from emberlake.plans.audit.monitors import open_key_usage, start_error_windows, start_key_usage
+from emberlake.plans.audit.monitors import (
+    open_key_usage,
+    standard_rules,
+    start_error_windows,
+    start_findings,
+    start_key_usage,
+)
+from emberlake.plans.audit.upkeep import add_fields, archive_expired
 from emberlake.plans.queries import ready_made_queries
 from emberlake.plans.sensors import monitors
 from emberlake.plans.sensors.gold import MINUTE_WINDOWS, Windowing
 from emberlake.plans.sensors.lakehouse import SensorLakehouse
 from emberlake.plans.sensors.profile import open_profile, start_live_profile
-from emberlake.plans.sensors.register import Register, replace_dimension
+from emberlake.plans.sensors.register import LOCATIONS_TABLE, SENSORS_TABLE, Register, replace_dimension
 from emberlake.session import build_session
 from emberlake.sources.bus import stream_messages, stream_new_messages
 from emberlake.sources.log_files import ALL_FOLDERS
+from emberlake.storage.attach import query_lake
 from emberlake.storage.catalog import Database
 from emberlake.storage.table import RETENTION_SECONDS, Table
 from emberlake.streaming.control import StreamGroup, StreamStarter, run_to_end
 
 _REGISTER_HELP = "folder of the sensors, sensor_types and locations tables"
 _INTERVAL_HELP = "time between batches; without it the streams catch up and end"
+_BATCH_BYTES_HELP = "read a backlog in batches of this size"
+_OUTPUT_HELP = "new Parquet folder for the result; without it the first rows are shown"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,14 +70,15 @@ def sensors_monitor(options: Namespace) -> None:
     spark, lakehouse = _session(options), _lakehouse(options)
     messages = stream_messages(spark, options.bus, options.max_bytes_per_batch)
     register, database, interval = Register.read(spark, options.register), lakehouse.database, options.interval
-    bronze, silver = lakehouse.bronze.table.follow(), lakehouse.silver.table.follow()
+    bronze, silver = (partial(lakehouse.followed, layer.table) for layer in (lakehouse.bronze, lakehouse.silver))
+    guard = {"max_clock_lead_seconds": options.max_clock_lead_seconds}
     starters = (
         lambda: start_live_profile(messages, database, interval),
-        lambda: monitors.start_fault_context(messages, database, interval),
-        lambda: monitors.start_dedup(bronze, database, interval),
-        lambda: monitors.start_device_states(bronze, register, database, interval),
-        lambda: monitors.start_offline_alerts(bronze, database, interval),
-        lambda: monitors.start_location_alarms(silver, database, interval),
+        lambda: monitors.start_fault_context(messages, database, interval, **guard),
+        lambda: monitors.start_dedup(bronze(by="distinct_readings"), database, interval, **guard),
+        lambda: monitors.start_device_states(bronze(by="device_states"), register, database, interval),
+        lambda: monitors.start_offline_alerts(bronze(by="offline_alerts"), database, interval, **guard),
+        lambda: monitors.start_location_alarms(silver(by="location_alarms"), database, interval, **guard),
     )
     _run_monitors(options, starters)
 
@@ -83,6 +95,14 @@ def sensors_replay(options: Namespace) -> None:
     _lakehouse(options).bronze.replay_errors()
 
 
+def sensors_recover(options: Namespace) -> None:
+    """Add to silver the earlier readings of sensors that have been registered since."""
+    lakehouse = _lakehouse(options)
+    for name in (SENSORS_TABLE, LOCATIONS_TABLE):
+        Table.stored(lakehouse.database, name)
+    lakehouse.recover_unmatched()
+
+
 def sensors_rebuild(options: Namespace) -> None:
     """Recompute published gold windows from silver, late readings included."""
     _lakehouse(options).rebuild_gold(options.since)
@@ -97,7 +117,7 @@ def sensors_retire(options: Namespace) -> None:
     """Unregister the superseded folders of the layers and monitors, and print them for removal."""
     lakehouse = _lakehouse(options)
     layers = (layer.table for layer in (lakehouse.bronze, lakehouse.silver, lakehouse.gold))
-    _retire(options, *layers, open_profile(lakehouse.database), monitors.open_device_states(lakehouse.database))
+    _retire(options, *layers, open_profile(lakehouse.database), monitors.open_device_states(lakehouse.database).table)
 
 
 def audit_load(options: Namespace) -> None:
@@ -114,20 +134,39 @@ def audit_load(options: Namespace) -> None:
 
 
 def audit_monitor(options: Namespace) -> None:
-    """Follow the events table into hourly failure counts and each access key's usage."""
+    """Follow the events table into hourly failure counts, each access key's usage, and findings."""
     database = _database(options)
-    events = open_events(database).follow()
+
+    def events(by: str) -> DataFrame:
+        return open_events(database).follow(database.checkpoints / by, options.max_bytes_per_batch)
+
     starters = (
-        lambda: start_error_windows(events, database, options.interval),
-        lambda: start_key_usage(events, database, options.interval),
+        lambda: start_error_windows(events(by="error_windows"), database, options.interval),
+        lambda: start_key_usage(events(by="key_usage"), database, options.interval),
+        lambda: start_findings(events(by="findings"), standard_rules(), database, options.interval),
     )
     _run_monitors(options, starters)
 
 
+def audit_add_fields(options: Namespace) -> None:
+    """Add fields to the events table, and fill them for the loaded records from their files."""
+    add_fields(_database(options), options.logs, options.checkpoint, dict(options.field))
+
+
+def audit_archive(options: Namespace) -> None:
+    """Move the events that are past their retention time to the archive table."""
+    archive_expired(_database(options), datetime.now(timezone.utc) - timedelta(days=options.keep_days))
+
+
 def audit_retire(options: Namespace) -> None:
     """Unregister the superseded folders of the events and key usage, and print them for removal."""
     database = _database(options)
-    _retire(options, open_events(database), open_key_usage(database))
+    _retire(options, open_events(database), open_key_usage(database).table)
+
+
+def sql(options: Namespace) -> None:
+    """Attach the tables below a base folder and run a SQL query on them."""
+    _deliver(query_lake(_session(options), options.base, options.statement, options.database), options)
 
 
 def list_queries(_options: Namespace) -> None:
@@ -138,11 +177,7 @@ def list_queries(_options: Namespace) -> None:
 
 def run_query(options: Namespace) -> None:
     """Run a ready-made query on a folder of landed tables."""
-    result = ready_made_queries()[options.name](_session(options), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(ready_made_queries()[options.name](_session(options), options.data), options)
 
 
 def build_parser() -> ArgumentParser:
@@ -163,23 +198,31 @@ def build_parser() -> ArgumentParser:
     add(sensors_monitor, sensors, bus).add_argument("--interval", help=_INTERVAL_HELP)
     add(sensors_update_register, sensors).add_argument("--register", required=True, help=_REGISTER_HELP)
     add(sensors_replay, sensors)
+    add(sensors_recover, sensors)
     add(sensors_rebuild, sensors).add_argument("--since", type=date.fromisoformat, help="first UTC day to rebuild")
     add(sensors_compact, sensors).add_argument("--full", action="store_true", help="rewrite compacted files too")
     add(sensors_retire, sensors, _retention_options())
 
-    load = add(audit_load, audit)
-    load.add_argument("--logs", required=True, help="folder above region/year/month/day")
-    load.add_argument("--checkpoint", required=True, help="folder that remembers which files were loaded")
+    load = add(audit_load, audit, _log_options())
     load.add_argument("--folders", default=ALL_FOLDERS, help="pattern that narrows the listing, as */2025/03/*")
     load.add_argument("--max-files-per-batch", type=int, help="load a backlog in batches of this many files")
-    add(audit_monitor, audit).add_argument("--interval", help=_INTERVAL_HELP)
+    monitor = add(audit_monitor, audit)
+    monitor.add_argument("--interval", help=_INTERVAL_HELP)
+    monitor.add_argument("--max-bytes-per-batch", type=int, help=_BATCH_BYTES_HELP)
+    add(audit_add_fields, audit, _log_options()).add_argument(
+        "--field", nargs=2, action="append", required=True, metavar=("COLUMN", "PATH"), help="as tls tlsDetails.version"
+    )
+    add(audit_archive, audit).add_argument("--keep-days", type=float, required=True, help="how long events stay live")
     add(audit_retire, audit, _retention_options())
 
+    statement = add(sql, _database_options("lake"))
+    statement.add_argument("statement", help="a query that names the tables directly, as SELECT * FROM gold")
+    statement.add_argument("--output", help=_OUTPUT_HELP)
     add(list_queries)
     query = add(run_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="a name from list-queries")
     query.add_argument("--data", required=True, help="folder of the landed tables")
-    query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 
@@ -205,7 +248,14 @@ def _bus_options() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--bus", required=True, help="folder in which Parquet files of envelopes land")
     shared.add_argument("--register", required=True, help=_REGISTER_HELP)
-    shared.add_argument("--max-bytes-per-batch", type=int, help="read a backlog in batches of this size")
+    shared.add_argument("--max-bytes-per-batch", type=int, help=_BATCH_BYTES_HELP)
+    return shared
+
+
+def _log_options() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--logs", required=True, help="folder above region/year/month/day")
+    shared.add_argument("--checkpoint", required=True, help="folder that remembers which files were loaded")
     return shared
 
 
@@ -216,6 +266,13 @@ def _retention_options() -> ArgumentParser:
     return shared
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def _run_monitors(options: Namespace, starters: Iterable[StreamStarter]) -> None:
     with StreamGroup(*starters) as streams:
         if options.interval:
@@ -241,4 +298,4 @@ def _database(options: Namespace) -> Database:
 
 def _lakehouse(options: Namespace) -> SensorLakehouse:
     windowing = Windowing(options.window_seconds, options.lateness_seconds, options.max_clock_lead_seconds)
-    return SensorLakehouse(_database(options), windowing, options.reject_nan)
+    return SensorLakehouse(_database(options), windowing, options.reject_nan, vars(options).get("max_bytes_per_batch"))

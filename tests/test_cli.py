@@ -33,6 +33,7 @@ def test_the_sensor_job_and_its_upkeep(database, bus, awkward_dir, capsys):
     bus.deliver(envelope(1, payload(1, 0, 60)), envelope(2, payload(1, 1, "80")), envelope(3, payload(1, 200, 70)))
     for command in (run, ["sensors-replay", *lake], run, ["sensors-rebuild", *lake, "--since", "2025-03-04"]):
         main(command)
+    main(["sensors-recover", *lake])
     main(["sensors-compact", *lake])
     main(["sensors-retire", *lake, "--retention-days", "0"])
     assert_rows(database.read("gold").select("window_end", "mean_temp", "event_no"), [(at(30), 70.0, 2)])
@@ -78,3 +79,16 @@ def test_the_audit_job_and_its_upkeep(database, tmp_path, capsys):
     assert_rows(database.read("key_usage").select("access_key_id", "last_ts"), [("key-a", at(0))])
     assert_rows(database.read("events").select("event_id"), [("a",)])
     assert len(capsys.readouterr().out.splitlines()) == 1
+
+
+def test_audit_fields_are_added_archived_and_queried_from_another_database(database, tmp_path, capsys):
+    day = tmp_path / "logs/north/2025/03/04"
+    day.mkdir(parents=True)
+    (day / "a.json").write_text(json.dumps({"Records": [{"eventTime": "2025-03-04T00:00:00Z", "kind": "unusual"}]}))
+    lake = ["--base", database.folder.path, "--database", database.name]
+    logs = ["--logs", str(tmp_path / "logs"), "--checkpoint", str(tmp_path / "checkpoint")]
+    main(["audit-load", *lake, *logs])
+    main(["audit-add-fields", *lake, *logs, "--field", "kind", "kind"])
+    main(["audit-archive", *lake, "--keep-days", "30"])
+    main(["sql", *lake[:3], f"{database.name}_attached", "SELECT kind FROM archived_events"])
+    assert "|unusual|" in capsys.readouterr().out
