@@ -1,28 +1,30 @@
 """Queries with no single right answer, held to error bounds, held-out accuracy or brute force."""
 
 import math
-import os
 import statistics
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
-from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import DAY, HOUR
+from emberlake.functions.network import in_networks
+from emberlake.functions.times import DAY, HOUR, utc_date
 from emberlake.plans.audit.activity import audit_distinct_approx, service_reach
 from emberlake.plans.audit.anomalies import audit_behaviour_outliers, behaviour_outliers, day_surprises
+from emberlake.plans.audit.records import records_in_files, timed, with_caller
 from emberlake.plans.audit.tables import audit_table_preview
+from emberlake.plans.audit.threats import SUSPECT_NETWORKS
 from emberlake.plans.sensors import bands, models
 from emberlake.plans.sensors.peers import pair_correlations
 from emberlake.plans.sensors.register import Register
 from emberlake.plans.specifications import specification
 from emberlake.sources.landed import read_landed
 from emberlake.sources.schemas import LANDED_TABLES, READING
+from emberlake.storage.scratch import materialize
 from tests.brute_force import clip, grouped
 from tests.support import assert_matches_sql, assert_rows, at, frame, reading, rows_of, sql_rows
 
@@ -176,14 +178,21 @@ def test_a_taken_over_account_ranks_first_even_beside_a_noisy_one(spark):
     assert_rows(ranked.where("outlier_rank = 1").select("principal_id", "event_date"), [("b", at(9 * DAY).date())])
 
 
-def test_most_top_ranks_go_to_days_with_calls_from_suspect_networks(spark):
-    larger_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def test_most_top_ranks_go_to_days_with_calls_from_suspect_networks(spark, larger_sample_dir):
     statement = "FROM {{incident_timeline}} SELECT principal_id, event_ts::DATE WHERE from_suspect"
-    incidents = set(sql_rows("audit", statement, larger_dir))
-    top = audit_behaviour_outliers(spark, larger_dir).where(F.col("outlier_rank") <= len(incidents))
+    incidents = set(sql_rows("audit", statement, larger_sample_dir))
+    top = audit_behaviour_outliers(spark, larger_sample_dir).where(F.col("outlier_rank") <= len(incidents))
     assert len(incidents.intersection(rows_of(top.select("principal_id", "event_date")))) > len(incidents) / 2
 
 
+def test_suspect_days_rank_high_also_in_a_month_that_the_score_was_not_tuned_on(spark, larger_sample_dir):
+    delivered = materialize(records_in_files(read_landed(spark, larger_sample_dir, "audit_files")))
+    suspect = timed(with_caller(delivered)).where(in_networks(F.col("source_ip_address"), SUSPECT_NETWORKS))
+    incidents = set(rows_of(suspect.select("principal_id", utc_date("event_ts"))))
+    ranked = rows_of(behaviour_outliers(delivered).select("outlier_rank", "principal_id", "event_date"))
+    assert statistics.median(rank for rank, *day in ranked if tuple(day) in incidents) < 0.1 * len(ranked)
+
+
 def test_the_preview_shows_twenty_stored_rows(spark, data_dir):
     preview = audit_table_preview(spark, data_dir)
     stored = Counter(sql_rows("audit", "FROM {{records}} SELECT " + ", ".join(preview.columns), data_dir))
