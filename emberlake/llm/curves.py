@@ -54,7 +54,7 @@ class Curves:
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """How far along the curve each column of grid coordinates lies; Skilling, "Programming the Hilbert curve" (2004)."""
+    """How far along the curve each column of grid coordinates lies, by the method of Skilling (2004)."""
     axes = cells.copy(order="C")
     for bit in range(bits - 1, 0, -1):
         lower_bits = (1 << bit) - 1

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm.documents import KEY, keyed_rows, keyed_texts
-from emberlake.llm.tasks import Columns, map_groups, map_texts
+from emberlake.llm.tasks import Columns, columns_of, map_groups, map_texts
 from emberlake.operators.joins import lookup
 from emberlake.operators.ranking import with_rank
 from emberlake.storage.scratch import materialize
@@ -172,4 +172,4 @@ def _decide_block(block: pa.Table) -> Columns:
     chances = fly(block["chance"].to_numpy(), rows, words, np.random.default_rng(abs(block["lot"][0].as_py())))
     if block["blocks"][0].as_py() == 1:
         chances = land(chances, rows, words)
-    return {**dict(zip(block.column_names, block.columns)), "chance": np.abs(chances)}
+    return {**columns_of(block), "chance": np.abs(chances)}

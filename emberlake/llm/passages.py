@@ -131,7 +131,8 @@ def _repeated_spans(texts: DataFrame, sampling: Sampling) -> DataFrame:
     wanted = materialize(lookup_few(heads, buckets, "head").groupBy("key").agg(F.collect_set(bucket).alias("buckets")))
 
     schema = f"{KEY}, head bigint, pieces bigint, position int, before int, words array<int>"
-    suffixes = map_texts(lookup_few(texts, wanted, "key"), partial(_fetch_suffixes, sampling), schema)
+    fetch = partial(_fetch_suffixes, sampling)
+    suffixes = map_texts(lookup_few(texts, wanted, "key"), fetch, schema, once_per_key=True)
     parts = part_count(texts.sparkSession, total or 0, SUFFIXES_PER_PART)
     piece = F.pmod(F.xxhash64("key", "position"), "pieces")
     dealt = suffixes.withColumn("part", F.pmod(F.xxhash64("head", piece), F.lit(parts)))

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.storage.scratch import materialize
+
 # With up to the root of the row count in blocks, the matrix has no more cells than the table has rows.
 MAX_BLOCK_BITS = 16
 
@@ -30,17 +32,21 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
     All randomness is a hash of ``seed`` and the ``key`` columns, so neither reruns, retried tasks
     nor the layout of the input change the result. ``rows`` is read three times, twice only its keys.
 
-    Every row gets a place of its own, whatever it holds. Rows with equal or null keys start from one
-    block and may swap places between runs, so the key should tell most rows apart. Columns named
-    ``shard`` or ``slot`` are replaced, and an empty table gives an empty one.
+    Every row gets a place of its own, whatever it holds, and null is a key like any other. If keys
+    repeat, the rows are first stored with a number each, so that copies part at random however many
+    they are; the order then depends on the input's layout. Columns named ``shard`` or ``slot`` are
+    replaced, and an empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("there must be a shard")
-    total = rows.count()
+    per_key = rows.groupBy(F.struct(*key).alias("key")).count()
+    total, distinct_keys = per_key.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     block_bits = min(math.isqrt(max(total, 1)).bit_length() - 1, MAX_BLOCK_BITS)
     segments = _Segments(total, shards, per_shard=max(1, (1 << block_bits) // shards))
 
     drawn = rows.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *key).alias("lot"))
+    if distinct_keys < total:
+        drawn = materialize(drawn.withColumn("lot", F.xxhash64("lot", F.monotonically_increasing_id())))
     drawn = drawn.withColumn("block", F.pmod("lot", F.lit(1 << block_bits)))
     matrix = _communication_matrix(drawn, block_bits, segments, seed)
 

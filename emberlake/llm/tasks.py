@@ -8,6 +8,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -43,16 +44,21 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[Texts, pa.Table], Columns], schema: str, batch_bytes: int = BATCH_BYTES
+    rows: DataFrame,
+    compute: Callable[[Texts, pa.Table], Columns],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
+    once_per_key: bool = False,
 ) -> DataFrame:
     """Call ``compute`` on batches with about ``batch_bytes`` in their column ``text``.
 
-    Columns of ``schema`` that it does not return are passed through from the input.
+    Columns of ``schema`` that it does not return are passed through from the input. With
+    ``once_per_key`` a task skips rows whose ``key`` it has seen, so a flood of one row costs one per task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches_by_bytes(batches, batch_bytes):
-            yield {**dict(zip(batch.column_names, batch.columns)), **compute(Texts.of(batch["text"]), batch)}
+        for batch in batches_by_bytes(_first_of_each_key(batches) if once_per_key else batches, batch_bytes):
+            yield {**columns_of(batch), **compute(Texts.of(batch["text"]), batch)}
 
     return map_batches(rows, run, schema)
 
@@ -118,6 +124,17 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy(zero_copy_only=False)
 
 
+def columns_of(table: pa.Table) -> Columns:
+    return dict(zip(table.column_names, table.columns))
+
+
+def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_rows, numbers = {}, count()
+    for batch in batches:
+        keys = zip(*(field.to_pylist() for field in batch["key"].flatten()))
+        yield batch.filter([first_rows.setdefault(key, row) == row for key, row in zip(keys, numbers)])
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     """See to it that the executors can import this library, and translate the schema of a result."""
     if spark.sparkContext not in _equipped_contexts:

@@ -17,7 +17,8 @@ from emberlake.operators.joins import lookup, measured
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A short list of ``(host, path, verdict)`` as a table."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<host: string, path: string, verdict: string>>")))
+    typed = rows.cast("array<struct<host: string, path: string, verdict: string>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(typed))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4) -> DataFrame:

@@ -39,7 +39,8 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark, any_size):
     sound = numbered((prose(number, 60 + 9 * number) for number in range(45)), None, None)
     sound += numbered(tables(30), None, "tables", first=100)
     sound += [(200 + number, prose(("small", number), 90), "de", f"site{number}") for number in range(25)]
-    junk = numbered([*tables(14), prose("loud", 99).upper()], None, None, first=300) + numbered(tables(1), "de", first=400)
+    junk = numbered([*tables(14), prose("loud", 99).upper()], None, None, first=300)
+    junk += numbered(tables(1), "de", first=400)
     assert_rows(drop_low_quality(documents(spark, sound + junk)).select("doc_id"), [row[:1] for row in sound])
 
 

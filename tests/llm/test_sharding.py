@@ -44,6 +44,12 @@ def test_the_order_is_random_and_depends_only_on_keys_and_seed(spark):
         assert 0.85 < ((counts - expected) ** 2 / expected).sum() / (127 * 9) < 1.15
 
 
+def test_copies_of_one_row_are_parted_at_random(spark):
+    shuffled = shuffle_into_shards(spark.range(4000).select((F.col("id") % 2000).alias("doc_id")), 10)
+    together = shuffled.groupBy("doc_id", "shard").count().where("count = 2").count()
+    assert together == pytest.approx(200, abs=50)
+
+
 def test_draws_follow_the_hypergeometric_distribution(spark):
     def draws(count, *urn):
         drawn = hypergeometric(*(F.lit(size).cast("long") for size in urn), F.col("id"))

@@ -14,7 +14,8 @@ from emberlake.llm.tokens import Encoder, Vocabulary, count_tokens
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import assert_rows, plan_of
 
-FRAGMENTS = [*"  \n\n\t\r\u00a0\u2003\u3000\u0085▁aZ7.'é語🙂\u0301Σ", "'s", "word", "<s>", "<|endoftext|>", "    "]
+FRAGMENTS = [*"  \n\n\t\r\u00a0\u2003\u3000\u0085▁aZ7.'é語🙂\u0301Σ", "'s", "word", "<s>", "<|endoftext|>"]
+FRAGMENTS += ["    "]
 
 
 def counted(rows):

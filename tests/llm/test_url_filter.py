@@ -14,7 +14,8 @@ RULES = [*URL_RULES, ("a.net", "/e", "allow"), ("example.com", "/en/", "allow"),
 RULES += [(f"host{number}.org", "/en/1", "allow") for number in range(300)]
 HOSTS = ["com", "Example.COM", "notexample.com", "www.example.com", "a.www.example.com", "a.net", "É.net", "host7.org"]
 HOSTS += ["example.com:80", "example.com.", "", "." * 500 + "net"]
-TAILS = ["", "/", "/en", "/en/", "/EN/", "/en/1?x=/fr/", "/es/#a", "?/en/", "#/en/", "/fr/\n" + "a/" * 999, "/x://net/es/"]
+TAILS = ["", "/", "/en", "/en/", "/EN/", "/en/1?x=/fr/", "/es/#a", "?/en/", "#/en/", "/x://net/es/"]
+TAILS += ["/fr/\n" + "a/" * 999]
 URLS = [None, "", "example.com/en/", "://", *(f"https://{host}{tail}" for host, tail in product(HOSTS, TAILS))]
 
 
@@ -34,7 +35,8 @@ def judged(url):
 def test_the_longest_fitting_rule_wins(spark, any_size, prefix_bytes):
     rows = [(None if number % 9 == 0 else number, url, "old") for number, url in enumerate(URLS)] * 2
     pages = with_clashing_columns(frame(spark, rows, "page_id bigint, url string, verdict string"))
-    rules = frame(spark, [*RULES, (None, "/", "block"), ("com", "/en", None)], "host string, path string, verdict string")
+    ignored = [(None, "/", "block"), ("com", "/en", None)]
+    rules = frame(spark, RULES + ignored, "host string, path string, verdict string")
     result = judge_urls(pages, rules, prefix_bytes=prefix_bytes)
     assert_rows(result, [(number, url, *["extra"] * len(CLASHING_NAMES), *judged(url)) for number, url, _ in rows])
 
