@@ -16,13 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.llm.hypergeometric import multivariate_hypergeometric
 from emberlake.storage.scratch import materialize
 
 # With up to the root of the row count in blocks, the matrix has no more cells than the table has rows.
 MAX_BLOCK_BITS = 16
 
-# Counts further from their mean than this many standard deviations, plus the margin, have a chance below 1e-17.
-_DEVIATIONS, _MARGIN = 9, 20
+# The rows of the matrix double at each level, and are spread over tasks this often.
 _LEVELS_PER_SHUFFLE = 5
 
 
@@ -67,33 +67,6 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
     )
 
 
-def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:
-    """How many good items are among ``draws`` taken without replacement.
-
-    Each possible count gets its log probability plus Gumbel noise, and the highest wins.
-    """
-    total = F.greatest(good + bad, F.lit(1))
-    mean = draws * (good / total)
-    reach = _DEVIATIONS * F.sqrt(mean * (bad / total) * (1 - draws / total)) + _MARGIN
-    lowest = F.greatest(draws - bad, F.floor(mean - reach), F.lit(0))
-    highest = F.least(good, draws, F.ceil(mean + reach))
-
-    def state(log_weight: Column, winner: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), winner.alias("winner"))
-
-    def entry(score: Column, count: Column) -> Column:
-        return F.struct(score.alias("score"), count.alias("count"))
-
-    def compete(so_far: Column, count: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(seed, count), 12) + 0.5) / float(1 << 52)
-        own = entry(so_far["log_weight"] - F.log(-F.log(uniform)), count)
-        next_over_own = (good - count) / (count + 1) * (draws - count) / (bad - draws + count + 1)
-        return state(so_far["log_weight"] + F.log(next_over_own), F.greatest(so_far["winner"], own))
-
-    start = state(F.lit(0.0), entry(F.lit(-math.inf), lowest))
-    return F.aggregate(F.sequence(lowest, highest), start, compete)["winner"]["count"]
-
-
 @dataclass(frozen=True)
 class _Segments:
     """Every shard is cut into ``per_shard`` runs of slots, so that no task orders a whole shard."""
@@ -137,7 +110,8 @@ def _communication_matrix(drawn: DataFrame, block_bits: int, segments: _Segments
     half = F.shiftright(F.size("sizes"), 1)
     first, second = F.slice("sizes", 1, half), F.slice("sizes", half + 1, half)
     first_rows = F.aggregate(first, F.lit(0).cast("long"), lambda rows, size: rows + size)
-    taken = _draw_from_segments(F.col("starts"), segments.bits, first_rows, F.xxhash64(F.lit(seed), "block", half))
+    own_seed = F.xxhash64(F.lit(seed), "block", half)
+    taken = multivariate_hypergeometric(F.col("starts"), segments.bits, first_rows, own_seed)
     left = F.zip_with("starts", "taken", lambda whole, part: whole - part)
     both = F.array(
         F.struct("block", first.alias("sizes"), F.col("taken").alias("starts")),
@@ -148,20 +122,3 @@ def _communication_matrix(drawn: DataFrame, block_bits: int, segments: _Segments
             halves = halves.repartition(min(1 << level, 4096), "block")
         halves = halves.withColumn("taken", taken).select(F.inline(both))
     return halves.select("block", "starts")
-
-
-def _draw_from_segments(starts: Column, bits: int, draws: Column, seed: Column) -> Column:
-    """A multivariate hypergeometric draw, by halving. Sizes and result are both running totals from 0."""
-
-    def refine(taken: Column, width: Column) -> Column:
-        def with_middle(before: Column, place: Column) -> Column:
-            low, middle, high = (starts[(2 * place + step) * width] for step in range(3))
-            share = hypergeometric(
-                middle - low, high - middle, taken[place + 1] - before, F.xxhash64(seed, width, place)
-            )
-            return F.when(place + 1 < F.size(taken), F.array(before, before + share)).otherwise(F.array(before))
-
-        return F.flatten(F.transform(taken, with_middle))
-
-    widths = F.lit([1 << bit for bit in reversed(range(bits))]).cast("array<int>")
-    return F.aggregate(widths, F.array(F.lit(0).cast("long"), draws), refine)

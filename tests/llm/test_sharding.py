@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emberlake.llm.hypergeometric import hypergeometric
 from emberlake.llm.queries import shuffled_shards
-from emberlake.llm.sharding import hypergeometric, shuffle_into_shards
+from emberlake.llm.sharding import shuffle_into_shards
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -57,6 +58,7 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
     for good, seen in Counter(draws(20_000, 7, 4, 6)).items():
         assert seen / 20_000 == pytest.approx(math.comb(7, good) * math.comb(4, 6 - good) / math.comb(11, 6), abs=0.012)
+    assert np.mean(draws(20_000, 1, 99, 5)) == pytest.approx(0.05, abs=0.005)
     large = draws(300, 10**10, 3 * 10**10, 40_000)
     assert np.mean(large) == pytest.approx(10_000, abs=20) and np.std(large) == pytest.approx(86.6, rel=0.15)
 
