@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm.documents import keyed_rows, keyed_texts
-from emberlake.llm.shingles import Similarity, count_private_tokens, describe_sets, rank_shared_tokens
+from emberlake.llm.shingles import Similarity, describe_sets, find_loners, rank_shared_tokens
 from emberlake.llm.token_groups import link_components
 from emberlake.operators.joins import lookup, lookup_few
 from emberlake.storage.scratch import materialize
@@ -47,26 +47,19 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row its ``key``, ``n_shingles`` and ``component_id``, and the component's least key as ``keeper``."""
     texts = keyed_texts(docs)
     described = materialize(describe_sets(texts, similarity))
-    sets = materialize(
-        described.where("n_shingles > 0")
-        .groupBy("fingerprint", "owner", "n_shingles")
-        .agg(F.min("key").alias("key"), F.min("key.doc_id").alias("least_id"), F.count("*").alias("copies"))
-    )
-
-    private = count_private_tokens(texts.select("text"), similarity, _total_tokens(described))
-    shareable = F.col("n_shingles") - F.zeroifnull("private")
+    loners = find_loners(texts.select("text"), similarity, _total_tokens(described))
     # Nodes are numbered as they are stored, so all later steps see the same numbers.
-    notable = materialize(
-        sets.join(private, "owner", "left")
-        .withColumn("may_link", 100 * shareable >= similarity.percent * F.col("n_shingles"))
-        .where("may_link OR copies > 1")
+    candidates = materialize(
+        described.where("n_shingles > 0")
+        .groupBy("fingerprint")
+        .agg(F.min("key").alias("key"), F.min("key.doc_id").alias("least_id"), F.max("n_shingles").alias("n_shingles"))
+        .join(loners, "fingerprint", "anti")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = notable.where("may_link")
     their_texts = lookup_few(texts, candidates.select("key", "node"), "key")
     ranked = materialize(rank_shared_tokens(their_texts, similarity, _total_tokens(candidates)))
 
-    placed = notable.join(link_components(ranked, similarity), "node", "left")
+    placed = candidates.join(link_components(ranked, similarity), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     leaders = placed.groupBy("component").agg(F.min("least_id").alias("component_id"), F.min("key").alias("keeper"))
     classes = materialize(lookup(placed, leaders, "component").select("fingerprint", "component_id", "keeper"))

@@ -12,21 +12,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm.documents import KEY
-from emberlake.llm.tasks import Columns, flat, map_group_pairs, map_groups, map_texts, part_count, scatter
-from emberlake.llm.texts import Texts, over_windows, run_starts
+from emberlake.llm.tasks import Columns, flat, lists, map_group_pairs, map_groups, map_texts, part_count, scatter
+from emberlake.llm.texts import Texts, offsets_of, over_windows, run_starts
 
 TOKENS_PER_PART = 1 << 20
-_SCATTER_BATCH_BYTES = 4 << 20
+
+# A batch of this size has fewer than 65,535 rows, so a set's place in it fits 16 bits.
+_SCATTER_BATCH_BYTES = 4_000_000
+_NO_PLACE = -1
 
 # A set may miss a certain share of its tokens in a partner. Looking at this many times that share of all
 # possible tokens is enough to show, for nearly every set that has no partner, that it misses more.
 _SCREENING_MARGIN = 1.75
-_SEVERAL_OWNERS = 0
 
 
 @dataclass(frozen=True)
@@ -65,41 +68,28 @@ def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row its ``key``, ``n_shingles``, the set's ``fingerprint``, and as ``owner`` a shorter one."""
+    """Per row its ``key``, ``n_shingles`` and the set's ``fingerprint``."""
 
     def describe(batch: Texts, _: pa.Table) -> Columns:
         sets = shingle_sets(batch, similarity.shingle_words)
-        fingerprints = list(map(xxhash.xxh3_128_digest, sets))
-        return {"n_shingles": list(map(len, sets)), "fingerprint": fingerprints, "owner": _owners(sets)}
+        return {"n_shingles": list(map(len, sets)), "fingerprint": list(map(xxhash.xxh3_128_digest, sets))}
 
-    return map_texts(texts, describe, f"{KEY}, n_shingles bigint, fingerprint binary, owner bigint")
+    return map_texts(texts, describe, f"{KEY}, n_shingles bigint, fingerprint binary")
 
 
-def count_private_tokens(texts: DataFrame, similarity: Similarity, total_tokens: int) -> DataFrame:
-    """Per ``owner``, as ``private``, a lower bound on the number of its tokens that no different set has.
+def find_loners(texts: DataFrame, similarity: Similarity, total_tokens: int) -> DataFrame:
+    """The ``fingerprint`` of sets with so many tokens found in no other row that they cannot link.
 
-    Only tokens in a fixed part of the hash range are looked at, and only by 32 of their bits. Both
-    can lower the bound, and neither can raise it.
+    Only tokens in a fixed part of the hash range are looked at, and only by 32 of their bits. That
+    may hide a loner, who is then compared in vain, but it cannot make one up. A batch posts each token
+    with its set's place in the batch, and is told the places of those that were posted only once.
     """
     share = min(1.0, _SCREENING_MARGIN * max(100 - similarity.percent, 5) / 100)
     parts = part_count(texts.sparkSession, share * total_tokens, TOKENS_PER_PART)
-
-    def post(batch: Texts, _: pa.Table) -> Columns:
-        sets = shingle_sets(batch, similarity.shingle_words)
-        tokens, owners = np.concatenate(sets), np.repeat(_owners(sets), list(map(len, sets)))
-        is_looked_at = (tokens >> 56) + 128 < 256 * share
-        tokens, owners = _sole_owners(tokens[is_looked_at], owners[is_looked_at])
-        by_owner = np.argsort(owners)
-        tokens, owners = tokens[by_owner], owners[by_owner]
-        return scatter(tokens % parts, tokens=(tokens >> 24).astype(np.int32), owners=owners)
-
-    def tally(posted: pa.Table) -> Columns:
-        _, owners = _sole_owners(flat(posted["tokens"]), flat(posted["owners"]))
-        return dict(zip(("owner", "private"), np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)))
-
-    posted = map_texts(texts, post, "part bigint, tokens array<int>, owners array<bigint>", _SCATTER_BATCH_BYTES)
-    counted = map_groups(posted, ["part"], tally, "owner bigint, private bigint")
-    return counted.groupBy("owner").agg(F.sum("private").alias("private"))
+    replies = "sender bigint, places array<smallint>, roster array<struct<fingerprint: binary, may_miss: bigint>>"
+    post = partial(_post, similarity, share, parts)
+    posted = map_texts(texts, post, f"part bigint, tokens array<int>, {replies}", _SCATTER_BATCH_BYTES)
+    return map_groups(map_groups(posted, ["part"], _reply, replies), ["sender"], _tally, "fingerprint binary")
 
 
 def rank_shared_tokens(texts: DataFrame, similarity: Similarity, total_tokens: int) -> DataFrame:
@@ -127,6 +117,46 @@ def rank_shared_tokens(texts: DataFrame, similarity: Similarity, total_tokens: i
     return map_group_pairs(sets, answers, ["part"], partial(_rank, similarity=similarity), ranked)
 
 
+def _post(similarity: Similarity, share: float, parts: int, texts: Texts, _: pa.Table) -> Columns:
+    """A batch's tokens by part. Its first row also carries the ``roster`` of the sets that may be loners."""
+    sets = shingle_sets(texts, similarity.shingle_words)
+    sizes = np.fromiter(map(len, sets), np.int64)
+    tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    looked_at = np.flatnonzero((tokens >> 56) + 128 < 256 * share)
+    looked_at = looked_at[np.argsort(tokens[looked_at])]
+    starts = run_starts(tokens[looked_at])
+    tokens, owners = tokens[looked_at[starts]], owners[looked_at[starts]]
+    is_single = np.diff(starts, append=len(looked_at)) == 1
+
+    may_miss = sizes - similarity.least_overlap(sizes)
+    listed = np.flatnonzero(np.bincount(owners[is_single], minlength=len(sets)) > may_miss)
+    roster = [(xxhash.xxh3_128_digest(sets[owner]), may_miss[owner]) for owner in listed]
+    places = np.full(len(sets), _NO_PLACE)
+    places[listed] = np.arange(len(listed))
+    places = np.where(is_single, places[owners], _NO_PLACE).astype(np.int16)
+    posted = scatter(tokens % parts, tokens=(tokens >> 24).astype(np.int32), places=places)
+    sender = xxhash.xxh3_64_intdigest(b"".join(fingerprint for fingerprint, _ in roster)) >> 1
+    rows = range(len(posted["part"]))
+    return {**posted, "sender": [sender for _ in rows], "roster": [None if row else roster for row in rows]}
+
+
+def _reply(posted: pa.Table) -> Columns:
+    """The posted rows with only the places whose token nobody else posted."""
+    _, which, counts = np.unique(flat(posted["tokens"]), return_inverse=True, return_counts=True)
+    places = flat(posted["places"])
+    is_private = (counts[which] == 1) & (places != _NO_PLACE)
+    bounds = offsets_of(is_private)[offsets_of(pc.list_value_length(posted["places"]).to_numpy())]
+    replies = posted.select(["sender", "roster"]).append_column("places", lists(places[is_private], bounds))
+    has_news = np.diff(bounds) + pc.list_value_length(posted["roster"]).fill_null(0).to_numpy() > 0
+    return dict(zip(replies.column_names, replies.filter(has_news).columns))
+
+
+def _tally(replies: pa.Table) -> Columns:
+    fingerprints, may_miss = pc.list_flatten(replies["roster"].drop_null()[:1]).flatten()
+    private = np.bincount(flat(replies["places"]).view(np.uint16), minlength=len(may_miss))[: len(may_miss)]
+    return {"fingerprint": fingerprints.filter(private > may_miss.to_numpy())}
+
+
 def _answer(asked: pa.Table) -> Columns:
     """Tell each sender how many sets hold those of its tokens that several do."""
     tokens = flat(asked["tokens"])
@@ -155,18 +185,5 @@ def _rank(block: pa.Table, answers: pa.Table, similarity: Similarity) -> Columns
     return ranked
 
 
-def _owners(sets: list[np.ndarray]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, sets), np.uint64).view(np.int64)
-
-
-def _sole_owners(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens, each with its only owner or with ``_SEVERAL_OWNERS``."""
-    order = np.argsort(tokens)
-    tokens, owners = tokens[order], owners[order]
-    starts = run_starts(tokens)
-    is_sole = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
-    return tokens[starts], np.where(is_sole, owners[starts], _SEVERAL_OWNERS)
-
-
 def _one_per_node(rows: pa.Table) -> pa.Table:
     return rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1])
