@@ -1,3 +1,3 @@
 """Lakehouse jobs for plant sensors and cloud audit logs, on open-source Spark and Parquet."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
