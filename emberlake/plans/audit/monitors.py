@@ -67,7 +67,7 @@ def open_key_usage(database: Database) -> KeyedSummary:
         "new_calls": "sum(new_calls)",
         "last_service": "max(struct(last_ts, last_service)).last_service",
     }
-    return KeyedSummary(database, "key_usage", KEY_USAGE_SCHEMA, "access_key_id", measures)
+    return KeyedSummary(database, "key_usage", KEY_USAGE_SCHEMA, measures)
 
 
 def start_key_usage(

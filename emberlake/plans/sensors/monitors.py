@@ -62,7 +62,7 @@ def open_device_states(database: Database) -> KeyedSummary:
     """Create or open ``device_states``."""
     fields = ("event_ts", "arrival_ts", "temperature", "status")
     measures = {name: f"max(struct({', '.join(fields)})).{name}" for name in fields} | {"event_no": "sum(event_no)"}
-    return KeyedSummary(database, "device_states", DEVICE_STATE_SCHEMA, "device_id", measures)
+    return KeyedSummary(database, "device_states", DEVICE_STATE_SCHEMA, measures)
 
 
 def start_device_states(

@@ -15,8 +15,9 @@ def files_taken(checkpoint: Folder) -> DataFrame | None:
     log = checkpoint / "sources" / "0"
     if not log.exists():
         return None
-    # Every log file begins with a line that names its version, and which has no path.
-    return checkpoint.spark.read.schema("path string").json(log.path).dropna().select(_as_file("path"))
+    # A running stream may drop old log files, whose entries a newer one repeats. A first line has no path.
+    reader = checkpoint.spark.read.schema("path string").option("ignoreMissingFiles", True)
+    return reader.json(log.path).dropna().select(_as_file("path"))
 
 
 def source_file() -> Column:

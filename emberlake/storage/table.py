@@ -126,7 +126,7 @@ class Table:
         """Add ``rows`` unless this batch is already stored. Returns whether they were written."""
         if self._version().holds(batch):
             return False
-        is_new = self._files.append(self._by_partition(rows), batch)
+        is_new = self._files.append(self._by_partition(self._merged(rows)), batch)
         self._catalog.add(self._files.parts(batch))
         return is_new
 
@@ -248,7 +248,7 @@ class Table:
     def _merged(self, rows: DataFrame) -> DataFrame:
         if not self._merge:
             return rows
-        keys = [name for name in rows.columns if name not in self._merge]
+        keys = [name for name in self.schema.names if name not in self._merge]
         return rows.groupBy(keys).agg(*(F.expr(total).alias(name) for name, total in self._merge.items()))
 
     def _incoming(self, batch: BatchId) -> Folder:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.storage.batches import BatchId
@@ -20,16 +19,15 @@ BATCHES_PER_FOLD = 30 * BATCHES_PER_MERGE
 
 
 class KeyedSummary:
-    """Upserts new rows into the table ``name``, which shows one row per ``key``.
+    """Upserts new rows into the table ``name``, which shows one row per key.
 
-    ``measures`` maps all other columns to SQL aggregates that give the same result at once or in
-    parts. A batch writes one row for each key that it touches, and the table's view merges those
+    ``measures`` maps all columns but the key to SQL aggregates that give the same result at once or
+    in parts. A batch writes one row for each key that it touches, and the table's view merges those
     with what was stored before.
     """
 
-    def __init__(self, database: Database, name: str, schema: str, key: str, measures: Mapping[str, str]) -> None:
+    def __init__(self, database: Database, name: str, schema: str, measures: Mapping[str, str]) -> None:
         self.table = Table(database, name, schema, merge=measures)
-        self._key, self._measures = key, measures
 
     def seed(self, history: DataFrame) -> None:
         """Add rows from before the stream began. Only the first call counts."""
@@ -37,8 +35,7 @@ class KeyedSummary:
 
     def merge(self, rows: DataFrame, batch: BatchId) -> bool:
         """Upsert one batch unless it is already in. Returns whether it was new."""
-        changes = rows.groupBy(self._key).agg(*(F.expr(total).alias(name) for name, total in self._measures.items()))
-        is_new = self.table.append(changes, batch)
+        is_new = self.table.append(rows, batch)
         if (batch.number + 1) % BATCHES_PER_MERGE == 0:
             self.table.compact([self._key], full=(batch.number + 1) % BATCHES_PER_FOLD == 0)
         return is_new
