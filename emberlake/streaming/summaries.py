@@ -28,6 +28,7 @@ class KeyedSummary:
 
     def __init__(self, database: Database, name: str, schema: str, measures: Mapping[str, str]) -> None:
         self.table = Table(database, name, schema, merge=measures)
+        self._keys = [column for column in self.table.schema.names if column not in measures]
 
     def seed(self, history: DataFrame) -> None:
         """Add rows from before the stream began. Only the first call counts."""
@@ -37,7 +38,7 @@ class KeyedSummary:
         """Upsert one batch unless it is already in. Returns whether it was new."""
         is_new = self.table.append(rows, batch)
         if (batch.number + 1) % BATCHES_PER_MERGE == 0:
-            self.table.compact([self._key], full=(batch.number + 1) % BATCHES_PER_FOLD == 0)
+            self.table.compact(self._keys, full=(batch.number + 1) % BATCHES_PER_FOLD == 0)
         return is_new
 
     def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
