@@ -14,8 +14,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 # Marks what this module puts around and into untrusted text. It is drawn afresh, so no text can hold it.
 _SEAL = uuid.uuid4().hex[:16]
 
-# An escape, a character beyond U+FFFF or a number that the parser may spell differently.
-_MAY_BE_RESPELT = r"\\[u/]|[\x{10000}-\x{10FFFF}]|[:,\[]\s*+(?:-?\d++[.eE][-+.eE\d]++|-0)\s*+[,}\]]"
+_END_OF_FRACTION_OR_SIGNED_NUMBER = r"[-+.eE]\d++\s*+[,}\]]"
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[-+.eE\d]*+)'
 _TWICE_ESCAPED_SURROGATES = r"\\(\\uD[89AB]..)\\(\\uD[C-F]..)"
 
@@ -67,7 +66,7 @@ def keeping_literals(text: Column, parse: Callable[[Column], Column], parsed_typ
         exact = F.from_json(_replaced(written, in_nested_json | in_plain_text), parsed_type)
         return F.when(both[0].isNotNull(), F.coalesce(exact, both[0]))
 
-    return _once(F.transform(F.array(text, F.when(text.rlike(_MAY_BE_RESPELT), sealed)), parse), unsealed)
+    return _once(F.transform(F.array(text, F.when(_may_be_respelt(text), sealed)), parse), unsealed)
 
 
 def text_member(text: Column, key: str) -> Column:
@@ -76,6 +75,13 @@ def text_member(text: Column, key: str) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
+def _may_be_respelt(text: Column) -> Column:
+    """Whether there is an escape, a character beyond U+FFFF or a number that the parser may write differently."""
+    has_escape = text.contains(r"\u") | text.contains(r"\/")
+    has_wide_character = (F.octet_length(text) > F.length(text)) & text.rlike(r"[\x{10000}-\x{10FFFF}]")
+    return has_escape | has_wide_character | text.rlike(_END_OF_FRACTION_OR_SIGNED_NUMBER)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """As the argument of a lambda a value is computed once, and not at each place where it is used."""
     return F.transform(F.array(value), use)[0]
