@@ -45,7 +45,7 @@ PIECES = (
 def pack_by_retrieval(
     docs: DataFrame, tokenizer_file: str, window: int, end_id: int, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """The pieces of sequences of ``window`` tokens; only the last sequence of a shard may be shorter.
+    """The pieces of sequences of ``window`` tokens; only the last sequence of a task may be shorter.
 
     A document is its token ids followed by ``end_id``. A piece holds ``length`` of its ``doc_tokens``
     ids from ``start`` on, and lies at ``offset`` in its sequence; ``ids`` has them as little-endian
@@ -70,12 +70,13 @@ def pack_by_retrieval(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts, vocabulary = shared.value
-        next_sequence = TaskContext.get().partitionId() << 32
+        first_sequence, filled = TaskContext.get().partitionId() << 32, 0
         for shard in batches_by_bytes(batches, shard_bytes):
             texts = Texts.of(shard["text"])
             ids, lengths = encoder_for(vocabulary).encode(texts)
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
-            doc, start, length = np.array(list(_fill_windows(Index(texts, counts), lengths, window))).T
+            pieces = _fill_windows(Index(texts, counts), lengths, window, room=window - filled % window)
+            doc, start, length = np.array(list(pieces)).T
             placed = offsets_of(length)
             packed = ids[ranges(offsets_of(lengths)[doc] + start, length)].astype("<u4")
             yield {
@@ -83,11 +84,11 @@ def pack_by_retrieval(
                 "start": start,
                 "length": length,
                 "doc_tokens": lengths[doc],
-                "sequence_id": next_sequence + placed[:-1] // window,
-                "offset": placed[:-1] % window,
+                "sequence_id": first_sequence + (filled + placed[:-1]) // window,
+                "offset": (filled + placed[:-1]) % window,
                 "ids": Texts(packed.view(np.uint8), 4 * placed).to_arrow(),
             }
-            next_sequence += math.ceil(placed[-1] / window)
+            filled += int(placed[-1])
 
     routed = map_texts(rows, route, "doc_id bigint, text binary, route bigint, lanes bigint")
     lane = F.pmod(F.xxhash64("doc_id", "text"), F.col("lanes"))
@@ -145,9 +146,9 @@ class Index:
         return np.bincount(self._docs[postings], self._weights[postings], len(self.text_hashes)).astype(float)
 
 
-def _fill_windows(index: Index, lengths: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:
-    """``(document, start, length)`` of the pieces, in the order in which they fill the windows."""
-    is_used, room, scores = np.zeros(len(lengths), bool), window, None
+def _fill_windows(index: Index, lengths: np.ndarray, window: int, room: int) -> Iterator[tuple[int, int, int]]:
+    """``(document, start, length)`` of the pieces in their order; the first window has ``room`` left."""
+    is_used, scores = np.zeros(len(lengths), bool), None
     for _ in lengths:
         doc = int(np.argmin(is_used) if scores is None else np.argmax(scores))
         is_used[doc], start, size = True, 0, int(lengths[doc])
