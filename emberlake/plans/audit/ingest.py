@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberlake.plans.audit.records import EVENT_SCHEMA, as_columns, parse_records, with_event_ts
-from emberlake.session import session_settings, shuffle_partitions
+from emberlake.session import LISTING_TASKS, session_settings, shuffle_partitions
 from emberlake.sources.log_files import ALL_FOLDERS, stream_log_lines
 from emberlake.sources.schemas import AUDIT_RECORD, json_paths
 from emberlake.storage.batches import BatchFolder
@@ -65,9 +65,7 @@ def run_audit_job(
     loaded = Version.latest(declared).widened(declared)
     events = events_of(stream_log_lines(spark, input_path, folders, max_files_per_batch), loaded.schema)
     settings = StreamSettings(f"{database}_{EVENTS_TABLE}", Folder.at(spark, checkpoint_path))
-    # Spark would otherwise start a task for every file of a batch just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
-    with session_settings(spark, listing):
+    with session_settings(spark, {LISTING_TASKS: str(shuffle_partitions(spark))}):
         run_to_end(append_to(events, loaded, settings))
 
     table = open_events(Database.create(spark, database, output_path))

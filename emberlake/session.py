@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # Spark's default timestamp encoding has no min/max statistics, so no file could be skipped by time.
 TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# By default Spark starts a task for every file or folder of a batch just to list it.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 COMMON_SETTINGS = {
     **TIMESTAMP_STATISTICS,
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +31,7 @@ CLUSTER_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    LISTING_TASKS: "200",
 }
 
 LOCAL_SETTINGS = {
@@ -55,7 +59,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=COMMON_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores).config(LISTING_TASKS, local_cores)
     else:
         builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
