@@ -66,12 +66,11 @@ def lookup_few(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -
     bit = F.pmod(F.xxhash64(on), F.lit(64)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    may_match = F.getbit(F.zeroifnull("_bits"), bit) == 1
-    joined = lookup(marked.where(may_match).drop("_word", "_bits"), table, on, how)
+    may_match = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    joined = lookup(rows.join(F.broadcast(bitmap), may_match, "semi"), table, on, how)
     if how in ("inner", "semi"):
         return joined
-    return joined.unionByName(marked.where(~may_match).drop("_word", "_bits"), allowMissingColumns=True)
+    return joined.unionByName(rows.join(F.broadcast(bitmap), may_match, "anti"), allowMissingColumns=True)
 
 
 def lookup_chain(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
