@@ -27,6 +27,9 @@ Columns = Mapping[str, "np.ndarray | pa.Array | pa.ChunkedArray | Sequence"]
 
 BATCH_BYTES = 1 << 20
 
+# Spark's default of 64 MB per Arrow batch is held several times over, outside the heap and in the worker.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _equipped_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -39,6 +42,7 @@ def map_batches(
     def run(batches):
         for result in compute(batch for batch in batches if batch.num_rows):
             yield from pa.table(result, columns).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -136,7 +140,12 @@ def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """See to it that the executors can import this library, and translate the schema of a result."""
+    """Equip the executors with this library, and translate the schema of a result.
+
+    Results are lazy, so the size of Arrow batches is set for the whole session, unless it has its own.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     if spark.sparkContext not in _equipped_contexts:
         root, content = Path(__file__).parents[1], io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from emberlake.llm.tasks import BATCH_BYTES, Columns, map_texts
 from emberlake.llm.texts import Texts, hash_spans, offsets_of, ranges, sums
 
-# What a worker remembers of the segments that it has encoded: at most 64 MB each.
-CACHE_SLOTS = 1 << 22
-CACHE_IDS = 1 << 24
+# What a worker remembers of the segments that it has encoded: at most 32 MB each.
+CACHE_SLOTS = 1 << 21
+CACHE_IDS = 1 << 23
 
 # A segment from inside a text is encoded behind this word, so that it is not taken for a text's start.
 _ANCHOR = "a"
