@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm.documents import KEY
-from emberlake.llm.tasks import Columns, flat, lists, map_group_pairs, map_groups, map_texts, part_count, scatter
+from emberlake.llm.tasks import (
+    Columns,
+    columns_of,
+    flat,
+    lists,
+    map_group_pairs,
+    map_groups,
+    map_texts,
+    part_count,
+    scatter,
+)
 from emberlake.llm.texts import Texts, offsets_of, over_windows, run_starts
 
 TOKENS_PER_PART = 1 << 20
@@ -100,16 +110,15 @@ def rank_shared_tokens(texts: DataFrame, similarity: Similarity, total_tokens: i
     """
     parts = part_count(texts.sparkSession, total_tokens, TOKENS_PER_PART)
 
-    def shingle(_: Texts, rows: pa.Table) -> Columns:
-        rows = _one_per_node(rows)
-        return {"node": rows["node"], "tokens": shingle_sets(Texts.of(rows["text"]), similarity.shingle_words)}
+    def shingle(batch: Texts, _: pa.Table) -> Columns:
+        return {"tokens": shingle_sets(batch, similarity.shingle_words)}
 
     def ask(block: pa.Table) -> Columns:
         tokens, holders = np.unique(flat(_one_per_node(block)["tokens"]), return_counts=True)
         senders = np.full(len(tokens), block["part"][0].as_py())
         return scatter(tokens % parts, tokens=tokens, holders=holders, senders=senders)
 
-    sets = map_texts(texts.select("node", "text"), shingle, "node bigint, tokens array<bigint>")
+    sets = map_texts(texts, shingle, "node bigint, tokens array<bigint>", once_per_key=True)
     sets = sets.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)))
     counts = "part bigint, tokens array<bigint>, holders array<bigint>"
     answers = map_groups(map_groups(sets, ["part"], ask, f"{counts}, senders array<int>"), ["part"], _answer, counts)
@@ -118,7 +127,7 @@ def rank_shared_tokens(texts: DataFrame, similarity: Similarity, total_tokens: i
 
 
 def _post(similarity: Similarity, share: float, parts: int, texts: Texts, _: pa.Table) -> Columns:
-    """A batch's tokens by part. Its first row also carries the ``roster`` of the sets that may be loners."""
+    """A batch's tokens by part. One of its rows also carries the ``roster`` of possible loners."""
     sets = shingle_sets(texts, similarity.shingle_words)
     sizes = np.fromiter(map(len, sets), np.int64)
     tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -136,8 +145,9 @@ def _post(similarity: Similarity, share: float, parts: int, texts: Texts, _: pa.
     places = np.where(is_single, places[owners], _NO_PLACE).astype(np.int16)
     posted = scatter(tokens % parts, tokens=(tokens >> 24).astype(np.int32), places=places)
     sender = xxhash.xxh3_64_intdigest(b"".join(fingerprint for fingerprint, _ in roster)) >> 1
-    rows = range(len(posted["part"]))
-    return {**posted, "sender": [sender for _ in rows], "roster": [None if row else roster for row in rows]}
+    rows = len(posted["part"])
+    rosters = [roster if row == sender % rows else None for row in range(rows)]
+    return {**posted, "sender": [sender] * rows, "roster": rosters}
 
 
 def _reply(posted: pa.Table) -> Columns:
@@ -148,7 +158,7 @@ def _reply(posted: pa.Table) -> Columns:
     bounds = offsets_of(is_private)[offsets_of(pc.list_value_length(posted["places"]).to_numpy())]
     replies = posted.select(["sender", "roster"]).append_column("places", lists(places[is_private], bounds))
     has_news = np.diff(bounds) + pc.list_value_length(posted["roster"]).fill_null(0).to_numpy() > 0
-    return dict(zip(replies.column_names, replies.filter(has_news).columns))
+    return columns_of(replies.filter(has_news))
 
 
 def _tally(replies: pa.Table) -> Columns:
