@@ -24,6 +24,9 @@ from emberlake.llm.tokens import Vocabulary, encoder_for
 SHARD_BYTES = 2 << 20
 TASK_BYTES = 128 << 20
 
+# A route with more bytes than this part of a task is split into lanes.
+_LANES_PER_TASK = 16
+
 # Corpus counts are kept per hash bucket, which bounds what is collected and broadcast at 4 MB.
 BUCKETS = 1 << 18
 _COUNTERS_PER_ROW = 1 << 11
@@ -62,7 +65,7 @@ def pack_by_retrieval(
     shared = spark.sparkContext.broadcast((corpus, Vocabulary.read(tokenizer_file)))
     total_bytes = int(corpus.route_bytes.sum())
     tasks = min(part_count(spark, total_bytes, TASK_BYTES), max(1, math.ceil(total_bytes / shard_bytes)))
-    lane_bytes = max(shard_bytes, total_bytes // tasks // 4)
+    lane_bytes = total_bytes // (tasks * _LANES_PER_TASK) + 1
 
     def route(texts: Texts, _: pa.Table) -> Columns:
         routes = _routes(texts.lowered())
