@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.joins import lookup
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_narrow
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -45,13 +45,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node, which gets no row itself. This is the alternating
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links = materialize(
+    links = materialize_narrow(
         edges.where(F.col("node") != F.col("neighbour"))
         .select(F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low"))
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_narrow(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

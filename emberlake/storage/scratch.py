@@ -13,11 +13,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberlake.session import session_settings
+from emberlake.session import session_settings, shuffle_partitions
 from emberlake.storage.catalog import Database
 from emberlake.storage.folders import Folder
 
+# Keys, counts and links take less than this part of the bytes of the rows that they describe.
+TASKS_PER_NARROW_FILE = 16
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The library's part of the checkpoint folder. Only a local session may use a temporary one."""
@@ -48,6 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` for keys, counts and links, of which each task would otherwise write a tiny file.
+
+    The work keeps all its tasks, and only their results are gathered, by at least a writer per core.
+    A task's result goes whole to one writer, so computing it again can neither lose nor double a row.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    writers = max(rows.sparkSession.sparkContext.defaultParallelism, tasks // TASKS_PER_NARROW_FILE)
+    is_worth_a_shuffle = tasks > 2 * writers
+    return materialize(rows.repartitionById(writers, F.spark_partition_id()) if is_worth_a_shuffle else rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are computed again."""
