@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.tasks import Columns, flat, map_groups
 from emberlake.operators.joins import lookup
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize_narrow
 
 MAX_STEPS = 20
 
@@ -41,7 +41,7 @@ def fit_robust_models(points: DataFrame, least_spreads: Sequence[float], support
     """
     solve = partial(_solve, ridge=np.diag(np.square(least_spreads)))
     # Outliers in one cluster inflate the first spreads, so the steps start from a core too small to reach them.
-    medians = materialize(_median_models(points, least_spreads))
+    medians = materialize_narrow(_median_models(points, least_spreads))
     models = _refit(points, medians, len(least_spreads), partial(solve, support=support / 2))
     for _ in range(MAX_STEPS):
         models = _refit(points, models, len(least_spreads), partial(solve, support=support))
@@ -99,7 +99,7 @@ def _refit(points: DataFrame, models: DataFrame, size: int, solve: partial) -> D
         .agg(F.expr(f"array({moments})").alias("moments"))
     )
     schema = "cohort string, centre array<double>, whitener array<double>, log_volume double, change double"
-    return materialize(map_groups(shells, ["cohort"], solve, schema))
+    return materialize_narrow(map_groups(shells, ["cohort"], solve, schema))
 
 
 def _solve(shells: pa.Table, ridge: np.ndarray, support: float | None = None) -> Columns:

@@ -21,7 +21,7 @@ from emberlake.llm.documents import KEY, keyed_rows, keyed_texts
 from emberlake.llm.tasks import Columns, columns_of, map_groups, map_texts
 from emberlake.operators.joins import lookup
 from emberlake.operators.ranking import with_rank
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_narrow
 
 BLOCK_UNITS = 2048
 
@@ -133,7 +133,7 @@ def _draw(
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Per source its ``target`` and ``rate``. The words per unit of weight rise until the budget is spent."""
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    sources = materialize(
+    sources = materialize_narrow(
         sized.groupBy("origin")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         .join(weights.groupBy(origin).agg(F.max("weight").cast("double").alias("weight")), "origin", "left")
@@ -157,7 +157,7 @@ def _decide(units: DataFrame, seed: int) -> DataFrame:
     for level in count():
         lots = units.withColumn("lot", F.xxhash64(F.lit(seed), F.lit(level), "key"))
         blocks = lots.withColumn("block", F.pmod("lot", "blocks"))
-        flown = materialize(map_groups(blocks, ["origin", "block"], _decide_block, _UNITS))
+        flown = materialize_narrow(map_groups(blocks, ["origin", "block"], _decide_block, _UNITS))
         decided = flown.where(is_decided) if decided is None else decided.union(flown.where(is_decided))
         units = flown.where(~is_decided).withColumn("blocks", F.ceil(F.col("blocks") * _CONSTRAINTS / BLOCK_UNITS))
         if units.isEmpty():

@@ -13,7 +13,7 @@ from emberlake.llm.documents import keyed_rows, keyed_texts
 from emberlake.llm.shingles import Similarity, describe_sets, find_loners, rank_shared_tokens
 from emberlake.llm.token_groups import link_components
 from emberlake.operators.joins import lookup, lookup_few
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_narrow
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -29,7 +29,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the least id or a null one, and all rows without words."""
-    fates = materialize(
+    fates = materialize_narrow(
         _classes(docs, similarity)
         .where("n_shingles > 0")
         .groupBy("key", (F.col("key") == F.col("keeper")).alias("stays"))
@@ -49,7 +49,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     described = materialize(describe_sets(texts, similarity))
     loners = find_loners(texts.select("text"), similarity, _total_tokens(described))
     # Nodes are numbered as they are stored, so all later steps see the same numbers.
-    candidates = materialize(
+    candidates = materialize_narrow(
         described.where("n_shingles > 0")
         .groupBy("fingerprint")
         .agg(F.min("key").alias("key"), F.min("key.doc_id").alias("least_id"), F.max("n_shingles").alias("n_shingles"))
@@ -62,8 +62,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     placed = candidates.join(link_components(ranked, similarity), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     leaders = placed.groupBy("component").agg(F.min("least_id").alias("component_id"), F.min("key").alias("keeper"))
-    classes = materialize(lookup(placed, leaders, "component").select("fingerprint", "component_id", "keeper"))
-    return lookup(described, classes, "fingerprint", "left").withColumns(
+    classes = lookup(placed, leaders, "component").select("fingerprint", "component_id", "keeper")
+    return lookup(described, materialize_narrow(classes), "fingerprint", "left").withColumns(
         {"component_id": F.coalesce("component_id", "key.doc_id"), "keeper": F.coalesce("keeper", "key")}
     )
 

@@ -36,7 +36,7 @@ from emberlake.llm.tasks import (
 )
 from emberlake.llm.texts import Texts, combine, covered, offsets_of, over_windows, ranges, run_starts, runs, sums
 from emberlake.operators.joins import lookup_few
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_narrow
 
 SUFFIXES_PER_BUCKET = 2048
 SUFFIXES_PER_PART = 1 << 15
@@ -107,7 +107,7 @@ def _with_cuts(docs: DataFrame, min_words: int) -> DataFrame:
         raise ValueError("a passage needs a word")
     spans = _repeated_spans(keyed_texts(docs), Sampling(min_words))
     per_document = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end", "is_repeat")).alias("spans"))
-    marked = lookup_few(keyed_rows(docs), materialize(per_document), "key", "left")
+    marked = lookup_few(keyed_rows(docs), materialize_narrow(per_document), "key", "left")
     affected_text = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
     # Marked as non-deterministic only so that the optimizer does not repeat it for a filter.
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()(affected_text, "spans")
@@ -125,10 +125,11 @@ def _repeated_spans(texts: DataFrame, sampling: Sampling) -> DataFrame:
     # A suffix whose head is unique matches nothing, so only the others are fetched with their words.
     heads = materialize(map_texts(texts, list_heads, f"{KEY}, heads array<bigint>"))
     heads = heads.select("key", F.explode("heads").alias("head"))
-    buckets = materialize(heads.groupBy("head").count().where("count > 1"))
+    buckets = materialize_narrow(heads.groupBy("head").count().where("count > 1"))
     total, largest = buckets.agg(F.sum("count"), F.max("count")).first()
     bucket = F.struct("head", F.ceil(F.col("count") / SUFFIXES_PER_BUCKET).alias("pieces"))
-    wanted = materialize(lookup_few(heads, buckets, "head").groupBy("key").agg(F.collect_set(bucket).alias("buckets")))
+    shared_heads = lookup_few(heads, buckets, "head")
+    wanted = materialize_narrow(shared_heads.groupBy("key").agg(F.collect_set(bucket).alias("buckets")))
 
     schema = f"{KEY}, head bigint, pieces bigint, position int, before int, words array<int>"
     fetch = partial(_fetch_suffixes, sampling)

@@ -14,7 +14,7 @@ from emberlake.llm.documents import KEY, keyed_rows, keyed_texts
 from emberlake.llm.tasks import Columns, map_texts
 from emberlake.llm.texts import Texts, combine, covered, hash_spans, is_capital, over_windows, runs, sums
 from emberlake.operators.joins import lookup, lookup_few
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_narrow
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 SYMBOLS = b"#*$%&|<>"
@@ -65,7 +65,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = materialize(_verdicts(docs, rules).where(~F.col("kept")).select("key").distinct())
+    rejected = materialize_narrow(_verdicts(docs, rules).where(~F.col("kept")).select("key").distinct())
     return lookup_few(keyed_rows(docs, _COHORT_COLUMNS), rejected, "key", "anti").select("row.*")
 
 
@@ -144,4 +144,4 @@ def _cohorts(described: DataFrame, min_size: int) -> DataFrame:
     cohort = F.to_json(F.struct("origin.lang", F.when(is_large, F.col("origin")).alias("origin")))
     named = described.groupBy("origin").count().withColumn("cohort", cohort)
     large = named.groupBy("cohort").agg(F.sum("count").alias("count")).where(is_large)
-    return materialize(named.join(large, "cohort", "semi").select("origin", "cohort"))
+    return materialize_narrow(named.join(large, "cohort", "semi").select("origin", "cohort"))

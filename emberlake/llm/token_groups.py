@@ -26,7 +26,7 @@ from emberlake.llm.tasks import Columns, map_batches
 from emberlake.llm.texts import ranges
 from emberlake.operators.graphs import connected_components
 from emberlake.operators.joins import lookup
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_narrow
 
 # A group holds about this many sets, or fewer if they would have more than this many tokens.
 GROUP_MEMBERS = 256
@@ -84,7 +84,7 @@ def _crowded_families(members: DataFrame) -> DataFrame:
     """The families, sets of one signature and known component, that need several ``groups``."""
     room = F.greatest(F.size("tokens") / GROUP_TOKENS, F.lit(1 / GROUP_MEMBERS))
     families = members.groupBy(F.struct("signature", "component").alias("family"))
-    return materialize(families.agg(F.ceil(F.sum(room)).alias("groups")).where("groups > 1"))
+    return materialize_narrow(families.agg(F.ceil(F.sum(room)).alias("groups")).where("groups > 1"))
 
 
 def _form_groups(members: DataFrame, crowded: DataFrame, how: str, similarity: Similarity) -> DataFrame:
