@@ -15,6 +15,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 _SEAL = uuid.uuid4().hex[:16]
 
 _END_OF_FRACTION_OR_SIGNED_NUMBER = r"[-+.eE]\d++\s*+[,}\]]"
+_FRACTION_OR_SIGNED_NUMBER = r"[:,\[]\s*+(?:-|\d++[.eE])[-+.eE\d]++\s*+[,}\]]"
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[-+.eE\d]*+)'
 _TWICE_ESCAPED_SURROGATES = r"\\(\\uD[89AB]..)\\(\\uD[C-F]..)"
 
@@ -79,7 +80,9 @@ def _may_be_respelt(text: Column) -> Column:
     """Whether there is an escape, a character beyond U+FFFF or a number that the parser may write differently."""
     has_escape = text.contains(r"\u") | text.contains(r"\/")
     has_wide_character = (F.octet_length(text) > F.length(text)) & text.rlike(r"[\x{10000}-\x{10FFFF}]")
-    return has_escape | has_wide_character | text.rlike(_END_OF_FRACTION_OR_SIGNED_NUMBER)
+    # The first scan is the quicker one, but it also stops at versions in strings, such as "[client/2.2]".
+    has_number = text.rlike(_END_OF_FRACTION_OR_SIGNED_NUMBER) & text.rlike(_FRACTION_OR_SIGNED_NUMBER)
+    return has_escape | has_wide_character | has_number
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -101,6 +101,15 @@ def test_numbers_and_escapes_in_text_fields_stay_as_they_were_written(deliver, l
     assert_rows(map_entries(events).where("entry_key = 'a'").select("event_id", "entry_value"), expected)
 
 
+def test_a_number_stays_as_written_wherever_it_stands_and_so_does_a_version_in_a_string(deliver, load):
+    places = ("[ %s ]", "[0,%s]", "[true,\t%s\t,null]", '{"k": %s }', '["[client/2.20]",%s]')
+    values = [place % number for place in places for number in ("1.10", "-0", "-2.50E-3", "1e2", "7")]
+    record = '{"Records":[{"eventID":"%d","additionalEventData":%s}]}'
+    deliver("north/2025/03/04/a.json", *(record % numbered for numbered in enumerate(values)))
+    expected = [(str(number), "".join(value.split())) for number, value in enumerate(values)]
+    assert_rows(load().select("event_id", "additional_event_data"), expected)
+
+
 def test_added_fields_are_filled_from_the_loaded_files_and_by_later_loads(database, deliver, load, tmp_path):
     def upgrade(**fields):
         return add_fields(database, str(tmp_path / "logs"), str(tmp_path / "checkpoint"), fields)
