@@ -38,7 +38,9 @@ from emberlake.llm.texts import Texts, combine, covered, offsets_of, over_window
 from emberlake.operators.joins import lookup_few
 from emberlake.storage.scratch import materialize, materialize_narrow
 
+# A bucket is split if it has more suffixes than an average part, or than the first number; never below the second.
 SUFFIXES_PER_BUCKET = 2048
+MIN_SUFFIXES_PER_PIECE = 64
 SUFFIXES_PER_PART = 1 << 15
 
 _SPANS = f"{KEY}, start int, end int, is_repeat boolean"
@@ -126,19 +128,20 @@ def _repeated_spans(texts: DataFrame, sampling: Sampling) -> DataFrame:
     heads = materialize(map_texts(texts, list_heads, f"{KEY}, heads array<bigint>"))
     heads = heads.select("key", F.explode("heads").alias("head"))
     buckets = materialize_narrow(heads.groupBy("head").count().where("count > 1"))
-    total, largest = buckets.agg(F.sum("count"), F.max("count")).first()
-    bucket = F.struct("head", F.ceil(F.col("count") / SUFFIXES_PER_BUCKET).alias("pieces"))
+    total, largest = (figure or 0 for figure in buckets.agg(F.sum("count"), F.max("count")).first())
+    parts = part_count(texts.sparkSession, total, SUFFIXES_PER_PART)
+    piece_size = min(SUFFIXES_PER_BUCKET, max(MIN_SUFFIXES_PER_PIECE, total // parts))
+    bucket = F.struct("head", F.ceil(F.col("count") / piece_size).alias("pieces"))
     shared_heads = lookup_few(heads, buckets, "head")
     wanted = materialize_narrow(shared_heads.groupBy("key").agg(F.collect_set(bucket).alias("buckets")))
 
     schema = f"{KEY}, head bigint, pieces bigint, position int, before int, words array<int>"
     fetch = partial(_fetch_suffixes, sampling)
     suffixes = map_texts(lookup_few(texts, wanted, "key"), fetch, schema, once_per_key=True)
-    parts = part_count(texts.sparkSession, total or 0, SUFFIXES_PER_PART)
     piece = F.pmod(F.xxhash64("key", "position"), "pieces")
-    dealt = suffixes.withColumn("part", F.pmod(F.xxhash64("head", piece), F.lit(parts)))
+    dealt = suffixes.withColumn("part", (F.pmod("head", F.lit(parts)) + piece) % parts)
     found = map_groups(dealt, ["part"], partial(_match, sampling), f"{_SPANS}, windows array<bigint>")
-    if (largest or 0) <= SUFFIXES_PER_BUCKET:
+    if largest <= piece_size:
         return found.drop("windows")
 
     found = materialize(found)

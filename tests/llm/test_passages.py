@@ -10,6 +10,7 @@ import pytest
 from emberlake.llm import passages
 from emberlake.llm.passages import drop_repeated_passages, find_repeated_passages
 from emberlake.llm.queries import repeated_passages
+from emberlake.session import session_settings
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, sample_rows, words_of
 from tests.support import assert_rows, rows_of
 
@@ -59,6 +60,21 @@ def test_odd_rows(spark, monkeypatch, rows, bucket):
     assert_rows(find_repeated_passages(documents(spark, rows)), cuts_of(rows, 50))
 
 
+def test_a_passage_in_every_document_is_sorted_by_many_tasks(spark, monkeypatch):
+    dealt, map_groups = [], passages.map_groups
+
+    def recording(rows, *arguments):
+        dealt.append(rows)
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(passages, "map_groups", recording)
+    rows = numbered([prose("everywhere", 50)] * 1600)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert_rows(find_repeated_passages(documents(spark, rows)), cuts_of(rows, 50))
+    loads = [load for _, load in rows_of(dealt[0].groupBy("part").count())]
+    assert sum(loads) == 1600 and max(loads) < 2 * 1600 / 16
+
+
 def test_other_columns_stay_and_only_emptied_rows_go(spark):
     cuts = zip(ODD_ROWS, cuts_of(ODD_ROWS, 50))
     kept = [(row[0], cut[-1], *row[2:]) for row, cut in cuts if words_of(cut[-1]) or not cut[1]]
