@@ -1,44 +1,41 @@
 """Packing related documents into the same training sequence, by BM25 retrieval.
 
-One pass counts terms over the whole corpus. Documents are then shuffled once, by a lexical route that
-brings similar ones together, and cut into shards of equal size. Each shard builds an inverted index,
-from which the seed of every window draws unused neighbours until the window is full.
+The seed of every window draws its best unused neighbours from the whole corpus until the window is full.
+Many chains of windows grow side by side, so that one pass over the index answers a block of seeds. The
+order is planned on keys and lengths alone, and then joined to the texts.
 """
 
 from __future__ import annotations
 
-import math
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm.tasks import BATCH_BYTES, Columns, batches_by_bytes, flat, lists, map_batches, map_texts, part_count
-from emberlake.llm.texts import Texts, hash_spans, offsets_of, ranges, run_starts
+from emberlake.llm.documents import keyed_texts
+from emberlake.llm.retrieval import AVOIDED, SHARD_BYTES, Corpus, Query
+from emberlake.llm.tasks import Columns, map_texts
+from emberlake.llm.texts import Texts, offsets_of, ranges
 from emberlake.llm.tokens import Vocabulary, encoder_for
+from emberlake.storage.scratch import materialize
 
-SHARD_BYTES = 2 << 20
-TASK_BYTES = 128 << 20
+# More chains need fewer passes over the index, but each ends in a window that it cannot fill.
+WINDOWS_PER_CHAIN = 32
+MAX_CHAINS = 1 << 12
 
-# A route with more bytes than this part of a task is split into lanes.
-_LANES_PER_TASK = 16
+# These bound the memory of one pass. A seed that is left out, or that runs out of matches, asks in a later one.
+_SEED_TOKENS_PER_PASS = 1 << 23
+_MATCHES_PER_PASS = 1 << 19
+FIRST_DEPTH = 32
 
-# Corpus counts are kept per hash bucket, which bounds what is collected and broadcast at 4 MB.
-BUCKETS = 1 << 18
-_COUNTERS_PER_ROW = 1 << 11
-
-# The usual BM25 parameters: how soon a term's count saturates, and how much length is discounted.
-K1, B = 1.2, 0.75
-
-# Shorter words say too little about a document's subject to route it.
-ROUTE_WORD_BYTES = 8
-
-# A posting is one number: the leading bits of the term's hash, then the document's place in its batch.
-_PLACE_BITS = 24
+_STRETCHES_PER_WRITE = 1 << 17
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -48,159 +45,127 @@ PIECES = (
 def pack_by_retrieval(
     docs: DataFrame, tokenizer_file: str, window: int, end_id: int, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """The pieces of sequences of ``window`` tokens; only the last sequence of a task may be shorter.
+    """The pieces of sequences of ``window`` tokens; only the last sequence may be shorter.
 
     A document is its token ids followed by ``end_id``. A piece holds ``length`` of its ``doc_tokens``
     ids from ``start`` on, and lies at ``offset`` in its sequence; ``ids`` has them as little-endian
     32-bit numbers. The document that overflows a window is cut, and its rest seeds the next one.
+    When no document is left, the windows that are still open are laid end to end.
 
     A null or empty text gives the end id alone, and a long one fills whole windows. Every row is
     packed, so repeated rows appear as often as they are given, but equal texts share a window only
-    when their shard has nothing else left. Equal scores go by route and id, so reruns with the same
-    settings agree. Null ids stay null, and other columns are ignored.
+    when the corpus has nothing else left. Equal scores go by a hash of id and text, so the result is
+    the same for any order of rows and any ``shard_bytes``. Null ids stay null, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    corpus = Corpus.measure(rows)
-    shared = spark.sparkContext.broadcast((corpus, Vocabulary.read(tokenizer_file)))
-    total_bytes = int(corpus.route_bytes.sum())
-    tasks = min(part_count(spark, total_bytes, TASK_BYTES), max(1, math.ceil(total_bytes / shard_bytes)))
-    lane_bytes = total_bytes // (tasks * _LANES_PER_TASK) + 1
-
-    def route(texts: Texts, _: pa.Table) -> Columns:
-        routes = _routes(texts.lowered())
-        return {"route": routes, "lanes": shared.value[0].route_bytes[routes % BUCKETS] // lane_bytes + 1}
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts, vocabulary = shared.value
-        first_sequence, filled = TaskContext.get().partitionId() << 32, 0
-        for shard in batches_by_bytes(batches, shard_bytes):
-            texts = Texts.of(shard["text"])
-            ids, lengths = encoder_for(vocabulary).encode(texts)
-            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
-            pieces = _fill_windows(Index(texts, counts), lengths, window, room=window - filled % window)
-            doc, start, length = np.array(list(pieces)).T
-            placed = offsets_of(length)
-            packed = ids[ranges(offsets_of(lengths)[doc] + start, length)].astype("<u4")
-            yield {
-                "doc_id": shard["doc_id"].take(doc),
-                "start": start,
-                "length": length,
-                "doc_tokens": lengths[doc],
-                "sequence_id": first_sequence + (filled + placed[:-1]) // window,
-                "offset": (filled + placed[:-1]) % window,
-                "ids": Texts(packed.view(np.uint8), 4 * placed).to_arrow(),
-            }
-            filled += int(placed[-1])
-
-    routed = map_texts(rows, route, "doc_id bigint, text binary, route bigint, lanes bigint")
-    lane = F.pmod(F.xxhash64("doc_id", "text"), F.col("lanes"))
-    in_order = routed.repartition(tasks, "route", lane).sortWithinPartitions("route", "doc_id", "text")
-    return map_batches(in_order.select("doc_id", "text"), pack, PIECES)
-
-
-@dataclass(frozen=True)
-class Corpus:
-    """Counts over all documents. Per bucket: the documents with a term of it, and the bytes routed by it."""
-
-    documents: int
-    words: int
-    holders: np.ndarray
-    route_bytes: np.ndarray
-
-    @classmethod
-    def measure(cls, rows: DataFrame) -> Corpus:
-        schema = "first bigint, counters array<bigint>"
-        totals = map_batches(map_batches(rows, _count_task, schema).repartition("first"), _add_counters, schema)
-        counters = np.zeros(2 * BUCKETS + 2, np.int64)
-        for first, values in totals.collect():
-            counters[first : first + len(values)] = values
-        return cls(int(counters[-2]), int(counters[-1]), counters[:BUCKETS], counters[BUCKETS:-2])
-
-    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """BM25 of terms that occur ``counts`` times among ``lengths`` words; 0 for those in most documents."""
-        holders = np.minimum(self.holders[terms % BUCKETS], self.documents)
-        rarity = np.maximum(np.log((self.documents - holders + 0.5) / (holders + 0.5)), 0)
-        relative_length = lengths * (self.documents / max(self.words, 1))
-        return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length))
-
-
-class Index:
-    """The inverted index of one shard, weighted by the counts of the whole corpus."""
-
-    def __init__(self, texts: Texts, corpus: Corpus) -> None:
-        lowered = texts.lowered()
-        terms, docs, counts = _postings(lowered)
-        weights = corpus.weights(terms, counts, lowered.words.counts[docs])
-        terms, self._docs, self._weights = terms[weights > 0], docs[weights > 0], weights[weights > 0]
-        starts = run_starts(terms)
-        sizes = np.diff(starts, append=len(terms))
-        # For each document, the posting lists in which it is not alone.
-        shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        by_doc = shared[np.argsort(self._docs[shared].astype(np.min_scalar_type(len(texts))), kind="stable")]
-        self._list_starts, self._list_sizes = np.repeat(starts, sizes)[by_doc], np.repeat(sizes, sizes)[by_doc]
-        self._bounds = np.searchsorted(self._docs[by_doc], np.arange(len(texts) + 1))
-        self.text_hashes = hash_spans(texts.data, texts.offsets[:-1], texts.offsets[1:])
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for the query that is made of all the seed's terms."""
-        own = slice(self._bounds[seed], self._bounds[seed + 1])
-        postings = ranges(self._list_starts[own], self._list_sizes[own])
-        return np.bincount(self._docs[postings], self._weights[postings], len(self.text_hashes)).astype(float)
-
-
-def _fill_windows(index: Index, lengths: np.ndarray, window: int, room: int) -> Iterator[tuple[int, int, int]]:
-    """``(document, start, length)`` of the pieces in their order; the first window has ``room`` left."""
-    is_used, scores = np.zeros(len(lengths), bool), None
-    for _ in lengths:
-        doc = int(np.argmin(is_used) if scores is None else np.argmax(scores))
-        is_used[doc], start, size = True, 0, int(lengths[doc])
-        while size - start >= room:
-            yield doc, start, room
-            start, room, scores = start + room, window, None
-        if start < size:
-            yield doc, start, size - start
-            room -= size - start
-            scores = index.scores(doc) if scores is None else scores
-            scores[index.text_hashes == index.text_hashes[doc]] = -1
-            scores[is_used] = -np.inf
-
-
-def _postings(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, document and count of each distinct word of each text, ordered by term."""
-    occurrences = np.sort(texts.word_hashes >> _PLACE_BITS << _PLACE_BITS | texts.words.owners)
-    starts = run_starts(occurrences)
-    postings = occurrences[starts]
-    return postings >> _PLACE_BITS, postings & ((1 << _PLACE_BITS) - 1), np.diff(starts, append=len(occurrences))
-
-
-def _routes(texts: Texts) -> np.ndarray:
-    """The least hash of each text's long words. Two texts agree on it as often as they share such words."""
-    starts, ends, bounds = texts.words
-    long_words = np.flatnonzero(ends - starts >= ROUTE_WORD_BYTES)
-    bounds = np.searchsorted(long_words, bounds)
-    has_any, routes = np.diff(bounds) > 0, np.zeros(len(texts), np.int64)
-    hashes = hash_spans(texts.data, starts[long_words], ends[long_words])
-    routes[has_any] = np.minimum.reduceat(hashes, bounds[:-1][has_any])
-    return routes
-
-
-def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One task's share of ``Corpus``, as slices of one array of counters."""
-    counters = np.zeros(2 * BUCKETS + 2, np.int64)
-    for batch in batches_by_bytes(batches, BATCH_BYTES):
-        texts = Texts.of(batch["text"]).lowered()
-        counters[:BUCKETS] += np.bincount(_postings(texts)[0] % BUCKETS, minlength=BUCKETS)
-        np.add.at(counters, BUCKETS + _routes(texts) % BUCKETS, np.diff(texts.offsets) + 1)
-        counters[-2:] += len(texts), len(texts.words.starts)
-    if counters.any():
-        firsts = np.arange(0, len(counters), _COUNTERS_PER_ROW)
-        yield {"first": firsts, "counters": lists(counters, np.append(firsts, len(counters)))}
-
-
-def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for row, first in enumerate(batch["first"].to_pylist()):
-            totals[first] = totals.get(first, 0) + flat(batch["counters"].slice(row, 1))
-    yield {"first": list(totals), "counters": list(totals.values())}
+    spark, vocabulary = docs.sparkSession, Vocabulary.read(tokenizer_file)
+    corpus = Corpus(docs, vocabulary, shard_bytes)
+    if not corpus.size:
+        return spark.createDataFrame([], PIECES)
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def cut(texts: Texts, stretches: pa.Table) -> Columns:
+        ids, lengths = encoder_for(shared.value).encode(texts)
+        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+        starts, sizes, chains, begins = (stretches[name].to_numpy() for name in ("start", "length", "chain", "place"))
+        spanned = (begins + sizes - 1) // window - begins // window + 1
+        doc, windows = np.repeat(np.arange(len(texts)), spanned), ranges(begins // window, spanned)
+        placed = np.maximum(begins[doc], windows * window)
+        start = starts[doc] + placed - begins[doc]
+        length = np.minimum((begins + sizes)[doc], (windows + 1) * window) - placed
+        packed = ids[ranges(offsets_of(lengths)[doc] + start, length)].astype("<u4")
+        return {
+            "doc_id": stretches["doc_id"].take(doc),
+            "start": start,
+            "length": length,
+            "doc_tokens": lengths[doc],
+            "sequence_id": (chains[doc] << 32) + windows,
+            "offset": placed % window,
+            "ids": Texts(packed.view(np.uint8), 4 * offsets_of(length)).to_arrow(),
+        }
+
+    planned = keyed_texts(docs).dropDuplicates(["key"]).join(_stored(spark, _plan(corpus, window)), "key")
+    return map_texts(planned.select("key.doc_id", "text", "start", "length", "chain", "place"), cut, PIECES)
+
+
+class _Stretch(NamedTuple):
+    """``length`` ids of a document from ``start`` on, which lie ``place`` tokens into a chain."""
+
+    doc_id: int | None
+    content: int
+    start: int
+    length: int
+    chain: int
+    place: int
+
+
+@dataclass
+class _Chain:
+    """Windows of which each is seeded by the one before. ``held`` is what lies in the open one."""
+
+    number: int
+    filled: int = 0
+    seed: int | None = None
+    seed_tokens: int = 0
+    held: list[_Stretch] = field(default_factory=list)
+    ran_out: bool = False
+
+    def query(self) -> Query:
+        return Query(self.seed, (self.number << 40) + self.filled, {stretch.content for stretch in self.held})
+
+    def draw(self, matches: np.ndarray, is_used: np.ndarray, window: int) -> list[_Stretch]:
+        """Take unused matches in order until the seed changes, and return what lies in the windows thus filled."""
+        contents, self.ran_out = {stretch.content for stretch in self.held}, False
+        for match in matches.compress(~is_used[matches["number"]]):
+            number, content, size = int(match["number"]), int(match["content"]), int(match["tokens"]) + 1
+            if content in contents and match["score"] != AVOIDED:
+                continue
+            doc_id, room = int(match["doc_id"]) if match["has_id"] else None, window - self.filled % window
+            self.held.append(_Stretch(doc_id, content, 0, size, self.number, self.filled))
+            is_used[number], self.filled = True, self.filled + size
+            contents.add(content)
+            if size >= room or self.seed is None:
+                self.seed, self.seed_tokens = number, size
+                return self._close(self.filled % window) if size >= room else []
+        self.ran_out = True
+        return []
+
+    def _close(self, rest: int) -> list[_Stretch]:
+        """Give up all that is held but the last ``rest`` ids, which open the next window."""
+        *closed, last = self.held
+        kept = last.length - rest
+        self.held = [last._replace(start=kept, length=rest, place=last.place + kept)]
+        if not rest:
+            self.held, self.seed, self.seed_tokens = [], None, 0
+        return [*closed, last._replace(length=kept)]
+
+
+def _plan(corpus: Corpus, window: int) -> Iterator[_Stretch]:
+    """Where each document goes. When it is drawn, no unused document of the corpus suits the seed better."""
+    count = min(max((corpus.tokens + corpus.size) // (window * WINDOWS_PER_CHAIN), 1), MAX_CHAINS)
+    waiting, is_used, depth = deque(map(_Chain, range(count))), np.zeros(corpus.size, bool), FIRST_DEPTH
+    while not is_used.all():
+        chains, tokens = [], 0
+        while waiting and tokens < _SEED_TOKENS_PER_PASS:
+            chains.append(waiting.popleft())
+            tokens += chains[-1].seed_tokens
+        for chain, matches in zip(chains, corpus.search([chain.query() for chain in chains], is_used, depth)):
+            yield from chain.draw(matches, is_used, window)
+        if 8 * sum(chain.ran_out for chain in chains) > len(chains):
+            depth = min(2 * depth, _MATCHES_PER_PASS // count)
+        waiting.extend(chains)
+
+    place = 0
+    for chain in waiting:
+        for stretch in chain.held:
+            yield stretch._replace(chain=count, place=place)
+            place += stretch.length
+
+
+def _stored(spark: SparkSession, stretches: Iterator[_Stretch]) -> DataFrame:
+    """The stretches under their documents' ``key``, written as they come so that they never pile up."""
+    parts = []
+    while some := list(islice(stretches, _STRETCHES_PER_WRITE)):
+        table = pa.table([pa.array(column, pa.int64()) for column in zip(*some)], names=_Stretch._fields)
+        parts.append(materialize(spark.createDataFrame(table)))
+    key = F.struct("doc_id", "content").alias("key")
+    return reduce(DataFrame.union, parts).select(key, "start", "length", "chain", "place")

@@ -6,13 +6,13 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from emberlake.llm.packing import K1, B, Corpus, Index, pack_by_retrieval
+from emberlake.llm.packing import pack_by_retrieval
 from emberlake.llm.queries import PACKING_TOKENIZER, packed_sequences, tokenizer_file
-from emberlake.llm.texts import Texts
+from emberlake.llm.retrieval import K1, B, Corpus, Query
+from emberlake.llm.tokens import Vocabulary
 from tests.brute_force import grouped
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, sample_rows, words_of
 
@@ -26,6 +26,16 @@ def pack(spark, rows, window, **options):
     return pack_by_retrieval(documents(spark, rows), tokenizer_file(PACKING_TOKENIZER), window, 2, **options).collect()
 
 
+def scores_for_first(spark, texts, **options):
+    """Every text's score when the first one is the seed."""
+    corpus = Corpus(documents(spark, numbered(texts)), Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)), **options)
+
+    def by_id(seed):
+        return np.sort(corpus.search([Query(seed)], np.zeros(len(texts), bool), len(texts))[0], order="doc_id")
+
+    return by_id(int(by_id(None)["number"][0]))["score"]
+
+
 def sequences(pieces, window):
     """The pieces of each sequence in order, after checking that they leave no gap and fit."""
     found = grouped((piece.sequence_id, piece) for piece in sorted(pieces, key=lambda piece: piece.offset))
@@ -70,7 +80,6 @@ def test_the_index_scores_by_bm25_with_the_counts_of_the_whole_corpus(spark):
     random, vocabulary = Random(2), words_of(prose("terms", 60))
     corpus = [random.choices(vocabulary, k=random.randint(1, 30)) for _ in range(40)]
     texts = [" ".join(words) for words in corpus]
-    counts = Corpus.measure(documents(spark, numbered(texts)).select("text"))
     mean_length = np.mean(list(map(len, corpus)))
 
     def weight(term, words):
@@ -78,10 +87,35 @@ def test_the_index_scores_by_bm25_with_the_counts_of_the_whole_corpus(spark):
         rarity = max(np.log((40 - holders + 0.5) / (holders + 0.5)), 0)
         return rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * len(words) / mean_length))
 
-    expected = [sum(weight(term, words) for term in set(corpus[0])) for words in corpus[1:15]]
-    assert Index(Texts.of(pa.array(texts[:15])), counts).scores(0)[1:] == pytest.approx(expected)
+    expected = [sum(weight(term, words) for term in set(corpus[0])) for words in corpus[1:]]
+    assert scores_for_first(spark, texts, shard_bytes=1000)[1:] == pytest.approx(expected)
 
 
 def test_a_flood_of_copies_is_spread_over_tasks(spark):
     pieces = pack(spark, numbered([prose("flood", 30)] * 2000), 512, shard_bytes=5000)
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 0.6 * len(pieces)
+
+
+def test_a_seed_finds_its_best_neighbour_in_any_shard(spark):
+    # Texts 40 apart share their only rare word. Digits are a token each, so a window holds exactly two texts.
+    rows = numbered(f"{100 + number % 40} {500 + number}" for number in range(80))
+    (size,) = {len(ids) for _, ids in token_ids(rows)}
+    windows = sequences(pack(spark, rows[:6] + rows[40:46], 2 * size, shard_bytes=150), 2 * size)
+    assert sorted(sorted(piece.doc_id for piece in each) for each in windows) == [[n, n + 40] for n in range(6)]
+
+
+def test_seeds_whose_matches_were_taken_ask_again(spark, monkeypatch):
+    monkeypatch.setattr("emberlake.llm.packing.FIRST_DEPTH", 1)
+    rows = numbered(f"{100 + number % 8} {500 + number}" for number in range(80))
+    (size,) = {len(ids) for _, ids in token_ids(rows)}
+    windows = sequences(pack(spark, rows, 10 * size), 10 * size)
+    assert [len({piece.doc_id % 8 for piece in each}) for each in windows] == [1] * 8
+
+
+def test_neither_shards_nor_the_order_of_rows_change_the_sequences(spark, monkeypatch):
+    monkeypatch.setattr("emberlake.llm.packing.WINDOWS_PER_CHAIN", 3)
+    random, vocabulary = Random(3), words_of(prose("terms", 200))
+    rows = numbered(" ".join(random.choices(vocabulary, k=random.randint(1, 40))) for _ in range(150))
+    pieces = pack(spark, rows, 300, shard_bytes=2000)
+    assert sorted(pieces) == sorted(pack(spark, rows[::-1], 300))
+    assert sum(sum(piece.length for piece in each) < 300 for each in sequences(pieces, 300)) <= 1
