@@ -21,14 +21,11 @@ from emberlake.llm.tasks import BATCH_BYTES, Columns, batches_by_bytes, map_batc
 from emberlake.llm.texts import Texts, combine, offsets_of, ranges, run_starts
 from emberlake.llm.tokens import Vocabulary, encoder_for
 from emberlake.session import session_settings
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import materialize, materialize_narrow
 
 # How much text a task indexes or searches at a time. No result depends on it.
 SHARD_BYTES = 8 << 20
 
-# Corpus counts are kept per hash bucket, which bounds what is collected.
-BUCKETS = 1 << 18
-
 # The usual BM25 parameters: how soon a term's count saturates, and how much length is discounted.
 K1, B = 1.2, 0.75
 
@@ -81,7 +78,7 @@ class Corpus:
             self._holders = _count_holders(self._shards)
             # A corpus the size of one shard is searched sooner than a job is started.
             if sum(row.bytes for row in totals) <= shard_bytes:
-                self._shards = self._shards.toArrow()
+                self._shards, self._holders = self._shards.toArrow(), self._holders.toArrow()
 
     def search(self, queries: Sequence[Query], is_used: np.ndarray, depth: int) -> list[np.ndarray]:
         """For each query the ``depth`` best of all unused documents, best first.
@@ -121,7 +118,9 @@ class Corpus:
 
     def _rarities(self, terms: np.ndarray) -> np.ndarray:
         """The inverse document frequency of each term; 0 for those in most documents."""
-        holders = np.minimum(self._holders[terms % BUCKETS], self.size)
+        holders = np.ones(len(terms), np.int64)
+        for batch in self._gather(self._holders, _read_holders, terms, "at bigint, holders bigint"):
+            holders[batch["at"].to_numpy()] = batch["holders"].to_numpy()
         return np.maximum(np.log((self.size - holders + 0.5) / (holders + 0.5)), 0)
 
     def _gather(
@@ -266,16 +265,21 @@ def _find(in_order: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, in_order.take(at, mode="clip") == values if len(in_order) else np.zeros(len(values), bool)
 
 
-def _count_holders(shards: DataFrame) -> np.ndarray:
-    """Per bucket, the documents with a term of it."""
+def _count_holders(shards: DataFrame) -> DataFrame:
+    """Each ``term`` that is in more than one document, with the number of its ``holders``."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in _rows_in(batches):
             yield {"term": np.frombuffer(row["terms"], "<i8"), "holders": _numbers_in(row["holders"])}
 
     per_shard = map_batches(shards.select("terms", "holders"), unpack, "term bigint, holders bigint")
-    buckets, totals = per_shard.groupBy(F.pmod("term", F.lit(BUCKETS))).sum("holders").toArrow().columns
-    return np.bincount(buckets.to_numpy(), totals.to_numpy(), BUCKETS)
+    return materialize_narrow(per_shard.groupBy("term").agg(F.sum("holders").alias("holders")).where("holders > 1"))
+
+
+def _read_holders(batches: Iterable[pa.RecordBatch], terms: np.ndarray) -> Iterator[Columns]:
+    for batch in batches:
+        at, is_asked = _find(terms, batch["term"].to_numpy())
+        yield {"at": at[is_asked], "holders": batch["holders"].to_numpy()[is_asked]}
 
 
 def _read_terms(batches: Iterable[pa.RecordBatch], request: tuple[np.ndarray, dict[int, int]]) -> Iterator[Columns]:

@@ -119,3 +119,12 @@ def test_neither_shards_nor_the_order_of_rows_change_the_sequences(spark, monkey
     pieces = pack(spark, rows, 300, shard_bytes=2000)
     assert sorted(pieces) == sorted(pack(spark, rows[::-1], 300))
     assert sum(sum(piece.length for piece in each) < 300 for each in sequences(pieces, 300)) <= 1
+
+
+def test_a_large_vocabulary_does_not_make_rare_terms_look_common(spark):
+    shared = [f"shared{number}" for number in range(50)]
+    others = [[f"own{text}x{number}" for number in range(30_000)] for text in range(8)]
+    mean_length = (2 * 50 + 8 * 30_000) / 10
+    expected = 50 * np.log(8.5 / 2.5) * (K1 + 1) / (1 + K1 * (1 - B + B * 50 / mean_length))
+    scores = scores_for_first(spark, [" ".join(words) for words in [shared, shared, *others]], shard_bytes=1 << 20)
+    assert scores[1:] == pytest.approx([expected] + [0] * 8)
