@@ -25,11 +25,14 @@ REPEAT_WORDS = 3
 SHARES = {
     ("n_symbols", "word_chars"): 0.03,
     ("n_capitals", "word_chars"): 0.05,
-    ("n_dup_lines", "n_lines"): 0.2,
+    ("n_dup_lines", "n_lines"): 0.1,
     ("n_repeat_words", "n_words"): 0.15,
 }
 LEAST_SPREAD_OF_LOG_WORD_LENGTH = 0.08
 
+# What a share leaves out. One repeated line occurs in sound prose, yet is a large share of a short document.
+_UNCOUNTED = {"n_dup_lines": 1}
+
 _COHORT_COLUMNS = ("lang", "source")
 
 
@@ -134,7 +137,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _point() -> Column:
-    shares = (F.asin(F.sqrt(F.col(part) / F.greatest(whole, F.lit(1)))) for part, whole in SHARES)
+    counted = {part: F.greatest(F.col(part) - _UNCOUNTED.get(part, 0), F.lit(0)) for part, _ in SHARES}
+    shares = (F.asin(F.sqrt(counted[part] / F.greatest(whole, F.lit(1)))) for part, whole in SHARES)
     return F.array(F.log(F.greatest("word_chars", "n_words") / F.col("n_words")), *shares)
 
 

@@ -44,6 +44,16 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark, any_size):
     assert_rows(drop_low_quality(documents(spark, sound + junk)).select("doc_id"), [row[:1] for row in sound])
 
 
+def test_prose_with_a_menu_in_half_its_lines_is_an_outlier(spark):
+    # The menu line is made up for the test.
+    def with_menu(seed, times):
+        return prose(seed, 240).replace("\n", "\nmenu\n", times)
+
+    sound = numbered([*(prose(number, 200 + number) for number in range(40)), with_menu("few", 5)])
+    junk = numbered([with_menu("many", 19)], first=100)
+    assert_rows(drop_low_quality(documents(spark, sound + junk)).select("doc_id"), [row[:1] for row in sound])
+
+
 def test_a_third_of_clustered_outliers_does_not_move_the_estimate(spark):
     random, covariance = np.random.default_rng(1), np.array([[4.0, 1.8], [1.8, 1.0]])
     cloud = np.vstack([random.multivariate_normal([5, -1], covariance, 4000), random.normal([3, 5], 0.2, (2000, 2))])
