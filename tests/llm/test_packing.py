@@ -1,5 +1,6 @@
 """Packed pieces must give back every document's ids, and put related documents together."""
 
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -128,3 +129,16 @@ def test_a_large_vocabulary_does_not_make_rare_terms_look_common(spark):
     expected = 50 * np.log(8.5 / 2.5) * (K1 + 1) / (1 + K1 * (1 - B + B * 50 / mean_length))
     scores = scores_for_first(spark, [" ".join(words) for words in [shared, shared, *others]], shard_bytes=1 << 20)
     assert scores[1:] == pytest.approx([expected] + [0] * 8)
+
+
+def test_a_deep_search_does_not_hold_copies_of_its_matches(spark):
+    docs = documents(spark, numbered(prose(number, 20) for number in range(400)))
+    corpus = Corpus(docs, Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)), shard_bytes=20_000)
+    tracemalloc.start()
+    try:
+        found = corpus.search([Query(seed) for seed in range(400)], np.zeros(400, bool), 400)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(len(matches), matches["number"][0]) for matches in found] == [(400, seed) for seed in range(400)]
+    assert peak < 2 * sum(matches.nbytes for matches in found)
