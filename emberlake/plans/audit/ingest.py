@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberlake.plans.audit.records import EVENT_SCHEMA, as_columns, parse_records, with_event_ts
-from emberlake.session import LISTING_TASKS, session_settings, shuffle_partitions
-from emberlake.sources.log_files import ALL_FOLDERS, stream_log_lines
+from emberlake.session import session_settings
+from emberlake.sources.log_files import ALL_FOLDERS, log_file_settings, stream_log_lines
 from emberlake.sources.schemas import AUDIT_RECORD, json_paths
 from emberlake.storage.batches import BatchFolder
 from emberlake.storage.catalog import Database
@@ -63,9 +63,9 @@ def run_audit_job(
     """
     declared = BatchFolder(Folder.at(spark, output_path) / EVENTS_TABLE, EVENT_SCHEMA)
     loaded = Version.latest(declared).widened(declared)
-    events = events_of(stream_log_lines(spark, input_path, folders, max_files_per_batch), loaded.schema)
     settings = StreamSettings(f"{database}_{EVENTS_TABLE}", Folder.at(spark, checkpoint_path))
-    with session_settings(spark, {LISTING_TASKS: str(shuffle_partitions(spark))}):
+    with session_settings(spark, log_file_settings(spark, input_path, folders)):
+        events = events_of(stream_log_lines(spark, input_path, folders, max_files_per_batch), loaded.schema)
         run_to_end(append_to(events, loaded, settings))
 
     table = open_events(Database.create(spark, database, output_path))

@@ -5,12 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.session import LISTING_TASKS, LISTING_THRESHOLD, shuffle_partitions
 from emberlake.sources.files import file_stream
 from emberlake.storage.checkpoints import source_file
+from emberlake.storage.folders import Folder
 
 ALL_FOLDERS = "*/*/*/*"
 
 
+def log_file_settings(spark: SparkSession, path: str, folders: str = ALL_FOLDERS) -> dict[str, str]:
+    """Session settings for listing and reading very many small files in these folders.
+
+    Spark needs the list of files where it plans, and takes it twice whenever a stream starts. A job
+    would send all of it back each time, so the folders are listed without one. The files of a large
+    batch, which Spark then looks up one by one, are still left to the executors.
+    """
+    folder_count = Folder.at(spark, path).count(folders)
+    return {
+        LISTING_THRESHOLD: str(max(int(spark.conf.get(LISTING_THRESHOLD)), folder_count)),
+        LISTING_TASKS: str(shuffle_partitions(spark)),
+        # A task reads files from all over the cluster, so where their blocks lie is not worth fetching.
+        "spark.sql.sources.ignoreDataLocality": "true",
+    }
+
+
 def stream_log_lines(
     spark: SparkSession, path: str, folders: str = ALL_FOLDERS, max_files_per_batch: int | None = None
 ) -> DataFrame:

@@ -36,6 +36,20 @@ def load(spark, database, tmp_path):
     return run
 
 
+@pytest.fixture
+def backlog(deliver):
+    """Three files in each of 40 folders; the ids of their records, which are all of 3 March."""
+    ids = [str(number) for number in range(120)]
+    for each in ids:
+        deliver(f"region-{int(each) % 40}/2025/03/03/{each}.json", document(each, eventTime="2025-03-03T00:00:00Z"))
+    return ids
+
+
+def listing_jobs(spark):
+    """How many jobs have so far sent back a list of files."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_PARALLEL_LISTING_JOB_COUNT().getCount()
+
+
 def document(*event_ids, **fields):
     return json.dumps({"Records": [{"eventID": event_id, **fields} for event_id in event_ids]}, separators=(",", ":"))
 
@@ -153,3 +167,13 @@ def test_interrupted_archiving_loses_and_doubles_nothing(spark, database, delive
     deliver("north/2025/03/05/b.json", old)
     assert_rows(load().select("event_id"), [("new",), ("timeless",), ("old",)])
     assert_rows(archive.read().select("event_id"), [("old",), ("old",)])
+
+
+def test_a_run_without_new_files_sends_no_list_of_the_old_ones(spark, backlog, deliver, load):
+    load(cluster=False)
+    # A restart looks up the files of the last batch again, so the backlog must lie before that one.
+    deliver("north/2025/03/05/a.json", document("last"))
+    load(cluster=False)
+    before = listing_jobs(spark)
+    assert load(cluster=False).count() == len(backlog) + 1
+    assert listing_jobs(spark) == before
