@@ -13,7 +13,8 @@ from emberlake.operators.joins import lookup, measured
 from emberlake.operators.layout import arrange
 from emberlake.plans.audit.ingest import JSON_PATH, events_of, open_events
 from emberlake.plans.audit.records import EVENT_SCHEMA
-from emberlake.sources.log_files import read_log_lines
+from emberlake.session import session_settings
+from emberlake.sources.log_files import log_file_settings, read_log_lines
 from emberlake.sources.schemas import TEXT, json_paths
 from emberlake.storage.catalog import Database
 from emberlake.storage.checkpoints import files_taken
@@ -44,9 +45,10 @@ def add_fields(database: Database, input_path: str, checkpoint_path: str, fields
     if taken is None or taken.isEmpty():
         table.widen(columns)
         return table
-    lines = lookup(read_log_lines(database.spark, input_path), measured(taken.distinct()), "file", "semi")
-    reread, file_count = events_of(lines, StructType(columns)), max(table.files().count(), 1)
-    table.widen(columns, lambda stored: arrange(_with_values_from(reread, stored), file_count, ["event_ts"]))
+    with session_settings(database.spark, log_file_settings(database.spark, input_path)):
+        lines = lookup(read_log_lines(database.spark, input_path), measured(taken.distinct()), "file", "semi")
+        reread, file_count = events_of(lines, StructType(columns)), max(table.files().count(), 1)
+        table.widen(columns, lambda stored: arrange(_with_values_from(reread, stored), file_count, ["event_ts"]))
     return table
 
 

@@ -177,3 +177,11 @@ def test_a_run_without_new_files_sends_no_list_of_the_old_ones(spark, backlog, d
     before = listing_jobs(spark)
     assert load(cluster=False).count() == len(backlog) + 1
     assert listing_jobs(spark) == before
+
+
+def test_adding_fields_sends_no_list_of_the_loaded_files(spark, database, backlog, load, tmp_path):
+    load(cluster=False)
+    before = listing_jobs(spark)
+    table = add_fields(database, str(tmp_path / "logs"), str(tmp_path / "checkpoint"), {"copy": "eventID"})
+    assert listing_jobs(spark) == before
+    assert_rows(table.read().select("event_id", "copy"), zip(backlog, backlog))
