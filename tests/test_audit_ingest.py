@@ -185,3 +185,14 @@ def test_adding_fields_sends_no_list_of_the_loaded_files(spark, database, backlo
     table = add_fields(database, str(tmp_path / "logs"), str(tmp_path / "checkpoint"), {"copy": "eventID"})
     assert listing_jobs(spark) == before
     assert_rows(table.read().select("event_id", "copy"), zip(backlog, backlog))
+
+
+def test_a_load_after_archiving_sends_no_list_of_the_archived_files(spark, database, backlog, deliver, load):
+    load(cluster=False)
+    deliver("north/2025/03/04/a.json", document("timeless"))
+    load()
+    before, archive = listing_jobs(spark), archive_expired(database, at(0))
+    deliver("north/2025/03/05/a.json", document("new"))
+    assert_rows(load(cluster=False).select("event_id"), [("timeless",), ("new",)])
+    assert listing_jobs(spark) == before
+    assert_rows(archive.read().select("event_id"), zip(backlog))
