@@ -265,3 +265,16 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_rows_that_compress_well_are_not_all_sorted_by_one_task(spark, database, monkeypatch):
+    monkeypatch.setattr("emberlake.operators.layout.VALUES_PER_SORT", 3000, raising=False)
+    table = Table(database, "alike", "id bigint, place struct<city: string, hall: string>")
+    place = F.struct(F.lit("Oslo").alias("city"), F.lit("Hall").alias("hall"))
+    table.append(spark.range(10_000).withColumn("place", place), BatchId("writer"))
+    table.compact(["id"])
+    placed = rows_of(table.read().select("id", F.input_file_name()))
+    assert sorted(number for number, _ in placed) == list(range(10_000))
+    ranges = file_ranges(placed)
+    assert len(ranges) == 10 and all(highest - lowest < 2000 for lowest, highest in ranges)
+    assert all(before[1] < after[0] for before, after in pairwise(ranges))
