@@ -12,6 +12,9 @@ from emberlake.storage.folders import Folder
 
 ALL_FOLDERS = "*/*/*/*"
 
+# Spark gathers and plans all files of a batch at once, so a larger backlog is taken in several.
+FILES_PER_BATCH = 20_000
+
 
 def log_file_settings(spark: SparkSession, path: str, folders: str = ALL_FOLDERS) -> dict[str, str]:
     """Session settings for listing and reading very many small files in these folders.
@@ -36,9 +39,7 @@ def stream_log_lines(
 
     The lines come as text because Spark's JSON source would also take records from broken ones.
     """
-    reader = file_stream(spark)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = file_stream(spark).option("maxFilesPerTrigger", max_files_per_batch or FILES_PER_BATCH)
     return reader.text(f"{path}/{folders}", lineSep="\n").toDF("line")
 
 

@@ -196,3 +196,10 @@ def test_a_load_after_archiving_sends_no_list_of_the_archived_files(spark, datab
     assert_rows(load(cluster=False).select("event_id"), [("timeless",), ("new",)])
     assert listing_jobs(spark) == before
     assert_rows(archive.read().select("event_id"), zip(backlog))
+
+
+def test_one_run_loads_a_whole_backlog_in_bounded_batches(database, backlog, load, monkeypatch):
+    monkeypatch.setattr("emberlake.sources.log_files.FILES_PER_BATCH", 50, raising=False)
+    assert_rows(load(cluster=False).select("event_id"), zip(backlog))
+    batches = database.spark.read.parquet((database.folder / "events").path).groupBy("batch_id").count()
+    assert_rows(batches, [(0, 50), (1, 50), (2, 20)])
