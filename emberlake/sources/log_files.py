@@ -15,6 +15,9 @@ ALL_FOLDERS = "*/*/*/*"
 # Spark gathers and plans all files of a batch at once, so a larger backlog is taken in several.
 FILES_PER_BATCH = 20_000
 
+# By default a file counts 4 MB more than it holds, so a task reads only a few and writes a tiny file of its own.
+OPEN_COST_BYTES = 32 * 1024
+
 
 def log_file_settings(spark: SparkSession, path: str, folders: str = ALL_FOLDERS) -> dict[str, str]:
     """Session settings for listing and reading very many small files in these folders.
@@ -29,6 +32,7 @@ def log_file_settings(spark: SparkSession, path: str, folders: str = ALL_FOLDERS
         LISTING_TASKS: str(shuffle_partitions(spark)),
         # A task reads files from all over the cluster, so where their blocks lie is not worth fetching.
         "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
     }
 
 

@@ -9,6 +9,7 @@ import pytest
 from emberlake.plans.audit.flatten import map_entries
 from emberlake.plans.audit.ingest import load_status, open_events, run_audit_job
 from emberlake.plans.audit.upkeep import add_fields, archive_expired
+from emberlake.session import session_settings
 from emberlake.storage.table import Table
 from emberlake.storage.versions import Registration
 from tests.awkward import ODD_LINES
@@ -203,3 +204,9 @@ def test_one_run_loads_a_whole_backlog_in_bounded_batches(database, backlog, loa
     assert_rows(load(cluster=False).select("event_id"), zip(backlog))
     batches = database.spark.read.parquet((database.folder / "events").path).groupBy("batch_id").count()
     assert_rows(batches, [(0, 50), (1, 50), (2, 20)])
+
+
+def test_small_log_files_share_their_tasks(spark, database, backlog, load):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.maxPartitionBytes": "16m"}):
+        assert_rows(load(cluster=False).select("event_id"), zip(backlog))
+    assert open_events(database).files().count() <= 2 * spark.sparkContext.defaultParallelism
