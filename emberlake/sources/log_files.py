@@ -18,17 +18,22 @@ FILES_PER_BATCH = 20_000
 # By default a file counts 4 MB more than it holds, so a task reads only a few and writes a tiny file of its own.
 OPEN_COST_BYTES = 32 * 1024
 
+# These tell a file's length from memory. An object store needs a web request for it.
+QUICK_FILE_SYSTEMS = ("file:", "hdfs:", "viewfs:")
+
 
 def log_file_settings(spark: SparkSession, path: str, folders: str = ALL_FOLDERS) -> dict[str, str]:
     """Session settings for listing and reading very many small files in these folders.
 
     Spark needs the list of files where it plans, and takes it twice whenever a stream starts. A job
-    would send all of it back each time, so the folders are listed without one. The files of a large
-    batch, which Spark then looks up one by one, are still left to the executors.
+    would send all of it back each time, so the folders are listed without one. Spark then looks up
+    the files of each batch one by one, and those of the last batch again on a restart. That is worth
+    a job only where a lookup is slow, or for a batch of more than ``FILES_PER_BATCH``.
     """
-    folder_count = Folder.at(spark, path).count(folders)
+    root = Folder.at(spark, path)
+    lookups = FILES_PER_BATCH if root.path.startswith(QUICK_FILE_SYSTEMS) else 0
     return {
-        LISTING_THRESHOLD: str(max(int(spark.conf.get(LISTING_THRESHOLD)), folder_count)),
+        LISTING_THRESHOLD: str(max(int(spark.conf.get(LISTING_THRESHOLD)), root.count(folders), lookups)),
         LISTING_TASKS: str(shuffle_partitions(spark)),
         # A task reads files from all over the cluster, so where their blocks lie is not worth fetching.
         "spark.sql.sources.ignoreDataLocality": "true",

@@ -199,6 +199,24 @@ def test_a_load_after_archiving_sends_no_list_of_the_archived_files(spark, datab
     assert_rows(archive.read().select("event_id"), zip(backlog))
 
 
+def test_no_load_around_an_archiving_sends_the_list_of_its_batch(spark, database, backlog, deliver, load):
+    before = listing_jobs(spark)
+    load()
+    archive = archive_expired(database, at(0))
+    for each in backlog:
+        deliver(f"north/2025/03/05/{each}.json", document(f"new {each}"))
+    assert_rows(load(cluster=False).select("event_id"), [(f"new {each}",) for each in backlog])
+    assert_rows(archive.read().select("event_id"), zip(backlog))
+    assert listing_jobs(spark) == before
+
+
+def test_slow_lookups_are_left_to_the_executors(spark, backlog, load, monkeypatch):
+    monkeypatch.setattr("emberlake.sources.log_files.QUICK_FILE_SYSTEMS", ())
+    before = listing_jobs(spark)
+    assert_rows(load(cluster=False).select("event_id"), zip(backlog))
+    assert listing_jobs(spark) == before + 1
+
+
 def test_one_run_loads_a_whole_backlog_in_bounded_batches(database, backlog, load, monkeypatch):
     monkeypatch.setattr("emberlake.sources.log_files.FILES_PER_BATCH", 50, raising=False)
     assert_rows(load(cluster=False).select("event_id"), zip(backlog))
