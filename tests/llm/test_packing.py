@@ -142,3 +142,18 @@ def test_a_deep_search_does_not_hold_copies_of_its_matches(spark):
         tracemalloc.stop()
     assert [(len(matches), matches["number"][0]) for matches in found] == [(400, seed) for seed in range(400)]
     assert peak < 2 * sum(matches.nbytes for matches in found)
+
+
+def test_long_seeds_are_scored_without_holding_the_postings_of_all_at_once(spark):
+    random, vocabulary = Random(4), [f"term{number}" for number in range(6000)]
+    docs = documents(spark, numbered(" ".join(random.sample(vocabulary, 300)) for _ in range(500))).coalesce(1)
+    corpus = Corpus(docs, Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)))
+    tracemalloc.start()
+    try:
+        found = corpus.search([Query(seed) for seed in range(500)], np.zeros(500, bool), 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [matches["number"][0] for matches in found] == list(range(500))
+    # Two texts share 15 terms on average, and a weight takes eight bytes.
+    assert peak < 500 * 500 * 15 * 8
