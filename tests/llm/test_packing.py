@@ -4,6 +4,7 @@ import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from emberlake.llm.retrieval import K1, B, Corpus, Query
 from emberlake.llm.tokens import Vocabulary
 from tests.brute_force import grouped
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, sample_rows, words_of
+from tests.support import crash
 
 
 def token_ids(rows):
@@ -157,3 +159,47 @@ def test_long_seeds_are_scored_without_holding_the_postings_of_all_at_once(spark
     assert [matches["number"][0] for matches in found] == list(range(500))
     # Two texts share 15 terms on average, and a weight takes eight bytes.
     assert peak < 500 * 500 * 15 * 8
+
+
+def test_repeated_rows_are_indexed_once(spark):
+    rows, vocabulary = numbered(prose(number, 1000) for number in range(50)), tokenizer_file(PACKING_TOKENIZER)
+
+    def peak_of_a_search(copies):
+        corpus = Corpus(documents(spark, rows * copies).coalesce(1), Vocabulary.read(vocabulary))
+        tracemalloc.start()
+        try:
+            corpus.search([Query(seed) for seed in range(50)], np.zeros(corpus.size, bool), 1)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_of_a_search(10) < 1.2 * peak_of_a_search(2)
+
+
+@pytest.mark.parametrize("shard_bytes", [3000, 1 << 20])
+def test_copies_count_and_score_like_their_originals_even_when_those_are_used(spark, shard_bytes):
+    random, vocabulary = Random(5), words_of(prose("terms", 100))
+    corpus = random.choices([random.choices(vocabulary, k=random.randint(0, 30)) for _ in range(20)], k=60)
+    docs = documents(spark, numbered(" ".join(words) for words in corpus)).coalesce(1).sortWithinPartitions("doc_id")
+    index = Corpus(docs, Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)), shard_bytes)
+    mean_length, is_used = np.mean(list(map(len, corpus))), np.arange(60) % 5 > 0
+
+    def weight(term, words):
+        holders, count = sum(term in each for each in corpus), words.count(term)
+        rarity = max(np.log((60 - holders + 0.5) / (holders + 0.5)), 0)
+        return rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * len(words) / mean_length))
+
+    for seed, matches in zip(corpus, index.search([Query(seed) for seed in range(60)], is_used, 60), strict=True):
+        expected = {n: sum(weight(term, corpus[n]) for term in set(seed)) for n in range(0, 60, 5)}
+        assert dict(matches[["doc_id", "score"]].tolist()) == pytest.approx(expected)
+
+
+def test_only_executors_load_the_tokenizer(spark, tmp_path, monkeypatch):
+    # The added line makes it a vocabulary that no earlier test has tried.
+    unseen = tmp_path / "unseen.json"
+    unseen.write_bytes(Path(tokenizer_file(PACKING_TOKENIZER)).read_bytes() + b"\n")
+    rows = numbered(prose(number, 20) for number in range(5))
+    monkeypatch.setattr(Vocabulary, "load", crash)
+    pieces = pack_by_retrieval(documents(spark, rows), str(unseen), 4096, 2).collect()
+    assert sorted((piece.doc_id, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces) == token_ids(rows)
+    assert Vocabulary.read(unseen, spark).separators == b" \n"
