@@ -161,6 +161,34 @@ def test_long_seeds_are_scored_without_holding_the_postings_of_all_at_once(spark
     assert peak < 500 * 500 * 15 * 8
 
 
+def test_overtaken_matches_do_not_pile_up_in_a_task(spark):
+    # All texts but the empty ones have the seed's term. They get shorter, so each overtakes those before it.
+    texts = ["term"] + ["term" + " x" * (1200 - number) for number in range(1200)] + [""] * 1300
+    docs = documents(spark, numbered(texts)).repartitionByRange(24, "doc_id").sortWithinPartitions("doc_id")
+    corpus = Corpus(docs, Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)))
+    tracemalloc.start()
+    try:
+        found = corpus.search([Query(0, salt) for salt in range(1000)], np.arange(len(texts)) == 0, 200)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert all(matches["doc_id"].tolist() == list(range(1200, 1000, -1)) for matches in found)
+    assert peak < 3 * sum(matches.nbytes for matches in found)
+
+
+@pytest.mark.parametrize("shard_bytes", [2000, 1 << 20])
+def test_a_shallow_search_gives_the_start_of_a_deep_one_among_equal_scores(spark, shard_bytes):
+    random, vocabulary = Random(6), words_of(prose("terms", 12))
+    rows = numbered(" ".join(random.choices(vocabulary, k=random.randint(0, 3))) for _ in range(150)) * 2
+    corpus = Corpus(documents(spark, rows), Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)), shard_bytes)
+    queries, is_used = [Query(seed, salt) for salt, seed in enumerate([None, *range(20)])], np.zeros(300, bool)
+    deep = corpus.search(queries, is_used, 300)
+    for depth in (1, 7, 100):
+        assert [each.tolist() for each in corpus.search(queries, is_used, depth)] == [
+            each[:depth].tolist() for each in deep
+        ]
+
+
 def test_repeated_rows_are_indexed_once(spark):
     rows, vocabulary = numbered(prose(number, 1000) for number in range(50)), tokenizer_file(PACKING_TOKENIZER)
 
