@@ -1,5 +1,6 @@
 """Packed pieces must give back every document's ids, and put related documents together."""
 
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -189,6 +190,34 @@ def test_a_shallow_search_gives_the_start_of_a_deep_one_among_equal_scores(spark
         ]
 
 
+def test_terms_that_do_not_fit_the_matrix_score_the_same_by_their_lists(spark, monkeypatch):
+    random, vocabulary = Random(7), words_of(prose("terms", 100))
+    rows = numbered(" ".join(random.choices(vocabulary, k=random.randint(0, 60))) for _ in range(300))
+    corpus = Corpus(documents(spark, rows).coalesce(1), Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)))
+
+    def matches(cells):
+        monkeypatch.setattr("emberlake.llm.retrieval._MATRIX_CELLS", cells)
+        return [each.tolist() for each in corpus.search([Query(seed) for seed in range(250)], np.zeros(300, bool), 9)]
+
+    assert matches(0) == matches(2500) == matches(1 << 20)
+
+
+def test_a_search_leaves_no_shuffle_files(spark):
+    docs = documents(spark, numbered(prose(number, 20) for number in range(50)))
+    corpus = Corpus(docs, Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)), shard_bytes=2000)
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    corpus.search([Query(0)], np.zeros(50, bool), 5)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+
+
 def test_repeated_rows_are_indexed_once(spark):
     rows, vocabulary = numbered(prose(number, 1000) for number in range(50)), tokenizer_file(PACKING_TOKENIZER)
 

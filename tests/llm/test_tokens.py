@@ -38,6 +38,34 @@ def test_splitting_and_remembering_change_no_id(name, limits, monkeypatch):
     assert counts.tolist() == encoder.count(Texts.of(pa.array(texts))).tolist() == list(map(len, expected))
 
 
+def test_new_words_share_the_texts_that_the_tokenizer_gets():
+    encode, _ = Vocabulary.read(tokenizer_file("word_bpe_49k.json")).load()
+    text, given = " ".join(f"word{number}" for number in range(2000)), []
+
+    def recording(texts):
+        given.extend(texts)
+        return encode(texts)
+
+    ids, _ = Encoder(recording, b" ").encode(Texts.of(pa.array([text])))
+    assert [ids.tolist()] == encode([text])
+    assert len(given) < 100
+
+
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_may_hold_the_mark_that_ends_a_segment(name):
+    vocabulary, random = Vocabulary.read(tokenizer_file(name)), Random(2)
+    words = [*(f"word{number}" for number in range(1000)), "~", "~~", "x~", "\uff5e", "\uff5ex"]
+    texts = [" ".join(random.choices(words, k=200)) for _ in range(50)]
+    plain, _ = vocabulary.load()
+
+    def normalizing(texts):
+        return plain([text.replace("\uff5e", "~") for text in texts])
+
+    ids, counts = Encoder(normalizing, vocabulary.separators).encode(Texts.of(pa.array(texts)))
+    assert ids.tolist() == [number for each in normalizing(texts) for number in each]
+    assert counts.tolist() == list(map(len, normalizing(texts)))
+
+
 def test_texts_are_not_split_where_a_token_spans_the_gap(tmp_path):
     # A made-up vocabulary in which "x y" is one token.
     pieces = {piece: number for number, piece in enumerate(["a", "x", "y", " ", "\n", "x ", "x y"])}
