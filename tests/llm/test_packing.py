@@ -7,8 +7,10 @@ from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,6 +18,7 @@ from emberlake.llm.packing import pack_by_retrieval
 from emberlake.llm.queries import PACKING_TOKENIZER, packed_sequences, tokenizer_file
 from emberlake.llm.retrieval import K1, B, Corpus, Query
 from emberlake.llm.tokens import Vocabulary
+from emberlake.storage.scratch import shared_folder
 from tests.brute_force import grouped
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, sample_rows, words_of
 from tests.support import crash
@@ -260,3 +263,36 @@ def test_only_executors_load_the_tokenizer(spark, tmp_path, monkeypatch):
     pieces = pack_by_retrieval(documents(spark, rows), str(unseen), 4096, 2).collect()
     assert sorted((piece.doc_id, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces) == token_ids(rows)
     assert Vocabulary.read(unseen, spark).separators == b" \n"
+
+
+@pytest.mark.parametrize("shard_bytes", [2000, 1 << 20])
+def test_each_text_is_read_only_once(spark, shard_bytes):
+    rows, reads = numbered(prose(number, 20) for number in range(30)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, rows).select("doc_id", "text")
+    docs = docs.mapInArrow(counting, docs.schema)
+    pieces = pack_by_retrieval(docs, tokenizer_file(PACKING_TOKENIZER), 4096, 2, shard_bytes).collect()
+    assert sorted((piece.doc_id, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces) == token_ids(rows)
+    assert reads.value == len(rows)
+
+
+def test_the_shards_of_one_file_can_be_read_by_different_tasks(spark):
+    folder = Path(urlparse(shared_folder(spark).path).path)
+    docs = documents(spark, numbered(prose(number, 100) for number in range(40))).coalesce(1)
+    earlier = set(folder.glob("*/*.parquet"))
+    Corpus(docs, Vocabulary.read(tokenizer_file(PACKING_TOKENIZER)), shard_bytes=2000)
+    files = [pq.read_metadata(file) for file in set(folder.glob("*/*.parquet")) - earlier]
+    (index,) = [file for file in files if "shard" in file.schema.names]
+    assert index.num_row_groups == index.num_rows > 5
+
+
+def test_the_end_id_may_be_wider_than_the_ids_of_the_texts(spark):
+    rows = numbered([prose(1, 20), "", None, prose(1, 20)])
+    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file(PACKING_TOKENIZER), 4096, 70_000).collect()
+    expected = [(doc_id, [*ids[:-1], 70_000]) for doc_id, ids in token_ids(rows)]
+    assert sorted((piece.doc_id, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces) == expected
